@@ -1,0 +1,179 @@
+"""Output tables that change all at once, so that a stopped job never leaves half a result.
+
+Spark's own overwrite deletes before it writes, and cannot read the table that it replaces. Here
+every write goes to a new folder, and a small numbered manifest then names the current folders::
+
+    <table>/_manifests/0000000002.json
+    <table>/data/write=<id>/<partition column>=<value>/part-*.parquet
+
+A table has one writer at a time. Replaced folders stay where they are, for readers that are still
+running; :meth:`SnapshotTable.superseded_folders` lists them for a retention policy.
+"""
+
+import json
+import uuid
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from weatherframe.sources.storage import Folder, scratch_dir
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_WHOLE_TABLE = ""
+
+_FORMAT_OPTIONS = {
+    "parquet": {},
+    "text": {},
+    "json": {"ignoreNullFields": "false"},
+    "csv": {
+        "header": "true",
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    },
+}
+
+
+def partition_values(rows: DataFrame, value: Column) -> list[str]:
+    """The distinct values of a date or bucket expression, spelled as in folder names."""
+    spelled = F.coalesce(F.col("value").cast("string"), F.lit(_NULL_PARTITION))
+    distinct = rows.select(value.alias("value")).distinct()
+    return [row[0] for row in distinct.select(spelled).collect()]
+
+
+class SnapshotTable:
+    """A table of plain Spark files, optionally partitioned by one date or integer column.
+
+    A reader needs only the location: ``SnapshotTable(spark, root).read()``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        partition_by: str | None = None,
+        file_format: str = "parquet",
+    ) -> None:
+        self.spark = spark
+        self.root = root
+        self.partition_by = partition_by
+        self.file_format = file_format
+        self._data = f"{root}/data"
+        self._manifests = Folder(spark, f"{root}/_manifests")
+        self._version = max((int(name[:-5]) for name in self._manifests.names()), default=0)
+
+    @property
+    def version(self) -> int:
+        """The number of finished writes; 0 while the table does not exist."""
+        while self._manifests.has(_manifest_name(self._version + 1)):
+            self._version += 1
+        return self._version
+
+    def folders(self) -> list[str]:
+        """The folders that hold the current rows, for readers other than Spark."""
+        return [f"{self._data}/{folder}" for folder in self._manifest()["folders"].values()]
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of replaced or unfinished writes. Ask while no job is writing."""
+        written = [f"{self._data}/{name}" for name in Folder(self.spark, self._data).names()]
+        if self._manifest()["partition_by"]:
+            written = [
+                f"{write}/{name}" for write in written for name in Folder(self.spark, write).names()
+            ]
+        return sorted(set(written) - set(self.folders()))
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The current rows, or those of some partitions. Later writes do not change the result."""
+        manifest = self._manifest()
+        schema = StructType.fromJson(manifest["schema"])
+        folders = manifest["folders"]
+        wanted = folders if partitions is None else folders.keys() & set(partitions)
+        paths = [f"{self._data}/{folders[partition]}" for partition in sorted(wanted)]
+        reader = self.spark.read.schema(schema).options(**_FORMAT_OPTIONS[manifest["format"]])
+        return reader.load(paths, manifest["format"], basePath=self._data).select(*schema.names)
+
+    def replace(self, rows: DataFrame) -> "SnapshotTable":
+        """Make these rows the whole table."""
+        return self._write(rows, self.version + 1, kept={})
+
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str]) -> "SnapshotTable":
+        """Make these rows the content of the named partitions, leaving the others' files alone."""
+        version = self.version
+        current = self._manifest()["folders"] if version else {}
+        kept = {name: current[name] for name in current.keys() - set(partitions)}
+        return self._write(rows, version + 1, kept)
+
+    def put_partition(self, rows: DataFrame, number: int) -> "SnapshotTable":
+        """Store rows as one numbered partition: an append that is safe to repeat."""
+        numbered = rows.withColumn(self.partition_by, F.lit(number).cast("long"))
+        return self.replace_partitions(numbered, [str(number)])
+
+    def merge(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """Upsert rows, rewriting only the partitions that they fall into. Returns those.
+
+        ``combine`` gets the stored rows and the updates together and returns one row per key.
+        """
+        if not self.version:
+            return list(self.replace(combine(updates))._manifest()["folders"])
+        touched = partition_values(updates, F.col(self.partition_by))
+        self.replace_partitions(combine(self.read(touched).unionByName(updates)), touched)
+        return touched
+
+    def _manifest(self) -> dict:
+        version = self.version
+        if not version:
+            raise FileNotFoundError(f"No table has been written to {self.root}.")
+        return json.loads(self._manifests.read_text(_manifest_name(version)))
+
+    def _write(self, rows: DataFrame, version: int, kept: dict[str, str]) -> "SnapshotTable":
+        write = f"write=v{version}-{uuid.uuid4().hex[:12]}"
+        path = f"{self._data}/{write}"
+        options = _FORMAT_OPTIONS[self.file_format]
+        if self.partition_by:
+            # Rebalancing packs small partitions into few files and splits large ones over tasks.
+            balanced = rows.hint("rebalance", self.partition_by)
+            balanced.write.save(path, self.file_format, partitionBy=self.partition_by, **options)
+            names = Folder(self.spark, path).names()
+            written = {name.partition("=")[2]: f"{write}/{name}" for name in names}
+        else:
+            rows.write.save(path, self.file_format, **options)
+            written = {_WHOLE_TABLE: write}
+        manifest = {
+            "format": self.file_format,
+            "partition_by": self.partition_by,
+            "folders": kept | written,
+            "schema": rows.schema.jsonValue(),
+        }
+        self._manifests.create_text(_manifest_name(version), json.dumps(manifest))
+        return self
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
+class Output:
+    """The folder under which a job keeps its tables: a new scratch folder if none is named."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+        self.spark = spark
+        self.root = root or scratch_dir(spark)
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def table(
+        self, name: str, partition_by: str | None = None, file_format: str = "parquet"
+    ) -> SnapshotTable:
+        return SnapshotTable(self.spark, self.path(name), partition_by, file_format)
+
+    def describe(self) -> dict[str, str]:
+        """Where each table's current files are: their folder, or the table's if it has several."""
+        locations = {}
+        for name in Folder(self.spark, self.root).names():
+            table = self.table(name)
+            folders = table.folders() if table.version else []
+            locations[name] = folders[0] if len(folders) == 1 else table.root
+        return locations

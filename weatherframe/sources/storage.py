@@ -1,0 +1,93 @@
+"""Shared storage: scratch folders, checkpoints and small metadata files. Nothing here deletes."""
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
+
+    Only a local session without that setting gets a temporary folder instead.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        root = tempfile.mkdtemp(prefix="weatherframe-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root
+
+
+def scratch_dir(spark: SparkSession) -> str:
+    """The name of a new folder on shared storage."""
+    return f"{shared_root(spark)}/weatherframe-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and keep them on shared storage, where they outlive any executor."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows that several actions read. The lineage stays, so lost blocks are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+class Folder:
+    """A location on any file system that Spark can write to."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._root = self._path_class(path)
+        self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _child(self, name: str):
+        return self._path_class(self._root, name)
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._root)
+
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._root).isFile()
+
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
+    def names(self) -> list[str]:
+        """The entries directly inside, without hidden ones; none if the folder is missing."""
+        statuses = self._fs.listStatus(self._root) if self.exists() else []
+        names = (status.getPath().getName() for status in statuses)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def count_data_files(self) -> int:
+        """How many entries :meth:`names` would give, without fetching them."""
+        return len(self._fs.globStatus(self._child("[^_.]*")))
+
+    def read_text(self, name: str) -> str:
+        with closing(self._fs.open(self._child(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Make a new file appear whole or not at all."""
+        draft = f"_{uuid.uuid4().hex}"
+        with closing(self._fs.create(self._child(draft), False)) as stream:
+            stream.write(bytearray(text.encode()))
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished draft its final name, which must still be free."""
+        if self.has(name) or not self._fs.rename(self._child(draft), self._child(name)):
+            raise FileExistsError(f"{self.path}/{name} was written by another job.")
