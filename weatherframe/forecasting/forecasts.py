@@ -76,10 +76,11 @@ def rain_chance(examples: DataFrame, cutoff: date, output: Output) -> DataFrame:
         fitted = models.fit(forest, features.RAIN_FEATURES, labelled)
     models.save_models({"rain_chance": fitted}, output)
 
+    saved = models.load_models(output)["rain_chance"]
     later = examples.where(~is_before(cutoff))
-    if fitted is None:
+    if saved is None:
         return later.select(*READING_KEY, "wet", F.lit(None).cast("double").alias("probability"))
     # A forest that saw no wet hour knows only the dry class, so that is the one to ask for.
     dry = vector_to_array(F.col("probability"))[0]
     chance = clamp(1 - dry, 0.0, 1.0).alias("probability")
-    return fitted.transform(later).select(*READING_KEY, "wet", chance)
+    return saved.transform(later).select(*READING_KEY, "wet", chance)

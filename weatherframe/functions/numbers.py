@@ -50,6 +50,15 @@ def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def percentiles(value: Column, *percents: int) -> dict[str, Column]:
+    """Aggregates named ``pNN`` that estimate percentiles, their rank off by at most 0.1%.
+
+    They share one summary of bounded size, which is all that a task sends on per group.
+    """
+    estimates = F.percentile_approx(value, [percent / 100 for percent in percents], 1000)
+    return {f"p{percent:02d}": F.get(estimates, place) for place, percent in enumerate(percents)}
+
+
 def count_true(conditions: list[Column]) -> Column:
     """How many of a row's conditions hold; a null condition does not."""
     first, *others = (F.when(condition, 1).otherwise(0) for condition in conditions)

@@ -100,7 +100,8 @@ def popular_locations(located: DataFrame, share: float = 0.002) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(location, {n_tracked})").alias("sketch"),
         F.count("*").alias("n"),
     )
-    merged = partial.agg(
+    # Without a grouping key Spark would fail to combine the sketches of an empty partition.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {n_tracked})").alias("sketch"),
         F.sum("n").alias("n_total"),
     )

@@ -7,6 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session gives a shuffle before any are coalesced."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, but the value is computed once per row whatever follows.
 

@@ -1,6 +1,6 @@
 """The hourly history: settling landed readings, cutting them by date and serving them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date, timedelta
 from functools import reduce
 from operator import and_, or_
@@ -12,10 +12,11 @@ from weatherframe.catalog import READING_FIELDS, VARIABLES
 from weatherframe.functions import clock
 from weatherframe.functions.dates import parse_iso_date
 from weatherframe.functions.numbers import finite
-from weatherframe.operators.keyed import last_per_key, lookup
+from weatherframe.operators.keyed import last_per_key, lookup, salted_lookup
 from weatherframe.operators.nearest import points_by_location
 from weatherframe.operators.nearest_search import LOCATION
 from weatherframe.operators.requests import build_fetch_specs
+from weatherframe.sources.storage import checkpoint
 
 READING_KEY = ("point_id", "local_ts")
 VERSION_ORDER = ("landed_at", "reading_id")
@@ -126,13 +127,13 @@ def answer_from_history(requests: DataFrame, points: DataFrame, readings: DataFr
         parse_iso_date(F.col("start_date")).alias("first_day"),
         parse_iso_date(F.col("end_date")).alias("last_day"),
     ).dropna(subset=["first_day", "last_day"])
-    located = lookup(dated, points_by_location(points), LOCATION)
+    located = checkpoint(lookup(dated, points_by_location(points), LOCATION))
 
     range_key = ["point_id", "first_day", "last_day"]
     found = _records_per_range(located.select(*range_key).distinct(), readings)
     records = F.coalesce("records", F.array())
     n_days = F.greatest(F.datediff("last_day", "first_day") + 1, F.lit(0))
-    return lookup(located, found, range_key).select(
+    return salted_lookup(located, found, range_key).select(
         "request_id",
         "point_id",
         F.size(records).alias("n_records"),

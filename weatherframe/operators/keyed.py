@@ -1,9 +1,19 @@
 """Per-key building blocks that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+
+from weatherframe.operators.frames import shuffle_partitions
+from weatherframe.sources.storage import checkpoint
+
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+_SLICES_PER_TASK = 8
 
 
 def _one_per_key(
@@ -51,3 +61,48 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     route = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys)).alias("_route")
     joined = rows.select("*", route).join(table.select("*", route), ["_route", *keys], how)
     return joined.drop("_route")
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute a lookup table now, and mark it for broadcast if it measures small enough.
+
+    Spark expects an aggregate to be as large as its input. By the time it learns better, it has
+    already shuffled the other side of the join.
+    """
+    stored = checkpoint(table)
+    lengths = (
+        F.zeroifnull(F.octet_length(F.col(column.name).cast("string")))
+        for column in stored.schema
+        if isinstance(column.dataType, (StringType, ArrayType, MapType, StructType))
+    )
+    row_bytes = sum(lengths, F.lit(8 * len(stored.columns)).cast("long"))
+    n_bytes = stored.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(stored) if n_bytes <= max_bytes else stored
+
+
+def salted_lookup(
+    requests: DataFrame, table: DataFrame, keys: Sequence[str], slice_rows: int = 1000
+) -> DataFrame:
+    """Left-join narrow requests to a table with one very wide row per key.
+
+    The work lies in the output, which adaptive execution does not see: it would pack millions of
+    narrow rows into one task. So the requests of a key that has more than ``slice_rows`` are dealt
+    by ``request_id`` into slices, each with its own copy of the wide row, and the join runs on
+    the full number of shuffle partitions. The requests are read twice.
+    """
+    n_tasks = shuffle_partitions(requests)
+    wanted = F.least(F.ceil(F.count("*") / slice_rows), F.lit(_SLICES_PER_TASK * n_tasks))
+    sizes = requests.dropna(subset=list(keys)).groupBy(*keys).agg(wanted.alias("_n_slices"))
+    hot = broadcast_if_small(sizes.where(F.col("_n_slices") > 1))
+
+    n_slices, salt = F.coalesce("_n_slices", F.lit(1)), F.xxhash64("request_id")
+    has_key = reduce(and_, (F.col(key).isNotNull() for key in keys))
+    own_slice = F.when(has_key, F.pmod(salt, n_slices)).otherwise(salt)
+    all_slices = F.explode(F.sequence(F.lit(0), n_slices - 1))
+    dealt, copied = (
+        lookup(side, hot, keys)
+        .select(*side.columns, slices.alias("_slice"))
+        .repartition(n_tasks, *keys, "_slice")
+        for side, slices in ((requests, own_slice), (table, all_slices))
+    )
+    return dealt.join(copied.hint("merge"), [*keys, "_slice"], "left").drop("_slice")

@@ -104,7 +104,7 @@ class SiteIndex:
     def __init__(self, sites: DataFrame, max_broadcast: int = MAX_BROADCAST_SITES) -> None:
         sites = sites.select("site_ord", "province", "site_lat", "site_lon")
         first = sites.orderBy("site_ord").take(max_broadcast + 1)
-        if 0 < len(first) <= max_broadcast:
+        if len(first) <= max_broadcast:
             self._listed = [site.asDict() for site in first]
             self.sites = constant_table(sites.sparkSession, self._listed, SCHEMAS["provinces"])
         else:
@@ -119,6 +119,9 @@ class SiteIndex:
         """
         if self._listed:
             return _snap_by_shortlist(rows, self._listed)
+        if self._listed is not None:
+            kinds = {"site_ord": "long", "province": "string", "distance_km": "double"}
+            return rows.withColumns({name: F.lit(None).cast(kinds[name]) for name in kinds})
         if rows.isStreaming:
             raise ValueError("This site table needs joins; snap the stream inside foreachBatch.")
         names = self.sites.select("site_ord", "province")

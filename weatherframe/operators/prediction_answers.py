@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weatherframe.catalog import MEASURES, PREDICTION_KEY
 from weatherframe.operators.frames import record
-from weatherframe.operators.keyed import lookup
+from weatherframe.operators.keyed import broadcast_if_small, lookup
 from weatherframe.operators.nearest import nearest_province
 from weatherframe.operators.nearest_search import is_located
 from weatherframe.operators.outcomes import OUTCOME, classify_outcomes
@@ -50,7 +50,7 @@ def answer_predictions(
 
     Of several predictions for a key, the first by ``order`` answers.
     """
-    served = served_predictions(predictions, order)
+    served = broadcast_if_small(served_predictions(predictions, order))
     return lookup_predictions(prepare_requests(requests, sites), served, not predictions.isEmpty())
 
 

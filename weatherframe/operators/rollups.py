@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from weatherframe.catalog import VARIABLES
 from weatherframe.functions import clock
-from weatherframe.functions.numbers import clamp, rounded
-from weatherframe.operators.frames import as_rows, record
+from weatherframe.functions.numbers import clamp, percentiles, rounded
+from weatherframe.operators.frames import record
 from weatherframe.operators.history import local_date
-from weatherframe.operators.keyed import lookup, top_per_key
+from weatherframe.operators.keyed import broadcast_if_small, lookup, top_per_key
 from weatherframe.operators.nearest_search import LOCATION, sites_within
 
 COMPASS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
@@ -83,31 +83,17 @@ def wind_sectors(readings: DataFrame) -> DataFrame:
     )
 
 
-def sketch_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, count: str, percents: Sequence[int]
-) -> DataFrame:
-    """An exact count and percentiles ``pNN`` per group, their rank off by at most 0.1%.
-
-    Each task sends a summary of bounded size per group, not the values.
-    """
-    fractions = [percent / 100 for percent in percents]
-    groups = rows.where(F.col(value).isNotNull()).groupBy(*keys)
-    sketched = groups.agg(
-        F.count("*").alias(count), F.percentile_approx(value, fractions, 1000).alias("_estimates")
-    )
-    estimates = (F.get("_estimates", i).alias(f"p{share:02d}") for i, share in enumerate(percents))
-    return sketched.select(*keys, count, *estimates)
-
-
 def monthly_quantiles(readings: DataFrame) -> DataFrame:
     """The distribution of each variable per province and month."""
-    values = readings.where(F.col("province").isNotNull()).select(
-        "province",
-        F.trunc(local_date(), "month").alias("month_start"),
-        as_rows(record(variable=name, value=F.col(name)) for name in VARIABLES),
+    month = F.trunc(F.to_date("local_ts"), "month").alias("month_start")
+    summaries = (
+        record(variable=name, n_values=F.count(name), **percentiles(F.col(name), 5, 50, 95, 99))
+        for name in VARIABLES
     )
-    keys = ["province", "month_start", "variable"]
-    return sketch_quantiles(values, keys, "value", "n_values", [5, 50, 95, 99])
+    months = readings.where(F.col("province").isNotNull()).groupBy("province", month)
+    sketched = months.agg(F.array(*summaries).alias("summaries"))
+    rows = sketched.select("province", "month_start", F.inline("summaries"))
+    return rows.where(F.col("n_values") > 0)
 
 
 def site_temperatures(
@@ -122,17 +108,18 @@ def site_temperatures(
     Points weigh one over their squared distance, which counts as at least 1 km.
     """
     nearby = sites_within(points.select("point_id", *LOCATION), sites, radius_km)
+    nearby = broadcast_if_small(nearby.select("point_id", "site_ord", "distance_km"))
     temperature = F.col("temperature_2m")
     reported = readings.select("point_id", "local_ts", temperature).where(temperature.isNotNull())
-    candidates = lookup(
-        reported, nearby.select("point_id", "province", "distance_km"), ["point_id"], "inner"
-    )
-    site_hour = ["province", "local_ts"]
+    candidates = lookup(reported, nearby, ["point_id"], "inner")
+    site_hour = ["local_ts", "site_ord"]
     used = top_per_key(candidates, site_hour, ["distance_km", "point_id"], n_nearest, "place")
     weight = F.pow(F.greatest("distance_km", F.lit(1.0)), -2)
     mean = F.sum(weight * temperature) / F.sum(weight)
-    return used.groupBy(*site_hour).agg(
+    estimates = used.groupBy(*site_hour).agg(
         F.count("*").cast("int").alias("n_used"),
         F.min("distance_km").alias("nearest_km"),
         clamp(mean, F.min(temperature), F.max(temperature)).alias("temperature_2m"),
     )
+    named = lookup(estimates, sites, ["site_ord"], "inner")
+    return named.select("province", "local_ts", "n_used", "nearest_km", temperature)

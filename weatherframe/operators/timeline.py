@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from weatherframe.sources.storage import checkpoint
+
 BLOCK_SIZE = 1024
 SCAN_BLOCK_SIZE = 128
 
@@ -132,6 +134,7 @@ class Recurrence:
         blocks = rows.groupBy(*keys, _block(F.col(position), block_size).alias("_block")).agg(
             F.sort_array(F.collect_list(entry)).alias("_rows")
         )
+        blocks = checkpoint(blocks)
         summary = F.struct("_block", self._combined(F.col("_rows._step")).alias("_step"))
         series = blocks.groupBy(*keys).agg(F.sort_array(F.collect_list(summary)).alias("_blocks"))
         starts = self._states_before(F.col("_blocks._step"), F.lit(self.initial)).alias("_start")

@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 from weatherframe.catalog import MODELS, PREDICTION_KEY, VARIABLES, WET_HOUR_MM
 from weatherframe.functions import clock
 from weatherframe.functions.json_text import to_json_with_nulls
-from weatherframe.functions.numbers import finite, rounded, without_noise
+from weatherframe.functions.numbers import finite, percentiles, rounded, without_noise
 from weatherframe.operators.frames import as_rows, constant_table, record
 from weatherframe.operators.history import READING_KEY
 from weatherframe.operators.keyed import lookup
 from weatherframe.operators.nearest import points_by_location
 from weatherframe.operators.nearest_search import LOCATION
 from weatherframe.operators.predictions import measure
-from weatherframe.operators.rollups import sketch_quantiles
 from weatherframe.operators.timeline import Recurrence
 from weatherframe.sources.snapshots import Output
 
@@ -168,9 +167,10 @@ def rain_skill(matches: DataFrame) -> DataFrame:
 
 def error_bands(matches: DataFrame) -> DataFrame:
     """The 5th, 50th and 95th percentile of each model's errors by hour of the day."""
-    errors = pairs(matches, F.hour("local_ts").alias("hour_of_day")).withColumn("error", _error())
-    keys = ["variable", "model", "hour_of_day"]
-    return sketch_quantiles(errors, keys, "error", "n_pairs", [5, 50, 95])
+    paired = pairs(matches, F.hour("local_ts").alias("hour_of_day"))
+    band = (estimate.alias(name) for name, estimate in percentiles(_error(), 5, 50, 95).items())
+    by_hour = paired.groupBy("variable", "model", "hour_of_day")
+    return by_hour.agg(F.count("*").alias("n_pairs"), *band)
 
 
 def correct_bias(

@@ -8,7 +8,7 @@ from weatherframe.functions import clock
 from weatherframe.functions.json_text import to_json_with_nulls
 from weatherframe.operators.blocks import decode_blocks, distinct_fetches, is_usable, per_interval
 from weatherframe.operators.frames import record
-from weatherframe.operators.keyed import lookup
+from weatherframe.operators.keyed import lookup, salted_lookup
 from weatherframe.operators.outcomes import OUTCOME, classify_outcomes
 from weatherframe.operators.reply_cache import landed_replies, match_replies
 from weatherframe.operators.requests import (
@@ -18,6 +18,7 @@ from weatherframe.operators.requests import (
     resolve_fields,
 )
 from weatherframe.operators.series import any_field_vector, field_vector, time_axis
+from weatherframe.sources.storage import checkpoint
 
 # Callers expect this suffix on the dates of a series, although the times are local.
 _SERIES_DATE_SUFFIX = "+00:00"
@@ -34,23 +35,28 @@ def weather_reason() -> Column:
     return F.coalesce("problem", outcome.otherwise("bad_block"))
 
 
-def answer_matched(matched: DataFrame, payloads: DataFrame, **content: Column) -> DataFrame:
-    """Add each matched request's outcome, and the ``content`` columns of a usable reply.
+def with_outcome(matched: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Add each matched request's outcome, without the weather itself."""
+    verdicts = distinct_fetches(decode_blocks(payloads).select("fetch_id", "verdict"))
+    return classify_outcomes(lookup(matched, verdicts, ["fetch_id"]), weather_reason())
+
+
+def with_answer(matched: DataFrame, payloads: DataFrame, content: Column, name: str) -> DataFrame:
+    """Add each matched request's outcome and, as ``name``, the ``content`` of a usable reply.
 
     The content is computed once per reply, however many requests share it.
     """
-    rendered = decode_blocks(payloads).select(
-        "fetch_id",
-        "verdict",
-        *(F.when(is_usable(), value).alias(name) for name, value in content.items()),
+    replies = distinct_fetches(payloads.select("fetch_id", "interval_name", "payload").dropna())
+    rendered = decode_blocks(replies).select(
+        "fetch_id", "verdict", F.when(is_usable(), content).alias(name)
     )
-    replied = lookup(matched, distinct_fetches(rendered), ["fetch_id"])
-    return classify_outcomes(replied, weather_reason())
+    return classify_outcomes(salted_lookup(matched, rendered, ["fetch_id"]), weather_reason())
 
 
 def answer_weather(requests: DataFrame, payloads: DataFrame) -> DataFrame:
     """One row per request with its outcome and, if that is ``ok``, its ``records``."""
-    return answer_matched(match_requests(requests, payloads), payloads, records=typed_records())
+    matched = checkpoint(match_requests(requests, payloads))
+    return with_answer(matched, payloads, typed_records(), "records")
 
 
 def _record_dates() -> Column:
@@ -88,7 +94,7 @@ def weather_responses(matched: DataFrame, payloads: DataFrame) -> DataFrame:
     ``data`` has other fields for each interval, so it is spliced in as finished text. The
     requested fields are echoed in ``meta`` and do not narrow ``data``.
     """
-    answers = resolve_fields(answer_matched(matched, payloads, data=json_records()))
+    answers = resolve_fields(with_answer(matched, payloads, json_records(), "data"))
     meta = record(
         latitude=F.col("latitude"),
         longitude=F.col("longitude"),
@@ -110,17 +116,21 @@ def weather_responses(matched: DataFrame, payloads: DataFrame) -> DataFrame:
 def project_fields(requests: DataFrame, payloads: DataFrame) -> DataFrame:
     """One row per answered request, catalog field that it names, and step of its reply."""
     matched = resolve_fields(match_requests(requests.where(is_given("fields_input")), payloads))
-    named = F.explode(F.array_intersect("requested_fields", "catalog")).alias("field_name")
-    wanted = matched.where(F.col("fetch_id").isNotNull()).select("request_id", "fetch_id", named)
-
-    def named_vector(name: Column, position: Column) -> Column:
-        return record(field_name=name, field_value=any_field_vector(name, position))
-
-    axis = ("first_s", "step_s", "n_steps")
-    fields = F.transform(catalog_fields(F.col("interval_name")), named_vector).alias("_fields")
-    blocks = decode_blocks(payloads).where(is_usable()).select("fetch_id", *axis, fields)
-    vectors = distinct_fetches(blocks).select("fetch_id", *axis, F.inline("_fields"))
-    steps = F.inline(F.arrays_zip(time_axis().alias("local_ts"), "field_value"))
-    chosen = lookup(wanted, vectors, ["fetch_id", "field_name"], "inner")
-    rows = chosen.select("request_id", "field_name", steps)
-    return rows.select("request_id", "local_ts", "field_name", "field_value")
+    names = F.array_intersect("requested_fields", "catalog").alias("names")
+    wanted = checkpoint(matched.select("request_id", "fetch_id", names).dropna())
+
+    catalog = catalog_fields(F.col("interval_name"))
+    vectors = F.transform(catalog, any_field_vector).alias("vectors")
+    usable = decode_blocks(payloads).where(is_usable())
+    blocks = usable.select("fetch_id", "interval_name", time_axis().alias("local_ts"), vectors)
+
+    def with_vector(name: Column) -> Column:
+        position = F.array_position(catalog, name).cast("int") - 1
+        return record(field_name=name, field_value=F.get("vectors", position))
+
+    answered = salted_lookup(wanted, distinct_fetches(blocks), ["fetch_id"])
+    return (
+        answered.select("request_id", "local_ts", F.inline(F.transform("names", with_vector)))
+        .select("request_id", "field_name", F.inline(F.arrays_zip("local_ts", "field_value")))
+        .select("request_id", "local_ts", "field_name", "field_value")
+    )

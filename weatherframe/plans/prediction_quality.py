@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from weatherframe.catalog import VARIABLES
 from weatherframe.operators import prediction_audits, series, verification
 from weatherframe.operators.blocks import decode_blocks
+from weatherframe.operators.keyed import broadcast_if_small
 from weatherframe.operators.nearest import nearest_province
 from weatherframe.operators.nearest_search import LOCATION
 from weatherframe.operators.predictions import predictions_per_run
@@ -17,7 +18,8 @@ from weatherframe.sources.tables import read_table
 
 def _run_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     per_run = predictions_per_run(read_table(spark, data_dir, "predictions_raw"))
-    return verification.match_observed(per_run, observed_weather(spark, data_dir))
+    observed = broadcast_if_small(observed_weather(spark, data_dir))
+    return verification.match_observed(per_run, observed)
 
 
 def audit_prediction_runs(spark: SparkSession, data_dir: str) -> DataFrame:

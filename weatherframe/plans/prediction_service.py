@@ -93,11 +93,11 @@ def answer_from_folders(
 
 
 def _prediction_folder(spark: SparkSession, data_dir: str) -> str:
-    return lay_out(read_table(spark, data_dir, "prediction_files"), "file_id", "csv_text")
+    return lay_out(read_table(spark, data_dir, "prediction_files"), "file_id", "csv_text", "csv")
 
 
 def _report_folder(spark: SparkSession, data_dir: str) -> str:
-    return lay_out(read_table(spark, data_dir, "model_reports"), "report_id", "json_text")
+    return lay_out(read_table(spark, data_dir, "model_reports"), "report_id", "json_text", "json")
 
 
 def answer_from_prediction_files(
@@ -137,8 +137,8 @@ def load_model_reports(
     """
     output = Output(spark, output_dir)
     runs = read_table(spark, data_dir, "model_reports").select("report_id", "run_id")
-    loaded = read_model_reports(spark, _report_folder(spark, data_dir)).drop("path")
-    reports = output.table("reports").replace(runs.join(loaded, "report_id")).read()
+    loaded = read_model_reports(spark, _report_folder(spark, data_dir), missing_ok=True)
+    reports = output.table("reports").replace(runs.join(loaded.drop("path"), "report_id")).read()
     unreadable = reports.where(~F.col("readable")).select("report_id", "run_id")
     output.table("unreadable_reports").replace(unreadable)
     return reports
@@ -215,7 +215,7 @@ def reanswer_after_reload(
     no_problem = F.lit(None).cast("string").alias("problem")
     unanswered = answers.read().where(is_unanswered())
     waiting = unanswered.select("request_id", "request_date", *PREDICTION_KEY, no_problem)
-    retried = lookup_predictions(waiting, served, not served.isEmpty())
+    retried = lookup_predictions(waiting, served, ready=not served.isEmpty())
     retried = checkpoint(retried.select(*first.columns))
 
     days = partition_values(retried, F.col("request_date"))

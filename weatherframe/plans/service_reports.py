@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weatherframe.catalog import PREDICTION_KEY
 from weatherframe.operators import demand, health, nearest, weather_answers
+from weatherframe.operators.keyed import broadcast_if_small
 from weatherframe.operators.prediction_answers import lookup_predictions, prepare_requests
 from weatherframe.plans.inputs import located_requests
 from weatherframe.plans.request_cleaning import default_request_coordinates
@@ -16,7 +17,7 @@ def _prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = prepare_requests(
         read_table(spark, data_dir, "prediction_requests"), read_table(spark, data_dir, "provinces")
     )
-    return lookup_predictions(prepared, keys.distinct(), not keys.isEmpty())
+    return lookup_predictions(prepared, broadcast_if_small(keys.distinct()), not keys.isEmpty())
 
 
 def daily_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +27,7 @@ def daily_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     matched = weather_answers.match_requests(requests, payloads)
     routes = {
         "predict": _prediction_outcomes(spark, data_dir),
-        "weather": weather_answers.answer_matched(matched, payloads),
+        "weather": weather_answers.with_outcome(matched, payloads),
     }
     return health.outcome_shares(routes)
 

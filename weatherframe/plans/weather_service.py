@@ -41,7 +41,7 @@ def answer_weather_requests(
     responses = weather_answers.weather_responses(matched, payloads)
     Output(spark, output_dir).table("responses", file_format="text").replace(responses)
     records = weather_answers.typed_records()
-    answers = weather_answers.answer_matched(matched, payloads, records=records)
+    answers = weather_answers.with_answer(matched, payloads, records, "records")
     return answers.select("request_id", *OUTCOME, *echoed, "records")
 
 

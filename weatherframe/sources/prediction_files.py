@@ -13,7 +13,7 @@ from weatherframe.catalog import MEASURE_HEADERS, MEASURES, PREDICTION_KEY
 from weatherframe.functions.csv_cells import split_cells, unquote
 from weatherframe.functions.numbers import finite, parse_decimal
 from weatherframe.operators.frames import with_costly_column
-from weatherframe.operators.keyed import lookup
+from weatherframe.operators.keyed import broadcast_if_small, lookup
 from weatherframe.sources.storage import checkpoint
 from weatherframe.sources.text_folders import id_in_path, read_texts
 
@@ -81,40 +81,49 @@ def parse_deliveries(deliveries: DataFrame) -> LoadedFiles:
     return LoadedFiles(rows, files.select(*identity, "problem"))
 
 
-def read_predictions(spark: SparkSession, location: str, missing_ok: bool = False) -> LoadedFiles:
-    """Read one CSV file or a folder of them. Rows carry the columns of ``FILE_ORDER``.
-
-    Files are read line by line, so a large one is split over many tasks. A first pass notes each
-    split's first line and length, which gives the headers and the line numbers.
-    """
-    texts = read_texts(spark, location, whole_files=False, missing_ok=missing_ok)
-    lines = texts.where(~F.col("text").isin("", "\r")).withColumns(
-        {"text": F.regexp_replace("text", r"\r\z", ""), "_row": F.monotonically_increasing_id()}
-    )
+def _index_splits(lines: DataFrame) -> DataFrame:
+    """Per split of a file: the file's layout, and the ``_shift`` from ``_row`` to line number."""
     splits = lines.groupBy("path", "split").agg(
         F.min("_row").alias("_first_row"),
         F.min_by("text", "_row").alias("_first_line"),
         F.count("*").alias("_n_lines"),
     )
-    # A file of blank lines has no split above, but must still be listed.
-    blank = texts.where((F.col("split") == 0) & F.col("text").isin("", "\r")).select("path")
-    splits = splits.unionByName(blank.distinct(), allowMissingColumns=True)
-
-    in_file = Window.partitionBy("path").orderBy(F.asc_nulls_last("split"))
+    in_file = Window.partitionBy("path").orderBy("split")
     lines_before = F.sum("_n_lines").over(in_file) - F.col("_n_lines")
     located = splits.select(
-        id_in_path("file_id").alias("file_id"),
         "path",
         "split",
+        id_in_path("file_id").alias("file_id"),
         (lines_before - F.col("_first_row")).alias("_shift"),
         F.first("_first_line").over(in_file).alias("_header"),
     )
-    index = checkpoint(_with_layout(located, F.col("_header")).drop("_header"))
+    return _with_layout(located, F.col("_header")).drop("_header")
+
+
+def read_predictions(spark: SparkSession, location: str, missing_ok: bool = False) -> LoadedFiles:
+    """Read one CSV file or a folder of them. Rows carry the columns of ``FILE_ORDER``.
+
+    Files are read line by line, so a large one is split over many tasks. Each split's first line
+    and length then give the headers and the line numbers.
+    """
+    texts = read_texts(spark, location, whole_files=False, missing_ok=missing_ok)
+    filled = texts.where(~F.col("text").isin("", "\r")).withColumns(
+        {"text": F.regexp_replace("text", r"\r\z", ""), "_row": F.monotonically_increasing_id()}
+    )
+    # Where Spark splits a file depends on the executors at hand, so it must happen only once.
+    lines = checkpoint(filled)
+    index = broadcast_if_small(_index_splits(lines))
 
     numbered = lookup(lines, index.where(F.col("problem").isNull()), ["path", "split"], "inner")
     numbered = numbered.withColumn("line_no", F.col("_row") + F.col("_shift"))
     rows = _typed_rows(numbered.where(F.col("line_no") > 0), list(FILE_ORDER))
-    return LoadedFiles(rows, index.select("file_id", "path", "problem").distinct())
+
+    verdicts = index.groupBy("path").agg(F.struct(F.max("problem").alias("problem")).alias("_read"))
+    problem = F.when(F.col("_read").isNull(), "empty_file").otherwise(F.col("_read.problem"))
+    files = texts.select("path").distinct().join(verdicts, "path", "left")
+    return LoadedFiles(
+        rows, files.select(id_in_path("file_id").alias("file_id"), "path", problem.alias("problem"))
+    )
 
 
 def with_file_headers(predictions: DataFrame) -> DataFrame:

@@ -86,13 +86,7 @@ class SnapshotTable:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes do not change the result."""
-        manifest = self._manifest()
-        schema = StructType.fromJson(manifest["schema"])
-        folders = manifest["folders"]
-        wanted = folders if partitions is None else folders.keys() & set(partitions)
-        paths = [f"{self._data}/{folders[partition]}" for partition in sorted(wanted)]
-        reader = self.spark.read.schema(schema).options(**_FORMAT_OPTIONS[manifest["format"]])
-        return reader.load(paths, manifest["format"], basePath=self._data).select(*schema.names)
+        return self._read(self._manifest(), partitions)
 
     def replace(self, rows: DataFrame) -> "SnapshotTable":
         """Make these rows the whole table."""
@@ -100,10 +94,9 @@ class SnapshotTable:
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[str]) -> "SnapshotTable":
         """Make these rows the content of the named partitions, leaving the others' files alone."""
-        version = self.version
-        current = self._manifest()["folders"] if version else {}
-        kept = {name: current[name] for name in current.keys() - set(partitions)}
-        return self._write(rows, version + 1, kept)
+        if not self.version:
+            return self._write(rows, 1, kept={})
+        return self._write_over(self._manifest(), rows, partitions)
 
     def put_partition(self, rows: DataFrame, number: int) -> "SnapshotTable":
         """Store rows as one numbered partition: an append that is safe to repeat."""
@@ -116,9 +109,10 @@ class SnapshotTable:
         ``combine`` gets the stored rows and the updates together and returns one row per key.
         """
         if not self.version:
-            return list(self.replace(combine(updates))._manifest()["folders"])
+            return list(self._write(combine(updates), 1, kept={})._manifest()["folders"])
         touched = partition_values(updates, F.col(self.partition_by))
-        self.replace_partitions(combine(self.read(touched).unionByName(updates)), touched)
+        base = self._manifest()
+        self._write_over(base, combine(self._read(base, touched).unionByName(updates)), touched)
         return touched
 
     def _manifest(self) -> dict:
@@ -127,6 +121,19 @@ class SnapshotTable:
             raise FileNotFoundError(f"No table has been written to {self.root}.")
         return json.loads(self._manifests.read_text(_manifest_name(version)))
 
+    def _read(self, manifest: dict, partitions: Iterable[str] | None) -> DataFrame:
+        schema = StructType.fromJson(manifest["schema"])
+        folders = manifest["folders"]
+        wanted = folders if partitions is None else folders.keys() & set(partitions)
+        paths = [f"{self._data}/{folders[partition]}" for partition in sorted(wanted)]
+        reader = self.spark.read.schema(schema).options(**_FORMAT_OPTIONS[manifest["format"]])
+        return reader.load(paths, manifest["format"], basePath=self._data).select(*schema.names)
+
+    def _write_over(self, base: dict, rows: DataFrame, replaced: Iterable[str]) -> "SnapshotTable":
+        """Publish the version after ``base``, which fails if another writer got there first."""
+        kept = {name: base["folders"][name] for name in base["folders"].keys() - set(replaced)}
+        return self._write(rows, base["version"] + 1, kept)
+
     def _write(self, rows: DataFrame, version: int, kept: dict[str, str]) -> "SnapshotTable":
         write = f"write=v{version}-{uuid.uuid4().hex[:12]}"
         path = f"{self._data}/{write}"
@@ -141,6 +148,7 @@ class SnapshotTable:
             rows.write.save(path, self.file_format, **options)
             written = {_WHOLE_TABLE: write}
         manifest = {
+            "version": version,
             "format": self.file_format,
             "partition_by": self.partition_by,
             "folders": kept | written,

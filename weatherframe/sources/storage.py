@@ -63,6 +63,11 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.getFileStatus(self._root).isFile()
 
+    def mounted_path(self) -> str | None:
+        """The path for ordinary file calls; None on a store that is reached through a client."""
+        address = self._fs.makeQualified(self._root).toUri()
+        return address.getPath() if address.getScheme() == "file" else None
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

@@ -1,35 +1,57 @@
 """Folders of text files: reading them, and laying a table of texts out as one."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+from collections.abc import Iterator
+from functools import partial
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from weatherframe.operators.frames import constant_table
+from weatherframe.operators.frames import constant_table, shuffle_partitions
 from weatherframe.sources.storage import Folder, scratch_dir
 
+_SUBFOLDERS = 16
+
+
+def _write_to_mount(folder: str, file_name: str, texts: Iterator[Row]) -> None:
+    for number, text in texts:
+        target = Path(folder, str(number % _SUBFOLDERS), file_name.format(number))
+        target.parent.mkdir(parents=True, exist_ok=True)
+        # A repeated task writes the same file again, so each one is made to appear whole.
+        draft = target.with_name(f".{uuid.uuid4().hex}")
+        draft.write_bytes((text or "").encode() + b"\n")
+        draft.replace(target)
+
 
-def lay_out(texts: DataFrame, id_column: str, text_column: str) -> str:
+def lay_out(texts: DataFrame, id_column: str, text_column: str, extension: str) -> str:
     """Write each text as a file of its own into a new scratch folder, and return that folder.
 
-    The executors write the files, each under ``<id_column>=<id>/``. A null text is an empty file.
+    The executors write the files, each with ``<id_column>=<id>`` in its path and a line break at
+    its end. Spark's writer needs a folder for each, so a mounted file system is written directly.
     """
-    spark = texts.sparkSession
-    folder = scratch_dir(spark)
+    folder = scratch_dir(texts.sparkSession)
     # The work is in the number of files, not their bytes, so the tasks must not be coalesced.
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = texts.select(id_column, text_column).repartition(n_tasks, id_column)
-    spread.write.partitionBy(id_column).text(folder)
+    spread = texts.select(id_column, text_column).repartition(shuffle_partitions(texts), id_column)
+    if mounted := Folder(texts.sparkSession, folder).mounted_path():
+        spread.foreachPartition(partial(_write_to_mount, mounted, f"{id_column}={{}}.{extension}"))
+    else:
+        spread.write.partitionBy(id_column).text(folder)
     return folder
 
 
 def id_in_path(id_column: str) -> Column:
     """The id that :func:`lay_out` put into a row's ``path``; null for any other file."""
-    return F.regexp_extract("path", rf"/{id_column}=(-?[0-9]+)/[^/]*\z", 1).try_cast("long")
+    return F.regexp_extract("path", rf"/{id_column}=(-?[0-9]+)[./][^/]*\z", 1).try_cast("long")
 
 
-def read_texts(spark: SparkSession, location: str, whole_files: bool, missing_ok: bool) -> DataFrame:
+def read_texts(
+    spark: SparkSession, location: str, whole_files: bool, missing_ok: bool
+) -> DataFrame:
     """The lines, or whole texts, of a file or of all files under a folder.
 
-    Each row has its file's ``path``, the byte offset of its ``split`` and its ``text``.
+    Each row has its file's ``path``, the byte offset of its ``split`` and its ``text``. As always
+    in Spark, files of zero bytes and names that start with a dot or an underscore are skipped.
     """
     if not Folder(spark, location).exists():
         if not missing_ok:
