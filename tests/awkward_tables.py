@@ -34,6 +34,7 @@ PROVINCES = [name for _, name, _, _ in SITES]
 _MISSPELLED = [unicodedata.normalize("NFD", "Zêm Vrạ"), "NORTH", " North", "", None]
 _ODD_HOURS = ["2026-03-08T02:00:00", "2026-03-08 02:00", "2026-02-30 01:00:00", None]
 _ODD_HOURS += ["2026-03-08 24:00:00", "2026-03-08 02:00:00\n", "0000-03-08 02:00:00"]
+_BEARINGS = [0.0, 22.5, 180.0, 337.5, 360.0, -45.0, 765.0]
 
 
 def epoch_s(local_time, offset_s=25200):
@@ -68,8 +69,9 @@ def _number(rng, low, high):
 def _points():
     places = [(10.0, 106.0), (10.0, 106.0), (10.2, 106.4), (10.6, 106.6), (10.7626, 106.6602)]
     places += [(10.0, 106.5), (-16.1, -179.9), (90.0, 0.0), (0.0, 0.0), (10.001, 106.001)]
+    provinces, elevations = [*PROVINCES, "Unknown", None], [5.0, None, math.nan]
     return [
-        (point, [*PROVINCES, "Unknown", None][point % 7], lat, lon, [5.0, None, math.nan][point % 3])
+        (point, provinces[point % 7], lat, lon, elevations[point % 3])
         for point, (lat, lon) in enumerate(places, 1)
     ]
 
@@ -97,7 +99,7 @@ def _readings(rng):
                     "relative_humidity_2m": _number(rng, -5, 105),
                     "precipitation": rng.choice([0.0, 0.0, 0.0, 0.1, 0.09, -0.1, 2.5, 12.0, None]),
                     "wind_speed_10m": rng.choice([0.0, 1.99, 2.0, 10.0, None]),
-                    "wind_direction_10m": rng.choice([0.0, 22.5, 180.0, 337.5, 360.0, -45.0, 765.0]),
+                    "wind_direction_10m": rng.choice(_BEARINGS),
                     "et0_fao_evapotranspiration": _number(rng, 0, 3.6),
                 }
                 rows += [row] * rng.choice([1, 1, 1, 2])
@@ -116,9 +118,9 @@ def _prediction(rng):
 
 def _loaded_predictions(rng):
     return [
-        {"src_ord": order, "run_id": order % 40, "issued_at": at(order % 8 * 12 - 70, order % 2 / 4)}
+        {"src_ord": n, "run_id": n % 40, "issued_at": at(n % 8 * 12 - 70, n % 2 / 4)}
         | _prediction(rng)
-        for order in range(1500)
+        for n in range(1500)
     ]
 
 

@@ -50,12 +50,13 @@ def test_error_bands(spark, data_dir):
 
 def test_distinct_demand(spark, data_dir):
     provinces = {r["request_id"]: r["province"] for r in sql_rows(data_dir, "nearest_province")}
-    locations = {r.pop("request_id"): (*r.values(),) for r in sql_rows(data_dir, "request_locations")}
+    located = sql_rows(data_dir, "request_locations")
+    locations = {r["request_id"]: (r["latitude"], r["longitude"]) for r in located}
     groups = defaultdict(list)
     for asked in table_rows(data_dir, "prediction_requests"):
         province, day = provinces[asked["request_id"]], asked["received_at"].date()
-        grains = [("province_day", province, day), ("province", province, None), ("total", None, None)]
-        for grain in grains if province else []:
+        grains = [("province_day", province, day), ("province", province, None)]
+        for grain in [*grains, ("total", None, None)] if province else []:
             groups[grain].append((asked["caller_id"], locations[asked["request_id"]]))
 
     found = service_reports.approx_distinct_demand(spark, data_dir).collect()
@@ -87,7 +88,7 @@ def test_popular_locations(spark, data_dir):
 def test_popular_locations_among_more_than_the_sketch_holds(spark, adaptive):
     number = F.col("id")
     latitude = F.when(number % 3 == 0, F.floor(F.sqrt(number % 90_001))).otherwise(number) / 7
-    located = spark.range(400_000).select(latitude.alias("latitude"), F.lit(1e-7).alias("longitude"))
+    located = spark.range(400_000).select(latitude, F.lit(1e-7)).toDF("latitude", "longitude")
     counts = {row[:2]: row[2] for row in located.groupBy(*located.columns).count().collect()}
     with settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
         assert_popular(popular_locations(located).collect(), counts)

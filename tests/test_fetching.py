@@ -26,6 +26,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CALL = dict(zip(SPEC, ("archive", "daily", 10.5, 106.0, "2026-03-08", "2026-03-09", 0, None)))
 
 
+def http_response(body):
+    response = io.BytesIO(body.encode())
+    response.status = 200
+    return response
+
+
 def open_stand_in(url, timeout):
     """Answers like the provider, except that it refuses the air-quality endpoint."""
     if "air-quality" in url:
@@ -36,9 +42,7 @@ def open_stand_in(url, timeout):
     values["time"] = 1772902800
     if interval != "current":
         values = {name: [value, value + 900] for name, value in values.items()}
-    response = io.BytesIO(json.dumps({"utc_offset_seconds": 25200, interval: values}).encode())
-    response.status = 200
-    return response
+    return http_response(json.dumps({"utc_offset_seconds": 25200, interval: values}))
 
 
 def stand_in(call):
@@ -68,6 +72,11 @@ def test_the_url_asks_for_the_whole_catalog():
     }
 
 
+@pytest.mark.parametrize("body", ["<html>Back soon</html>", "{}", "[]", '{"daily": null}'])
+def test_an_unexpected_body_is_landed_as_it_came(body):
+    assert http_transport(CALL, lambda url, timeout: http_response(body)) == Reply(200, None, body)
+
+
 @pytest.mark.parametrize(
     "script, n_tries",
     [
@@ -86,7 +95,8 @@ def test_tries_stop_and_waits_double(script, n_tries):
 
 def test_live_replies_land_as_payloads_that_can_be_unpacked(spark, tmp_path):
     asked = [(n, at(), None, None, interval) for n, interval in enumerate([*FIELDS, "daily"])]
-    calls = distinct_calls(frame(spark, "weather_requests", [*asked, (9, at(), None, "air_quality")]))
+    asked.append((9, at(), None, "air_quality"))
+    calls = distinct_calls(frame(spark, "weather_requests", asked))
     ended = fetch_weather(calls, LiveProvider(stand_in), str(tmp_path))
     outcomes = sorted(ended.select("n_tries", "outcome").collect())
     assert outcomes == [(1, "fetch_failed")] + [(1, "fetched")] * 4

@@ -22,6 +22,7 @@ from weatherframe.plans.inputs import settled_readings
 from weatherframe.sources.tables import read_table
 
 SERIES = "key string, position bigint, value double"
+CELL_HOURS = "local_ts timestamp_ntz, cell_y int, cell_x int, mean_mm double"
 
 
 def random_series(seed, density):
@@ -138,7 +139,7 @@ def test_rain_systems(spark, period_hours, fan_in):
     wet = {cell: float(rng.randrange(1, 9)) for cell in cells if rng.random() < 0.15}
     wet |= {(hour, 180, hour % 2): 1.0 for hour in range(-40, 120)}
     rows = [(at(hour), y, x, mm) for (hour, y, x), mm in wet.items()]
-    cell_hours = frame(spark, "local_ts timestamp_ntz, cell_y int, cell_x int, mean_mm double", rows)
+    cell_hours = frame(spark, CELL_HOURS, rows)
     assert sorted(rain_systems(cell_hours, period_hours, fan_in).collect()) == flood_fill(wet)
 
 

@@ -103,6 +103,9 @@ def test_sites_within_a_radius(spark):
     locations = numbered_locations(rng, sites)
     pairs = sites_within(frame(spark, LOCATIONS, locations), frame(spark, "provinces", sites), 100)
     expected = [
-        (at[0], site[0]) for at in locations for site in sites if haversine(*at[1:], *site[2:]) <= 100
+        (location[0], site[0])
+        for location in locations
+        for site in sites
+        if haversine(*location[1:], *site[2:]) <= 100
     ]
     assert sorted(pairs.select("id", "site_ord").collect()) == sorted(expected)

@@ -25,8 +25,8 @@ def test_coordinates(spark):
         **dict.fromkeys(non_finite, (None, False)),
         **dict.fromkeys(unreadable, (10.7626, True)),
     }
-    step = requests.default_coordinates
-    assert understood(spark, step, "latitude", expected, "latitude", "latitude_defaulted") == expected
+    step, outputs = requests.default_coordinates, ("latitude", "latitude_defaulted")
+    assert understood(spark, step, "latitude", expected, *outputs) == expected
 
 
 def test_one_coordinate_does_not_affect_the_other(spark):

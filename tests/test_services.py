@@ -70,7 +70,11 @@ def test_a_restart_picks_up_new_files(spark, tmp_path):
         (response,) = json_lines(spark, out, "responses")
         return response
 
+    def summary():
+        return {tuple(line.values()) for line in json_lines(spark, out, "load_summary")}
+
     assert run()["reason"] == "not_ready"
+    assert summary() == {("predictions", 0, 0), ("reports", 0, 0)}
 
     predictions.mkdir()
     reports.mkdir()
@@ -84,8 +88,7 @@ def test_a_restart_picks_up_new_files(spark, tmp_path):
         text = f"datetime,precipitation_GBT,province\n2026-03-08 02:00:00,{value},Hồ Chí Minh"
         (predictions / name).write_text(text, encoding="utf-8")
     assert run()["data"]["precipitation"]["GBT"] == 1
-    summary = {tuple(line.values()) for line in json_lines(spark, out, "load_summary")}
-    assert summary == {("predictions", 3, 1), ("reports", 1, 1)}
+    assert summary() == {("predictions", 3, 1), ("reports", 1, 1)}
 
 
 def test_reanswering_leaves_one_answer_per_request(spark, awkward_dir, tmp_path):
@@ -144,9 +147,9 @@ def test_written_weather_records_equal_the_typed_ones(spark, awkward_dir, tmp_pa
 
 
 def test_cache_and_fetch_list_split_the_calls(spark, awkward_dir, tmp_path):
-    states = weather_service.refresh_weather_cache(spark, awkward_dir, str(tmp_path), at()).collect()
-    assert {row.cache_state for row in states} == {"fresh", "expired", "missing"}
     output = Output(spark, str(tmp_path))
+    states = weather_service.refresh_weather_cache(spark, awkward_dir, output.root, at()).collect()
+    assert {row.cache_state for row in states} == {"fresh", "expired", "missing"}
     cached = [row.fetch_id for row in output.table("cache").read().collect()]
     assert sorted(cached) == sorted(row.fetch_id for row in states if row.cache_state == "fresh")
     assert output.table("calls_to_fetch").read().count() == len(states) - len(cached)

@@ -18,6 +18,10 @@ from weatherframe.operators.history import READING_KEY
 from weatherframe.sources.snapshots import Output
 from weatherframe.sources.storage import checkpoint
 
+# A week ahead, a province's long-run level says more than its last few days, and trees that lean
+# on those days learn warm and cool spells by heart.
+_OUTLOOK_HISTORY_DAYS = 90
+
 
 def day_ahead(examples: DataFrame, model: str, cutoff: date, output: Output) -> DataFrame:
     """Fit and save one model per variable, and score the later readings with the saved ones."""
@@ -48,7 +52,7 @@ def province_outlook(
     future = hours.select("province", clock.from_hour_number(F.col("hour")).alias("local_ts"))
 
     timeline = past.unionByName(future, allowMissingColumns=True)
-    described = features.with_history(timeline, "province", VARIABLES, days, span_days=21)
+    described = features.with_history(timeline, "province", VARIABLES, days, _OUTLOOK_HISTORY_DAYS)
     places = sites.withColumnsRenamed({"site_lat": "latitude", "site_lon": "longitude"})
     places = places.withColumn("elevation_m", F.lit(None).cast("double"))
     examples = checkpoint(features.with_calendar_and_place(described, places, "province"))

@@ -12,14 +12,17 @@ _CELL = f',((?:"{_INSIDE_QUOTES})?+[^,]*+)'
 _QUOTED_CELL = f'(?s)"({_INSIDE_QUOTES})"?(.*)'
 
 
-def split_cells(line: Column) -> Column:
-    """The cells of one line, still quoted. A quote that is never closed ends with the line."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
-
-
-def unquote(cell: Column) -> Column:
-    """A cell's text without its enclosing quotes, with doubled quotes made single."""
+def _unquote(cell: Column) -> Column:
     inside = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_extract(cell, _QUOTED_CELL, 2)
     return F.when(cell.startswith('"'), F.concat(inside, after)).otherwise(cell)
+
+
+def split_cells(line: Column) -> Column:
+    """The texts of one line's cells.
+
+    A cell may be enclosed in double quotes, with its own quotes doubled. A quote that is never
+    closed ends with the line.
+    """
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 1)
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))

@@ -10,12 +10,14 @@ MONTH_NAMES = tuple(
 _YEAR = "(?!0000)(?<year>[0-9]{4})"
 _MONTH = "(?<month>0?[1-9]|1[0-2])"
 _DAY = "(?<day>0?[1-9]|[12][0-9]|3[01])"
+_ISO = f"{_YEAR}-{_MONTH}-{_DAY}"
 
 
 def _form(text: Column, pattern: str, century: str = "") -> Column:
     """The date in a text that matches the whole pattern and names a real day; otherwise null."""
     whole = rf"\A{pattern}\z"
-    iso = F.regexp_replace(text, whole, century + "${year}-${month}-${day}")
+    reordered = F.regexp_replace(text, whole, century + "${year}-${month}-${day}")
+    iso = text if pattern == _ISO else reordered
     return F.when(text.rlike(whole), iso.try_cast("date"))
 
 
@@ -33,7 +35,12 @@ def _named_month_form(text: Column) -> Column:
 
 def tidy_date_text(text: Column) -> Column:
     """The text without surrounding spaces or a trailing time, and with hyphens as separators."""
-    return F.translate(F.regexp_replace(F.trim(text), r"(?s)[ T][0-9]{1,2}:.*", ""), "/.", "--")
+    trimmed = F.trim(text)
+    untimed = F.regexp_replace(trimmed, r"(?s)[ T][0-9]{1,2}:.*", "")
+    tidy = F.when(text.contains(":"), untimed).otherwise(trimmed)
+    for separator in "/.":
+        tidy = F.replace(tidy, F.lit(separator), F.lit("-"))
+    return tidy
 
 
 def parse_date(tidy: Column, year_day_month: bool = False) -> Column:
@@ -45,7 +52,7 @@ def parse_date(tidy: Column, year_day_month: bool = False) -> Column:
     preferred = [_form(tidy, f"{_YEAR}-{_DAY}-{_MONTH}")] if year_day_month else []
     return F.coalesce(
         *preferred,
-        _form(tidy, f"{_YEAR}-{_MONTH}-{_DAY}"),
+        _form(tidy, _ISO),
         _form(tidy, f"{_DAY}-{_MONTH}-{_YEAR}"),
         _form(tidy, f"{_MONTH}-{_DAY}-{_YEAR}"),
         _form(tidy, _YEAR + "(?<month>[0-9]{2})(?<day>[0-9]{2})"),

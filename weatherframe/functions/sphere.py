@@ -1,4 +1,4 @@
-"""Geometry on a spherical Earth. Coordinates are degrees and need not lie within the usual range."""
+"""Geometry on a spherical Earth. Coordinates are degrees, within the usual range or not."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weatherframe.catalog import FIELDS, INTERVALS, SUN_TIMES
+from weatherframe.catalog import INTERVALS, SUN_TIMES
 from weatherframe.functions import clock
 from weatherframe.functions.json_text import enclosed_value, envelope_type, parse_in_envelope
 from weatherframe.operators.frames import record, with_costly_column
@@ -31,32 +31,34 @@ def per_interval(values: dict[str, Column]) -> Column:
     return F.coalesce(*(F.when(F.col("interval_name") == name, values[name]) for name in values))
 
 
-def _inspect(document: Column, lengths: Column) -> Column:
-    """The verdict on a parsed payload, and its time axis in local seconds."""
-    block, offset = document["block"], document["utc_offset_s"]
+def _time_axis(block: Column, offset: Column) -> Column:
+    """A block's axis, with null ``n_steps`` if it is not a usable one. Nothing here overflows."""
     is_series = F.col("interval_name") != "current"
     step = F.when(is_series, block["step_s"]).otherwise(1)
     span = F.when(is_series, F.try_subtract(block["end_s"], block["start_s"])).otherwise(1)
-    n_steps = F.when(span <= 0, 0).when(step > 0, F.floor(F.try_divide(span - 1.0, step)) + 1)
     first = F.try_add(block["start_s"], offset)
-    usable_axis = (
-        (step > 0)
-        & first.between(clock.FIRST_SECOND, clock.LAST_SECOND)
-        & (F.try_add(first, span) <= clock.LAST_SECOND + 1)
+    in_calendar = first.between(clock.FIRST_SECOND, clock.LAST_SECOND) & (
+        F.try_add(first, span) <= clock.LAST_SECOND + 1
     )
-    n_steps = F.when(usable_axis, n_steps.try_cast("int"))
-    n_variables = F.coalesce(F.array_size(block["variables"]), F.lit(0))
-    verdict = (
+    n_steps = F.greatest(F.ceil(F.try_divide(span, step)), F.lit(0)).try_cast("int")
+    return record(
+        start_s=block["start_s"],
+        first_s=first,
+        step_s=step,
+        n_steps=F.when((step > 0) & in_calendar, n_steps),
+    )
+
+
+def _verdict(document: Column, n_steps: Column, lengths: Column) -> Column:
+    block = document["block"]
+    return (
         F.when(document.isNull(), "unreadable")
-        .when(block["start_s"].isNull() | offset.isNull(), "no_block")
+        .when(block["start_s"].isNull() | document["utc_offset_s"].isNull(), "no_block")
         .when(n_steps.isNull(), "bad_axis")
-        .when(n_variables < F.size(lengths), "few_variables")
-        .when((F.array_min(lengths) != n_steps) | (F.array_max(lengths) != n_steps), "bad_length")
+        .when(F.zeroifnull(F.array_size(block["variables"])) < F.size(lengths), "few_variables")
+        .when(F.exists(lengths, lambda length: length != n_steps), "bad_length")
         .otherwise("ok")
     )
-    n_absent = F.size(lengths) - F.size(F.array_compact(lengths))
-    axis = {"start_s": block["start_s"], "first_s": first, "step_s": step, "n_steps": n_steps}
-    return record(verdict=verdict, **axis, n_absent=n_absent)
 
 
 def _vector_lengths(variables: Column) -> Column:
@@ -92,11 +94,18 @@ def decode_blocks(payloads: DataFrame, intervals: Sequence[str] = INTERVALS) ->
     )
     parsed = replies.withColumn("_envelope", envelope)
     parsed = with_costly_column(parsed, "_document", enclosed_value(F.col("_envelope")))
-    variables = F.col("_document.block.variables")
-    measured = parsed.withColumn("_lengths", _vector_lengths(variables))
-    findings = _inspect(F.col("_document"), F.col("_lengths"))
-    inspected = with_costly_column(measured, "_findings", findings)
-    return inspected.select(*payloads.columns, "_findings.*", variables.alias("variables"))
+    document, lengths = F.col("_document"), F.col("_lengths")
+    variables = document["block"]["variables"]
+    axis = _time_axis(document["block"], document["utc_offset_s"])
+    measured = parsed.withColumns({"_axis": axis, "_lengths": _vector_lengths(variables)})
+    verdict = _verdict(document, F.col("_axis.n_steps"), lengths)
+    return with_costly_column(measured, "verdict", verdict).select(
+        *payloads.columns,
+        "verdict",
+        "_axis.*",
+        F.size(F.filter(lengths, F.isnull)).alias("n_absent"),
+        variables.alias("variables"),
+    )
 
 
 def is_usable() -> Column:

@@ -15,8 +15,9 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, but the value is computed once per row whatever follows.
 
-    Catalyst copies a column's expression into each later filter on it. It cannot do that with the
-    output of a generator, so the value is passed through a one-element explode.
+    Catalyst copies a column's expression into each later filter on it, and even into a lambda that
+    runs per array element. It cannot do that with the output of a generator, so the value is
+    passed through a one-element explode.
     """
     return rows.withColumn(name, value).withColumn(name, F.explode_outer(F.array(name)))
 

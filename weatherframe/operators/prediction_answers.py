@@ -13,6 +13,7 @@ from weatherframe.operators.nearest_search import is_located
 from weatherframe.operators.outcomes import OUTCOME, classify_outcomes
 from weatherframe.operators.predictions import nested_measures, served_predictions
 from weatherframe.operators.requests import default_coordinates, with_target_datetime
+from weatherframe.sources.snapshots import Output, SnapshotTable
 
 ANSWER = ("request_id", *OUTCOME, *PREDICTION_KEY, *MEASURES)
 
@@ -75,3 +76,8 @@ def prediction_responses(answers: DataFrame) -> DataFrame:
         F.when(F.col("reason") == "ok", data).alias("data"),
         record(client_request=echo).alias("meta"),
     )
+
+
+def write_responses(answers: DataFrame, output: Output) -> SnapshotTable:
+    """Replace the table ``responses`` by these answers as JSON Lines, with nulls spelled out."""
+    return output.table("responses", file_format="json").replace(prediction_responses(answers))

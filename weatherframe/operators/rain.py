@@ -111,9 +111,7 @@ def soil_water(readings: DataFrame, initial_mm: float = 20, capacity_mm: float =
             deficit_mm=state["deficit_mm"] + F.greatest(-level, empty),
         )
 
-    whole_day = F.aggregate(
-        "changes", stretch(empty), lambda so_far, change: _one_after_another(so_far, stretch(change))
-    )
+    whole_day = F.aggregate(F.transform("changes", stretch), stretch(empty), _one_after_another)
     store = Recurrence(float(initial_mm), _refill, _one_after_another)
     mornings = store.with_state_before(days, ["point_id"], "day", whole_day, "morning_mm")
     morning = record(store_mm=F.col("morning_mm"), runoff_mm=empty, deficit_mm=empty)

@@ -40,7 +40,9 @@ def merge_readings(
     return history.merge(versions, newest_version)
 
 
-def merge_hourly_payloads(series: SnapshotTable, ledger: SnapshotTable, payloads: DataFrame) -> None:
+def merge_hourly_payloads(
+    series: SnapshotTable, ledger: SnapshotTable, payloads: DataFrame
+) -> None:
     """Upsert hourly payloads into one series per location, counting each fetch only once.
 
     The ledger lists the fetches under the version of the series that takes them in, and is

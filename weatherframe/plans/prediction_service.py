@@ -1,5 +1,7 @@
 """Jobs that load predictions, keep them ready to serve, and answer prediction requests."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from weatherframe.operators.prediction_answers import (
     answer_predictions,
     is_unanswered,
     lookup_predictions,
-    prediction_responses,
+    write_responses,
 )
 from weatherframe.sources.model_reports import read_model_reports, report_figures
 from weatherframe.sources.prediction_files import FILE_ORDER, parse_deliveries, read_predictions
@@ -40,7 +42,7 @@ def answer_prediction_requests(
     """
     output = Output(spark, output_dir)
     answers = output.table("answers").replace(_answers(spark, data_dir)).read()
-    output.table("responses", file_format="json").replace(prediction_responses(answers))
+    write_responses(answers, output)
     return answers.select(*ANSWER)
 
 
@@ -48,9 +50,25 @@ def export_prediction_responses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the document that each caller gets as JSON Lines, and return what was written."""
-    responses = prediction_responses(_answers(spark, data_dir))
-    table = Output(spark, output_dir).table("responses", file_format="json")
-    return table.replace(responses).read()
+    return write_responses(_answers(spark, data_dir), Output(spark, output_dir)).read()
+
+
+def _report_load(files_by_kind: dict[str, DataFrame], output: Output) -> None:
+    """Write every file with its problem, if any, and the counts for each kind of file."""
+    listings = (
+        files.select(F.lit(kind).alias("kind"), "path", "problem")
+        for kind, files in files_by_kind.items()
+    )
+    listed = output.table("files").replace(reduce(DataFrame.union, listings)).read()
+    counts = (
+        listed.where(F.col("kind") == kind).agg(
+            F.lit(kind).alias("kind"),
+            F.count_if(F.col("problem").isNull()).alias("n_loaded"),
+            F.count("problem").alias("n_rejected"),
+        )
+        for kind in files_by_kind
+    )
+    output.table("load_summary", file_format="json").replace(reduce(DataFrame.union, counts))
 
 
 def answer_from_folders(
@@ -65,29 +83,22 @@ def answer_from_folders(
 
     The first line for a key answers. A missing folder or an unusable file stops nothing: if no
     line was loaded, valid requests are ``not_ready``. Without ``sites_path`` the built-in
-    provinces are used. Writes ``answers``, ``responses``, ``reports``, ``rejected_files`` and a
-    ``load_summary``.
+    provinces are used. Writes ``answers``, ``responses``, ``reports``, the list of ``files`` and
+    a ``load_summary``.
     """
     output = Output(spark, output_dir)
     loaded = read_predictions(spark, predictions_dir, missing_ok=True)
     reports = read_model_reports(spark, reports_dir, missing_ok=True)
     reports = output.table("reports").replace(reports).read()
 
-    files = loaded.files.select(F.lit("predictions").alias("kind"), "path", "problem").union(
-        reports.select(F.lit("reports"), "path", F.when(~F.col("readable"), "unreadable"))
-    )
-    summary = files.groupBy("kind").agg(
-        F.count_if(F.col("problem").isNull()).alias("n_loaded"),
-        F.count("problem").alias("n_rejected"),
-    )
-    output.table("rejected_files").replace(files.where(F.col("problem").isNotNull()))
-    output.table("load_summary", file_format="json").replace(summary)
+    report_files = reports.withColumn("problem", F.when(~F.col("readable"), "unreadable"))
+    _report_load({"predictions": loaded.files, "reports": report_files}, output)
 
     requests = read_parquet(spark, requests_path, "prediction_requests")
     sites = read_parquet(spark, sites_path, "provinces") if sites_path else None
     answers = answer_predictions(requests, loaded.rows, sites, FILE_ORDER)
     answers = output.table("answers").replace(answers).read()
-    output.table("responses", file_format="json").replace(prediction_responses(answers))
+    write_responses(answers, output)
     line_no = F.col("line_no").cast("int")
     return answers.select("request_id", *OUTCOME, *PREDICTION_KEY, "file_id", line_no, *MEASURES)
 

@@ -57,5 +57,6 @@ def statement(name: str) -> str:
         step = pending.pop()
         needs[step] = _sources(step)
         pending += [source for source in needs[step] if source not in needs]
-    steps = (f"{step} AS (\n{_selects()[step]})" for step in TopologicalSorter(needs).static_order())
+    in_order = TopologicalSorter(needs).static_order()
+    steps = (f"{step} AS (\n{_selects()[step]})" for step in in_order)
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

@@ -13,4 +13,5 @@ SELECT province, datetime,
     file_id, COLUMNS('_(random_forest|linear_regression|gbt)$')
 FROM versions
 QUALIFY row_number() OVER (
-    PARTITION BY province, datetime ORDER BY delivered_at DESC NULLS LAST, file_id DESC, line_no) = 1
+    PARTITION BY province, datetime
+    ORDER BY delivered_at DESC NULLS LAST, file_id DESC, line_no) = 1

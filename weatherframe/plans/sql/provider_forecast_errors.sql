@@ -4,7 +4,8 @@ WITH points AS (
     SELECT date_diff('microsecond', fetched_at, local_ts) // 86400000000 AS lead_days,
         unnest(['temperature_2m', 'relative_humidity_2m', 'wind_speed_10m', 'precipitation'])
             AS variable,
-        unnest([f.temperature_2m - r.temperature_2m, f.relative_humidity_2m - r.relative_humidity_2m,
+        unnest([f.temperature_2m - r.temperature_2m,
+            f.relative_humidity_2m - r.relative_humidity_2m,
             f.wind_speed_10m - r.wind_speed_10m, f.precipitation - r.precipitation]) AS error
     FROM hourly_steps f
     JOIN points USING (latitude, longitude)

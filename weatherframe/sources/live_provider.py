@@ -78,12 +78,16 @@ def as_payload(response: dict | list, interval: str) -> str:
 
 
 def http_transport(call: dict, open_url: Callable = urlopen) -> Reply:
-    """Make one try over HTTPS."""
+    """Make one try over HTTPS. An unexpected body is passed on as it came, for the quarantine."""
     try:
         with open_url(request_url(call), timeout=_TIMEOUT_S) as response:
-            return Reply(response.status, None, as_payload(json.load(response), call["interval_name"]))
+            status, body = response.status, response.read().decode(errors="replace")
     except HTTPError as error:
         return Reply(error.code, error.read().decode(errors="replace"))
+    try:
+        return Reply(status, None, as_payload(json.loads(body), call["interval_name"]))
+    except (ValueError, LookupError, TypeError):
+        return Reply(status, None, body)
 
 
 @dataclass(frozen=True)
@@ -96,7 +100,7 @@ class LiveProvider:
 
     transport: Callable[[dict], Reply] = http_transport
     connections: int = 8
-    give_up_after: int = 1
+    give_up_after: int = 2
     sleep: Callable[[float], None] = time.sleep
 
     def tries(self, call: dict, policy: RetryPolicy) -> list[Reply]:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weatherframe.catalog import MEASURE_HEADERS, MEASURES, PREDICTION_KEY
-from weatherframe.functions.csv_cells import split_cells, unquote
+from weatherframe.functions.csv_cells import split_cells
 from weatherframe.functions.numbers import finite, parse_decimal
 from weatherframe.operators.frames import with_costly_column
 from weatherframe.operators.keyed import broadcast_if_small, lookup
@@ -37,8 +37,10 @@ class LoadedFiles(NamedTuple):
 
 def _with_layout(files: DataFrame, header: Column) -> DataFrame:
     """Add ``_layout``, the position of each known column or -1, and the file's ``problem``."""
-    named = files.withColumn("_names", F.transform(split_cells(header), unquote))
-    layout = F.array(*(F.array_position("_names", name).cast("int") - 1 for name in _HEADERS))
+    named = with_costly_column(files, "_names", split_cells(header))
+    layout = F.transform(
+        F.lit(list(_HEADERS)), lambda name: F.array_position("_names", name).cast("int") - 1
+    )
     province, datetime = F.get("_layout", 0), F.get("_layout", 1)
     problem = (
         F.when(province.isNull(), "empty_file")
@@ -51,16 +53,15 @@ def _with_layout(files: DataFrame, header: Column) -> DataFrame:
 
 def _typed_rows(lines: DataFrame, identity: list[str]) -> DataFrame:
     """Cut each ``text`` into the columns that its ``_layout`` points at."""
-    cells = lines.withColumn("_cells", split_cells(F.col("text"))).select(
+    cut = with_costly_column(lines, "_cells", split_cells(F.col("text")))
+    bound = with_costly_column(cut, "_bound", F.transform("_layout", lambda n: F.get("_cells", n)))
+    measures = F.slice("_bound", len(PREDICTION_KEY) + 1, len(MEASURES))
+    parsed = bound.withColumn("_numbers", F.transform(F.transform(measures, parse_decimal), finite))
+    return parsed.select(
         *identity,
-        *(
-            unquote(F.get("_cells", F.get("_layout", index))).alias(name.lower())
-            for index, name in enumerate(_HEADERS)
-        ),
+        *(F.nullif(F.get("_bound", n), F.lit("")).alias(k) for n, k in enumerate(PREDICTION_KEY)),
+        *(F.get("_numbers", n).alias(name) for n, name in enumerate(MEASURES)),
     )
-    keys = {name: F.when(F.col(name) != "", F.col(name)) for name in PREDICTION_KEY}
-    numbers = cells.withColumns(keys | {name: parse_decimal(F.col(name)) for name in MEASURES})
-    return numbers.withColumns({name: finite(name) for name in MEASURES})
 
 
 def parse_deliveries(deliveries: DataFrame) -> LoadedFiles:

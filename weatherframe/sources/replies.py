@@ -62,9 +62,8 @@ class RecordedReplies:
             "fetch_id",
             (F.col("payload").isNotNull() | refused).alias("is_final"),
         )
-        earliest = top_per_key(
-            outline.distinct(), ["spec_key"], ["fetched_at", "fetch_id"], policy.max_tries, "attempt"
-        )
+        order = ["fetched_at", "fetch_id"]
+        earliest = top_per_key(outline.distinct(), ["spec_key"], order, policy.max_tries, "attempt")
         scripts = earliest.groupBy("spec_key").agg(
             F.map_from_entries(F.collect_list(F.struct("attempt", "fetch_id"))).alias("script"),
             F.min(F.when(F.col("is_final"), F.col("attempt"))).alias("last_try"),
