@@ -12,6 +12,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Spread a scan that has fewer splits than there are cores. A larger one is left as it is."""
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(n_cores, key) if scan.rdd.getNumPartitions() < n_cores else scan
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, but the value is computed once per row whatever follows.
 

@@ -58,6 +58,8 @@ def with_last_before(
     with many times ``slice_rows`` rows and cuts them into slices along the order. Each slice is a
     window of its own, and gets the value that the slices before it ended on from a table with one
     row per slice. Where the cuts fall has no effect on the result.
+
+    The rows are read up to three times, so checkpoint them first if they are costly.
     """
     position = F.struct(*order)
     cuts = checkpoint(_cuts_of_hot_keys(rows, keys, position, slice_rows))

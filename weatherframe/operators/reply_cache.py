@@ -10,6 +10,7 @@ from weatherframe.operators.frames import with_costly_column
 from weatherframe.operators.keyed import last_per_key
 from weatherframe.operators.ordered import SLICE_ROWS, with_last_before
 from weatherframe.operators.requests import spec_key
+from weatherframe.sources.storage import checkpoint
 
 # How long a reply may be reused.
 TTL_S = 3600
@@ -59,7 +60,7 @@ def match_replies(
         F.col("fetch_id").alias("_id"),
     )
     events = with_last_before(
-        asked.unionByName(replied.distinct(), allowMissingColumns=True),
+        checkpoint(asked.unionByName(replied.distinct(), allowMissingColumns=True)),
         keys=["spec_key"],
         order=["_at", "_is_request", "_id"],
         value=F.when(~F.col("_is_request"), F.struct("_at", "_id")),

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from weatherframe.operators.frames import shuffle_partitions
 from weatherframe.sources.storage import checkpoint
 
 BLOCK_SIZE = 1024
@@ -93,7 +94,9 @@ def every_position(
     blocks = F.sequence(_block(F.col("first"), block_size), _block(F.col("last"), block_size))
     start = F.col("_block") * block_size
     positions = F.sequence(F.greatest("first", start), F.least("last", start + block_size - 1))
-    spread = spans.withColumn("_block", F.explode(blocks)).repartition(*keys, "_block")
+    # A fixed number of tasks, because these few rows would be coalesced before they multiply.
+    pieces = spans.withColumn("_block", F.explode(blocks))
+    spread = pieces.repartition(shuffle_partitions(spans), *keys, "_block")
     return spread.select(*keys, F.explode(positions).alias(position))
 
 

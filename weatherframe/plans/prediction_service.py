@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from weatherframe.catalog import MEASURES, PREDICTION_KEY
 from weatherframe.operators import deliveries, predictions
 from weatherframe.operators.demand import request_date
+from weatherframe.operators.frames import on_all_cores
 from weatherframe.operators.outcomes import OUTCOME
 from weatherframe.operators.prediction_answers import (
     ANSWER,
@@ -27,7 +28,7 @@ from weatherframe.sources.text_folders import lay_out
 def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prediction request with its answer from the loaded predictions, not yet computed."""
     return answer_predictions(
-        read_table(spark, data_dir, "prediction_requests"),
+        on_all_cores(read_table(spark, data_dir, "prediction_requests"), "request_id"),
         read_table(spark, data_dir, "predictions_raw").drop("run_id", "issued_at"),
         read_table(spark, data_dir, "provinces"),
     )
@@ -94,7 +95,7 @@ def answer_from_folders(
     report_files = reports.withColumn("problem", F.when(~F.col("readable"), "unreadable"))
     _report_load({"predictions": loaded.files, "reports": report_files}, output)
 
-    requests = read_parquet(spark, requests_path, "prediction_requests")
+    requests = on_all_cores(read_parquet(spark, requests_path, "prediction_requests"), "request_id")
     sites = read_parquet(spark, sites_path, "provinces") if sites_path else None
     answers = answer_predictions(requests, loaded.rows, sites, FILE_ORDER)
     answers = output.table("answers").replace(answers).read()

@@ -11,7 +11,6 @@ from weatherframe.functions import clock
 from weatherframe.operators import weather_answers
 from weatherframe.operators.blocks import distinct_fetches
 from weatherframe.operators.fetch_plan import plan_fetches
-from weatherframe.operators.keyed import lookup
 from weatherframe.operators.nearest_search import LOCATION
 from weatherframe.operators.outcomes import OUTCOME
 from weatherframe.operators.reply_cache import TTL_S, match_cached
@@ -98,7 +97,9 @@ def refresh_weather_cache(
     states = checkpoint(match_cached(calls, payloads, as_of))
     is_fresh = F.col("cache_state") == "fresh"
     fresh = states.where(is_fresh).select("spec_key", "fetch_id")
-    output.table("cache").replace(distinct_fetches(lookup(payloads, fresh, ["fetch_id"], "inner")))
+    now = clock.wall_time(as_of)
+    recent = payloads.where(F.col("fetched_at").between(now - clock.duration(TTL_S), now))
+    output.table("cache").replace(distinct_fetches(recent).join(fresh, "fetch_id"))
     output.table("calls_to_fetch").replace(states.where(~is_fresh).select("spec_key", *_CALL))
     return states.select(*_CALL, "cache_state", "fetch_id", "age_s")
 

@@ -14,23 +14,18 @@ from weatherframe.sources.text_folders import id_in_path, read_texts
 _JSON_WHITESPACE = " \t\r\n"
 
 
-def _with_report(files: DataFrame, text: Column) -> DataFrame:
-    """Add ``readable`` and the ``report`` text, which is ``{}`` for a broken file."""
-    parsed = files.withColumn("_envelope", parse_in_envelope(text, "string"))
-    checked = with_costly_column(parsed, "readable", is_intact(F.col("_envelope")))
-    report = F.when(F.col("readable"), F.btrim(text, F.lit(_JSON_WHITESPACE))).otherwise("{}")
-    return checked.drop("_envelope").withColumn("report", report)
-
-
 def read_model_reports(spark: SparkSession, location: str, missing_ok: bool = False) -> DataFrame:
     """One row per JSON file, with its top-level ``shape`` and number of members.
 
     A file is ``readable`` if it is exactly one well-formed JSON value.
     """
     files = read_texts(spark, location, whole_files=True, missing_ok=missing_ok)
+    parsed = files.withColumn("envelope", parse_in_envelope(F.col("text"), "string"))
+    checked = with_costly_column(parsed, "readable", is_intact(F.col("envelope")))
+    content = F.when(F.col("readable"), F.btrim("text", F.lit(_JSON_WHITESPACE))).otherwise("{}")
     report = F.col("report")
     is_object, is_array = report.startswith("{"), report.startswith("[")
-    return _with_report(files, F.col("text")).select(
+    return checked.withColumn("report", content).select(
         id_in_path("report_id").alias("report_id"),
         "path",
         "readable",
@@ -48,8 +43,15 @@ def _pointer_step(name: str) -> str:
     return name.replace("~", "~0").replace("/", "~1").encode(errors="replace").decode()
 
 
-def _numbers_in(report: str) -> Iterator[dict]:
-    pending = [("", json.loads(report, parse_int=float))]
+def _refuse(word: str) -> None:
+    raise ValueError(f"{word} is not JSON")
+
+
+def _numbers_in(text: str | None) -> Iterator[dict]:
+    try:
+        pending = [("", json.loads(text or "", parse_int=float, parse_constant=_refuse))]
+    except (ValueError, RecursionError):
+        return
     while pending:
         path, value = pending.pop()
         if isinstance(value, float):
@@ -71,4 +73,4 @@ def report_figures(reports: DataFrame) -> DataFrame:
         return texts.map(lambda text: list(_numbers_in(text)))
 
     identity = [name for name in reports.columns if name != "json_text"]
-    return _with_report(reports, F.col("json_text")).select(*identity, F.inline(figures("report")))
+    return reports.select(*identity, F.inline(figures("json_text")))

@@ -87,16 +87,17 @@ def _index_splits(lines: DataFrame) -> DataFrame:
     splits = lines.groupBy("path", "split").agg(
         F.min("_row").alias("_first_row"),
         F.min_by("text", "_row").alias("_first_line"),
-        F.count("*").alias("_n_lines"),
+        F.count("_row").alias("_n_lines"),
     )
     in_file = Window.partitionBy("path").orderBy("split")
     lines_before = F.sum("_n_lines").over(in_file) - F.col("_n_lines")
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     located = splits.select(
         "path",
         "split",
         id_in_path("file_id").alias("file_id"),
         (lines_before - F.col("_first_row")).alias("_shift"),
-        F.first("_first_line").over(in_file).alias("_header"),
+        F.first("_first_line", ignorenulls=True).over(whole_file).alias("_header"),
     )
     return _with_layout(located, F.col("_header")).drop("_header")
 
@@ -108,23 +109,17 @@ def read_predictions(spark: SparkSession, location: str, missing_ok: bool = Fals
     and length then give the headers and the line numbers.
     """
     texts = read_texts(spark, location, whole_files=False, missing_ok=missing_ok)
-    filled = texts.where(~F.col("text").isin("", "\r")).withColumns(
-        {"text": F.regexp_replace("text", r"\r\z", ""), "_row": F.monotonically_increasing_id()}
-    )
+    # Empty lines draw no id, so the others are numbered without gaps within a split.
+    row = F.when(~F.col("text").isin("", "\r"), F.monotonically_increasing_id())
+    text = F.regexp_replace("text", r"\r\z", "")
     # Where Spark splits a file depends on the executors at hand, so it must happen only once.
-    lines = checkpoint(filled)
+    lines = checkpoint(texts.withColumns({"_row": row, "text": text}))
     index = broadcast_if_small(_index_splits(lines))
 
     numbered = lookup(lines, index.where(F.col("problem").isNull()), ["path", "split"], "inner")
     numbered = numbered.withColumn("line_no", F.col("_row") + F.col("_shift"))
     rows = _typed_rows(numbered.where(F.col("line_no") > 0), list(FILE_ORDER))
-
-    verdicts = index.groupBy("path").agg(F.struct(F.max("problem").alias("problem")).alias("_read"))
-    problem = F.when(F.col("_read").isNull(), "empty_file").otherwise(F.col("_read.problem"))
-    files = texts.select("path").distinct().join(verdicts, "path", "left")
-    return LoadedFiles(
-        rows, files.select(id_in_path("file_id").alias("file_id"), "path", problem.alias("problem"))
-    )
+    return LoadedFiles(rows, index.where(F.col("split") == 0).select("file_id", "path", "problem"))
 
 
 def with_file_headers(predictions: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from weatherframe.catalog import SPEC
 from weatherframe.operators.blocks import distinct_fetches
-from weatherframe.operators.keyed import last_per_key, lookup, top_per_key
+from weatherframe.operators.keyed import broadcast_if_small, last_per_key, lookup, top_per_key
 from weatherframe.operators.requests import spec_key
 from weatherframe.sources.snapshots import SnapshotTable
 
@@ -74,8 +74,11 @@ class RecordedReplies:
             .withColumn("attempt", F.explode(numbers))
             .withColumn("fetch_id", F.try_element_at("script", "attempt"))
         )
-        replies = distinct_fetches(self.payloads.select(*REPLY))
-        return lookup(tries, replies, ["fetch_id"]).select(*ATTEMPT)
+        tries = broadcast_if_small(tries.drop("script", "last_try"))
+        answered = lookup(self.payloads.select(*REPLY), tries, ["fetch_id"], "inner")
+        silent = tries.where(F.col("fetch_id").isNull())
+        every_try = distinct_fetches(answered).unionByName(silent, allowMissingColumns=True)
+        return every_try.select(*ATTEMPT)
 
 
 def fetch_weather(

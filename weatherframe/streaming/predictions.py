@@ -9,7 +9,7 @@ from weatherframe.operators.prediction_answers import ANSWER, lookup_predictions
 from weatherframe.operators.predictions import reachable, served_predictions
 from weatherframe.sources.prediction_files import parse_deliveries
 from weatherframe.sources.snapshots import Output
-from weatherframe.streaming.runner import each_batch
+from weatherframe.streaming.runner import computed_once, each_batch
 
 
 def answer_requests(
@@ -49,6 +49,7 @@ def count_request_windows(
     def highest_count(rows: DataFrame) -> DataFrame:
         return last_per_key(rows, ["province", "window_start"], ["n_requests"])
 
+    @computed_once
     def store(changed: DataFrame, _number: int) -> None:
         table.merge(changed, highest_count)
 

@@ -10,12 +10,12 @@ from weatherframe.catalog import VARIABLES
 from weatherframe.functions.numbers import finite
 from weatherframe.operators import verification
 from weatherframe.operators.frames import as_rows, record
-from weatherframe.operators.history import local_date, reading_versions
+from weatherframe.operators.history import local_date
 from weatherframe.operators.predictions import served_predictions
 from weatherframe.operators.rollups import daily_weather
 from weatherframe.operators.upserts import merge_readings
 from weatherframe.sources.snapshots import Output
-from weatherframe.streaming.runner import each_batch
+from weatherframe.streaming.runner import computed_once, each_batch
 
 DAILY_FIGURES = ("n_hours", "temperature_2m_max", "temperature_2m_min", "precipitation_sum")
 
@@ -45,7 +45,7 @@ def _derive_by_date(
         dates = merge_readings(history, batch, columns)
         derived.replace_partitions(derive(history.read(dates)), dates)
 
-    return each_batch(reading_versions(readings, *columns), output, name, refresh)
+    return each_batch(readings, output, name, refresh)
 
 
 def track_daily_weather(readings: DataFrame, output: Output) -> DataStreamWriter:
@@ -97,6 +97,7 @@ def raise_alerts(readings: DataFrame, output: Output) -> DataStreamWriter:
         F.expr("shiftleft(1, hour(local_ts))").alias("hours"),
     ).where(F.col("peak").isNotNull())
 
+    @computed_once
     def store(batch: DataFrame, _number: int) -> None:
         alerts.merge(batch, _combine_alerts)
 

@@ -11,6 +11,8 @@ from weatherframe.sources.snapshots import Output
 from weatherframe.sources.storage import Folder, cached
 from weatherframe.sources.tables import SCHEMAS, read_parquet, table_path
 
+BatchStep = Callable[[DataFrame, int], None]
+
 # The column that says when a row of each table arrived.
 _ARRIVAL = {
     "hourly_readings": "landed_at",
@@ -48,17 +50,20 @@ def stream_table(
     return reader.parquet(path)
 
 
-def each_batch(
-    stream: DataFrame, output: Output, name: str, process: Callable[[DataFrame, int], None]
-) -> DataStreamWriter:
-    """A writer that hands each batch, computed once, to ``process`` along with its number."""
+def computed_once(process: BatchStep) -> BatchStep:
+    """Cache the batch for a step that reads it several times, where it is more than a scan."""
 
-    def process_once(batch: DataFrame, number: int) -> None:
+    def process_cached(batch: DataFrame, number: int) -> None:
         with cached(batch):
             process(batch, number)
 
+    return process_cached
+
+
+def each_batch(stream: DataFrame, output: Output, name: str, step: BatchStep) -> DataStreamWriter:
+    """A writer that hands each batch and its number to a step, and notes its progress."""
     writer = stream.writeStream.option("checkpointLocation", output.path(f"_progress/{name}"))
-    return writer.foreachBatch(process_once)
+    return writer.foreachBatch(step)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

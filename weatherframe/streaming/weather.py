@@ -15,7 +15,7 @@ from weatherframe.operators.requests import build_fetch_specs, spec_key
 from weatherframe.operators.series import current_snapshots
 from weatherframe.operators.weather_answers import weather_reason
 from weatherframe.sources.snapshots import Output, partition_values
-from weatherframe.streaming.runner import each_batch
+from weatherframe.streaming.runner import computed_once, each_batch
 
 CONDITIONS = ("weather_code", *VARIABLES)
 
@@ -35,6 +35,7 @@ def answer_requests(requests: DataFrame, payloads: DataFrame, output: Output) ->
     life = clock.duration(TTL_S)
     received_at, fetched_at = F.col("received_at"), F.col("fetched_at")
 
+    @computed_once
     def revise(events: DataFrame, _number: int) -> None:
         landed = events.where(fetched_at.isNotNull()).select(*_REPLY)
         replies.merge(landed.withColumn("day", F.to_date(fetched_at)), distinct_fetches)
@@ -74,6 +75,7 @@ def track_current_conditions(payloads: DataFrame, output: Output) -> DataStreamW
     def newest(snapshots: DataFrame) -> DataFrame:
         return last_per_key(snapshots, LOCATION, ["start_s", "fetched_at", "fetch_id"])
 
+    @computed_once
     def take_in(blocks: DataFrame, number: int) -> None:
         rejected.put_partition(quarantined(blocks), number)
         snapshots = current_snapshots(blocks, CONDITIONS, [*LOCATION, "start_s", "fetched_at"])
