@@ -19,7 +19,7 @@ from weatherframe.operators.series import expand_series
 from weatherframe.plans.weather_service import fetch_weather_with_retries
 from weatherframe.sources.live_provider import LiveProvider, Reply, http_transport, request_url
 from weatherframe.sources.replies import RetryPolicy, fetch_weather
-from weatherframe.sources.snapshots import SnapshotTable
+from weatherframe.storage.snapshots import SnapshotTable
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 

@@ -18,8 +18,8 @@ from tests.helpers import (
 from weatherframe.plans import prediction_service
 from weatherframe.sources.model_reports import read_model_reports
 from weatherframe.sources.prediction_files import parse_deliveries, read_predictions
-from weatherframe.sources.snapshots import Output
-from weatherframe.sources.storage import Folder
+from weatherframe.storage.folders import Folder
+from weatherframe.storage.snapshots import Output
 
 
 def test_cells_are_cut_like_the_standard_library_does(spark):

@@ -16,7 +16,7 @@ from weatherframe.operators.predictions import measure
 from weatherframe.plans import modelling
 from weatherframe.sources.model_reports import read_model_reports
 from weatherframe.sources.prediction_files import FILE_ORDER, read_predictions
-from weatherframe.sources.snapshots import Output
+from weatherframe.storage.snapshots import Output
 
 CUTOFF = datetime(2026, 5, 3)
 AWKWARD_CUTOFF = date(2026, 3, 12)

@@ -85,6 +85,12 @@ def test_builtin_provinces(spark):
     assert {row[:2]: (row[2], round(row[3], 3)) for row in snapped.collect()} == expected
 
 
+def test_every_builtin_site_snaps_to_itself(spark):
+    own_sites = provinces(spark).toDF("own_ord", "own_name", "latitude", "longitude")
+    for row in nearest_province(own_sites).collect():
+        assert (row.province, row.distance_km) == (row.own_name, 0)
+
+
 def test_every_request_gets_its_nearest_builtin_province(spark, awkward_dir):
     sites = provinces(spark).collect()
     assert len({site.province for site in sites}) == 63

@@ -8,7 +8,7 @@ from weatherframe.catalog import FIELDS
 from weatherframe.operators.blocks import block_summaries, decode_blocks
 from weatherframe.operators.series import current_snapshots, expand_series
 from weatherframe.plans.payload_tables import expand_hourly_series
-from weatherframe.sources.snapshots import Output
+from weatherframe.storage.snapshots import Output
 
 
 def decoded(spark, interval, texts):
@@ -46,11 +46,16 @@ def test_verdicts(spark):
         ],
         "no_block": ["{}", hourly(start_s=None), hourly(utc_offset_s=None)],
         "bad_axis": [
-            *[hourly(step_s=0), hourly(step_s=None), hourly(end_s=None), hourly(end_s=largest)],
-            *[hourly(utc_offset_s=largest), hourly(start_s=-largest)],
+            *[hourly(step_s=0), hourly(step_s=None), hourly(end_s=None)],
+            hourly(utc_offset_s=largest),
+            hourly(end_s=largest, variables=absent),
+            hourly(start_s=0, step_s=1, variables=absent),
         ],
         "few_variables": [hourly(variables=absent[1:]), hourly(variables=None)],
-        "bad_length": [hourly({"floats": []}), hourly({"floats": [1, 2, 3]}), hourly(end_s=0)],
+        "bad_length": [
+            *[hourly({"floats": []}), hourly({"floats": [1, 2, 3]}), hourly(end_s=0)],
+            *[hourly(end_s=largest), hourly(start_s=-largest)],
+        ],
     }
     expected = {text: verdict for verdict, texts in cases.items() for text in texts}
     blocks = decoded(spark, "hourly", expected)

@@ -11,8 +11,8 @@ from weatherframe.operators.weather_answers import answer_weather
 from weatherframe.plans import prediction_quality, prediction_service, weather_service
 from weatherframe.plans.stored_history import flag_suspect_readings
 from weatherframe.sources.model_reports import read_model_reports
-from weatherframe.sources.snapshots import Output
 from weatherframe.sources.tables import read_table, table_path
+from weatherframe.storage.snapshots import Output
 
 
 def json_lines(spark, output_dir, name):

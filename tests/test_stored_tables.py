@@ -12,8 +12,8 @@ from tests.awkward_tables import awkward_tables
 from tests.helpers import assert_same_rows, at, frame, land, rows_of, sql_rows, write_tables
 from weatherframe.cli import jobs
 from weatherframe.operators.upserts import merge_readings
-from weatherframe.sources.snapshots import SnapshotTable
-from weatherframe.sources.storage import Folder
+from weatherframe.storage.folders import Folder
+from weatherframe.storage.snapshots import SnapshotTable
 
 STREAMS = sorted(name for name in jobs() if name.startswith("stream_"))
 

@@ -1,7 +1,8 @@
 """Weather and forecast analytics on PySpark, where a request is a row and an error is a column.
 
 * ``functions``: column expressions for numbers, dates, distances, CSV cells and JSON.
-* ``sources``: readers, stored tables and the weather provider.
+* ``sources``: input tables, folders of files and the weather provider.
+* ``storage``: output tables and checkpoints on shared storage.
 * ``operators``: DataFrame-to-DataFrame steps.
 * ``forecasting``: training, scoring and comparing models with MLlib.
 * ``streaming``: Structured Streaming jobs.

@@ -19,7 +19,7 @@ from weatherframe.plans import (
     streams,
     weather_service,
 )
-from weatherframe.sources.snapshots import Output
+from weatherframe.storage.snapshots import Output
 
 _JOB_MODULES = (
     prediction_service,

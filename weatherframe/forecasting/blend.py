@@ -10,7 +10,7 @@ from weatherframe.catalog import MODELS, VARIABLES
 from weatherframe.forecasting.models import is_before, rmse
 from weatherframe.operators.frames import as_rows, constant_table, record
 from weatherframe.operators.predictions import measure
-from weatherframe.sources.storage import checkpoint
+from weatherframe.storage.scratch import checkpoint
 
 _WEIGHTS = tuple(f"weight_{model.lower()}" for model in MODELS)
 

@@ -15,8 +15,8 @@ from weatherframe.functions import clock
 from weatherframe.functions.numbers import clamp, rounded
 from weatherframe.operators.frames import as_rows, record
 from weatherframe.operators.history import READING_KEY
-from weatherframe.sources.snapshots import Output
-from weatherframe.sources.storage import checkpoint
+from weatherframe.storage.scratch import checkpoint
+from weatherframe.storage.snapshots import Output
 
 # A week ahead, a province's long-run level says more than its last few days, and trees that lean
 # on those days learn warm and cool spells by heart.

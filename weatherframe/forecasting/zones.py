@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from weatherframe.catalog import VARIABLES
 from weatherframe.forecasting.models import SEED, concurrently
 from weatherframe.functions.numbers import NOISE
-from weatherframe.sources.storage import checkpoint
+from weatherframe.storage.scratch import checkpoint
 
 
 def climate_zones(readings: DataFrame, n_zones: int = 5, n_starts: int = 3) -> DataFrame:

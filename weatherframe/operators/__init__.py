@@ -1 +1,14 @@
-"""DataFrame-to-DataFrame steps that compose with ``DataFrame.transform``."""
+"""DataFrame-to-DataFrame steps that compose with ``DataFrame.transform``.
+
+* General building blocks that cope with hot keys: ``frames``, ``keyed``, ``ordered``,
+  ``timeline``, ``nearest`` and ``nearest_search``.
+* Requests and their answers: ``requests``, ``free_text_dates``, ``outcomes``,
+  ``prediction_answers``, ``weather_answers``, ``demand`` and ``health``.
+* Predictions: ``predictions``, ``deliveries``, ``prediction_audits`` and ``verification``.
+* The provider's replies: ``blocks``, ``series``, ``reply_cache`` and ``fetch_plan``.
+* The hourly history: ``history``, ``upserts``, ``quality``, ``rollups``, ``heat``, ``rain`` and
+  ``rain_systems``.
+
+Most steps only describe a plan. One that must measure its input, or reads it several times, runs
+Spark jobs when it is called.
+"""

@@ -21,6 +21,9 @@ _BLOCK = (
     "variables:array<struct<value:double,floats:array<double>,longs:array<bigint>>>>"
 )
 
+# Over a century of hours. Without a limit, a payload of a few bytes could stand for any number.
+_MAX_STEPS_WITHOUT_VALUES = 1_000_000
+
 
 def _payload_type(block_name: str) -> str:
     return f"struct<utc_offset_s:bigint,{block_name}:{_BLOCK}>"
@@ -32,32 +35,31 @@ def per_interval(values: dict[str, Column]) -> Column:
 
 
 def _time_axis(block: Column, offset: Column) -> Column:
-    """A block's axis, with null ``n_steps`` if it is not a usable one. Nothing here overflows."""
+    """A block's axis as stated, however absurd; ``n_steps`` is null without an end or a step."""
     is_series = F.col("interval_name") != "current"
     step = F.when(is_series, block["step_s"]).otherwise(1)
-    span = F.when(is_series, F.try_subtract(block["end_s"], block["start_s"])).otherwise(1)
-    first = F.try_add(block["start_s"], offset)
-    in_calendar = first.between(clock.FIRST_SECOND, clock.LAST_SECOND) & (
-        F.try_add(first, span) <= clock.LAST_SECOND + 1
-    )
-    n_steps = F.greatest(F.ceil(F.try_divide(span, step)), F.lit(0)).try_cast("int")
+    span = F.when(is_series, block["end_s"].cast("double") - block["start_s"]).otherwise(1)
     return record(
         start_s=block["start_s"],
-        first_s=first,
+        first_s=F.try_add(block["start_s"], offset),
         step_s=step,
-        n_steps=F.when((step > 0) & in_calendar, n_steps),
+        n_steps=F.when(step > 0, F.when(span < 0, 0).otherwise(F.ceil(span / step))),
     )
 
 
-def _verdict(document: Column, n_steps: Column, lengths: Column) -> Column:
-    block = document["block"]
+def _verdict(document: Column, axis: Column, lengths: Column) -> Column:
+    block, first, n_steps = document["block"], axis["first_s"], axis["n_steps"]
+    last = first + (n_steps - 1.0) * axis["step_s"]
+    in_calendar = first.between(clock.FIRST_SECOND, clock.LAST_SECOND) & (last <= clock.LAST_SECOND)
+    credible_length = F.array_max(lengths).isNotNull() | (n_steps <= _MAX_STEPS_WITHOUT_VALUES)
     return (
         F.when(document.isNull(), "unreadable")
         .when(block["start_s"].isNull() | document["utc_offset_s"].isNull(), "no_block")
         .when(n_steps.isNull(), "bad_axis")
         .when(F.zeroifnull(F.array_size(block["variables"])) < F.size(lengths), "few_variables")
         .when(F.exists(lengths, lambda length: length != n_steps), "bad_length")
-        .otherwise("ok")
+        .when(in_calendar & credible_length, "ok")
+        .otherwise("bad_axis")
     )
 
 
@@ -82,7 +84,10 @@ def decode_blocks(payloads: DataFrame, intervals: Sequence[str] = INTERVALS) ->
     ``few_variables``, ``bad_length`` and ``ok``. For an ``ok`` block, the steps start at
     ``start_s`` in UTC, which is ``first_s`` on the local clock, and lie ``step_s`` apart.
     ``n_steps`` counts them, ``variables`` holds the values, and ``n_absent`` counts the fields
-    without any. An axis that leaves the years 0001 to 9999 is a bad one.
+    without any.
+
+    An otherwise sound block also has a ``bad_axis`` if that could not be unpacked: if it leaves
+    the years 0001 to 9999, or claims over a million steps without holding a single vector.
     """
     replies = payloads.where(F.col("payload").isNotNull() & F.col("interval_name").isin(*intervals))
     common_type = envelope_type(_payload_type("block"))
@@ -98,11 +103,12 @@ def decode_blocks(payloads: DataFrame, intervals: Sequence[str] = INTERVALS) ->
     variables = document["block"]["variables"]
     axis = _time_axis(document["block"], document["utc_offset_s"])
     measured = parsed.withColumns({"_axis": axis, "_lengths": _vector_lengths(variables)})
-    verdict = _verdict(document, F.col("_axis.n_steps"), lengths)
+    verdict = _verdict(document, F.col("_axis"), lengths)
     return with_costly_column(measured, "verdict", verdict).select(
         *payloads.columns,
         "verdict",
-        "_axis.*",
+        *(f"_axis.{name}" for name in ("start_s", "first_s", "step_s")),
+        F.col("_axis.n_steps").try_cast("int").alias("n_steps"),
         F.size(F.filter(lengths, F.isnull)).alias("n_absent"),
         variables.alias("variables"),
     )

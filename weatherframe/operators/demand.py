@@ -11,7 +11,7 @@ from weatherframe.operators.nearest import SiteIndex
 from weatherframe.operators.nearest_search import LOCATION, is_located
 from weatherframe.operators.prediction_answers import is_unanswered
 from weatherframe.operators.requests import is_given, resolve_fields
-from weatherframe.sources.storage import checkpoint
+from weatherframe.storage.scratch import checkpoint
 
 # 2**14 registers give a distinct count with a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14

@@ -12,7 +12,7 @@ from weatherframe.functions import clock
 from weatherframe.operators.keyed import lookup
 from weatherframe.operators.ordered import with_last_before
 from weatherframe.operators.reply_cache import TTL_S
-from weatherframe.sources.storage import checkpoint
+from weatherframe.storage.scratch import checkpoint
 
 MAX_WALK = 50_000
 

@@ -16,7 +16,7 @@ from weatherframe.operators.keyed import last_per_key, lookup, salted_lookup
 from weatherframe.operators.nearest import points_by_location
 from weatherframe.operators.nearest_search import LOCATION
 from weatherframe.operators.requests import build_fetch_specs
-from weatherframe.sources.storage import checkpoint
+from weatherframe.storage.scratch import checkpoint
 
 READING_KEY = ("point_id", "local_ts")
 VERSION_ORDER = ("landed_at", "reading_id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from weatherframe.operators.frames import shuffle_partitions
-from weatherframe.sources.storage import checkpoint
+from weatherframe.storage.scratch import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 

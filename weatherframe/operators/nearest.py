@@ -19,8 +19,8 @@ from weatherframe.operators.nearest_search import (
     search_nearest,
 )
 from weatherframe.sources.provinces import provinces
-from weatherframe.sources.storage import checkpoint
 from weatherframe.sources.tables import SCHEMAS
+from weatherframe.storage.scratch import checkpoint
 
 MAX_BROADCAST_SITES = 512
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from weatherframe.functions.numbers import rounded
 from weatherframe.functions.sphere import EARTH_RADIUS_KM, haversine_km, unit_vector
 from weatherframe.operators.keyed import first_per_key, lookup
-from weatherframe.sources.storage import checkpoint
+from weatherframe.storage.scratch import checkpoint
 
 LOCATION = ("latitude", "longitude")
 
@@ -28,8 +28,13 @@ _MAX_TOP_CELLS = 64
 _MAX_BROADCAST_CELLS = 100_000
 
 
+def _within_a_turn(*angles: str) -> list[Column]:
+    """Angles without their whole turns, which would otherwise eat up the precision."""
+    return [F.col(angle) % 360 for angle in angles]
+
+
 def _on_sphere(rows: DataFrame, latitude: str, longitude: str) -> DataFrame:
-    return rows.withColumns(dict(zip(_AXES, unit_vector(F.col(latitude), F.col(longitude)))))
+    return rows.withColumns(dict(zip(_AXES, unit_vector(*_within_a_turn(latitude, longitude)))))
 
 
 def _cell(level: Column | int) -> Column:
@@ -134,7 +139,8 @@ def search_nearest(rows: DataFrame, sites: DataFrame, leaf_size: int = 32) -> Da
         checkpoint(_on_sphere(distinct_sites, "site_lat", "site_lon")),
         leaf_size,
     )
-    measured = pairs.select(*LOCATION, "site_ord", distance_to_site().alias("distance_km"))
+    km = haversine_km(*_within_a_turn(*LOCATION), F.col("site_lat"), F.col("site_lon"))
+    measured = pairs.select(*LOCATION, "site_ord", km.alias("distance_km"))
     ranked = measured.withColumn("_km", rounded(F.col("distance_km")))
     return lookup(rows, first_per_key(ranked, LOCATION, ["_km", "site_ord"]).drop("_km"), LOCATION)
 

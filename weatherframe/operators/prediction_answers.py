@@ -13,7 +13,7 @@ from weatherframe.operators.nearest_search import is_located
 from weatherframe.operators.outcomes import OUTCOME, classify_outcomes
 from weatherframe.operators.predictions import nested_measures, served_predictions
 from weatherframe.operators.requests import default_coordinates, with_target_datetime
-from weatherframe.sources.snapshots import Output, SnapshotTable
+from weatherframe.storage.snapshots import Output, SnapshotTable
 
 ANSWER = ("request_id", *OUTCOME, *PREDICTION_KEY, *MEASURES)
 

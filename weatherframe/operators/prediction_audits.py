@@ -18,7 +18,7 @@ from weatherframe.operators.predictions import (
     served_predictions,
     with_finite_measures,
 )
-from weatherframe.sources.storage import checkpoint
+from weatherframe.storage.scratch import checkpoint
 
 # The physically possible range of each variable that has one.
 _POSSIBLE = {

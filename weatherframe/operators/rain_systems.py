@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from weatherframe.functions import clock
 from weatherframe.functions.numbers import rounded
 from weatherframe.operators.keyed import lookup
-from weatherframe.sources.storage import checkpoint
+from weatherframe.storage.scratch import checkpoint
 
 CELLS_PER_DEGREE = 2
 

@@ -10,7 +10,7 @@ from weatherframe.operators.frames import with_costly_column
 from weatherframe.operators.keyed import last_per_key
 from weatherframe.operators.ordered import SLICE_ROWS, with_last_before
 from weatherframe.operators.requests import spec_key
-from weatherframe.sources.storage import checkpoint
+from weatherframe.storage.scratch import checkpoint
 
 # How long a reply may be reused.
 TTL_S = 3600

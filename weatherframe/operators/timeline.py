@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weatherframe.operators.frames import shuffle_partitions
-from weatherframe.sources.storage import checkpoint
+from weatherframe.storage.scratch import checkpoint
 
 BLOCK_SIZE = 1024
 SCAN_BLOCK_SIZE = 128

@@ -8,8 +8,8 @@ from weatherframe.functions import clock
 from weatherframe.operators.history import local_date, newest_version, reading_versions
 from weatherframe.operators.keyed import lookup
 from weatherframe.operators.series import hourly_versions, newest_versions
-from weatherframe.sources.snapshots import SnapshotTable
-from weatherframe.sources.storage import cached
+from weatherframe.storage.scratch import cached
+from weatherframe.storage.snapshots import SnapshotTable
 
 
 def arrival_batches(rows: DataFrame, arrived_at: str, n: int) -> list[DataFrame]:

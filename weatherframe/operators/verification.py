@@ -21,7 +21,7 @@ from weatherframe.operators.nearest import points_by_location
 from weatherframe.operators.nearest_search import LOCATION
 from weatherframe.operators.predictions import measure
 from weatherframe.operators.timeline import Recurrence
-from weatherframe.sources.snapshots import Output
+from weatherframe.storage.snapshots import Output
 
 # The figures of an accuracy report, as its JSON document spells them.
 REPORT_FIGURES = ("RMSE", "MSE", "MAE", "R2")

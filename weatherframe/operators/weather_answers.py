@@ -18,7 +18,7 @@ from weatherframe.operators.requests import (
     resolve_fields,
 )
 from weatherframe.operators.series import any_field_vector, field_vector, time_axis
-from weatherframe.sources.storage import checkpoint
+from weatherframe.storage.scratch import checkpoint
 
 # Callers expect this suffix on the dates of a series, although the times are local.
 _SERIES_DATE_SUFFIX = "+00:00"

@@ -5,28 +5,39 @@ from pyspark.sql import DataFrame, SparkSession
 from weatherframe.catalog import READING_FIELDS, VARIABLES
 from weatherframe.operators import heat, rain, rain_systems, rollups
 from weatherframe.plans.inputs import observed_weather, settled_readings
-from weatherframe.sources.snapshots import Output
 from weatherframe.sources.tables import read_table
+from weatherframe.storage.snapshots import Output
 
 _NOT_ROLLED_UP = ("relative_humidity_2m", "dew_point_2m", "cloud_cover", "pressure_msl")
 
 
 def province_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the readings to one observed value per province and hour."""
+    """Reduce the readings to one observed value per province and hour.
+
+    Every point weighs the same. The rows are keyed like the predictions, which are scored on them.
+    """
     return observed_weather(spark, data_dir)
 
 
 def hourly_to_daily_rollup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Derive each point's daily extremes, sums and dominant wind into the table ``daily``."""
+    """Derive each point's daily extremes, sums and dominant wind into the table ``daily``.
+
+    One row per point and date, named like the provider's daily fields. ``n_hours`` says how
+    complete the day is, and the dominant wind is the bearing of the summed wind vectors.
+    """
     fields = (name for name in READING_FIELDS if name not in _NOT_ROLLED_UP)
     days = rollups.daily_weather(settled_readings(spark, data_dir, *fields))
     return Output(spark, output_dir).table("daily").replace(days).read()
 
 
 def interpolate_to_province_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the hourly temperature at each province's site from the nearest reporting points."""
+    """Estimate the hourly temperature at each province's site from the nearest reporting points.
+
+    One row per province and hour with a reading within 100 km. The four nearest count, each
+    weighted by one over its squared distance.
+    """
     return rollups.site_temperatures(
         settled_readings(spark, data_dir, "temperature_2m"),
         read_table(spark, data_dir, "weather_points"),
@@ -35,12 +46,20 @@ def interpolate_to_province_sites(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_weather_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the monthly distribution of each variable in each province."""
+    """Estimate the monthly distribution of each variable in each province.
+
+    One row per province, month and variable, with an exact count and the 5th, 50th, 95th and 99th
+    percentile, each off by at most 0.1% in rank.
+    """
     return rollups.monthly_quantiles(settled_readings(spark, data_dir, "province", *VARIABLES))
 
 
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tabulate how often and how strongly the wind blows from each direction in each province."""
+    """Tabulate how often and how strongly the wind blows from each direction in each province.
+
+    One row per province and compass sector of 45 degrees, or ``calm`` below 2 km/h, with its share
+    of the province's readings.
+    """
     winds = settled_readings(spark, data_dir, "province", "wind_speed_10m", "wind_direction_10m")
     return rollups.wind_sectors(winds)
 
@@ -48,38 +67,64 @@ def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
 def heat_waves(
     spark: SparkSession, data_dir: str, hot_degrees: float = 35.0, min_days: int = 3
 ) -> DataFrame:
-    """Find the runs of hot days at each point."""
+    """Find the runs of hot days at each point.
+
+    One row per run of at least ``min_days`` consecutive days that reach ``hot_degrees``, with its
+    peak. A day without a temperature ends a run.
+    """
     return heat.hot_runs(settled_readings(spark, data_dir, "temperature_2m"), hot_degrees, min_days)
 
 
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare every reading with its point's normal temperature for that hour of the day."""
+    """Compare every reading with its point's normal temperature for that hour of the day.
+
+    The normal is the mean over the point's whole history. ``z_score`` gives the anomaly in sample
+    standard deviations, and is null where that hour never varies.
+    """
     return heat.anomalies(settled_readings(spark, data_dir, "temperature_2m"))
 
 
 def rolling_rain_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every point and hour its rainfall over the last 24 and 72 hours, for flood watching."""
+    """Give every point and hour its rainfall over the last 24 and 72 hours, for flood watching.
+
+    One row per reading. Windows go by the clock, and the counts show how many values each holds.
+    """
     return rain.rolling_totals(settled_readings(spark, data_dir, "precipitation"))
 
 
 def rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each point's wet hours into spells, with their length, total and peak."""
+    """Group each point's wet hours into spells, with their length, total and peak.
+
+    One row per spell. An hour is wet from 0.1 mm, and a spell goes on while wet hours lie at most 3
+    hours apart.
+    """
     return rain.wet_spells(settled_readings(spark, data_dir, "precipitation"))
 
 
 def daily_wettest_points(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
-    """Rank the wettest points of each province for each day."""
+    """Rank the wettest points of each province for each day.
+
+    Up to ``n`` rows per province and date, for points with any rain. The lowest id wins a tie.
+    """
     return rain.wettest_points(settled_readings(spark, data_dir, "province", "precipitation"), n)
 
 
 def track_rain_systems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow areas of rain across the map and through time, one row per connected system."""
+    """Follow areas of rain across the map and through time, one row per connected system.
+
+    A half-degree cell is wet in an hour if its points average at least 1 mm. Wet cell-hours belong
+    together if they are neighbours in space and time, however long the chain.
+    """
     readings = settled_readings(spark, data_dir, "precipitation")
     points = read_table(spark, data_dir, "weather_points")
     return rain_systems.rain_systems(rain_systems.wet_cell_hours(readings, points))
 
 
 def soil_water_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry each point's soil water through its history, to show drought and runoff by day."""
+    """Carry each point's soil water through its history, to show drought and runoff by day.
+
+    The soil holds up to 40 mm and starts half full. One row per point and date, with the store at
+    the end of the day, what overflowed, and what evaporation could not draw.
+    """
     flows = settled_readings(spark, data_dir, "precipitation", "et0_fao_evapotranspiration")
     return rain.soil_water(flows)

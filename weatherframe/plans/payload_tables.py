@@ -9,9 +9,9 @@ from weatherframe.operators import series
 from weatherframe.operators.blocks import block_summaries, decode_blocks, quarantined
 from weatherframe.operators.nearest_search import LOCATION
 from weatherframe.operators.upserts import arrival_batches, merge_hourly_payloads
-from weatherframe.sources.snapshots import Output
-from weatherframe.sources.storage import cached
 from weatherframe.sources.tables import read_table
+from weatherframe.storage.scratch import cached
+from weatherframe.storage.snapshots import Output
 
 
 def _unpack(
@@ -40,7 +40,12 @@ def _expand(spark: SparkSession, data_dir: str, output_dir: str | None, interval
 def decode_weather_blocks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Give every landed payload a verdict and a time axis, and quarantine the unusable ones."""
+    """Give every landed payload a verdict and a time axis, and quarantine the unusable ones.
+
+    One row per fetch that brought a payload. The verdict is ``unreadable``, ``no_block``,
+    ``bad_axis``, ``few_variables``, ``bad_length`` or ``ok``. Writes ``blocks`` and
+    ``blocks_quarantine``.
+    """
     payloads = read_table(spark, data_dir, "weather_payloads")
     return _unpack(payloads, INTERVALS, block_summaries, Output(spark, output_dir), "blocks")
 
@@ -48,28 +53,44 @@ def decode_weather_blocks(
 def expand_hourly_series(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Unpack the hourly payloads into the table ``hourly_series``, one row per time step."""
+    """Unpack the hourly payloads into the table ``hourly_series``, one row per time step.
+
+    Each row has its fetch, its local time and the 42 hourly fields; overlapping fetches all stay.
+    Unusable payloads go to ``hourly_series_quarantine``.
+    """
     return _expand(spark, data_dir, output_dir, "hourly")
 
 
 def expand_daily_series(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Unpack the daily payloads into the table ``daily_series``, one row per time step."""
+    """Unpack the daily payloads into the table ``daily_series``, one row per time step.
+
+    Each row has its fetch, its local time and the 22 daily fields, with sunset and sunrise as epoch
+    seconds. Unusable payloads go to ``daily_series_quarantine``.
+    """
     return _expand(spark, data_dir, output_dir, "daily")
 
 
 def expand_quarter_hour_series(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Unpack the 15-minute payloads into the table ``minutely_15_series``, one row per step."""
+    """Unpack the 15-minute payloads into the table ``minutely_15_series``, one row per step.
+
+    Each row has its fetch, its local time and the 32 fields of this interval. Unusable payloads go
+    to ``minutely_15_series_quarantine``.
+    """
     return _expand(spark, data_dir, output_dir, "minutely_15")
 
 
 def extract_current_snapshots(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Unpack the current-conditions payloads into the table ``snapshots``, one row each."""
+    """Unpack the current-conditions payloads into the table ``snapshots``, one row each.
+
+    Each row has its fetch, its local time and the 15 current fields. Unusable payloads go to
+    ``snapshots_quarantine``.
+    """
     payloads = read_table(spark, data_dir, "weather_payloads")
     output = Output(spark, output_dir)
     return _unpack(payloads, ("current",), series.current_snapshots, output, "snapshots")
@@ -80,6 +101,9 @@ def merge_latest_hourly_values(
 ) -> DataFrame:
     """Upsert overlapping hourly fetches into one series per location, newest fetch first.
 
+    One row per exact location and time from forecast and archive calls. ``n_versions`` counts the
+    fetches that held it.
+
     Keeps ``latest_hourly_values`` and the ledger ``merged_fetches``, a batch at a time.
     """
     output = Output(spark, output_dir)
@@ -93,5 +117,9 @@ def merge_latest_hourly_values(
 
 
 def quarter_hour_to_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resample each 15-minute series to hours, including the solar energy received."""
+    """Resample each 15-minute series to hours, including the solar energy received.
+
+    One row per fetch and clock hour, however few steps it has: the mean temperature, the sums of
+    precipitation and sunshine, the strongest gust, and the radiation in Wh/m².
+    """
     return series.resample_to_hours(read_table(spark, data_dir, "weather_payloads"))

@@ -12,8 +12,8 @@ from weatherframe.operators.nearest_search import LOCATION
 from weatherframe.operators.predictions import predictions_per_run
 from weatherframe.plans.inputs import observed_weather, served, served_matches, settled_readings
 from weatherframe.sources.model_reports import report_figures
-from weatherframe.sources.snapshots import Output
 from weatherframe.sources.tables import read_table
+from weatherframe.storage.snapshots import Output
 
 
 def _run_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,26 +23,42 @@ def _run_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_prediction_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each run for unreachable keys, hidden rows, and missing or impossible values."""
+    """Check each run for unreachable keys, hidden rows, and missing or impossible values.
+
+    One row per run. A row is shadowed if an earlier one of any run has the same key, so that it is
+    never served.
+    """
     return prediction_audits.audit_runs(
         read_table(spark, data_dir, "predictions_raw"), read_table(spark, data_dir, "provinces")
     )
 
 
 def prediction_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches of hours in which a province has no prediction that requests can reach."""
+    """Find the stretches of hours in which a province has no prediction that requests can reach.
+
+    One row per province and gap, within the span from the first to the last hour that any province
+    has a prediction for.
+    """
     return prediction_audits.coverage_gaps(
         read_table(spark, data_dir, "predictions_raw"), read_table(spark, data_dir, "provinces")
     )
 
 
 def model_ensemble_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine the three models into one value per prediction, and show how far they disagree."""
+    """Combine the three models into one value per prediction, and show how far they disagree.
+
+    One row per served prediction and variable, with the mean, median and spread of the models that
+    have a value.
+    """
     return prediction_audits.ensemble(served(spark, data_dir))
 
 
 def prediction_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the prediction for a province and hour changed from one run to the next."""
+    """Show how the prediction for a province and hour changed from one run to the next.
+
+    One row per key and run but the first, in the order in which the runs were issued, with the
+    change of each measure.
+    """
     return prediction_audits.revisions(read_table(spark, data_dir, "predictions_raw"))
 
 
@@ -51,44 +67,72 @@ def model_accuracy_report(
 ) -> DataFrame:
     """Measure RMSE, MSE, MAE and R² for each variable and model against the observed weather.
 
+    Always twelve rows. Each served prediction is compared with the mean of its province and hour.
+
     Writes them as the table ``accuracy`` and as the JSON document ``accuracy_report``.
     """
     return verification.publish_accuracy(served_matches(spark, data_dir), Output(spark, output_dir))
 
 
 def accuracy_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each model's error grows with the time between a run and the hour it predicts."""
+    """Show how each model's error grows with the time between a run and the hour it predicts.
+
+    One row per variable, model and 12 hours of lead time. All runs count, served or not, except for
+    hours that had passed when the run was issued.
+    """
     return verification.accuracy_by_lead(_run_matches(spark, data_dir))
 
 
 def best_model_per_province(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick the most accurate model, and the runner-up, for each province and variable."""
+    """Pick the most accurate model, and the runner-up, for each province and variable.
+
+    Models are ranked by RMSE over the hours for which all three have a value.
+    """
     return verification.rank_models(served_matches(spark, data_dir))
 
 
 def rain_detection_skill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how well each model tells wet hours from dry ones in each province."""
+    """Score how well each model tells wet hours from dry ones in each province.
+
+    An hour is wet from 0.1 mm. One row per province and model, with its hits, misses and false
+    alarms and the usual ratios of those.
+    """
     return verification.rain_skill(served_matches(spark, data_dir))
 
 
 def approx_error_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the range of each model's errors by hour of day, as a band for its predictions."""
+    """Estimate the range of each model's errors by hour of day, as a band for its predictions.
+
+    One row per variable, model and hour, with the 5th, 50th and 95th percentile of predicted minus
+    observed.
+    """
     return verification.error_bands(served_matches(spark, data_dir))
 
 
 def adaptive_bias_correction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correct each model's temperatures with a running estimate of its error in that province."""
+    """Correct each model's temperatures with a running estimate of its error in that province.
+
+    One row per prediction with an observation. Each error moves the estimate a tenth of the way,
+    and only earlier hours feed it.
+    """
     return verification.correct_bias(served_matches(spark, data_dir))
 
 
 def reported_versus_measured_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the error that each report claims with the error measured on its run."""
+    """Compare the error that each report claims with the error measured on its run.
+
+    One row per number that a report holds under variable, model and ``RMSE``. A ``ratio`` above 1
+    means that the run did worse than it claimed.
+    """
     reports = read_table(spark, data_dir, "model_reports").drop("written_at")
     return verification.check_claims(report_figures(reports), _run_matches(spark, data_dir))
 
 
 def provider_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verify the provider's hourly forecasts against the history stored later at the same point."""
+    """Verify the provider's hourly forecasts against the history stored later at the same point.
+
+    One row per variable and whole day of lead time, from every fetch that lies exactly on a point.
+    """
     payloads = read_table(spark, data_dir, "weather_payloads")
     blocks = decode_blocks(payloads.where(F.col("endpoint") == "forecast"), ["hourly"])
     return verification.provider_errors(
@@ -99,7 +143,11 @@ def provider_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_models_with_provider(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far each model lies from the provider's latest values in each province."""
+    """Show how far each model lies from the provider's latest values in each province.
+
+    One row per province, variable and model. The service gives both answers, so a large difference
+    is one that callers can see.
+    """
     versions = series.hourly_versions(read_table(spark, data_dir, "weather_payloads"))
     sites = read_table(spark, data_dir, "provinces")
     provided = nearest_province(series.newest_versions(versions), sites)

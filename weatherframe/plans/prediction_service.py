@@ -19,10 +19,10 @@ from weatherframe.operators.prediction_answers import (
 )
 from weatherframe.sources.model_reports import read_model_reports, report_figures
 from weatherframe.sources.prediction_files import FILE_ORDER, parse_deliveries, read_predictions
-from weatherframe.sources.snapshots import Output, partition_values
-from weatherframe.sources.storage import checkpoint
 from weatherframe.sources.tables import read_parquet, read_table, table_path
 from weatherframe.sources.text_folders import lay_out
+from weatherframe.storage.scratch import checkpoint
+from weatherframe.storage.snapshots import Output, partition_values
 
 
 def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +39,11 @@ def answer_prediction_requests(
 ) -> DataFrame:
     """Answer every prediction request with three models' predictions, or say why it failed.
 
+    One row per request. Its location is snapped to the nearest province, its date and hour are
+    cleaned, and the first prediction loaded under exactly that key answers. ``reason`` is the first
+    that applies of ``bad_coordinate``, ``missing_param``, ``bad_date``, ``bad_hour``,
+    ``hour_out_of_range``, ``not_ready``, ``not_found`` and ``ok``.
+
     Writes the flat ``answers`` table and the nested ``responses`` as JSON Lines.
     """
     output = Output(spark, output_dir)
@@ -50,7 +55,11 @@ def answer_prediction_requests(
 def export_prediction_responses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the document that each caller gets as JSON Lines, and return what was written."""
+    """Write the document that each caller gets as JSON Lines, and return what was written.
+
+    One row per request: its outcome, ``data`` nested by variable and model or null on error, and
+    ``meta``, which echoes the request as it was understood.
+    """
     return write_responses(_answers(spark, data_dir), Output(spark, output_dir)).read()
 
 
@@ -115,7 +124,11 @@ def _report_folder(spark: SparkSession, data_dir: str) -> str:
 def answer_from_prediction_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Unpack the delivered files and reports into folders, and run the service from those."""
+    """Unpack the delivered files and reports into folders, and run the service from those.
+
+    One row per request, as from ``answer_from_folders``. Files count in the order of their ids, and
+    ``file_id`` and ``line_no`` say which line answered.
+    """
     return answer_from_folders(
         spark,
         table_path(data_dir, "prediction_requests"),
@@ -131,6 +144,9 @@ def load_prediction_files(
 ) -> DataFrame:
     """Load CSV files with differing headers into one typed table that keeps their line order.
 
+    One row per data line of each file whose header names a province and a datetime. Columns bind by
+    exact name, keys stay as written, and a cell without a finite number is null.
+
     Writes ``prediction_lines``, and ``rejected_files`` with the reason for each.
     """
     output = Output(spark, output_dir)
@@ -145,6 +161,8 @@ def load_model_reports(
 ) -> DataFrame:
     """Load JSON accuracy reports of any shape, one row each; a broken one becomes ``{}``.
 
+    Each row says whether the report is ``readable``, its top-level ``shape`` and its ``n_members``.
+
     Writes ``reports`` and the list of ``unreadable_reports``.
     """
     output = Output(spark, output_dir)
@@ -157,7 +175,11 @@ def load_model_reports(
 
 
 def flatten_report_figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every number in the accuracy reports with its path, so that they can be queried."""
+    """List every number in the accuracy reports with its path, so that they can be queried.
+
+    One row per JSON number at any depth of a well-formed report. ``figure_path`` is its JSON
+    Pointer; quoted numbers do not count.
+    """
     reports = read_table(spark, data_dir, "model_reports")
     return report_figures(reports.select("report_id", "json_text"))
 
@@ -168,7 +190,10 @@ def filter_predictions(
     province: str = "Zêm Vrạ",
     datetime: str = "2026-05-03 12:00:00",
 ) -> DataFrame:
-    """Return every stored prediction for one province and hour, nested by variable and model."""
+    """Return every stored prediction for one province and hour, nested by variable and model.
+
+    Both texts must match exactly. Repeats are kept, which shows what the served row hides.
+    """
     loaded = read_table(spark, data_dir, "predictions_raw").drop("issued_at")
     matching = predictions.filter_predictions(loaded, province, datetime)
     return predictions.nest_predictions(predictions.with_finite_measures(matching))
@@ -179,6 +204,8 @@ def publish_prediction_store(
 ) -> DataFrame:
     """Store the first prediction per province and hour, partitioned by date, for lookups.
 
+    One row per exact key. ``target_date`` is null for a datetime that no request can produce.
+
     Writes ``prediction_store``, and sets rows without a whole key aside as ``keyless_predictions``.
     """
     output = Output(spark, output_dir)
@@ -194,6 +221,9 @@ def merge_prediction_deliveries(
 ) -> DataFrame:
     """Upsert delivered files into the served predictions, so that a newer delivery wins.
 
+    One row per key, whose ``outcome`` is ``kept``, ``updated`` or ``inserted``. The first line of
+    the latest file replaces a row whole, nulls included.
+
     The first run fills ``served_predictions`` from the loaded ones. Every run then rewrites only
     the dates that deliveries reach, and lists ``rejected_files``.
     """

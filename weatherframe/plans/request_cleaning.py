@@ -11,7 +11,11 @@ from weatherframe.sources.tables import read_table
 
 
 def default_request_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the coordinates of both routes' requests, with the default point for unreadable ones."""
+    """Read the coordinates of both routes' requests, with the default point for unreadable ones.
+
+    One row per ``route`` and request. Each coordinate is read on its own, without a range check,
+    and is null if it is NaN or infinite.
+    """
 
     def typed(route: str, table: str) -> DataFrame:
         rows = read_table(spark, data_dir, table)
@@ -22,27 +26,40 @@ def default_request_coordinates(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def nearest_province(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snap every prediction request to the nearest site of the provinces table."""
+    """Snap every prediction request to the nearest site of the provinces table.
+
+    Distance is along the great circle and has no limit. A tie goes to the site listed first.
+    """
     sites = read_table(spark, data_dir, "provinces")
     snapped = nearest.nearest_province(located_requests(spark, data_dir), sites)
     return snapped.select("request_id", "province", "distance_km")
 
 
 def nearest_builtin_province(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snap every prediction request to the nearest of Vietnam's 63 built-in provinces."""
+    """Snap every prediction request to the nearest of Vietnam's 63 built-in provinces.
+
+    These are the sites that the service uses when it is given none of its own.
+    """
     snapped = nearest.nearest_province(located_requests(spark, data_dir))
     return snapped.select("request_id", "province", "distance_km")
 
 
 def nearest_weather_point(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snap every prediction request to the truly nearest weather point, however many there are."""
+    """Snap every prediction request to the truly nearest weather point, however many there are.
+
+    Distance is along the great circle and has no limit. A tie goes to the lowest ``point_id``.
+    """
     points = read_table(spark, data_dir, "weather_points")
     snapped = nearest.nearest_point(located_requests(spark, data_dir), points)
     return snapped.select("request_id", "point_id", "distance_km")
 
 
 def normalize_request_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the dates typed in mixed formats, reading year-first text both ways."""
+    """Clean the dates typed in mixed formats, reading year-first text both ways.
+
+    The day comes before the month wherever both readings are dates. ``2026-04-05`` is 5 April in
+    ``target_date``, which the service uses, and 4 May in ``day_first_date``.
+    """
     asked = read_table(spark, data_dir, "prediction_requests")
     as_iso = requests.normalize_dates(asked)
     both = requests.normalize_dates(as_iso, "day_first_date", year_day_month=True)
@@ -50,19 +67,30 @@ def normalize_request_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_free_text_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read request dates in everyday wording: weekdays, ordinals, partial and relative dates."""
+    """Read request dates in everyday wording: weekdays, ordinals, partial and relative dates.
+
+    One row per request, with the kind of ``wording`` that it was read as. This shows which requests
+    the service's stricter formats turn away although their meaning is clear.
+    """
     read = read_free_text_dates(read_table(spark, data_dir, "prediction_requests"))
     return read.select("request_id", "date_input", "target_date", "wording")
 
 
 def build_target_datetimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join each request's cleaned date and hour into its lookup key, or name what is wrong."""
+    """Join each request's cleaned date and hour into its lookup key, or name what is wrong.
+
+    The hour is the first number in its text. Exactly one of ``datetime`` and ``problem`` is null.
+    """
     keyed = requests.with_target_datetime(read_table(spark, data_dir, "prediction_requests"))
     return keyed.select("request_id", "target_hour", "datetime", "problem")
 
 
 def resolve_requested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each weather request's interval and fields against the catalog."""
+    """Check each weather request's interval and fields against the catalog.
+
+    The interval defaults to ``hourly``, and a request without fields asks for all of them.
+    ``n_unknown`` counts the names that the catalog lacks.
+    """
     resolved = requests.resolve_fields(read_table(spark, data_dir, "weather_requests"))
     unknown = F.filter("requested_fields", lambda name: ~F.array_contains("catalog", name))
     return resolved.select(
@@ -76,6 +104,10 @@ def resolve_requested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_fetch_specs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each weather request into the provider call that it needs."""
+    """Turn each weather request into the provider call that it needs.
+
+    One row per request, with its endpoint, interval, location and range, or a ``problem``. Requests
+    with the same ``spec_key`` can share a reply.
+    """
     specs = requests.build_fetch_specs(read_table(spark, data_dir, "weather_requests"))
     return specs.select("request_id", "api_used", *SPEC, "time_zone", "problem", "spec_key")

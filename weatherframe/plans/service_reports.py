@@ -21,7 +21,10 @@ def _prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how many requests of each route ended in each outcome, by day."""
+    """Count how many requests of each route ended in each outcome, by day.
+
+    One row per date, route and reason, with its share of that route's requests on that date.
+    """
     requests = read_table(spark, data_dir, "weather_requests")
     payloads = read_table(spark, data_dir, "weather_payloads")
     matched = weather_answers.match_requests(requests, payloads)
@@ -33,45 +36,76 @@ def daily_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upstream_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the provider's retries, failures and unusable replies by day and endpoint."""
+    """Measure the provider's retries, failures and unusable replies by day and endpoint.
+
+    Each try counts once, however often it landed. ``usable_share`` is the share of tries that
+    brought a payload which passes validation.
+    """
     return health.provider_reliability(read_table(spark, data_dir, "weather_payloads"))
 
 
 def province_demand_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the demand for predictions and its success by province and day, with subtotals."""
+    """Total the demand for predictions and its success by province and day, with subtotals.
+
+    ``grain`` is ``province_day``, ``province``, ``day`` or ``total``. The distances show how far
+    callers are from the site that answers them.
+    """
     return demand.demand_totals(_prediction_outcomes(spark, data_dir))
 
 
 def missing_prediction_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the provinces and hours that were asked for in vain, as a backlog for the next run."""
+    """List the provinces and hours that were asked for in vain, as a backlog for the next run.
+
+    One row per key that valid requests did not find, with how often, by how many callers and when
+    it was asked for.
+    """
     return demand.unmet_demand(_prediction_outcomes(spark, data_dir))
 
 
 def requested_field_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how often each catalog field is asked for, to show which ones nobody uses."""
+    """Count how often each catalog field is asked for, to show which ones nobody uses.
+
+    One row per interval and field, used or not. ``n_named`` counts the requests that name it, and
+    ``n_implied`` those that ask for everything.
+    """
     return demand.field_usage(read_table(spark, data_dir, "weather_requests"))
 
 
 def approx_distinct_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different callers and locations ask for predictions."""
+    """Estimate how many different callers and locations ask for predictions.
+
+    One row per province and day, per province, and overall. The number of requests is exact, and
+    the estimates have a standard error below 1%.
+    """
     sites = read_table(spark, data_dir, "provinces")
     snapped = nearest.nearest_province(located_requests(spark, data_dir), sites)
     return demand.distinct_demand(snapped)
 
 
 def approx_popular_locations(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
-    """Find the locations asked for most often, as candidates for fetching ahead of time."""
+    """Find the locations asked for most often, as candidates for fetching ahead of time.
+
+    Every location with ``share`` of both routes' requests is listed, and none with under half that.
+    """
     return demand.popular_locations(default_request_coordinates(spark, data_dir), share)
 
 
 def relocate_sites_to_demand(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
-    """Move the province sites towards where requests really come from."""
+    """Move the province sites towards where requests really come from.
+
+    This is k-means on the sphere over the requests within 200 km of a site. One row per site, with
+    its new position and the requests that it would then serve.
+    """
     sites = read_table(spark, data_dir, "provinces")
     return demand.relocate_sites(located_requests(spark, data_dir), sites, iterations)
 
 
 def audit_point_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where the nearest site belongs to another province than a point is registered in."""
+    """Show where the nearest site belongs to another province than a point is registered in.
+
+    One row per weather point, with both provinces and the distances to their sites. A site is only
+    a point, so this measures how often snapping crosses a border.
+    """
     return nearest.compare_registered_provinces(
         read_table(spark, data_dir, "weather_points"), read_table(spark, data_dir, "provinces")
     )

@@ -10,15 +10,19 @@ from weatherframe.operators import history, quality
 from weatherframe.operators.history import READING_KEY
 from weatherframe.operators.upserts import arrival_batches, merge_readings
 from weatherframe.plans.inputs import settled_readings
-from weatherframe.sources.snapshots import Output
-from weatherframe.sources.storage import cached
 from weatherframe.sources.tables import read_table
+from weatherframe.storage.scratch import cached
+from weatherframe.storage.snapshots import Output
 
 
 def upsert_hourly_readings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = 2
 ) -> DataFrame:
-    """Merge landed readings that repeat, come late and correct each other into ``history``."""
+    """Merge landed readings that repeat, come late and correct each other into ``history``.
+
+    One row per point and hour: the version that landed last, whole. Each batch rewrites only the
+    dates that it reaches, and merging rows again or in another order gives the same table.
+    """
     stored = Output(spark, output_dir).table("history", partition_by="local_date")
     landed = read_table(spark, data_dir, "hourly_readings")
     for batch in arrival_batches(landed, "landed_at", n_batches):
@@ -37,7 +41,11 @@ def select_date_window(
     past_days: int = 2,
     forecast_days: int = 1,
 ) -> DataFrame:
-    """Cut the history to three windows: between two dates, around today, and from today on."""
+    """Cut the history to three windows: between two dates, around today, and from today on.
+
+    One row per window and reading inside it. Both dates are included, while the relative window
+    ends before the day that is ``forecast_days`` after ``today``.
+    """
     windows = {
         "absolute": history.date_window(start_date, end_date),
         "relative": history.date_window(None, None, past_days, forecast_days, today),
@@ -48,7 +56,11 @@ def select_date_window(
 
 
 def serve_history_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer hourly weather requests for a date range from the history, without the provider."""
+    """Answer hourly weather requests for a date range from the history, without the provider.
+
+    One row per valid hourly request with two ISO dates. ``records`` lists the readings of the point
+    at exactly its coordinates, and ``n_missing`` counts the hours that would have to be fetched.
+    """
     return history.answer_from_history(
         read_table(spark, data_dir, "weather_requests"),
         read_table(spark, data_dir, "weather_points"),
@@ -57,12 +69,19 @@ def serve_history_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collect_history_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack each point's day into one time-ordered list of records."""
+    """Pack each point's day into one time-ordered list of records.
+
+    One row per point and date, in the shape in which it is served. Missing hours get no entry.
+    """
     return history.collect_records(settled_readings(spark, data_dir, *VARIABLES))
 
 
 def fill_hourly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make each point's history a regular hourly series, interpolating across short gaps."""
+    """Make each point's history a regular hourly series, interpolating across short gaps.
+
+    One row per hour from a point's first reading to its last. Temperature, humidity and wind are
+    interpolated between values at most 6 hours apart; precipitation never is.
+    """
     return quality.regular_series(settled_readings(spark, data_dir, *VARIABLES))
 
 
@@ -71,6 +90,9 @@ def flag_suspect_readings(
 ) -> DataFrame:
     """Find impossible values, temperature spikes and stuck temperatures, one row per flaw.
 
+    A ``flaw`` is ``humidity_range``, ``negative_precipitation``, ``temperature_spike`` (over 8
+    degrees from both adjacent hours) or ``temperature_stuck`` (6 or more equal hours).
+
     Splits the history into ``quarantined_readings`` and ``clean_readings``.
     """
     output = Output(spark, output_dir)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weatherframe.operators.nearest_search import LOCATION
 from weatherframe.operators.outcomes import OUTCOME
-from weatherframe.sources.snapshots import Output
 from weatherframe.sources.tables import read_table
+from weatherframe.storage.snapshots import Output
 from weatherframe.streaming import predictions, readings, weather
 from weatherframe.streaming.runner import catch_up, stream_table
 
@@ -18,7 +18,10 @@ N_BATCHES = 3
 def stream_prediction_answers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
-    """Answer prediction requests as they arrive, each exactly once."""
+    """Answer prediction requests as they arrive, each exactly once.
+
+    Appends to ``answer_log`` the same rows that ``answer_prediction_requests`` returns.
+    """
     output = Output(spark, output_dir)
     requests = stream_table(spark, data_dir, "prediction_requests", output, n_batches)
     loaded = read_table(spark, data_dir, "predictions_raw")
@@ -30,7 +33,10 @@ def stream_prediction_answers(
 def stream_request_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
-    """Count prediction requests per province in sliding one-hour windows, to show surges."""
+    """Count prediction requests per province in sliding one-hour windows, to show surges.
+
+    Keeps ``request_windows``. A window starts every 15 minutes, so each request counts in four.
+    """
     output = Output(spark, output_dir)
     requests = stream_table(spark, data_dir, "prediction_requests", output, n_batches)
     sites = read_table(spark, data_dir, "provinces")
@@ -42,7 +48,11 @@ def stream_request_windows(
 def stream_prediction_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
-    """Take in prediction files as they are delivered, and keep how far they reach per province."""
+    """Take in prediction files as they are delivered, and keep how far they reach per province.
+
+    Appends to ``delivered_lines`` and ``rejected_deliveries``, and keeps ``delivery_reach``: per
+    province, the files and distinct hours that requests can reach.
+    """
     output = Output(spark, output_dir)
     files = stream_table(spark, data_dir, "prediction_files", output, n_batches)
     catch_up(predictions.watch_deliveries(files, read_table(spark, data_dir, "provinces"), output))
@@ -52,7 +62,11 @@ def stream_prediction_deliveries(
 def stream_weather_answers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
-    """Match arriving weather requests with arriving replies, whichever comes first."""
+    """Match arriving weather requests with arriving replies, whichever comes first.
+
+    Keeps ``weather_answers``, with the outcomes of ``answer_weather_requests``. A late reply still
+    replaces an earlier answer if it is the better match.
+    """
     output = Output(spark, output_dir)
     requests = stream_table(spark, data_dir, "weather_requests", output, n_batches)
     payloads = stream_table(spark, data_dir, "weather_payloads", output, n_batches)
@@ -64,7 +78,11 @@ def stream_weather_answers(
 def stream_current_conditions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
-    """Keep the newest current conditions of every location as payloads land."""
+    """Keep the newest current conditions of every location as payloads land.
+
+    Keeps ``current_conditions``, in which a late, older snapshot never replaces a newer one.
+    Unusable payloads go to ``rejected_snapshots``.
+    """
     output = Output(spark, output_dir)
     payloads = stream_table(spark, data_dir, "weather_payloads", output, n_batches)
     catch_up(weather.track_current_conditions(payloads, output))
@@ -75,7 +93,10 @@ def stream_current_conditions(
 def stream_daily_weather(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
-    """Keep each point's daily figures up to date while readings arrive."""
+    """Keep each point's daily figures up to date while readings arrive.
+
+    Keeps ``daily_weather``. A correction replaces the earlier version, so a maximum can fall.
+    """
     output = Output(spark, output_dir)
     landed = stream_table(spark, data_dir, "hourly_readings", output, n_batches)
     catch_up(readings.track_daily_weather(landed, output))
@@ -85,7 +106,11 @@ def stream_daily_weather(
 def stream_weather_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
-    """Raise an alert as soon as a reading shows heavy rain, great heat or strong gusts."""
+    """Raise an alert as soon as a reading shows heavy rain, great heat or strong gusts.
+
+    Keeps ``alerts``, one per point, day and hazard: from 10 mm in an hour, an apparent 40 °C or
+    gusts of 40 km/h. A later correction withdraws nothing.
+    """
     output = Output(spark, output_dir)
     landed = stream_table(spark, data_dir, "hourly_readings", output, n_batches)
     catch_up(readings.raise_alerts(landed, output))
@@ -95,7 +120,11 @@ def stream_weather_alerts(
 def stream_model_errors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
-    """Score the served predictions as readings land, keeping each model's daily error."""
+    """Score the served predictions as readings land, keeping each model's daily error.
+
+    Keeps ``model_errors``, one row per date, variable and model. Each reading counts on its own, in
+    its latest version.
+    """
     output = Output(spark, output_dir)
     landed = stream_table(spark, data_dir, "hourly_readings", output, n_batches)
     loaded = read_table(spark, data_dir, "predictions_raw")

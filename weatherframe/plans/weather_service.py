@@ -17,9 +17,9 @@ from weatherframe.operators.reply_cache import TTL_S, match_cached
 from weatherframe.operators.requests import TIME_ZONE, build_fetch_specs, distinct_calls
 from weatherframe.sources.live_provider import LiveProvider
 from weatherframe.sources.replies import RecordedReplies, fetch_weather
-from weatherframe.sources.snapshots import Output
-from weatherframe.sources.storage import checkpoint
 from weatherframe.sources.tables import read_table
+from weatherframe.storage.scratch import checkpoint
+from weatherframe.storage.snapshots import Output
 
 _CALL = ("first_request_id", *SPEC)
 _FETCHED_CALL = (*_CALL, "n_requests", "n_tries", "outcome", "fetch_id", "payload_chars")
@@ -30,6 +30,10 @@ def answer_weather_requests(
 ) -> DataFrame:
     """Answer every weather request with the records of the reply that was fresh at its time.
 
+    One row per request. It gets the newest payload for its call that was under an hour old; an
+    unusable one is ``bad_block`` and none is ``fetch_failed``. ``records`` hold every field of the
+    interval's catalog, whichever were asked for.
+
     Writes the ``responses`` as JSON Lines.
     """
     requests = read_table(spark, data_dir, "weather_requests")
@@ -45,7 +49,10 @@ def answer_weather_requests(
 
 
 def project_requested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each weather request that names fields only those, one row per time and field."""
+    """Give each weather request that names fields only those, one row per time and field.
+
+    Names must match the catalog exactly; others are ignored. A missing value keeps its row.
+    """
     return weather_answers.project_fields(
         read_table(spark, data_dir, "weather_requests"),
         read_table(spark, data_dir, "weather_payloads"),
@@ -57,6 +64,9 @@ def fetch_weather_with_retries(
 ) -> DataFrame:
     """Make each distinct call once, with retries, against the recorded replies.
 
+    One row per call, with its number of tries and how it ended. Tries stop at the first payload, at
+    a client error or after five retries.
+
     Every try lands in ``attempts``. Another run with the same output repeats only the failures.
     """
     calls = checkpoint(distinct_calls(read_table(spark, data_dir, "weather_requests")))
@@ -89,6 +99,9 @@ def refresh_weather_cache(
 ) -> DataFrame:
     """Decide for each distinct call whether a reply under an hour old can be reused.
 
+    One row per call, with its newest reply at ``as_of`` and a ``cache_state`` of ``fresh``,
+    ``expired`` or ``missing``.
+
     Writes the fresh replies as ``cache`` and the other calls as ``calls_to_fetch``.
     """
     output = Output(spark, output_dir)
@@ -105,5 +118,9 @@ def refresh_weather_cache(
 
 
 def plan_cached_fetches(spark: SparkSession, data_dir: str, ttl_s: int = TTL_S) -> DataFrame:
-    """Work out which weather requests need a call when every reply is reused for ``ttl_s``."""
+    """Work out which weather requests need a call when every reply is reused for ``ttl_s``.
+
+    One row per valid request: whether it ``fetches``, which request's reply it is ``served_by``,
+    and that reply's age. The share that fetches is the load on the provider.
+    """
     return plan_fetches(build_fetch_specs(read_table(spark, data_dir, "weather_requests")), ttl_s)

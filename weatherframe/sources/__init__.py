@@ -1 +1 @@
-"""Where rows come from and where they go: tables, file folders and the weather provider."""
+"""Where rows come from: input tables, folders of files and the weather provider."""

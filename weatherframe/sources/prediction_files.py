@@ -14,8 +14,8 @@ from weatherframe.functions.csv_cells import split_cells
 from weatherframe.functions.numbers import finite, parse_decimal
 from weatherframe.operators.frames import with_costly_column
 from weatherframe.operators.keyed import broadcast_if_small, lookup
-from weatherframe.sources.storage import checkpoint
 from weatherframe.sources.text_folders import id_in_path, read_texts
+from weatherframe.storage.scratch import checkpoint
 
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _HEADERS = (*PREDICTION_KEY, *MEASURE_HEADERS)

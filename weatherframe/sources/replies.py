@@ -10,7 +10,7 @@ from weatherframe.catalog import SPEC
 from weatherframe.operators.blocks import distinct_fetches
 from weatherframe.operators.keyed import broadcast_if_small, last_per_key, lookup, top_per_key
 from weatherframe.operators.requests import spec_key
-from weatherframe.sources.snapshots import SnapshotTable
+from weatherframe.storage.snapshots import SnapshotTable
 
 REPLY = ("fetch_id", "fetched_at", "http_status", "error_text", "payload")
 ATTEMPT = ("spec_key", *SPEC, "attempt", *REPLY)

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from weatherframe.operators.frames import constant_table, shuffle_partitions
-from weatherframe.sources.storage import Folder, scratch_dir
+from weatherframe.storage.folders import Folder
+from weatherframe.storage.scratch import scratch_dir
 
 _SUBFOLDERS = 16
 

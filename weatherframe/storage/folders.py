@@ -1,48 +1,9 @@
-"""Shared storage: scratch folders, checkpoints and small metadata files. Nothing here deletes."""
+"""Listing folders and keeping small metadata files, through Hadoop's file system interface."""
 
-import re
-import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing
 
-from pyspark.sql import DataFrame, SparkSession
-
-
-def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
-
-    Only a local session without that setting gets a temporary folder instead.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        root = tempfile.mkdtemp(prefix="weatherframe-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(root)
-    return root
-
-
-def scratch_dir(spark: SparkSession) -> str:
-    """The name of a new folder on shared storage."""
-    return f"{shared_root(spark)}/weatherframe-{uuid.uuid4().hex}"
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them on shared storage, where they outlive any executor."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows that several actions read. The lineage stays, so lost blocks are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+from pyspark.sql import SparkSession
 
 
 class Folder:

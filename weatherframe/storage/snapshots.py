@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weatherframe.sources.storage import Folder, scratch_dir
+from weatherframe.storage.folders import Folder
+from weatherframe.storage.scratch import scratch_dir
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""

@@ -8,7 +8,7 @@ from weatherframe.operators.keyed import last_per_key
 from weatherframe.operators.prediction_answers import ANSWER, lookup_predictions, prepare_requests
 from weatherframe.operators.predictions import reachable, served_predictions
 from weatherframe.sources.prediction_files import parse_deliveries
-from weatherframe.sources.snapshots import Output
+from weatherframe.storage.snapshots import Output
 from weatherframe.streaming.runner import computed_once, each_batch
 
 

@@ -14,7 +14,7 @@ from weatherframe.operators.history import local_date
 from weatherframe.operators.predictions import served_predictions
 from weatherframe.operators.rollups import daily_weather
 from weatherframe.operators.upserts import merge_readings
-from weatherframe.sources.snapshots import Output
+from weatherframe.storage.snapshots import Output
 from weatherframe.streaming.runner import computed_once, each_batch
 
 DAILY_FIGURES = ("n_hours", "temperature_2m_max", "temperature_2m_min", "precipitation_sum")

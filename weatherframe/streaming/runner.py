@@ -7,9 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from weatherframe.sources.snapshots import Output
-from weatherframe.sources.storage import Folder, cached
 from weatherframe.sources.tables import SCHEMAS, read_parquet, table_path
+from weatherframe.storage.folders import Folder
+from weatherframe.storage.scratch import cached
+from weatherframe.storage.snapshots import Output
 
 BatchStep = Callable[[DataFrame, int], None]
 

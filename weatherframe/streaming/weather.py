@@ -14,7 +14,7 @@ from weatherframe.operators.reply_cache import TTL_S, match_replies
 from weatherframe.operators.requests import build_fetch_specs, spec_key
 from weatherframe.operators.series import current_snapshots
 from weatherframe.operators.weather_answers import weather_reason
-from weatherframe.sources.snapshots import Output, partition_values
+from weatherframe.storage.snapshots import Output, partition_values
 from weatherframe.streaming.runner import computed_once, each_batch
 
 CONDITIONS = ("weather_code", *VARIABLES)
