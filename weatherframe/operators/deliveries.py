@@ -21,9 +21,10 @@ def as_stored(predictions: DataFrame) -> DataFrame:
 
 
 def as_updates(deliveries: DataFrame) -> DataFrame:
-    """The keyed lines of delivered files, shaped like the served table."""
+    """The winning line for each key in the delivered files, shaped like the served table."""
     lines = parse_deliveries(deliveries.select("file_id", "delivered_at", "csv_text")).rows
-    return with_target_date(lines.where(has_key()).withColumn("was_loaded", F.lit(False)))
+    keyed = lines.where(has_key()).withColumn("was_loaded", F.lit(False))
+    return newest_delivery(with_target_date(keyed))
 
 
 def newest_delivery(versions: DataFrame) -> DataFrame:

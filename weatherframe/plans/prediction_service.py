@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from weatherframe.catalog import MEASURES, PREDICTION_KEY
 from weatherframe.operators import deliveries, predictions
-from weatherframe.operators.demand import request_date
 from weatherframe.operators.frames import on_all_cores
+from weatherframe.operators.keyed import broadcast_if_small
 from weatherframe.operators.outcomes import OUTCOME
 from weatherframe.operators.prediction_answers import (
     ANSWER,
@@ -22,7 +22,7 @@ from weatherframe.sources.prediction_files import FILE_ORDER, parse_deliveries,
 from weatherframe.sources.tables import read_parquet, read_table, table_path
 from weatherframe.sources.text_folders import lay_out
 from weatherframe.storage.scratch import checkpoint
-from weatherframe.storage.snapshots import Output, partition_values
+from weatherframe.storage.snapshots import Output
 
 
 def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,8 +233,7 @@ def merge_prediction_deliveries(
         served.replace(deliveries.as_stored(read_table(spark, data_dir, "predictions_raw")))
     files = read_table(spark, data_dir, "prediction_files")
     output.table("rejected_files").replace(parse_deliveries(files).rejected)
-    updates = checkpoint(deliveries.newest_delivery(deliveries.as_updates(files)))
-    served.merge(updates, deliveries.newest_delivery)
+    served.merge(checkpoint(deliveries.as_updates(files)), deliveries.newest_delivery)
     merged = deliveries.with_merge_outcome(served.read())
     return merged.select(*PREDICTION_KEY, "outcome", "file_id", *MEASURES)
 
@@ -242,25 +241,29 @@ def merge_prediction_deliveries(
 def reanswer_after_reload(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """After merging new deliveries, answer again the requests that had found no prediction.
+    """Once new files are delivered, answer again the requests that had found no prediction.
 
-    Writes all first answers to ``answers`` and then replaces those that were tried again,
-    rewriting only the days that have one. Returns the second answers.
+    One row per such request, with its second answer. Only a delivery can hold a key that the
+    loaded predictions lack, and of several the newest answers.
+
+    Writes all first answers to ``answers``, those without a prediction as a partition of their
+    own, and then replaces just that partition.
     """
-    output = Output(spark, output_dir)
     first = _answers(spark, data_dir).select(
-        *ANSWER, F.lit(None).cast("long").alias("file_id"), request_date()
+        *ANSWER,
+        F.lit(None).cast("long").alias("file_id"),
+        is_unanswered().cast("long").alias("n_retries"),
     )
-    answers = output.table("answers", partition_by="request_date").replace(first)
+    answers = Output(spark, output_dir).table("answers", partition_by="n_retries").replace(first)
+
+    files = read_table(spark, data_dir, "prediction_files")
+    updates = deliveries.as_updates(files).select(*PREDICTION_KEY, "file_id", *MEASURES)
+    delivered = broadcast_if_small(updates)
+    loaded = read_table(spark, data_dir, "predictions_raw").where(predictions.has_key())
+    ready = not (delivered.isEmpty() and loaded.isEmpty())
 
-    served = merge_prediction_deliveries(spark, data_dir, output.root).drop("outcome")
     no_problem = F.lit(None).cast("string").alias("problem")
-    unanswered = answers.read().where(is_unanswered())
-    waiting = unanswered.select("request_id", "request_date", *PREDICTION_KEY, no_problem)
-    retried = lookup_predictions(waiting, served, ready=not served.isEmpty())
-    retried = checkpoint(retried.select(*first.columns))
-
-    days = partition_values(retried, F.col("request_date"))
-    settled = answers.read(days).where(~is_unanswered())
-    answers.replace_partitions(settled.unionByName(retried), days)
+    waiting = answers.read(["1"]).select("request_id", *PREDICTION_KEY, no_problem)
+    second = lookup_predictions(waiting, delivered, ready).select(*ANSWER, "file_id")
+    retried = answers.put_partition(second, 1).read(["1"])
     return retried.select("request_id", "code", "reason", *PREDICTION_KEY, "file_id", *MEASURES)
