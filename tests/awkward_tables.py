@@ -189,7 +189,7 @@ def _prediction_requests(rng):
 def _weather_requests(rng):
     ranges = [("2026-03-07", "2026-03-09"), ("2026-03-09", "2026-03-07"), ("2026-03-08", None)]
     ranges += [("0001-01-01", "9999-12-31"), ("2026-3-8", "2026-03-09"), ("", "2026-03-09")]
-    counts = ["", "0", " +3 ", "2.5", "2147483648", " "]
+    counts = ["", "0", " +3 ", "2.5", "2147483648", " ", "-1", "2147483647"]
     fields = ["", "rain", "rain,rain, rain,nope,", "sunrise,weather_code", ","]
     return [
         (

@@ -8,7 +8,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.helpers import assert_same_rows, at, frame, rows_of, sql_rows
+from tests.awkward_tables import awkward_tables
+from tests.helpers import assert_same_rows, at, frame, rows_of, sql_rows, write_tables
 from weatherframe.catalog import MEASURES, MODELS, VARIABLES
 from weatherframe.forecasting import features
 from weatherframe.forecasting.models import load_models
@@ -118,6 +119,19 @@ def test_the_produced_files_are_accurate_and_load_again(spark, sample_dir, tmp_p
             assert json.loads(report.report)[variable][model]["RMSE"] == pytest.approx(error)
 
 
+def test_the_outlook_does_not_depend_on_later_readings(spark, awkward_dir, tmp_path):
+    tables = awkward_tables()
+    earlier = [row for row in tables["hourly_readings"] if row["local_ts"].date() < AWKWARD_CUTOFF]
+    without_later = write_tables(tmp_path, provinces=tables["provinces"], hourly_readings=earlier)
+    full, cut = (
+        rows_of(modelling.produce_prediction_file(spark, data_dir, cutoff=AWKWARD_CUTOFF))
+        for data_dir in (awkward_dir, without_later)
+    )
+    assert len(full) == len(tables["provinces"]) * 168
+    assert all(math.isfinite(row[name]) for row in full for name in MEASURES)
+    assert_same_rows(full, cut)
+
+
 def test_backtest(spark, sample_dir, readings):
     folds = as_pandas(modelling.backtest_forecast_models(spark, sample_dir))
     assert len(folds) == 9

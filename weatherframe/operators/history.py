@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from weatherframe.catalog import READING_FIELDS, VARIABLES
 from weatherframe.functions import clock
 from weatherframe.functions.dates import parse_iso_date
-from weatherframe.functions.numbers import finite
-from weatherframe.operators.keyed import last_per_key, lookup, salted_lookup
+from weatherframe.functions.numbers import clamp, finite
+from weatherframe.operators.keyed import broadcast_if_small, last_per_key, lookup, salted_lookup
 from weatherframe.operators.nearest import points_by_location
 from weatherframe.operators.nearest_search import LOCATION
 from weatherframe.operators.requests import build_fetch_specs
@@ -21,6 +21,10 @@ from weatherframe.storage.scratch import checkpoint
 READING_KEY = ("point_id", "local_ts")
 VERSION_ORDER = ("landed_at", "reading_id")
 
+# What the provider takes a day count to be when a call leaves it out.
+DEFAULT_PAST_DAYS = 0
+DEFAULT_FORECAST_DAYS = 7
+
 
 def local_date() -> Column:
     """The date of ``local_ts``."""
@@ -90,47 +94,65 @@ def collect_records(readings: DataFrame) -> DataFrame:
     return days.select("point_id", "local_date", F.size("records").alias("n_records"), "records")
 
 
-def _records_per_range(ranges: DataFrame, readings: DataFrame) -> DataFrame:
-    """The readings of each distinct range, gathered from its days by an equi-join.
+def _records_per_range(ranges: DataFrame, landed: DataFrame) -> DataFrame:
+    """The settled readings of each distinct range, gathered from its days by an equi-join.
 
     Ranges are first cut to the days that their point has, so a range of centuries costs no more
-    than the history that it returns.
+    than the history that it returns. Days that nobody asked for are dropped before settling.
     """
-    days = _pack_days(readings, F.col("local_ts"))
-    spans = readings.groupBy("point_id").agg(
+    spans = landed.groupBy("point_id").agg(
         F.min("local_ts").cast("date").alias("oldest"),
         F.max("local_ts").cast("date").alias("newest"),
     )
     first = F.unix_date(F.greatest("first_day", "oldest"))
     last = F.unix_date(F.least("last_day", "newest"))
-    wanted = (
+    wanted = checkpoint(
         lookup(ranges, spans, ["point_id"], "inner")
         .withColumn("day", F.explode(F.when(first <= last, F.sequence(first, last))))
         .select(*ranges.columns, F.date_from_unix_date("day").alias("local_date"))
     )
+    point_day = ["point_id", "local_date"]
+    asked_for = broadcast_if_small(wanted.select(*point_day).distinct())
+    relevant = lookup(landed.withColumn("local_date", local_date()), asked_for, point_day, "semi")
+    days = _pack_days(latest_readings(relevant, *VARIABLES), F.col("local_ts"))
     in_order = F.sort_array(F.collect_list(F.struct("local_date", "records")))
-    found = lookup(wanted, days, ["point_id", "local_date"], "inner")
+    found = lookup(wanted, days, point_day, "inner")
     return found.groupBy(*ranges.columns).agg(F.flatten(in_order["records"]).alias("records"))
 
 
-def answer_from_history(requests: DataFrame, points: DataFrame, readings: DataFrame) -> DataFrame:
-    """Answer the valid hourly requests with an ISO date range from the readings of their point.
+def _hourly_ranges(requests: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+    hourly = F.col("problem").isNull() & (F.col("interval_name") == "hourly")
+    days = (first_day.alias("first_day"), last_day.alias("last_day"))
+    ranges = build_fetch_specs(requests).where(hourly).select("request_id", *LOCATION, *days)
+    return ranges.dropna(subset=["first_day", "last_day"])
+
+
+def dated_ranges(requests: DataFrame) -> DataFrame:
+    """The valid hourly requests that name two ISO dates, as ``first_day`` and ``last_day``."""
+    return _hourly_ranges(requests, *(parse_iso_date(F.col(c)) for c in ("start_date", "end_date")))
+
+
+def counted_ranges(requests: DataFrame) -> DataFrame:
+    """The valid hourly requests that count days from their own date instead of naming dates."""
+    has_count = F.coalesce("past_days", "forecast_days").isNotNull()
+    counts_days = has_count & F.col("start_date").isNull()
+    today = F.when(counts_days, clock.day_number(F.col("received_at")).cast("long"))
+    first = today - F.coalesce("past_days", F.lit(DEFAULT_PAST_DAYS))
+    last = today + F.coalesce("forecast_days", F.lit(DEFAULT_FORECAST_DAYS)) - 1
+    calendar = (clock.FIRST_SECOND // clock.DAY_S, clock.LAST_SECOND // clock.DAY_S)
+    days = (F.date_from_unix_date(clamp(day, *calendar).cast("int")) for day in (first, last))
+    return _hourly_ranges(requests, *days)
+
+
+def answer_from_history(ranges: DataFrame, points: DataFrame, landed: DataFrame) -> DataFrame:
+    """Answer requests for an inclusive range of days from the landed readings of their point.
 
     A request needs a point at exactly its coordinates. ``n_missing`` counts the hours of its
     range without a reading.
     """
-    hourly = F.col("problem").isNull() & (F.col("interval_name") == "hourly")
-    dated = build_fetch_specs(requests).where(hourly)
-    dated = dated.select(
-        "request_id",
-        *LOCATION,
-        parse_iso_date(F.col("start_date")).alias("first_day"),
-        parse_iso_date(F.col("end_date")).alias("last_day"),
-    ).dropna(subset=["first_day", "last_day"])
-    located = checkpoint(lookup(dated, points_by_location(points), LOCATION))
-
+    located = checkpoint(lookup(ranges, points_by_location(points), LOCATION))
     range_key = ["point_id", "first_day", "last_day"]
-    found = _records_per_range(located.select(*range_key).distinct(), readings)
+    found = _records_per_range(located.select(*range_key).distinct(), landed)
     records = F.coalesce("records", F.array())
     n_days = F.greatest(F.datediff("last_day", "first_day") + 1, F.lit(0))
     return salted_lookup(located, found, range_key).select(

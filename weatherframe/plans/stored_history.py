@@ -62,9 +62,23 @@ def serve_history_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     at exactly its coordinates, and ``n_missing`` counts the hours that would have to be fetched.
     """
     return history.answer_from_history(
-        read_table(spark, data_dir, "weather_requests"),
+        history.dated_ranges(read_table(spark, data_dir, "weather_requests")),
         read_table(spark, data_dir, "weather_points"),
-        settled_readings(spark, data_dir, *VARIABLES),
+        read_table(spark, data_dir, "hourly_readings"),
+    )
+
+
+def serve_day_count_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer hourly weather requests that count days, instead of naming dates, from the history.
+
+    The range runs from ``past_days`` before the day of the request up to, but excluding,
+    ``forecast_days`` after it; a missing count is 0 and 7. Rows are as from
+    ``serve_history_requests``.
+    """
+    return history.answer_from_history(
+        history.counted_ranges(read_table(spark, data_dir, "weather_requests")),
+        read_table(spark, data_dir, "weather_points"),
+        read_table(spark, data_dir, "hourly_readings"),
     )
 
 

@@ -18,6 +18,7 @@ from weatherframe.sources.text_folders import id_in_path, read_texts
 from weatherframe.storage.scratch import checkpoint
 
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_CHUNK_LINES = 2000
 _HEADERS = (*PREDICTION_KEY, *MEASURE_HEADERS)
 
 # The order of the rows of a folder: by the file's id where it has one, else by its path.
@@ -65,9 +66,10 @@ def _typed_rows(lines: DataFrame, identity: list[str]) -> DataFrame:
 
 
 def parse_deliveries(deliveries: DataFrame) -> LoadedFiles:
-    """Parse a table that holds a whole file per row in ``csv_text``, without a shuffle.
+    """Parse a table that holds a whole file per row in ``csv_text``.
 
-    The other columns are kept, and ``line_no`` counts each file's data lines from 1.
+    The other columns are kept, and ``line_no`` counts each file's data lines from 1. Lines are
+    dealt out in chunks before their cells are read, so a very large file keeps no task waiting.
     """
     identity = [name for name in deliveries.columns if name != "csv_text"]
     text = F.regexp_replace("csv_text", _BYTE_ORDER_MARK, "")
@@ -78,7 +80,9 @@ def parse_deliveries(deliveries: DataFrame) -> LoadedFiles:
     lines = files.where(F.col("problem").isNull()).select(
         *identity, "_layout", F.posexplode_outer("_lines").alias("line_no", "text")
     )
-    rows = _typed_rows(lines.where(F.col("line_no") > 0), [*identity, "line_no"])
+    chunk = F.floor(F.col("line_no") / _CHUNK_LINES)
+    dealt = lines.where(F.col("line_no") > 0).repartition(*identity, chunk)
+    rows = _typed_rows(dealt, [*identity, "line_no"])
     return LoadedFiles(rows, files.select(*identity, "problem"))
 
 
