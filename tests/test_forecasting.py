@@ -13,6 +13,7 @@ from tests.helpers import assert_same_rows, at, frame, rows_of, sql_rows, write_
 from weatherframe.catalog import MEASURES, MODELS, VARIABLES
 from weatherframe.forecasting import features
 from weatherframe.forecasting.models import load_models
+from weatherframe.forecasting.zones import climate_zones
 from weatherframe.operators.predictions import measure
 from weatherframe.plans import modelling
 from weatherframe.sources.model_reports import read_model_reports
@@ -189,3 +190,24 @@ def test_climate_zones(spark, sample_dir, readings):
     own = zones.zone[standard.index].to_numpy()
     assert squared[np.arange(len(own)), own].sum() <= 0.55 * standard.size
     assert (squared.argmin(axis=1) == own).mean() >= 0.95
+
+
+@pytest.mark.parametrize("levels", [[1.0], [2.0] * 9, [1.0, 2.0, 1.0, 3.0, 3.0, 3.0]])
+def test_fewer_distinct_points_than_zones(spark, levels):
+    rows = [{"point_id": n} | dict.fromkeys(VARIABLES, level) for n, level in enumerate(levels)]
+    zoned = climate_zones(frame(spark, "hourly_readings", rows)).collect()
+    assert len(zoned) == len(levels)
+    pairs = {(row.precipitation, row.zone) for row in zoned}
+    assert len(pairs) == len(set(levels)) == len({zone for _, zone in pairs})
+
+
+@pytest.mark.parametrize("n_training_rows", [1, 60])
+def test_models_learn_from_a_history_that_never_varies(spark, tmp_path, n_training_rows):
+    rows = [
+        {"reading_id": hour, "point_id": 1, "local_ts": at(hour), "landed_at": at()}
+        | dict.fromkeys(VARIABLES, 0.0)
+        for hour in range(-n_training_rows, 1)
+    ]
+    data_dir = write_tables(tmp_path, hourly_readings=rows)
+    for job in [*DAY_AHEAD_JOBS, modelling.forecast_rain_probability]:
+        assert {row[-1] for row in job(spark, data_dir, cutoff=at().date()).collect()} == {0.0}

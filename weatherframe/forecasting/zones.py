@@ -28,9 +28,10 @@ def climate_zones(readings: DataFrame, n_zones: int = 5, n_starts: int = 3) -> D
         return (F.col(name) - mean) / deviation if deviation > NOISE else F.lit(0.0)
 
     placed = points.withColumn("features", array_to_vector(F.array(*map(standardized, VARIABLES))))
+    # The block solver fails when there are fewer distinct points than zones.
     starts = (
-        KMeans(k=n_zones, predictionCol="zone", maxIter=40, tol=1e-3, seed=SEED + start)
-        for start in range(n_starts)
+        KMeans(k=n_zones, predictionCol="zone", maxIter=40, tol=1e-3, solver="row", seed=seed)
+        for seed in range(SEED, SEED + n_starts)
     )
     fitted = concurrently(readings.sparkSession, lambda start: start.fit(placed), starts)
     best = min(fitted, key=lambda model: model.summary.trainingCost)

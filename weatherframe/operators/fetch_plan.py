@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherframe.functions import clock
-from weatherframe.operators.keyed import lookup
+from weatherframe.operators.keyed import broadcast_if_small, lookup
 from weatherframe.operators.ordered import with_last_before
 from weatherframe.operators.reply_cache import TTL_S
 from weatherframe.storage.scratch import checkpoint
@@ -78,7 +78,7 @@ def plan_fetches(specs: DataFrame, ttl_s: int = TTL_S, max_walk: int = MAX_WALK)
     valid = specs.where(F.col("problem").isNull())
     requests = checkpoint(valid.select("spec_key", request.alias("request")))
     sizes = requests.groupBy("spec_key").count()
-    popular = checkpoint(sizes.where(F.col("count") > max_walk).select("spec_key"))
+    popular = broadcast_if_small(sizes.where(F.col("count") > max_walk).select("spec_key"))
     if popular.isEmpty():
         fetches = _walk_chains(requests, ttl_us)
     else:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from weatherframe.functions.numbers import rounded
 from weatherframe.functions.sphere import EARTH_RADIUS_KM, haversine_km, unit_vector
-from weatherframe.operators.keyed import first_per_key, lookup
+from weatherframe.operators.keyed import broadcast_if_small, first_per_key, lookup
 from weatherframe.storage.scratch import checkpoint
 
 LOCATION = ("latitude", "longitude")
@@ -142,7 +142,8 @@ def search_nearest(rows: DataFrame, sites: DataFrame, leaf_size: int = 32) -> Da
     km = haversine_km(*_within_a_turn(*LOCATION), F.col("site_lat"), F.col("site_lon"))
     measured = pairs.select(*LOCATION, "site_ord", km.alias("distance_km"))
     ranked = measured.withColumn("_km", rounded(F.col("distance_km")))
-    return lookup(rows, first_per_key(ranked, LOCATION, ["_km", "site_ord"]).drop("_km"), LOCATION)
+    nearest = first_per_key(ranked, LOCATION, ["_km", "site_ord"]).drop("_km")
+    return lookup(rows, broadcast_if_small(nearest), LOCATION)
 
 
 def sites_within(rows: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:

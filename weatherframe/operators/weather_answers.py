@@ -8,7 +8,7 @@ from weatherframe.functions import clock
 from weatherframe.functions.json_text import to_json_with_nulls
 from weatherframe.operators.blocks import decode_blocks, distinct_fetches, is_usable, per_interval
 from weatherframe.operators.frames import record
-from weatherframe.operators.keyed import lookup, salted_lookup
+from weatherframe.operators.keyed import broadcast_if_small, lookup, salted_lookup
 from weatherframe.operators.outcomes import OUTCOME, classify_outcomes
 from weatherframe.operators.reply_cache import landed_replies, match_replies
 from weatherframe.operators.requests import (
@@ -38,7 +38,8 @@ def weather_reason() -> Column:
 def with_outcome(matched: DataFrame, payloads: DataFrame) -> DataFrame:
     """Add each matched request's outcome, without the weather itself."""
     verdicts = distinct_fetches(decode_blocks(payloads).select("fetch_id", "verdict"))
-    return classify_outcomes(lookup(matched, verdicts, ["fetch_id"]), weather_reason())
+    judged = lookup(matched, broadcast_if_small(verdicts), ["fetch_id"])
+    return classify_outcomes(judged, weather_reason())
 
 
 def with_answer(matched: DataFrame, payloads: DataFrame, content: Column, name: str) -> DataFrame:
