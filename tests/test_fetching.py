@@ -16,7 +16,7 @@ from weatherframe.catalog import FIELDS, SPEC
 from weatherframe.operators.blocks import decode_blocks
 from weatherframe.operators.requests import distinct_calls
 from weatherframe.operators.series import expand_series
-from weatherframe.plans.weather_service import fetch_weather_with_retries
+from weatherframe.plans import weather_service
 from weatherframe.sources.live_provider import LiveProvider, Reply, http_transport, request_url
 from weatherframe.sources.replies import RetryPolicy, fetch_weather
 from weatherframe.storage.snapshots import SnapshotTable
@@ -108,6 +108,18 @@ def test_live_replies_land_as_payloads_that_can_be_unpacked(spark, tmp_path):
         assert [first[name] for name in names] == list(range(len(names)))
 
 
+def test_live_calls_answer_the_requests_that_caused_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(weather_service, "LiveProvider", lambda: LiveProvider(stand_in))
+    asked = [(1, at(), None, None, "current"), (2, at()), (3, at(), None, "air_quality")]
+    data_dir, output_dir = write_tables(tmp_path, weather_requests=asked), str(tmp_path / "out")
+    for _ in range(2):
+        answers = weather_service.fetch_and_answer_weather(spark, data_dir, output_dir, live=True)
+    found = sorted(answers.select("request_id", "reason", F.array_size("records")).collect())
+    assert found == [(1, "ok", 1), (2, "ok", 2), (3, "fetch_failed", None)]
+    repeated = SnapshotTable(spark, f"{output_dir}/attempts").read(["2"])
+    assert [row.endpoint for row in repeated.collect()] == ["air_quality"]
+
+
 def test_expired_replies_are_fetched_again(spark, tmp_path):
     calls = distinct_calls(frame(spark, "weather_requests", [(1, at())]))
     for expired in (False, False, True):
@@ -136,7 +148,7 @@ def test_a_restart_fetches_only_what_failed(spark, tmp_path):
     )
 
     def run():
-        ended = fetch_weather_with_retries(spark, data_dir, str(tmp_path / "out"))
+        ended = weather_service.fetch_weather_with_retries(spark, data_dir, str(tmp_path / "out"))
         return sorted(ended.select("first_request_id", "n_tries", "fetch_id").collect())
 
     assert run() == [(1, 1, 7), (2, 6, None)]

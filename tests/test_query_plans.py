@@ -1,6 +1,7 @@
 """The physical plans have the properties that the jobs rely on at scale."""
 
 import re
+from datetime import date
 from unittest.mock import patch
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import final_plan, settings
 from weatherframe.cli import jobs
+from weatherframe.operators.history import date_window
 from weatherframe.operators.keyed import broadcast_if_small, lookup, salted_lookup
 
 # With these settings Spark treats the small test tables as it would treat very large ones.
@@ -107,5 +109,13 @@ def test_work_is_cut_down_before_the_shuffle(spark, small_dir, name, pattern):
     assert re.search(pattern, plan_of(spark, small_dir, name))
 
 
+def test_a_date_window_prunes_the_stored_history(spark, awkward_dir):
+    history = jobs()["upsert_hourly_readings"](spark, awkward_dir)
+    day = date(2026, 3, 8)
+    window = history.where(date_window(day, day, past_days=5, column="local_date"))
+    assert re.search(r"PartitionFilters: \[[^\]]*local_date", final_plan(window))
+    assert {row.local_ts.date() for row in window.collect()} == {day}
+
+
 def test_a_payload_is_parsed_once(spark, small_dir):
     assert plan_of(spark, small_dir, "quarter_hour_to_hourly").count("from_json(") == 1

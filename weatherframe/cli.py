@@ -46,6 +46,15 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _option(parameter: inspect.Parameter) -> dict:
+    if parameter.annotation is bool:
+        return {"action": "store_true"}
+    reader = _READERS.get(parameter.annotation, str)
+    if parameter.default is parameter.empty:
+        return {"type": reader, "required": True}
+    return {"type": reader, "default": parameter.default, "help": "default: %(default)s"}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="weatherframe", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
@@ -55,14 +64,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output-dir", required=True, help="where the job keeps its tables")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in ("spark", "output_dir"):
-                required = parameter.default is parameter.empty
-                command.add_argument(
-                    "--" + parameter.name.replace("_", "-"),
-                    type=_READERS.get(parameter.annotation, str),
-                    required=required,
-                    default=argparse.SUPPRESS,
-                    help=None if required else f"default: {parameter.default}",
-                )
+                command.add_argument("--" + parameter.name.replace("_", "-"), **_option(parameter))
     return parser
 
 

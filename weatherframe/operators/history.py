@@ -53,12 +53,13 @@ def date_window(
     past_days: int | None = None,
     forecast_days: int | None = None,
     today: date | None = None,
+    column: str = "local_ts",
 ) -> Column:
-    """A condition on ``local_ts`` for an absolute or relative range of days.
+    """A condition on a time or date column for an absolute or relative range of days.
 
     Two dates give an inclusive range and overrule the counts. Otherwise the range runs from
     ``past_days`` before ``today`` up to, but excluding, ``forecast_days`` after it, and a missing
-    count leaves its side open.
+    count leaves its side open. On ``local_date`` of a stored table, it prunes partitions.
     """
     if start_date and end_date:
         first, after_last = F.lit(start_date), F.date_add(F.lit(end_date), 1)
@@ -69,9 +70,9 @@ def date_window(
         after_last = None if forecast_days is None else today + timedelta(forecast_days)
     bounds = [F.lit(True)]
     if first is not None:
-        bounds.append(F.col("local_ts") >= clock.midnight(first))
+        bounds.append(F.col(column) >= clock.midnight(first))
     if after_last is not None:
-        bounds.append(F.col("local_ts") < clock.midnight(after_last))
+        bounds.append(F.col(column) < clock.midnight(after_last))
     return reduce(and_, bounds)
 
 

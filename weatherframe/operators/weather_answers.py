@@ -29,6 +29,13 @@ def match_requests(requests: DataFrame, payloads: DataFrame) -> DataFrame:
     return match_replies(build_fetch_specs(requests), landed_replies(payloads))
 
 
+def match_fetched(requests: DataFrame, fetched_calls: DataFrame) -> DataFrame:
+    """Like :func:`match_requests`, for calls that have just been made on the requests' behalf."""
+    replies = broadcast_if_small(fetched_calls.select("spec_key", "fetch_id"))
+    matched = lookup(build_fetch_specs(requests), replies, ["spec_key"])
+    return matched.withColumn("fetch_id", F.when(F.col("problem").isNull(), F.col("fetch_id")))
+
+
 def weather_reason() -> Column:
     """How a matched request ends, given the ``verdict`` on its reply."""
     outcome = F.when(F.col("fetch_id").isNull(), "fetch_failed").when(is_usable(), "ok")

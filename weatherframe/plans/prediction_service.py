@@ -26,7 +26,7 @@ from weatherframe.storage.snapshots import Output
 
 
 def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every prediction request with its answer from the loaded predictions, not yet computed."""
+    """Every prediction request with its answer from the loaded predictions."""
     return answer_predictions(
         on_all_cores(read_table(spark, data_dir, "prediction_requests"), "request_id"),
         read_table(spark, data_dir, "predictions_raw").drop("run_id", "issued_at"),

@@ -1,9 +1,3 @@
-WITH packed AS (
-    SELECT fetch_id, list({
-        'date': local_ts::TEXT || if(interval_name = 'current', '', '+00:00'),
-        'field_values': field_values} ORDER BY local_ts) AS records
-    FROM block_steps GROUP BY fetch_id
-)
 SELECT request_id, status, code, reason, api_used, interval_name, latitude, longitude, fetch_id,
     CASE WHEN reason = 'ok' THEN coalesce(records, []) END AS records
-FROM weather_outcomes LEFT JOIN packed USING (fetch_id)
+FROM weather_outcomes LEFT JOIN reply_records USING (fetch_id)

@@ -25,6 +25,29 @@ _CALL = ("first_request_id", *SPEC)
 _FETCHED_CALL = (*_CALL, "n_requests", "n_tries", "outcome", "fetch_id", "payload_chars")
 
 
+def _respond(matched: DataFrame, payloads: DataFrame, output: Output) -> DataFrame:
+    """Write the responses to matched requests, and return the same answers as typed rows."""
+    echoed = ("api_used", "interval_name", *LOCATION, "fetch_id")
+    matched = checkpoint(matched.select("request_id", "problem", "fields_input", *echoed))
+    responses = weather_answers.weather_responses(matched, payloads)
+    output.table("responses", file_format="text").replace(responses)
+    records = weather_answers.typed_records()
+    answers = weather_answers.with_answer(matched, payloads, records, "records")
+    return answers.select("request_id", *OUTCOME, *echoed, "records")
+
+
+def _fetch_recorded(requests: DataFrame, payloads: DataFrame, output: Output) -> DataFrame:
+    calls = checkpoint(distinct_calls(requests))
+    return fetch_weather(calls, RecordedReplies(payloads), output.path("attempts"))
+
+
+def _fetch_live(requests: DataFrame, provider: LiveProvider, output: Output) -> DataFrame:
+    calls = checkpoint(distinct_calls(requests))
+    now = clock.wall_time(datetime.now(ZoneInfo(TIME_ZONE)))
+    expired = clock.seconds_between(F.col("fetched_at"), now) >= TTL_S
+    return fetch_weather(calls, provider, output.path("attempts"), expired=expired)
+
+
 def answer_weather_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -38,14 +61,27 @@ def answer_weather_requests(
     """
     requests = read_table(spark, data_dir, "weather_requests")
     payloads = read_table(spark, data_dir, "weather_payloads")
-    echoed = ("api_used", "interval_name", *LOCATION, "fetch_id")
     matched = weather_answers.match_requests(requests, payloads)
-    matched = checkpoint(matched.select("request_id", "problem", "fields_input", *echoed))
-    responses = weather_answers.weather_responses(matched, payloads)
-    Output(spark, output_dir).table("responses", file_format="text").replace(responses)
-    records = weather_answers.typed_records()
-    answers = weather_answers.with_answer(matched, payloads, records, "records")
-    return answers.select("request_id", *OUTCOME, *echoed, "records")
+    return _respond(matched, payloads, Output(spark, output_dir))
+
+
+def fetch_and_answer_weather(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, live: bool = False
+) -> DataFrame:
+    """Make the calls that the weather requests need, and answer every request from its call.
+
+    One row per request, as from ``answer_weather_requests``. The replies are the recorded ones, as
+    in ``fetch_weather_with_retries``, or with ``live`` the provider's, as in
+    ``fetch_live_weather``. Writes ``attempts`` and ``responses``.
+    """
+    output = Output(spark, output_dir)
+    requests = read_table(spark, data_dir, "weather_requests")
+    if live:
+        calls = _fetch_live(requests, LiveProvider(), output)
+    else:
+        calls = _fetch_recorded(requests, read_table(spark, data_dir, "weather_payloads"), output)
+    matched = weather_answers.match_fetched(requests, calls)
+    return _respond(matched, output.table("attempts").read(), output)
 
 
 def project_requested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,10 +105,9 @@ def fetch_weather_with_retries(
 
     Every try lands in ``attempts``. Another run with the same output repeats only the failures.
     """
-    calls = checkpoint(distinct_calls(read_table(spark, data_dir, "weather_requests")))
-    source = RecordedReplies(read_table(spark, data_dir, "weather_payloads"))
-    fetched = fetch_weather(calls, source, Output(spark, output_dir).path("attempts"))
-    return fetched.select(*_FETCHED_CALL)
+    requests = read_table(spark, data_dir, "weather_requests")
+    payloads = read_table(spark, data_dir, "weather_payloads")
+    return _fetch_recorded(requests, payloads, Output(spark, output_dir)).select(*_FETCHED_CALL)
 
 
 def fetch_live_weather(
@@ -83,12 +118,9 @@ def fetch_live_weather(
     Every try lands in ``attempts``, which has the columns of ``weather_payloads``. Another run
     with the same output reuses the replies that are under an hour old.
     """
-    calls = checkpoint(distinct_calls(read_table(spark, data_dir, "weather_requests")))
-    now = clock.wall_time(datetime.now(ZoneInfo(TIME_ZONE)))
-    expired = clock.seconds_between(F.col("fetched_at"), now) >= TTL_S
-    landing_dir = Output(spark, output_dir).path("attempts")
-    source = LiveProvider(connections=connections)
-    return fetch_weather(calls, source, landing_dir, expired=expired).select(*_FETCHED_CALL)
+    requests = read_table(spark, data_dir, "weather_requests")
+    provider = LiveProvider(connections=connections)
+    return _fetch_live(requests, provider, Output(spark, output_dir)).select(*_FETCHED_CALL)
 
 
 def refresh_weather_cache(

@@ -58,7 +58,8 @@ def read_texts(
         if not missing_ok:
             raise FileNotFoundError(location)
         return constant_table(spark, [], "path string, split bigint, text string")
-    texts = spark.read.text(location, wholetext=whole_files, lineSep="\n", recursiveFileLookup=True)
+    reader = spark.read.option("ignoreMissingFiles", missing_ok)
+    texts = reader.text(location, wholetext=whole_files, lineSep="\n", recursiveFileLookup=True)
     return texts.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),

@@ -63,7 +63,8 @@ class SnapshotTable:
         self.file_format = file_format
         self._data = f"{root}/data"
         self._manifests = Folder(spark, f"{root}/_manifests")
-        self._version = max((int(name[:-5]) for name in self._manifests.names()), default=0)
+        versions = (int(name.removesuffix(".json")) for name in self._manifests.names())
+        self._version = max(versions, default=0)
 
     @property
     def version(self) -> int:
