@@ -9,6 +9,7 @@ from weatherframe.plans import sql
 from weatherframe.plans.request_cleaning import build_fetch_specs
 
 STATED = sorted(jobs().keys() & sql.names())
+OVER_TABLES = sorted(name for name, job in jobs().items() if "data_dir" in job.__annotations__)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
@@ -30,7 +31,7 @@ def test_fetch_specs_match_and_share_a_key_exactly_when_equal(spark, request, ta
     assert_same_rows(specs, expected)
 
 
-@pytest.mark.parametrize("name", sorted(jobs().keys() - {"answer_from_folders"}))
+@pytest.mark.parametrize("name", OVER_TABLES)
 def test_job_copes_with_empty_tables(spark, empty_dir, name):
     found = rows_of(jobs()[name](spark, empty_dir))
     if name in STATED:

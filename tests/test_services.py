@@ -3,6 +3,8 @@
 import json
 from pathlib import Path
 
+import pytest
+
 from tests.awkward_tables import SITES, epoch_s, payload_document
 from tests.helpers import assert_same_rows, at, frame, rows_of, sql_rows, write_tables
 from weatherframe.catalog import FIELDS, MODELS, VARIABLES
@@ -54,6 +56,22 @@ def test_prediction_responses(spark, tmp_path):
     assert list(refused.values())[1:5] == ["error", 500, "bad_coordinate", None]
 
 
+@pytest.mark.parametrize(
+    "date_style, expected",
+    [
+        ("standard", ["2026-04-05 02:00:00", None]),
+        ("year_day_month", ["2026-05-04 02:00:00", None]),
+        ("free_text", ["2026-04-05 02:00:00", "2026-04-05 02:00:00"]),
+    ],
+)
+def test_date_styles(spark, tmp_path, date_style, expected):
+    texts = ["2026-04-05", "April 5th, 2026"]
+    asked = [(n, at(), None, None, None, text, "2") for n, text in enumerate(texts)]
+    data_dir = write_tables(tmp_path, provinces=SITES, prediction_requests=asked)
+    answers = prediction_service.answer_prediction_requests(spark, data_dir, date_style=date_style)
+    assert [row.datetime for row in answers.orderBy("request_id").collect()] == expected
+
+
 def test_an_absent_measure_column_nests_as_null(spark):
     (row,) = nest_predictions(frame(spark, "precipitation_GBT double", [(1.5,)])).collect()
     assert row == ((None, None, None),) * 3 + ((None, None, 1.5),)

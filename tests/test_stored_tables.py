@@ -1,17 +1,20 @@
 """Stored tables stay whole under failures, and jobs that keep them resume after a stop."""
 
+import os
 from datetime import date
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.awkward_tables import awkward_tables
+from tests.awkward_tables import awkward_tables, epoch_s
 from tests.helpers import assert_same_rows, at, frame, land, rows_of, sql_rows, write_tables
 from weatherframe.cli import jobs
 from weatherframe.operators.upserts import merge_readings
+from weatherframe.sources.tables import SCHEMAS, table_path
 from weatherframe.storage.folders import Folder
 from weatherframe.storage.snapshots import SnapshotTable
 
@@ -120,3 +123,25 @@ def test_rows_that_arrive_between_runs_are_taken_in(spark, tmp_path, name):
             land(data_dir, table, rows[delivery::3])
         result = jobs()[name](spark, data_dir, str(tmp_path / "out"))
     assert_same_rows(rows_of(result), sql_rows(data_dir, name))
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_can_start_before_its_first_file(spark, tmp_path, name):
+    for table in SCHEMAS:
+        Path(table_path(str(tmp_path), table)).mkdir()
+    assert jobs()[name](spark, str(tmp_path)).isEmpty()
+
+
+def test_an_inbox_of_csv_files_is_taken_in_once(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def deliver(name, *hours):
+        lines = ["province,datetime", *(f"Hà Nội,{at(hour)}" for hour in hours)]
+        (inbox / name).write_text("\n".join(lines), encoding="utf-8")
+        os.utime(inbox / name, (0, epoch_s(at(hours[0]))))
+        return jobs()["watch_prediction_inbox"](spark, str(inbox), str(tmp_path / "out")).collect()
+
+    assert deliver("unfinished.tmp", 9) == []
+    assert deliver("a.csv", 1, 2) == [("Hà Nội", 1, 2, at(1), at(2), at(1))]
+    assert deliver("b.csv", 2, 5) == [("Hà Nội", 2, 3, at(1), at(5), at(2))]

@@ -1,31 +1,50 @@
 """Answering "what do the models predict here, at this date and hour?" for a table of requests."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherframe.catalog import MEASURES, PREDICTION_KEY
 from weatherframe.operators.frames import record
+from weatherframe.operators.free_text_dates import read_free_text_dates
 from weatherframe.operators.keyed import broadcast_if_small, lookup
 from weatherframe.operators.nearest import nearest_province
 from weatherframe.operators.nearest_search import is_located
 from weatherframe.operators.outcomes import OUTCOME, classify_outcomes
 from weatherframe.operators.predictions import nested_measures, served_predictions
-from weatherframe.operators.requests import default_coordinates, with_target_datetime
+from weatherframe.operators.requests import (
+    default_coordinates,
+    normalize_dates,
+    with_target_datetime,
+)
 from weatherframe.storage.snapshots import Output, SnapshotTable
 
 ANSWER = ("request_id", *OUTCOME, *PREDICTION_KEY, *MEASURES)
 
+# The ways of reading a request's date: the usual formats, the same with the day first even after
+# a leading year, or everyday wording as well.
+DATE_STYLES = {
+    "standard": normalize_dates,
+    "year_day_month": partial(normalize_dates, year_day_month=True),
+    "free_text": read_free_text_dates,
+}
+
 
 def is_unanswered() -> Column:
     """Whether an answer says that the request was valid but no prediction covered it."""
     return F.col("reason").isin("not_found", "not_ready")
 
 
-def prepare_requests(requests: DataFrame, sites: DataFrame | None = None) -> DataFrame:
+def prepare_requests(
+    requests: DataFrame, sites: DataFrame | None = None, date_style: str = "standard"
+) -> DataFrame:
     """Give each request its lookup key, ``province`` and ``datetime``, or a ``problem``."""
-    keyed = with_target_datetime(nearest_province(default_coordinates(requests), sites))
+    if date_style not in DATE_STYLES:
+        raise ValueError(f"The date style must be one of {', '.join(DATE_STYLES)}.")
+    snapped = nearest_province(default_coordinates(requests), sites)
+    keyed = with_target_datetime(snapped, DATE_STYLES[date_style])
     problem = F.when(is_located(), F.col("problem")).otherwise("bad_coordinate")
     return keyed.withColumn("problem", problem)
 
@@ -46,13 +65,15 @@ def answer_predictions(
     predictions: DataFrame,
     sites: DataFrame | None = None,
     order: Sequence[str] = ("src_ord",),
+    date_style: str = "standard",
 ) -> DataFrame:
     """One row per request with its cleaned parameters, its outcome and the matching prediction.
 
-    Of several predictions for a key, the first by ``order`` answers.
+    Of several predictions for a key, the first by ``order`` answers. The requests may be a stream.
     """
     served = broadcast_if_small(served_predictions(predictions, order))
-    return lookup_predictions(prepare_requests(requests, sites), served, not predictions.isEmpty())
+    prepared = prepare_requests(requests, sites, date_style)
+    return lookup_predictions(prepared, served, ready=not predictions.isEmpty())
 
 
 def prediction_responses(answers: DataFrame) -> DataFrame:

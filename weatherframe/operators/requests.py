@@ -1,5 +1,7 @@
 """Turning the texts of requests into typed columns, with a ``problem`` in place of an error."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,7 +63,9 @@ def normalize_hours(requests: DataFrame) -> DataFrame:
     return found.withColumns({"target_hour": hour, "hour_problem": problem}).drop("_digits")
 
 
-def with_target_datetime(requests: DataFrame) -> DataFrame:
+def with_target_datetime(
+    requests: DataFrame, read_dates: Callable[[DataFrame], DataFrame] = normalize_dates
+) -> DataFrame:
     """Add ``target_date``, ``target_hour`` and either the key ``datetime`` or a ``problem``."""
     problem = (
         F.when(~is_given("date_input") | F.col("hour_input").isNull(), "missing_param")
@@ -69,7 +73,7 @@ def with_target_datetime(requests: DataFrame) -> DataFrame:
         .otherwise(F.col("hour_problem"))
     )
     key = dates.hour_key(F.col("target_date"), F.col("target_hour"))
-    cleaned = normalize_hours(normalize_dates(requests))
+    cleaned = normalize_hours(read_dates(requests))
     return cleaned.withColumns({"datetime": key, "problem": problem}).drop("hour_problem")
 
 

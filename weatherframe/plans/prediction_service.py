@@ -25,17 +25,18 @@ from weatherframe.storage.scratch import checkpoint
 from weatherframe.storage.snapshots import Output
 
 
-def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def _answers(spark: SparkSession, data_dir: str, date_style: str = "standard") -> DataFrame:
     """Every prediction request with its answer from the loaded predictions."""
     return answer_predictions(
         on_all_cores(read_table(spark, data_dir, "prediction_requests"), "request_id"),
         read_table(spark, data_dir, "predictions_raw").drop("run_id", "issued_at"),
         read_table(spark, data_dir, "provinces"),
+        date_style=date_style,
     )
 
 
 def answer_prediction_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, date_style: str = "standard"
 ) -> DataFrame:
     """Answer every prediction request with three models' predictions, or say why it failed.
 
@@ -44,10 +45,13 @@ def answer_prediction_requests(
     that applies of ``bad_coordinate``, ``missing_param``, ``bad_date``, ``bad_hour``,
     ``hour_out_of_range``, ``not_ready``, ``not_found`` and ``ok``.
 
+    ``date_style`` may also be ``year_day_month``, which reads ``2026-04-05`` as 4 May, or
+    ``free_text``, which accepts the wordings of ``parse_free_text_dates``.
+
     Writes the flat ``answers`` table and the nested ``responses`` as JSON Lines.
     """
     output = Output(spark, output_dir)
-    answers = output.table("answers").replace(_answers(spark, data_dir)).read()
+    answers = output.table("answers").replace(_answers(spark, data_dir, date_style)).read()
     write_responses(answers, output)
     return answers.select(*ANSWER)
 

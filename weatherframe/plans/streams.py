@@ -5,15 +5,52 @@ Running one again with the same ``output_dir`` resumes where it left off.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weatherframe.operators.nearest_search import LOCATION
-from weatherframe.operators.outcomes import OUTCOME
-from weatherframe.sources.tables import read_table
+from weatherframe.catalog import MEASURES
+from weatherframe.operators.frames import constant_table
+from weatherframe.sources.provinces import provinces
+from weatherframe.sources.tables import doubles, read_parquet, read_table
 from weatherframe.storage.snapshots import Output
 from weatherframe.streaming import predictions, readings, weather
-from weatherframe.streaming.runner import catch_up, stream_table
+from weatherframe.streaming.runner import catch_up, stream_csv_inbox, stream_table
 
 N_BATCHES = 3
 
+_OUTCOME = "request_id bigint, status string, code int, reason string"
+_ANSWER = f"{_OUTCOME}, province string, datetime string, {doubles(MEASURES)}"
+
+# The columns that the jobs return from each kept table; the tables hold some more as state.
+_RESULTS = {
+    "request_windows": (
+        "province string, window_start timestamp_ntz, n_requests bigint, n_invalid bigint"
+    ),
+    "delivery_reach": (
+        "province string, n_files bigint, n_hours bigint, first_hour timestamp_ntz, "
+        "last_hour timestamp_ntz, last_delivered_at timestamp_ntz"
+    ),
+    "weather_answers": f"{_OUTCOME}, fetch_id bigint, n_records int",
+    "current_conditions": (
+        "latitude double, longitude double, fetch_id bigint, local_ts timestamp_ntz, "
+        + doubles(weather.CONDITIONS)
+    ),
+    "daily_weather": (
+        "point_id bigint, local_date date, n_hours int, temperature_2m_max double, "
+        "temperature_2m_min double, precipitation_sum double"
+    ),
+    "alerts": (
+        "point_id bigint, local_date date, hazard string, first_ts timestamp_ntz, n_hours int, "
+        "peak double"
+    ),
+    "model_errors": (
+        "local_date date, variable string, model string, n_pairs bigint, mae double, rmse double"
+    ),
+}
+
+
+def _kept(output: Output, name: str) -> DataFrame:
+    """The rows of a table that a stream keeps; none before its first batch."""
+    no_rows, table = constant_table(output.spark, [], _RESULTS[name]), output.table(name)
+    return table.read().select(*no_rows.columns) if table.version else no_rows
+
 
 def stream_prediction_answers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = N_BATCHES
@@ -27,7 +64,7 @@ def stream_prediction_answers(
     loaded = read_table(spark, data_dir, "predictions_raw")
     sites = read_table(spark, data_dir, "provinces")
     catch_up(predictions.answer_requests(requests, loaded, sites, output))
-    return spark.read.parquet(output.path("answer_log"))
+    return spark.read.schema(_ANSWER).parquet(output.path("answer_log"))
 
 
 def stream_request_windows(
@@ -41,8 +78,7 @@ def stream_request_windows(
     requests = stream_table(spark, data_dir, "prediction_requests", output, n_batches)
     sites = read_table(spark, data_dir, "provinces")
     catch_up(predictions.count_request_windows(requests, sites, output))
-    windows = output.table("request_windows").read()
-    return windows.select("province", "window_start", "n_requests", "n_invalid")
+    return _kept(output, "request_windows")
 
 
 def stream_prediction_deliveries(
@@ -56,7 +92,23 @@ def stream_prediction_deliveries(
     output = Output(spark, output_dir)
     files = stream_table(spark, data_dir, "prediction_files", output, n_batches)
     catch_up(predictions.watch_deliveries(files, read_table(spark, data_dir, "provinces"), output))
-    return output.table("delivery_reach").read()
+    return _kept(output, "delivery_reach")
+
+
+def watch_prediction_inbox(
+    spark: SparkSession,
+    inbox_dir: str,
+    output_dir: str | None = None,
+    sites_path: str | None = None,
+) -> DataFrame:
+    """Do the same as ``stream_prediction_deliveries`` for a folder into which CSV files are moved.
+
+    Without ``sites_path`` the built-in provinces are used.
+    """
+    output = Output(spark, output_dir)
+    sites = read_parquet(spark, sites_path, "provinces") if sites_path else provinces(spark)
+    catch_up(predictions.watch_deliveries(stream_csv_inbox(spark, inbox_dir), sites, output))
+    return _kept(output, "delivery_reach")
 
 
 def stream_weather_answers(
@@ -71,8 +123,7 @@ def stream_weather_answers(
     requests = stream_table(spark, data_dir, "weather_requests", output, n_batches)
     payloads = stream_table(spark, data_dir, "weather_payloads", output, n_batches)
     catch_up(weather.answer_requests(requests, payloads, output))
-    answers = output.table("weather_answers").read()
-    return answers.select("request_id", *OUTCOME, "fetch_id", "n_records")
+    return _kept(output, "weather_answers")
 
 
 def stream_current_conditions(
@@ -86,8 +137,7 @@ def stream_current_conditions(
     output = Output(spark, output_dir)
     payloads = stream_table(spark, data_dir, "weather_payloads", output, n_batches)
     catch_up(weather.track_current_conditions(payloads, output))
-    conditions = output.table("current_conditions").read()
-    return conditions.select(*LOCATION, "fetch_id", "local_ts", *weather.CONDITIONS)
+    return _kept(output, "current_conditions")
 
 
 def stream_daily_weather(
@@ -100,7 +150,7 @@ def stream_daily_weather(
     output = Output(spark, output_dir)
     landed = stream_table(spark, data_dir, "hourly_readings", output, n_batches)
     catch_up(readings.track_daily_weather(landed, output))
-    return output.table("daily_weather").read()
+    return _kept(output, "daily_weather")
 
 
 def stream_weather_alerts(
@@ -114,7 +164,7 @@ def stream_weather_alerts(
     output = Output(spark, output_dir)
     landed = stream_table(spark, data_dir, "hourly_readings", output, n_batches)
     catch_up(readings.raise_alerts(landed, output))
-    return output.table("alerts").read().drop("hours")
+    return _kept(output, "alerts")
 
 
 def stream_model_errors(
@@ -129,4 +179,4 @@ def stream_model_errors(
     landed = stream_table(spark, data_dir, "hourly_readings", output, n_batches)
     loaded = read_table(spark, data_dir, "predictions_raw")
     catch_up(readings.track_model_errors(landed, loaded, output))
-    return output.table("model_errors").read()
+    return _kept(output, "model_errors")

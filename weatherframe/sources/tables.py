@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from weatherframe.catalog import MEASURES, READING_FIELDS
 
 
-def _doubles(names: tuple[str, ...]) -> str:
+def doubles(names: tuple[str, ...]) -> str:
+    """Column definitions of type double."""
     return ", ".join(f"{name} double" for name in names)
 
 
@@ -16,11 +17,11 @@ SCHEMAS = {
     ),
     "hourly_readings": (
         "reading_id bigint, point_id bigint, province string, local_ts timestamp_ntz, "
-        f"landed_at timestamp_ntz, {_doubles(READING_FIELDS)}"
+        f"landed_at timestamp_ntz, {doubles(READING_FIELDS)}"
     ),
     "predictions_raw": (
         "src_ord bigint, run_id bigint, issued_at timestamp_ntz, province string, "
-        f"datetime string, {_doubles(MEASURES)}"
+        f"datetime string, {doubles(MEASURES)}"
     ),
     "prediction_files": (
         "file_id bigint, file_path string, delivered_at timestamp_ntz, csv_text string"

@@ -5,8 +5,11 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from weatherframe.functions import clock
+from weatherframe.operators.requests import TIME_ZONE
 from weatherframe.sources.tables import SCHEMAS, read_parquet, table_path
 from weatherframe.storage.folders import Folder
 from weatherframe.storage.scratch import cached
@@ -51,6 +54,21 @@ def stream_table(
     return reader.parquet(path)
 
 
+def stream_csv_inbox(spark: SparkSession, inbox_dir: str) -> DataFrame:
+    """Read the CSV files that appear under a folder as a stream of ``prediction_files`` rows."""
+    files = spark.readStream.text(
+        inbox_dir, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True
+    )
+    path, changed = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    in_utc = clock.from_seconds(F.unix_seconds(changed))
+    return files.select(
+        F.xxhash64(path).alias("file_id"),
+        path.alias("file_path"),
+        F.convert_timezone(F.lit("UTC"), F.lit(TIME_ZONE), in_utc).alias("delivered_at"),
+        F.col("value").alias("csv_text"),
+    )
+
+
 def computed_once(process: BatchStep) -> BatchStep:
     """Cache the batch for a step that reads it several times, where it is more than a scan."""
 
