@@ -1,10 +1,13 @@
 """Validating and unpacking payloads. All of them are made up for the tests."""
 
 import json
+import random
+
+import pytest
 
 from tests.awkward_tables import epoch_s, payload_document
 from tests.helpers import at, frame, rows_of, sql_rows
-from weatherframe.catalog import FIELDS
+from weatherframe.catalog import FIELDS, SUN_TIMES
 from weatherframe.operators.blocks import block_summaries, decode_blocks
 from weatherframe.operators.series import current_snapshots, expand_series
 from weatherframe.plans.payload_tables import expand_hourly_series
@@ -64,6 +67,61 @@ def test_verdicts(spark):
     assert expand_series(blocks, "hourly").count() == 2 + 2 + 2 + 2 + 0 + 1 + 2
 
 
+def damaged(rng, interval):
+    """A sound payload in which up to two values, at any depth, are replaced or removed."""
+    document = payload_document(interval, at(), 2)
+    for _ in range(rng.randrange(1, 3)):
+        parent = document
+        while parent:
+            key = rng.choice(list(parent) if isinstance(parent, dict) else range(len(parent))[:8])
+            if isinstance(parent[key], (dict, list)) and rng.random() < 0.9:
+                parent = parent[key]
+                continue
+            parent[key] = rng.choice([None, 0, -1, 1800, 1.5, "1", "", True, [], {}, [1], [[1, 2]]])
+            if rng.random() < 0.2:
+                del parent[key]
+            break
+    return document
+
+
+def has_type(value, kind):
+    if value is None:
+        return True
+    if isinstance(kind, dict):
+        return type(value) is dict and all(has_type(value.get(k), kind[k]) for k in kind)
+    if isinstance(kind, list):
+        return type(value) is list and all(has_type(item, kind[0]) for item in value)
+    return type(value) in (kind, int)
+
+
+def plain_verdict(document, interval):
+    variable = {"value": float, "floats": [float], "longs": [int]}
+    layout = {"start_s": int, "end_s": int, "step_s": int, "variables": [variable]}
+    if not has_type(document, {"utc_offset_s": int, interval: layout}):
+        return "unreadable"
+    start, end, step, variables = map((document.get(interval) or {}).get, layout)
+    if start is None or document.get("utc_offset_s") is None:
+        return "no_block"
+    if interval != "current" and (end is None or (step or 0) <= 0):
+        return "bad_axis"
+    if len(variables or []) < len(FIELDS[interval]):
+        return "few_variables"
+    for name, found in zip(FIELDS[interval], variables):
+        vector = (found or {}).get("longs" if name in SUN_TIMES else "floats")
+        if vector is not None and len(vector) != len(range(start, end, step)):
+            return "bad_length"
+    return "ok"
+
+
+@pytest.mark.parametrize("interval", FIELDS)
+def test_verdicts_on_randomly_damaged_payloads(spark, interval):
+    rng = random.Random(1)
+    documents = [damaged(rng, interval) for _ in range(3000)]
+    summaries = block_summaries(decoded(spark, interval, map(json.dumps, documents)))
+    found = [row.verdict for row in summaries.orderBy("fetch_id").collect()]
+    assert found == [plain_verdict(document, interval) for document in documents]
+
+
 def test_steps_follow_the_block_and_fields_can_be_chosen(spark):
     text = json.dumps(payload_document("hourly", at(1), 3, step_s=1800, offset_s=-3600))
     rows = expand_series(decoded(spark, "hourly", [text]), "hourly", ["rain"], keep=[])

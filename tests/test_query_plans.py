@@ -100,6 +100,8 @@ def test_spatial_and_range_joins_are_equi_joins(spark, small_dir, name):
         ("select_date_window", r"PushedFilters: .*GreaterThanOrEqual\(local_ts"),
         ("rain_spells", r"ReadSchema: .*landed_at:timestamp_ntz,precipitation:double>"),
         ("missing_prediction_demand", r"ReadSchema: struct<province:string,datetime:string>"),
+        ("rain_detection_skill", r"ReadSchema: .*datetime:string,precipitation_random_forest"),
+        ("daily_request_outcomes", r"ReadSchema: .*interval_name:string,latitude:string"),
         ("wind_rose", r"partial_max\(struct\(landed_at"),
         ("daily_wettest_points", r"WindowGroupLimit .*Partial"),
         ("interpolate_to_province_sites", r"WindowGroupLimit .*Partial"),

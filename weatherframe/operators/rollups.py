@@ -17,15 +17,15 @@ COMPASS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
 CALM_KMH = 2.0
 
 
-def province_hours(readings: DataFrame) -> DataFrame:
+def province_hours(readings: DataFrame, variables: Sequence[str] = VARIABLES) -> DataFrame:
     """The plain mean of each variable per province and hour, keyed like the predictions."""
     means = (
         readings.where(F.col("province").isNotNull())
         .groupBy("province", "local_ts")
-        .agg(F.count("*").alias("n_points"), *(F.avg(name).alias(name) for name in VARIABLES))
+        .agg(F.count("*").alias("n_points"), *(F.avg(name).alias(name) for name in variables))
     )
     datetime = clock.as_text(F.col("local_ts")).alias("datetime")
-    return means.select("province", "local_ts", datetime, "n_points", *VARIABLES)
+    return means.select("province", "local_ts", datetime, "n_points", *variables)
 
 
 def _dominant_wind() -> Column:

@@ -1,5 +1,7 @@
 """Answering "what is the weather here?" for a table of requests from the landed replies."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,19 +22,28 @@ from weatherframe.operators.requests import (
 from weatherframe.operators.series import any_field_vector, field_vector, time_axis
 from weatherframe.storage.scratch import checkpoint
 
+# What a response repeats of its request.
+ECHOED = ("api_used", "interval_name", "latitude", "longitude", "fields_input")
+
+_MATCHED_ON = ("request_id", "received_at", "spec_key", "problem")
+
 # Callers expect this suffix on the dates of a series, although the times are local.
 _SERIES_DATE_SUFFIX = "+00:00"
 
 
-def match_requests(requests: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Each request with its call, its ``problem`` and the ``fetch_id`` of the reply it gets."""
-    return match_replies(build_fetch_specs(requests), landed_replies(payloads))
+def match_requests(
+    requests: DataFrame, payloads: DataFrame, keep: Sequence[str] = ECHOED
+) -> DataFrame:
+    """Each request's ``problem``, the ``fetch_id`` of its reply, and some columns of its call."""
+    specs = build_fetch_specs(requests).select(*_MATCHED_ON, *keep)
+    return match_replies(specs, landed_replies(payloads)).drop("spec_key")
 
 
 def match_fetched(requests: DataFrame, fetched_calls: DataFrame) -> DataFrame:
     """Like :func:`match_requests`, for calls that have just been made on the requests' behalf."""
     replies = broadcast_if_small(fetched_calls.select("spec_key", "fetch_id"))
-    matched = lookup(build_fetch_specs(requests), replies, ["spec_key"])
+    specs = build_fetch_specs(requests).select(*_MATCHED_ON, *ECHOED)
+    matched = lookup(specs, replies, ["spec_key"]).drop("spec_key")
     return matched.withColumn("fetch_id", F.when(F.col("problem").isNull(), F.col("fetch_id")))
 
 
@@ -49,22 +60,33 @@ def with_outcome(matched: DataFrame, payloads: DataFrame) -> DataFrame:
     return classify_outcomes(judged, weather_reason())
 
 
-def with_answer(matched: DataFrame, payloads: DataFrame, content: Column, name: str) -> DataFrame:
+def _blocks_for(matched: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Decode, once each, only the replies that some request gets."""
+    replies = distinct_fetches(payloads.select("fetch_id", "interval_name", "payload").dropna())
+    return decode_blocks(replies.join(matched.select("fetch_id").distinct(), "fetch_id", "semi"))
+
+
+def _with_answer(matched: DataFrame, payloads: DataFrame, content: Column, name: str) -> DataFrame:
     """Add each matched request's outcome and, as ``name``, the ``content`` of a usable reply.
 
     The content is computed once per reply, however many requests share it.
     """
-    replies = distinct_fetches(payloads.select("fetch_id", "interval_name", "payload").dropna())
-    rendered = decode_blocks(replies).select(
+    rendered = _blocks_for(matched, payloads).select(
         "fetch_id", "verdict", F.when(is_usable(), content).alias(name)
     )
     return classify_outcomes(salted_lookup(matched, rendered, ["fetch_id"]), weather_reason())
 
 
+def typed_answers(matched: DataFrame, payloads: DataFrame) -> DataFrame:
+    """One row per matched request with its outcome and, if that is ``ok``, its ``records``."""
+    answers = _with_answer(matched, payloads, typed_records(), "records")
+    in_order = answers.select("request_id", *OUTCOME, *ECHOED, "fetch_id", "records")
+    return in_order.drop("fields_input")
+
+
 def answer_weather(requests: DataFrame, payloads: DataFrame) -> DataFrame:
-    """One row per request with its outcome and, if that is ``ok``, its ``records``."""
-    matched = checkpoint(match_requests(requests, payloads))
-    return with_answer(matched, payloads, typed_records(), "records")
+    """Match requests to the replies that were fresh at their time, as :func:`typed_answers`."""
+    return typed_answers(checkpoint(match_requests(requests, payloads)), payloads)
 
 
 def _record_dates() -> Column:
@@ -102,7 +124,7 @@ def weather_responses(matched: DataFrame, payloads: DataFrame) -> DataFrame:
     ``data`` has other fields for each interval, so it is spliced in as finished text. The
     requested fields are echoed in ``meta`` and do not narrow ``data``.
     """
-    answers = resolve_fields(with_answer(matched, payloads, json_records(), "data"))
+    answers = resolve_fields(_with_answer(matched, payloads, json_records(), "data"))
     meta = record(
         latitude=F.col("latitude"),
         longitude=F.col("longitude"),
@@ -123,20 +145,21 @@ def weather_responses(matched: DataFrame, payloads: DataFrame) -> DataFrame:
 
 def project_fields(requests: DataFrame, payloads: DataFrame) -> DataFrame:
     """One row per answered request, catalog field that it names, and step of its reply."""
-    matched = resolve_fields(match_requests(requests.where(is_given("fields_input")), payloads))
+    naming = requests.where(is_given("fields_input"))
+    matched = resolve_fields(match_requests(naming, payloads, ["interval_name", "fields_input"]))
     names = F.array_intersect("requested_fields", "catalog").alias("names")
     wanted = checkpoint(matched.select("request_id", "fetch_id", names).dropna())
 
     catalog = catalog_fields(F.col("interval_name"))
     vectors = F.transform(catalog, any_field_vector).alias("vectors")
-    usable = decode_blocks(payloads).where(is_usable())
+    usable = _blocks_for(wanted, payloads).where(is_usable())
     blocks = usable.select("fetch_id", "interval_name", time_axis().alias("local_ts"), vectors)
 
     def with_vector(name: Column) -> Column:
         position = F.array_position(catalog, name).cast("int") - 1
         return record(field_name=name, field_value=F.get("vectors", position))
 
-    answered = salted_lookup(wanted, distinct_fetches(blocks), ["fetch_id"])
+    answered = salted_lookup(wanted, blocks, ["fetch_id"])
     return (
         answered.select("request_id", "local_ts", F.inline(F.transform("names", with_vector)))
         .select("request_id", "field_name", F.inline(F.arrays_zip("local_ts", "field_value")))

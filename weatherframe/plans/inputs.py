@@ -1,10 +1,12 @@
 """Views of the input tables that several jobs start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from weatherframe.catalog import VARIABLES
+from weatherframe.catalog import MODELS, PREDICTION_KEY, VARIABLES
 from weatherframe.operators.history import latest_readings
-from weatherframe.operators.predictions import served_predictions
+from weatherframe.operators.predictions import measure, served_predictions
 from weatherframe.operators.requests import default_coordinates
 from weatherframe.operators.rollups import province_hours
 from weatherframe.operators.verification import match_observed
@@ -21,17 +23,23 @@ def settled_readings(spark: SparkSession, data_dir: str, *columns: str) -> DataF
     return latest_readings(read_table(spark, data_dir, "hourly_readings"), *columns)
 
 
-def observed_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def observed_weather(
+    spark: SparkSession, data_dir: str, variables: Sequence[str] = VARIABLES
+) -> DataFrame:
     """The mean of the settled readings per province and hour."""
-    return province_hours(settled_readings(spark, data_dir, "province", *VARIABLES))
+    return province_hours(settled_readings(spark, data_dir, "province", *variables), variables)
 
 
-def served(spark: SparkSession, data_dir: str) -> DataFrame:
+def served(spark: SparkSession, data_dir: str, variables: Sequence[str] = VARIABLES) -> DataFrame:
     """The loaded predictions that requests get to see."""
+    measures = (measure(variable, model) for variable in variables for model in MODELS)
     loaded = read_table(spark, data_dir, "predictions_raw")
-    return served_predictions(loaded.drop("run_id", "issued_at"))
+    return served_predictions(loaded.select("src_ord", *PREDICTION_KEY, *measures))
 
 
-def served_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def served_matches(
+    spark: SparkSession, data_dir: str, variables: Sequence[str] = VARIABLES
+) -> DataFrame:
     """Each served prediction beside the weather observed in its province and hour."""
-    return match_observed(served(spark, data_dir), observed_weather(spark, data_dir))
+    observed = observed_weather(spark, data_dir, variables)
+    return match_observed(served(spark, data_dir, variables), observed)

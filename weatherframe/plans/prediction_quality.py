@@ -97,7 +97,7 @@ def rain_detection_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     An hour is wet from 0.1 mm. One row per province and model, with its hits, misses and false
     alarms and the usual ratios of those.
     """
-    return verification.rain_skill(served_matches(spark, data_dir))
+    return verification.rain_skill(served_matches(spark, data_dir, ["precipitation"]))
 
 
 def approx_error_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def adaptive_bias_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per prediction with an observation. Each error moves the estimate a tenth of the way,
     and only earlier hours feed it.
     """
-    return verification.correct_bias(served_matches(spark, data_dir))
+    return verification.correct_bias(served_matches(spark, data_dir, ["temperature_2m"]))
 
 
 def reported_versus_measured_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ def compare_models_with_provider(spark: SparkSession, data_dir: str) -> DataFram
     versions = series.hourly_versions(read_table(spark, data_dir, "weather_payloads"))
     sites = read_table(spark, data_dir, "provinces")
     provided = nearest_province(series.newest_versions(versions), sites)
-    matches = verification.match_served(provided, served(spark, data_dir))
+    matches = verification.match_served(provided, broadcast_if_small(served(spark, data_dir)))
     names = {
         "predicted_mean": "model_mean",
         "observed_mean": "provider_mean",

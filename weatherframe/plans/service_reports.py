@@ -27,7 +27,7 @@ def daily_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     requests = read_table(spark, data_dir, "weather_requests")
     payloads = read_table(spark, data_dir, "weather_payloads")
-    matched = weather_answers.match_requests(requests, payloads)
+    matched = weather_answers.match_requests(requests, payloads, keep=[])
     routes = {
         "predict": _prediction_outcomes(spark, data_dir),
         "weather": weather_answers.with_outcome(matched, payloads),

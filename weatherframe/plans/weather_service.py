@@ -11,8 +11,6 @@ from weatherframe.functions import clock
 from weatherframe.operators import weather_answers
 from weatherframe.operators.blocks import distinct_fetches
 from weatherframe.operators.fetch_plan import plan_fetches
-from weatherframe.operators.nearest_search import LOCATION
-from weatherframe.operators.outcomes import OUTCOME
 from weatherframe.operators.reply_cache import TTL_S, match_cached
 from weatherframe.operators.requests import TIME_ZONE, build_fetch_specs, distinct_calls
 from weatherframe.sources.live_provider import LiveProvider
@@ -27,13 +25,10 @@ _FETCHED_CALL = (*_CALL, "n_requests", "n_tries", "outcome", "fetch_id", "payloa
 
 def _respond(matched: DataFrame, payloads: DataFrame, output: Output) -> DataFrame:
     """Write the responses to matched requests, and return the same answers as typed rows."""
-    echoed = ("api_used", "interval_name", *LOCATION, "fetch_id")
-    matched = checkpoint(matched.select("request_id", "problem", "fields_input", *echoed))
+    matched = checkpoint(matched)
     responses = weather_answers.weather_responses(matched, payloads)
     output.table("responses", file_format="text").replace(responses)
-    records = weather_answers.typed_records()
-    answers = weather_answers.with_answer(matched, payloads, records, "records")
-    return answers.select("request_id", *OUTCOME, *echoed, "records")
+    return weather_answers.typed_answers(matched, payloads)
 
 
 def _fetch_recorded(requests: DataFrame, payloads: DataFrame, output: Output) -> DataFrame:

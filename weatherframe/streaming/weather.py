@@ -32,21 +32,22 @@ def answer_requests(requests: DataFrame, payloads: DataFrame, output: Output) ->
     """
     answers = output.table("weather_answers", partition_by="day")
     replies = output.table("replies", partition_by="day")
-    life = clock.duration(TTL_S)
     received_at, fetched_at = F.col("received_at"), F.col("fetched_at")
+    times = F.array(received_at, fetched_at, fetched_at + clock.duration(TTL_S))
+    reached = F.array_compact(times.cast("array<date>"))
+    # A request just after midnight may get a reply of the day before.
+    days_before = F.transform(reached, lambda day: F.date_sub(day, 1))
 
     @computed_once
     def revise(events: DataFrame, _number: int) -> None:
         landed = events.where(fetched_at.isNotNull()).select(*_REPLY)
         replies.merge(landed.withColumn("day", F.to_date(fetched_at)), distinct_fetches)
 
-        reached = F.array_compact(F.array(received_at, fetched_at, fetched_at + life))
-        days = partition_values(events, F.explode(reached.cast("array<date>")))
+        days = partition_values(events, F.explode(reached))
         asked = events.where(received_at.isNotNull()).select(*_REQUEST)
         if answers.version:
             asked = answers.read(days).select(*_REQUEST).union(asked).distinct()
-        looked_at = F.array(received_at - life, received_at).cast("array<date>")
-        known = replies.read(partition_values(asked, F.explode(looked_at)))
+        known = replies.read(days + partition_values(events, F.explode(days_before)))
 
         verdicts = known.select("fetch_id", "verdict", "n_records")
         matched = lookup(match_replies(asked, known), verdicts, ["fetch_id"])
