@@ -12,12 +12,15 @@ from tests.awkward_tables import awkward_tables
 from tests.helpers import assert_same_rows, at, frame, rows_of, sql_rows, write_tables
 from weatherframe.catalog import MEASURES, MODELS, VARIABLES
 from weatherframe.forecasting import features
-from weatherframe.forecasting.models import load_models
+from weatherframe.forecasting.forecasts import score_day_ahead
+from weatherframe.forecasting.models import is_before, load_models
 from weatherframe.forecasting.zones import climate_zones
 from weatherframe.operators.predictions import measure
 from weatherframe.plans import modelling
+from weatherframe.plans.inputs import settled_readings
 from weatherframe.sources.model_reports import read_model_reports
 from weatherframe.sources.prediction_files import FILE_ORDER, read_predictions
+from weatherframe.sources.tables import read_table
 from weatherframe.storage.snapshots import Output
 
 CUTOFF = datetime(2026, 5, 3)
@@ -155,6 +158,14 @@ def test_tuning_keeps_the_best_candidates(spark, small_dir, tmp_path):
         assert best.validation_rmse == candidates.validation_rmse.min()
         assert saved[measure(variable, model)].stages[0].getInputCols() == best.features.split(",")
 
+    points = read_table(spark, small_dir, "weather_points")
+    settled = settled_readings(spark, small_dir, *VARIABLES)
+    later = features.day_ahead_examples(settled, points, VARIABLES).where(~is_before(CUTOFF.date()))
+    scored = as_pandas(score_day_ahead(later, "GBT", Output(spark, str(tmp_path))))
+    for best in trials[trials.best & (trials.model == "GBT")].itertuples():
+        own = scored[scored.variable == best.variable]
+        assert rmse(own.predicted, own.observed) == pytest.approx(best.validation_rmse)
+
 
 def test_explanations(spark, sample_dir):
     findings = as_pandas(modelling.explain_forecast_models(spark, sample_dir))

@@ -15,6 +15,7 @@ from weatherframe.functions import clock
 from weatherframe.functions.numbers import clamp, rounded
 from weatherframe.operators.frames import as_rows, record
 from weatherframe.operators.history import READING_KEY
+from weatherframe.operators.predictions import measure
 from weatherframe.storage.scratch import checkpoint
 from weatherframe.storage.snapshots import Output
 
@@ -23,20 +24,31 @@ from weatherframe.storage.snapshots import Output
 _OUTLOOK_HISTORY_DAYS = 90
 
 
-def day_ahead(examples: DataFrame, model: str, cutoff: date, output: Output) -> DataFrame:
-    """Fit and save one model per variable, and score the later readings with the saved ones."""
+def train_day_ahead(examples: DataFrame, model: str, cutoff: date, output: Output) -> None:
+    """Fit and save one model of a family for each variable."""
     with models.training_set(examples, "point_id", cutoff) as training:
         fitted = models.fit_all([Recipe(variable, model) for variable in VARIABLES], training)
-    models.save_models({f"{name}_forecast": one for name, one in zip(VARIABLES, fitted)}, output)
+    models.save_models({measure(name, model): one for name, one in zip(VARIABLES, fitted)}, output)
+
 
-    scored = models.predict(examples.where(~is_before(cutoff)), models.load_models(output))
+def score_day_ahead(examples: DataFrame, model: str, output: Output) -> DataFrame:
+    """Set each observed value beside its forecast by the models that training or tuning saved."""
+    names = {variable: measure(variable, model) for variable in VARIABLES}
+    saved = models.load_models(output)
+    scored = models.predict(examples, {name: saved[name] for name in names.values()})
     each = as_rows(
-        record(variable=name, observed=F.col(name), predicted=F.col(f"{name}_forecast"))
-        for name in VARIABLES
+        record(variable=variable, observed=F.col(variable), predicted=F.col(name))
+        for variable, name in names.items()
     )
     return scored.select(*READING_KEY, each).where(F.col("observed").isNotNull())
 
 
+def day_ahead(examples: DataFrame, model: str, cutoff: date, output: Output) -> DataFrame:
+    """Train on the examples before the cut-off, and score the others with the saved models."""
+    train_day_ahead(examples, model, cutoff, output)
+    return score_day_ahead(examples.where(~is_before(cutoff)), model, output)
+
+
 def province_outlook(
     province_hours: DataFrame, sites: DataFrame, cutoff: date, days: int, output: Output
 ) -> DataFrame:

@@ -5,7 +5,7 @@ Running one again with the same ``output_dir`` resumes where it left off.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weatherframe.catalog import MEASURES
+from weatherframe.catalog import MEASURES, READING_FIELDS
 from weatherframe.operators.frames import constant_table
 from weatherframe.sources.provinces import provinces
 from weatherframe.sources.tables import doubles, read_parquet, read_table
@@ -32,6 +32,10 @@ _RESULTS = {
         "latitude double, longitude double, fetch_id bigint, local_ts timestamp_ntz, "
         + doubles(weather.CONDITIONS)
     ),
+    "history": (
+        "point_id bigint, local_ts timestamp_ntz, local_date date, reading_id bigint, "
+        f"province string, landed_at timestamp_ntz, {doubles(READING_FIELDS)}"
+    ),
     "daily_weather": (
         "point_id bigint, local_date date, n_hours int, temperature_2m_max double, "
         "temperature_2m_min double, precipitation_sum double"
@@ -140,6 +144,19 @@ def stream_current_conditions(
     return _kept(output, "current_conditions")
 
 
+def stream_hourly_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = N_BATCHES
+) -> DataFrame:
+    """Keep the stored hourly history up to date, reading each landed file only once.
+
+    Keeps the same ``history`` as ``upsert_hourly_readings``, which reads all of them on every run.
+    """
+    output = Output(spark, output_dir)
+    landed = stream_table(spark, data_dir, "hourly_readings", output, n_batches)
+    catch_up(readings.keep_history(landed, output))
+    return _kept(output, "history")
+
+
 def stream_daily_weather(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:

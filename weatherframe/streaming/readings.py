@@ -27,6 +27,16 @@ HAZARDS = {
 }
 
 
+def keep_history(readings: DataFrame, output: Output) -> DataStreamWriter:
+    """Keep ``history``: the latest version of every reading, stored by date."""
+    history = output.table("history", partition_by="local_date")
+
+    def take_in(batch: DataFrame, _number: int) -> None:
+        merge_readings(history, batch)
+
+    return each_batch(readings, output, "history", take_in)
+
+
 def _derive_by_date(
     readings: DataFrame,
     columns: tuple[str, ...],
