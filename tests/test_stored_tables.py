@@ -1,19 +1,21 @@
 """Stored tables stay whole under failures, and jobs that keep them resume after a stop."""
 
+import json
 import os
 from datetime import date
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.awkward_tables import awkward_tables, epoch_s
+from tests.awkward_tables import awkward_tables, epoch_s, payload_document
 from tests.helpers import assert_same_rows, at, frame, land, rows_of, sql_rows, write_tables
 from weatherframe.cli import jobs
-from weatherframe.operators.upserts import merge_readings
+from weatherframe.operators.upserts import merge_hourly_payloads, merge_readings
 from weatherframe.sources.tables import SCHEMAS, table_path
 from weatherframe.storage.folders import Folder
 from weatherframe.storage.snapshots import SnapshotTable
@@ -111,6 +113,21 @@ def test_a_stopped_job_resumes(spark, awkward_dir, tmp_path, monkeypatch, name,
     assert_same_rows(rows_of(resumed), sql_rows(awkward_dir, name))
 
 
+def test_fetches_of_a_merge_that_never_finished_are_merged_again(spark, tmp_path):
+    series = SnapshotTable(spark, str(tmp_path / "series"), "local_date")
+    ledger = SnapshotTable(spark, str(tmp_path / "ledger"), "series_version")
+    text = json.dumps(payload_document("hourly", at(), 1))
+    call = {"endpoint": "forecast", "interval_name": "hourly", "payload": text}
+    first, second = (frame(spark, "weather_payloads", [call | {"fetch_id": n}]) for n in (1, 2))
+
+    merge_hourly_payloads(series, ledger, first)
+    with patch.object(series, "merge", side_effect=Stop), pytest.raises(Stop):
+        merge_hourly_payloads(series, ledger, second)
+    for _ in range(2):
+        merge_hourly_payloads(series, ledger, second)
+        assert series.read().select("fetch_id", "n_versions").collect() == [(2, 2)]
+
+
 @pytest.mark.parametrize(
     "name", [*STREAMS, "merge_latest_hourly_values", "merge_prediction_deliveries"]
 )
