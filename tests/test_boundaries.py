@@ -2,12 +2,19 @@
 
 import json
 
-from tests.awkward_tables import payload_document
+import pytest
+
+from tests.awkward_tables import SITES, payload_document
 from tests.helpers import at, frame, land, write_tables
+from weatherframe.catalog import MEASURES, VARIABLES
 from weatherframe.operators.quality import with_flaws
 from weatherframe.operators.reply_cache import match_cached
 from weatherframe.operators.requests import distinct_calls
+from weatherframe.operators.rollups import daily_weather
+from weatherframe.operators.verification import accuracy, rank_models
+from weatherframe.plans.prediction_service import reanswer_after_reload
 from weatherframe.plans.streams import stream_weather_answers
+from weatherframe.sources.tables import doubles
 
 
 def reply(fetch_id, fetched_at, latitude=10.7626, payload="{}"):
@@ -45,3 +52,45 @@ def test_a_streamed_request_gets_a_reply_from_before_midnight(spark, tmp_path):
     assert answers() == [("ok", 1)]
     land(data_dir, "weather_payloads", [reply(2, at(-0.25))])
     assert answers() == [("bad_block", 2)]
+
+
+def test_dominant_wind_at_north_and_in_a_draw(spark):
+    expected = dict.fromkeys([(360.0,), (359.9999999,), (350.0, 10.0)], 0.0)
+    expected |= {(90.0, 270.0): None, (180.0, 270.0): 225.0}
+    rows = [
+        {"point_id": point, "local_ts": at(), "wind_speed_10m": 5.0, "wind_direction_10m": bearing}
+        for point, bearings in enumerate(expected)
+        for bearing in bearings
+    ]
+    days = daily_weather(frame(spark, "hourly_readings", rows)).orderBy("point_id").collect()
+    assert [day.wind_direction_10m_dominant for day in days] == [*expected.values()]
+
+
+def matches(spark, *rows):
+    numbers = doubles((*VARIABLES, *MEASURES))
+    return frame(spark, f"province string, {numbers}", [{"province": "A", **row} for row in rows])
+
+
+def test_models_that_tie_to_six_decimals_keep_their_usual_order(spark):
+    errors = {"random_forest": 2.0, "linear_regression": 1.0000001, "gbt": 1.0}
+    row = {"precipitation": 0.0} | {f"precipitation_{model}": errors[model] for model in errors}
+    (ranked,) = rank_models(matches(spark, row)).collect()
+    assert (ranked.best_model, ranked.second_model) == ("Linear_Regression", "GBT")
+
+
+def test_r2_needs_observations_that_vary(spark):
+    rows = [{"precipitation": value, "precipitation_gbt": 1.3} for value in (0.3, 0.1 + 0.2)]
+    (scored,) = accuracy(matches(spark, *rows)).where("n_pairs > 0").collect()
+    assert (scored.rmse, scored.r2) == (1.0, None)
+
+
+@pytest.mark.parametrize("line, reason", [("Elsewhere,never", "not_found"), (",", "not_ready")])
+def test_a_second_answer_is_not_ready_only_without_any_keyed_row(spark, tmp_path, line, reason):
+    data_dir = write_tables(
+        tmp_path,
+        provinces=SITES,
+        prediction_requests=[(1, at(), None, None, None, "2026-03-08", "2")],
+        predictions_raw=[(1, 1, at())],
+        prediction_files=[(1, "a.csv", at(), f"province,datetime\n{line}")],
+    )
+    assert [row.reason for row in reanswer_after_reload(spark, data_dir).collect()] == [reason]

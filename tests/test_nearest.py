@@ -5,6 +5,7 @@ import random
 import pytest
 
 from tests.helpers import frame, haversine, rows_of, sql_rows
+from weatherframe.operators import nearest_search
 from weatherframe.operators.nearest import SiteIndex, nearest_province
 from weatherframe.operators.nearest_search import search_nearest, sites_within
 from weatherframe.plans.request_cleaning import nearest_builtin_province
@@ -54,7 +55,9 @@ def test_snapping_by_broadcast_and_by_joins(spark, spread, max_broadcast):
     assert_nearest(found, sites)
 
 
-def test_search_through_many_levels(spark):
+@pytest.mark.parametrize("max_broadcast_cells", [100_000, 0])
+def test_search_through_many_levels(spark, monkeypatch, max_broadcast_cells):
+    monkeypatch.setattr(nearest_search, "MAX_BROADCAST_CELLS", max_broadcast_cells)
     rng = random.Random(2)
     sites = numbered_sites(rng, 1000, False)
     locations = frame(spark, LOCATIONS, numbered_locations(rng, sites))

@@ -20,12 +20,13 @@ LOCATION = ("latitude", "longitude")
 # On the unit sphere this is 6 mm: more than the 1 mm within which two distances are a tie.
 TIE_MARGIN = 1e-9
 
+MAX_BROADCAST_CELLS = 100_000
+
 _AXES = ("x", "y", "z")
 _CUBE_SIDE = 2.001
 _CELLS_PER_SIDE = 4
 _FINEST_LEVEL = 16
 _MAX_TOP_CELLS = 64
-_MAX_BROADCAST_CELLS = 100_000
 
 
 def _within_a_turn(*angles: str) -> list[Column]:
@@ -79,7 +80,7 @@ def _descend(frontier: DataFrame, children: DataFrame, n_children: int) -> DataF
     child whose box is further away than that is left behind.
     """
     frontier = frontier.withColumnRenamed("cell", "parent")
-    if n_children <= _MAX_BROADCAST_CELLS:
+    if n_children <= MAX_BROADCAST_CELLS:
         pairs = frontier.join(F.broadcast(children), "parent")
     else:
         pairs = lookup(frontier, children, ["parent"], "inner")
