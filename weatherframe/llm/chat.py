@@ -77,7 +77,8 @@ class ChatTemplate:
         states = self.states()
         roles = sorted({role for moves in self.transitions.values() for role in moves})
         moves = [self.transitions.get(name, {}) for name in states]
-        table = [[states.index(own.get(name, REJECTED)) for name in (None, *roles)] for own in moves]
+        unknown_first = [None, *roles]
+        table = [[states.index(own.get(name, REJECTED)) for name in unknown_first] for own in moves]
         return F.lit(table)[state][F.array_position(F.lit(roles), role).cast("int")]
 
 
@@ -105,8 +106,9 @@ def format_chats(
         F.struct("conv_id").alias("conversation"),
         F.call_function("div", number, F.lit(block_turns)).alias("block"),
         number.alias("turn"),
-        *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
-    )
+        F.col("role").cast("string"),
+        F.col("text").cast("string"),
+    ).fillna("", ["role", "text"])
     keys = ["conversation", "block"]
     in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
     blocks = rows.groupBy(*keys).agg(in_order.alias("turns"))
@@ -114,7 +116,8 @@ def format_chats(
 
     names = F.lit(template.states())
     states = _running(F.col("turns.role"), F.col("entry.state"), template.next_state)
-    placed = blocks.withColumn("states", states).select("*", F.posexplode("turns").alias("at", "one"))
+    blocks = blocks.withColumn("states", states)
+    placed = blocks.select("*", F.posexplode("turns").alias("at", "one"))
     role, last_state = F.col("one.role"), names[F.col("last_state")]
     named = template.escaped(role, in_role=True)
     segments = (
@@ -146,9 +149,10 @@ def join_segments(segments: DataFrame) -> DataFrame:
     This is the one step that holds a conversation in one row, as a training example must be.
     """
     in_order = F.sort_array(F.collect_list(F.struct("position", "text", "loss")))
+    unnumbered = F.transform(in_order, lambda segment: segment.dropFields("position"))
     return (
         segments.groupBy("conv_id", "valid", "complete")
-        .agg(F.transform(in_order, lambda segment: segment.dropFields("position")).alias("segments"))
+        .agg(unnumbered.alias("segments"))
         .withColumn("formatted", F.array_join("segments.text", ""))
     )
 
@@ -173,7 +177,7 @@ def loss_text(segments: Column, template: ChatTemplate = ChatTemplate()) -> Colu
 
 
 def _block_entries(rows: DataFrame, template: ChatTemplate) -> DataFrame:
-    """For each block its ``entry`` (state, n_turns before it), and the conversation's last state."""
+    """Each block's ``entry`` (state, n_turns before it) and its conversation's last state."""
     roles = F.sort_array(F.collect_list(F.struct("turn", "role")))["role"]
     all_states = F.lit(list(range(len(template.states()))))
     exits = F.transform(all_states, lambda state: F.aggregate("roles", state, template.next_state))

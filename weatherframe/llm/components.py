@@ -33,7 +33,8 @@ def _lowest_roots(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge at the smallest neighbour of its root."""
     onward = _lowest_roots(edges).withColumnRenamed("node", "root")
-    return lookup(edges, onward, ["root"]).select("node", F.coalesce("lowest", "root").alias("root"))
+    joined = lookup(edges, onward, ["root"])
+    return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -45,6 +46,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a root stands in no other edge."""
-    ends = as_rows(record(id=F.col(name), is_node=F.lit(name == "node")) for name in ("node", "root"))
-    tangled = F.bool_or("is_node") & (F.count("*") > 1)
-    return not edges.select(ends).groupBy("id").agg(tangled.alias("tangled")).where("tangled").count()
+    ends = as_rows(record(id=F.col(name), is_node=name == "node") for name in ("node", "root"))
+    tangled = (F.bool_or("is_node") & (F.count("*") > 1)).alias("tangled")
+    return not edges.select(ends).groupBy("id").agg(tangled).where("tangled").count()

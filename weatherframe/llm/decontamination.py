@@ -163,7 +163,7 @@ class _PrefixIndex:
                     first = max(begin, at - size + 1, checked_until.get(window, 0))
                     last = min(at, end - n_words)
                     near = ranks[first : last + size]
-                    # Positional bound: if this is the rarest shared shingle, the rest rank after it.
+                    # Positional bound: the other shared shingles rank after the rarest one.
                     if first > last or np.count_nonzero(near >= ranks[at]) < needed:
                         continue
                     checked_until[window] = last + 1

@@ -101,13 +101,15 @@ def _signed(rows: DataFrame, shingle_words: int, banding: Banding) -> DataFrame:
 
     signature = per_text(sign, "struct<digest binary, n_shingles long, bands array<long>>")
     signed = with_costly_column(rows, "signature", signature)
-    return first_per_key(signed.select("doc_id", "text_hash", "signature.*"), ["doc_id"], ["text_hash"])
+    signed = signed.select("doc_id", "text_hash", "signature.*")
+    return first_per_key(signed, ["doc_id"], ["text_hash"])
 
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:
-    """Each ``doc_id`` in each ``bucket`` that holds several, with the smallest as its ``leader``."""
+    """Each ``doc_id`` in each ``bucket`` that holds several; the smallest is its ``leader``."""
     members = originals.select("doc_id", F.explode("bands").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
+    leader = F.min("doc_id").alias("leader")
+    buckets = members.groupBy("bucket").agg(leader, F.count("*").alias("n"))
     shared = measured(buckets.where(F.col("n") > 1).drop("n"))
     return checkpoint(lookup(members, shared, ["bucket"], "inner"))
 

@@ -52,7 +52,9 @@ def pack_training_sequences(
     documents = read_corpus_table(spark, data_dir, "documents")
     pieces = pack_documents(documents, tokenizer_file or default_tokenizer_file(), END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def scan_for_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +78,8 @@ def scan_for_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of every document lies in 13-word windows of the benchmark."""
-    documents, benchmark = (read_corpus_table(spark, data_dir, n) for n in ("documents", "benchmark"))
+    documents = read_corpus_table(spark, data_dir, "documents")
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
     return find_benchmark_passages(documents, benchmark).select(
         "doc_id",
         "n_words",

@@ -26,7 +26,7 @@ class Banding(NamedTuple):
 
 
 def choose_banding(threshold: float, recall: float, max_hashes: int) -> Banding:
-    """The longest bands, and so the fewest false candidates, that reach the recall at a threshold."""
+    """The longest bands, so the fewest false candidates, that reach the recall at a threshold."""
     for rows in range(max_hashes, 0, -1):
         for bands in range(1, max_hashes // rows + 1):
             if Banding(bands, rows).recall(threshold) >= recall:

@@ -110,13 +110,10 @@ def _fill_sequences(
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids`` without padding, ``n_tokens``, and ``doc_ids`` in order."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    doc_ids = F.col("pieces.doc_id")
     return (
         pieces.groupBy("sequence_id")
         .agg(F.sum("length").alias("n_tokens"), in_order.alias("pieces"))
-        .select(
-            "sequence_id",
-            "n_tokens",
-            F.col("pieces.doc_id").alias("doc_ids"),
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-        )
+        .select("sequence_id", "n_tokens", doc_ids.alias("doc_ids"), ids.alias("ids"))
     )

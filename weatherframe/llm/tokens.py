@@ -41,7 +41,7 @@ class Encoder:
         self._forget()
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self._tokenizer.get_vocab().items() if suffix else ()
-        self._word_ends = np.array([number for token, number in vocabulary if token.endswith(suffix)])
+        self._word_ends = np.array([id_ for token, id_ in vocabulary if token.endswith(suffix)])
         self.by_word = bool(suffix) and self._agrees_on(pa.array([_PROBE]))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -51,7 +51,8 @@ class Encoder:
 
     def _agrees_on(self, texts: pa.Array) -> bool:
         runs = pa.array([_LETTERS, _MARKS])
-        return len(self._runs(runs)) == len(runs) and self._word_by_word(texts) == self._whole(texts)
+        one_end_each = len(self._runs(runs)) == len(runs)
+        return one_end_each and self._word_by_word(texts) == self._whole(texts)
 
     def _whole(self, texts: pa.Array) -> pa.ListArray:
         encoded = [pa.array([], _IDS)]

@@ -135,7 +135,8 @@ def _publish(entries: DataFrame, n_shards: int) -> list[str | None]:
     # The text format writes a value's bytes as they are, one file per task.
     shards.select(F.col("content").cast("string")).write.text(folder, compression="none")
     files = [None] * n_shards
-    for (path,) in spark.read.load(folder, "binaryFile").where("length > 0").select("path").collect():
+    written = spark.read.load(folder, "binaryFile").where(F.col("length") > 0)
+    for (path,) in written.select("path").collect():
         spark.sparkContext.addFile(path)
         name = path.rpartition("/")[2]
         files[int(name.split("-")[1])] = name

@@ -90,7 +90,8 @@ def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
         likeness += np.bincount(holder[:-1], products, len(texts))
     n_words = np.bincount(text, minlength=len(texts))
     means = sums / np.maximum(n_words, 1)[:, None]
-    figures = np.linalg.norm(means, axis=1), likeness / np.maximum(n_words, 1), (n_words + 1) ** -0.5
+    likeness /= np.maximum(n_words, 1)
+    figures = np.linalg.norm(means, axis=1), likeness, (n_words + 1) ** -0.5
     return np.column_stack([means, *figures]).astype(np.float32)
 
 
