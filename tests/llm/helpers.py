@@ -6,11 +6,24 @@ from functools import cache
 from zlib import crc32
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.helpers import frame, table_rows
 from weatherframe.llm.tables import END_ID, default_tokenizer_file
 
+# Names that the steps give to their own results and working columns, and one that needs quoting.
+CLASHING_NAMES = """
+    score secrets host path rule verdict n_words n_removed n_lines n_dropped class_id n_links row
+    block shard order original found text_hash signature digest pivot cell floor place start offset
+    key conversation turns state features _route a.b
+""".split()
+
+
+def with_clashing_columns(rows):
+    extra = (F.lit("extra").alias(name) for name in CLASHING_NAMES if name not in rows.columns)
+    return rows.select("*", *extra)
+
 
 def documents(spark, texts):
     """A DataFrame from a mapping of ids to texts, or from a list of such pairs."""
@@ -18,6 +31,10 @@ def documents(spark, texts):
     return frame(spark, "doc_id bigint, text string", rows)
 
 
+def url_rules(spark, rules):
+    return frame(spark, "host string, path string, verdict string", rules)
+
+
 def texts_in(data_dir):
     return {row["doc_id"]: row["text"] for row in table_rows(data_dir, "documents")}
 
