@@ -18,6 +18,7 @@ def spark():
         # This zone skips an hour on 8 March 2026, so any dependence on it shows in the results.
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "5000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -31,6 +32,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables at their different scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample tables.")
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -4,7 +4,9 @@ import math
 import uuid
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +14,7 @@ import pyarrow.parquet as pq
 
 from weatherframe.plans import sql
 from weatherframe.sources.tables import SCHEMAS, table_path
+from weatherframe.storage.folders import Folder
 
 T0 = datetime(2026, 3, 8)
 
@@ -48,6 +51,11 @@ def land(data_dir, name, rows):
     pq.write_table(_arrow(name, rows), folder / f"{uuid.uuid4().hex}.parquet")
 
 
+def write_one_file(data_dir, name, rows):
+    """Write an input table as a single file, in place of any earlier one."""
+    pq.write_table(_arrow(name, rows), table_path(str(data_dir), name))
+
+
 def write_tables(data_dir, **tables):
     """Write all input tables, each as up to three files, and return their folder."""
     for name in SCHEMAS:
@@ -115,6 +123,22 @@ def final_plan(dataframe):
     return dataframe._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
 
 
+class Stop(Exception):
+    """Stands in for a crash."""
+
+
+def stopping_after(n_writes):
+    """A block in which a job dies just after a table has changed, before it can note that."""
+    publish, writes = Folder.publish, count(1)
+
+    def publish_then_stop(folder, draft, name):
+        publish(folder, draft, name)
+        if next(writes) == n_writes:
+            raise Stop
+
+    return patch.object(Folder, "publish", publish_then_stop)
+
+
 @contextmanager
 def settings(spark, changes):
     """Change some session settings for a block."""

@@ -3,6 +3,8 @@
 import io
 import json
 import sys
+import time
+from functools import partial
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
@@ -11,7 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import epoch_s
-from tests.helpers import at, frame, land, rows_of, write_tables
+from tests.helpers import Stop, at, frame, land, rows_of, stopping_after, write_tables
 from weatherframe.catalog import FIELDS, SPEC
 from weatherframe.operators.blocks import decode_blocks
 from weatherframe.operators.requests import distinct_calls
@@ -128,13 +130,69 @@ def test_expired_replies_are_fetched_again(spark, tmp_path):
     assert sorted(row.fetch_run for row in landed.collect()) == [1, 3]
 
 
-def test_an_unreachable_provider_fails_the_calls_but_not_the_job(spark, tmp_path):
-    asked = [{"request_id": n, "latitude": str(n)} for n in range(5)]
-    provider = LiveProvider(unreachable, connections=1, give_up_after=2, sleep=no_wait)
-    calls = distinct_calls(frame(spark, "weather_requests", asked))
-    ended = fetch_weather(calls, provider, str(tmp_path)).collect()
-    assert {row.outcome for row in ended} == {"fetch_failed"}
-    assert sorted(row.n_tries for row in ended) == [1, 1, 1, 6, 6]
+def many_places(n):
+    return [{"request_id": number, "latitude": str(number / 10)} for number in range(n)]
+
+
+def use_provider(monkeypatch, transport, **settings):
+    provider = partial(LiveProvider, transport, sleep=no_wait, **settings)
+    monkeypatch.setattr(weather_service, "LiveProvider", provider)
+
+
+def test_an_unreachable_provider_fails_the_calls_but_not_the_job(spark, tmp_path, monkeypatch):
+    use_provider(monkeypatch, unreachable)
+    data_dir = write_tables(tmp_path, weather_requests=many_places(5))
+    ended = weather_service.fetch_live_weather(spark, data_dir, connections=1)
+    assert ended.select("outcome", "n_tries").collect() == [("fetch_failed", 6)] * 5
+
+
+def test_every_call_is_sent_after_an_outage(spark, tmp_path, monkeypatch):
+    tries = []
+
+    def recovering(call):
+        tries.append(call)
+        return unreachable(call) if len(tries) <= 12 else stand_in(call)
+
+    use_provider(monkeypatch, recovering)
+    data_dir, out = write_tables(tmp_path, weather_requests=many_places(200)), tmp_path / "out"
+    ended = weather_service.fetch_live_weather(spark, data_dir, str(out), connections=1).collect()
+    failed = [row.n_tries for row in ended if row.outcome == "fetch_failed"]
+    assert len(ended) == 200 and failed in ([], [6], [6, 6])
+    assert SnapshotTable(spark, str(out / "attempts")).read().count() == 12 + 200 - len(failed)
+
+
+def test_waits_overlap_but_connections_are_bounded(spark, tmp_path):
+    under_way, waiting = [], []
+
+    def reporting(call):
+        under_way.append(call)
+        time.sleep(0.002)
+        seen = f"{len(under_way)} {len(waiting)}"
+        under_way.pop()
+        return Reply(500, seen)
+
+    def wait(seconds):
+        waiting.append(seconds)
+        time.sleep(seconds)
+        waiting.pop()
+
+    calls = distinct_calls(frame(spark, "weather_requests", many_places(8)))
+    provider = LiveProvider(reporting, connections=1, sleep=wait)
+    fetch_weather(calls, provider, str(tmp_path), RetryPolicy(retries=1))
+    landed = SnapshotTable(spark, str(tmp_path)).read().collect()
+    n_under_way, n_waiting = zip(*(map(int, row.error_text.split()) for row in landed))
+    assert max(n_under_way) == 1 and max(n_waiting) > 1
+
+
+def test_a_stopped_fetch_keeps_the_replies_that_have_landed(spark, tmp_path, monkeypatch):
+    use_provider(monkeypatch, stand_in, calls_per_landing=10)
+    data_dir, out = write_tables(tmp_path, weather_requests=many_places(40)), str(tmp_path / "out")
+    with stopping_after(2), pytest.raises(Stop):
+        weather_service.fetch_live_weather(spark, data_dir, out)
+    attempts = SnapshotTable(spark, f"{out}/attempts")
+    assert 0 < attempts.read().count() < 40
+    ended = weather_service.fetch_live_weather(spark, data_dir, out)
+    assert ended.where("outcome = 'fetched'").count() == attempts.read().count() == 40
 
 
 def test_a_restart_fetches_only_what_failed(spark, tmp_path):

@@ -2,8 +2,10 @@
 
 import csv
 import json
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import (
     assert_same_rows,
@@ -15,7 +17,8 @@ from tests.helpers import (
     table_rows,
     write_tables,
 )
-from weatherframe.plans import prediction_service
+from weatherframe.functions.json_text import is_well_formed
+from weatherframe.plans import prediction_quality, prediction_service
 from weatherframe.sources.model_reports import read_model_reports
 from weatherframe.sources.prediction_files import parse_deliveries, read_predictions
 from weatherframe.storage.folders import Folder
@@ -46,12 +49,13 @@ def test_a_file_split_over_many_tasks_keeps_its_line_numbers(spark, tmp_path):
 def test_unusable_files_are_listed_with_a_reason(spark, tmp_path):
     expected = {
         "province,datetime": None,
+        "": "empty_file",
         "\n\r\n": "empty_file",
         "province;datetime\na;b": "no_province_column",
         "province,date\na,b": "no_datetime_column",
     }
     for number, text in enumerate(expected):
-        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+        (tmp_path / f"{number} ơ%.csv").write_bytes(text.encode())
     loaded = read_predictions(spark, str(tmp_path))
     assert [row.problem for row in loaded.files.orderBy("path").collect()] == [*expected.values()]
     assert loaded.rows.isEmpty()
@@ -86,6 +90,7 @@ REPORTS = [
     "[" * 200 + "1" + "]" * 200,
     *[None, "", " ", "{", '{"a": 1} x', "1 2", "1,2", "{'a': 1}", "[NaN]", "[01]", "[1,]", "{}]"],
     *['"raw\nnewline"', "\N{BYTE ORDER MARK}{}", "{} // note"],
+    *['{"a":1}],"x":[2', '{"a":1}],"sealed":true} junk', '1,"x":2', '1},{"x":2'],
 ]
 
 
@@ -101,6 +106,38 @@ def parsed(text):
         return False, {}
 
 
+def test_texts_with_added_brackets_and_members_are_judged_like_the_standard_library(spark):
+    rng = random.Random(1)
+    values = ['{"a":1}', "[1,[]]", '"s"', "7", "null", "{}", ""]
+    extras = [*"[]{}:,\" \\", "]}", '"x":', ',"enclosed":[', ',"value":', '{"x":', "1", "{}"]
+    texts = [
+        "".join([*rng.choices(extras, k=n % 3), rng.choice(values), *rng.choices(extras, k=n % 5)])
+        for n in range(20_000)
+    ]
+    rows = frame(spark, "text string", [(text,) for text in texts])
+    judged = dict(rows.select("text", is_well_formed(F.col("text"))).collect())
+    assert judged == {text: parsed(text)[0] for text in texts}
+
+
+@pytest.mark.parametrize("depth", [1200, 20_000])
+def test_a_deep_report_is_read_by_every_job(spark, tmp_path, depth):
+    claim = '"precipitation": {"GBT": {"RMSE": 2}}'
+    deep = '{"a]": 0, "a]": ' + '[{"b":' * depth + "1.5" + "}]" * depth + f", {claim}}}"
+    reports = [(1, 1, at(), deep), (2, 1, at(), deep.replace("1.5}", "1.5]"))]
+    data_dir = write_tables(tmp_path, model_reports=reports)
+    loaded = prediction_service.load_model_reports(spark, data_dir).orderBy("report_id")
+    assert loaded.collect() == [(1, 1, True, "object", 2, deep), (2, 1, False, "object", 0, "{}")]
+    figures = prediction_service.flatten_report_figures(spark, data_dir).collect()
+    assert sorted(figures) == [(1, "/a]" + "/0/b" * depth, 1.5), (1, "/precipitation/GBT/RMSE", 2)]
+    claims = prediction_quality.reported_versus_measured_error(spark, data_dir)
+    assert claims.select("report_id", "reported_rmse").collect() == [(1, 2)]
+
+
+def test_a_report_of_zero_bytes_is_listed_as_unreadable(spark, tmp_path):
+    (tmp_path / "empty.json").touch()
+    assert [row.readable for row in read_model_reports(spark, str(tmp_path)).collect()] == [False]
+
+
 def numbers(value, path=""):
     if isinstance(value, dict):
         steps = {name.replace("~", "~0").replace("/", "~1"): item for name, item in value.items()}

@@ -12,7 +12,7 @@ from tests.awkward_tables import awkward_tables
 from tests.helpers import assert_same_rows, at, frame, rows_of, sql_rows, write_tables
 from weatherframe.catalog import MEASURES, MODELS, VARIABLES
 from weatherframe.forecasting import features
-from weatherframe.forecasting.forecasts import score_day_ahead
+from weatherframe.forecasting.forecasts import FALLBACK_WEATHER, score_day_ahead
 from weatherframe.forecasting.models import is_before, load_models
 from weatherframe.forecasting.zones import climate_zones
 from weatherframe.operators.predictions import measure
@@ -136,6 +136,26 @@ def test_the_outlook_does_not_depend_on_later_readings(spark, awkward_dir, tmp_p
     assert_same_rows(full, cut)
 
 
+def test_the_outlook_is_finite_without_training_rows(spark, awkward_dir):
+    outlook = modelling.produce_prediction_file(spark, awkward_dir, cutoff=date(2020, 1, 1))
+    expected = tuple(FALLBACK_WEATHER[variable] for variable in VARIABLES for _ in MODELS)
+    assert outlook.select(*MEASURES).distinct().collect() == [expected]
+
+
+@pytest.mark.parametrize("trend, span", [(0.0, 20), (1.0, 2)])
+def test_the_history_span_is_chosen_by_the_given_rows(spark, trend, span):
+    rows = [(day, 1, None, at(24 * day), at(), trend * day + day % 3) for day in range(60)]
+    readings = frame(spark, "hourly_readings", rows)
+    assert features.best_span(readings, "point_id", ["temperature_2m"], 1, (2, 20)) == span
+
+
+def test_labels_are_learned_as_they_are(spark, tmp_path):
+    rows = [(hour, 1, None, at(hour), at(), 900.0) for hour in range(-20, 1)]
+    data_dir = write_tables(tmp_path, hourly_readings=rows)
+    (forecast,) = modelling.forecast_linear_regression(spark, data_dir, None, at().date()).collect()
+    assert forecast.predicted == pytest.approx(900)
+
+
 def test_backtest(spark, sample_dir, readings):
     folds = as_pandas(modelling.backtest_forecast_models(spark, sample_dir))
     assert len(folds) == 9

@@ -4,12 +4,15 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward_tables import epoch_s, payload_document
-from tests.helpers import at, frame, rows_of, sql_rows
+from tests.helpers import assert_same_rows, at, frame, rows_of, sql_rows
 from weatherframe.catalog import FIELDS, SUN_TIMES
+from weatherframe.functions.clock import FIRST_SECOND, LAST_SECOND
 from weatherframe.operators.blocks import block_summaries, decode_blocks
 from weatherframe.operators.series import current_snapshots, expand_series
+from weatherframe.operators.weather_answers import answer_weather
 from weatherframe.plans.payload_tables import expand_hourly_series
 from weatherframe.storage.snapshots import Output
 
@@ -41,6 +44,7 @@ def test_verdicts(spark):
         ],
         "unreadable": [
             *["", "null", "<html></html>", f"[{hourly()}]", hourly()[:-1], hourly() + "{}"],
+            *[hourly() + '],"x":[1', hourly() + "]} junk", f'1],"enclosed":[{{}},{hourly()}'],
             hourly({"floats": ["1", 2]}),
             hourly({"floats": [float("nan"), 2]}),
             hourly([1, 2]),
@@ -52,13 +56,10 @@ def test_verdicts(spark):
             *[hourly(step_s=0), hourly(step_s=None), hourly(end_s=None)],
             hourly(utc_offset_s=largest),
             hourly(end_s=largest, variables=absent),
-            hourly(start_s=0, step_s=1, variables=absent),
+            *[hourly(end_s=largest), hourly(start_s=-largest), hourly(step_s=0, variables=[])],
         ],
         "few_variables": [hourly(variables=absent[1:]), hourly(variables=None)],
-        "bad_length": [
-            *[hourly({"floats": []}), hourly({"floats": [1, 2, 3]}), hourly(end_s=0)],
-            *[hourly(end_s=largest), hourly(start_s=-largest)],
-        ],
+        "bad_length": [hourly({"floats": []}), hourly({"floats": [1, 2, 3]}), hourly(end_s=0)],
     }
     expected = {text: verdict for verdict, texts in cases.items() for text in texts}
     blocks = decoded(spark, "hourly", expected)
@@ -67,6 +68,39 @@ def test_verdicts(spark):
     assert expand_series(blocks, "hourly").count() == 2 + 2 + 2 + 2 + 0 + 1 + 2
 
 
+def without_vectors(start_s, end_s):
+    absent = [{}] * len(FIELDS["hourly"])
+    return hourly(utc_offset_s=0, start_s=start_s, end_s=end_s, step_s=1, variables=absent)
+
+
+def test_an_axis_may_fill_the_whole_calendar_but_not_leave_it(spark):
+    axes = [(FIRST_SECOND, LAST_SECOND + 1), (FIRST_SECOND - 1, 0), (0, LAST_SECOND + 2)]
+    summaries = block_summaries(decoded(spark, "hourly", [without_vectors(*axis) for axis in axes]))
+    found = summaries.orderBy("fetch_id").select("verdict", "n_steps").collect()
+    assert found == [("ok", 315_537_897_600), ("bad_axis", None), ("bad_axis", None)]
+
+
+def test_a_very_long_axis_is_unpacked_by_many_tasks(spark):
+    rows = expand_series(decoded(spark, "hourly", [without_vectors(0, 1_000_001)]), "hourly")
+    in_tasks = rows.select("local_ts", F.spark_partition_id().alias("task"))
+    figures = F.count("*"), F.count_distinct("local_ts"), F.count_distinct("task") > 2
+    assert in_tasks.agg(*figures).first() == (1_000_001, 1_000_001, True)
+
+
+def test_chunks_of_a_block_keep_their_values(spark):
+    blocks = decoded(spark, "daily", [json.dumps(payload_document("daily", at(), 7))])
+    whole, chunked = (rows_of(expand_series(blocks, "daily", chunk_steps=n)) for n in (7, 3))
+    assert_same_rows(chunked, whole)
+
+
+def test_a_reply_that_no_row_could_hold_fails_only_its_own_requests(spark):
+    call = ("forecast", "hourly", 10.7626, 106.6602, None, None, None, None)
+    reply = (1, at(), *call, 1, 200, None, without_vectors(0, 10**10))
+    requests = frame(spark, "weather_requests", [(1, at())])
+    answers = answer_weather(requests, frame(spark, "weather_payloads", [reply]))
+    assert answers.select("code", "reason").collect() == [(500, "too_large")]
+
+
 def damaged(rng, interval):
     """A sound payload in which up to two values, at any depth, are replaced or removed."""
     document = payload_document(interval, at(), 2)

@@ -7,10 +7,13 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import final_plan, settings
+from tests.helpers import at, final_plan, frame, settings
 from weatherframe.cli import jobs
-from weatherframe.operators.history import date_window
+from weatherframe.operators.history import date_window, uncrowded_versions
 from weatherframe.operators.keyed import broadcast_if_small, lookup, salted_lookup
+from weatherframe.operators.weather_answers import blocks_for
+from weatherframe.sources.tables import read_table
+from weatherframe.storage.snapshots import SnapshotTable
 
 # With these settings Spark treats the small test tables as it would treat very large ones.
 AS_IF_LARGE = {
@@ -22,19 +25,20 @@ AS_IF_LARGE = {
 
 
 def plan_of(spark, data_dir, name):
-    """The plans of a job's result and of everything that it checkpoints on the way."""
+    """The plans of a job's result and of everything that it checkpoints or stores on the way."""
     frame_class, plans = type(spark.range(0)), []
-    checkpoint = frame_class.checkpoint
+    checkpoint, replace = frame_class.checkpoint, SnapshotTable.replace
 
-    def note_and_checkpoint(rows):
+    def note(rows):
         plans.append(final_plan(rows))
-        return checkpoint(rows)
+        return rows
 
     with (
         settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}),
-        patch.object(frame_class, "checkpoint", note_and_checkpoint),
+        patch.object(frame_class, "checkpoint", lambda rows: checkpoint(note(rows))),
+        patch.object(SnapshotTable, "replace", lambda table, rows: replace(table, note(rows))),
     ):
-        plans.append(final_plan(jobs()[name](spark, data_dir)))
+        note(jobs()[name](spark, data_dir))
     return "\n".join(plans)
 
 
@@ -119,5 +123,32 @@ def test_a_date_window_prunes_the_stored_history(spark, awkward_dir):
     assert {row.local_ts.date() for row in window.collect()} == {day}
 
 
-def test_a_payload_is_parsed_once(spark, small_dir):
-    assert plan_of(spark, small_dir, "quarter_hour_to_hourly").count("from_json(") == 1
+@pytest.mark.parametrize(
+    "name, n_intervals", [("quarter_hour_to_hourly", 1), ("answer_weather_requests", 4)]
+)
+def test_a_payload_is_parsed_once(spark, small_dir, name, n_intervals):
+    assert plan_of(spark, small_dir, name).count("from_json(") == n_intervals
+
+
+def test_unwanted_payloads_are_dropped_before_any_shuffle(spark, small_dir):
+    wanted = spark.range(3).withColumnRenamed("id", "fetch_id")
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        plan = final_plan(blocks_for(wanted, read_table(spark, small_dir, "weather_payloads")))
+    assert "Exchange hash" not in plan[plan.index("LeftSemi") :]
+
+
+@pytest.mark.parametrize(
+    "name", ["rolling_rain_totals", "collect_history_records", "hourly_to_daily_rollup"]
+)
+def test_readings_are_shuffled_once(spark, small_dir, name):
+    assert plan_of(spark, small_dir, name).count("Exchange ") == 1
+
+
+@pytest.mark.parametrize("crowded_rows, n_versions", [(3, 3), (2, 1)])
+def test_a_point_of_many_repeats_is_reduced_before_that_shuffle(spark, crowded_rows, n_versions):
+    landed = frame(spark, "hourly_readings", [(1, 1, None, at(), at())] * 3)
+    assert uncrowded_versions(landed, crowded_rows=crowded_rows).count() == n_versions
+
+
+def test_claimed_errors_are_read_without_python(spark, small_dir):
+    assert "Python" not in plan_of(spark, small_dir, "reported_versus_measured_error")

@@ -1,5 +1,6 @@
 """How typed coordinates, dates, hours, fields and day counts are understood."""
 
+import unicodedata
 from datetime import date, datetime
 
 from tests.helpers import frame, rows_of
@@ -116,13 +117,23 @@ def test_free_text_dates(spark):
         "6:30 PM 5/4/2026",
         "Chủ nhật, ngày 5 tháng 4 năm 2026",
         "7h30 ngày 05/04/2026",
+        "Wed, 05 Apr 2026 07:00:00 EST",
+        "April 5, 2026 10:00 PST",
+        "2026-04-05 CET",
+        "2026-04-05 Asia/Bangkok",
+        "5 April 2026 -0500",
+        "5 April 2026 3pm America/Port-au-Prince",
+        "2026 April 5T23:30:00.000 UTC-08:00",
+        unicodedata.normalize("NFD", " THỨ  BẢY, 5 THÁNG 4, 2026 "),
     ]
     partial = {"5 April": (2026, 4, 5), "5/4": (2026, 4, 5), "4/22": (2026, 4, 22)}
     partial |= {"Sept 2027": (2027, 9, 1), "2027-02": (2027, 2, 1), "2027": (2027, 1, 1)}
     relative = {"Today": 8, "tomorrow at 9:00": 9, "the day after tomorrow": 10, "hôm qua": 7}
     relative |= {"ngày mai": 9, "in 3 days": 11, "1 week ago": 1, "Friday": 10, "wed": 8}
     relative |= {"next Wednesday": 15, "last wednesday": 1, "last tuesday": 7}
+    relative |= {"thứ sáu": 10, "Thứ 2": 13, "chủ nhật": 12, "3 ngày nữa": 11, "3 ngày trước": 5}
     no_date = [None, "", "someday", "31st February 2026", "32/5/2026", "dd-mm-yyyy", "%20" * 2000]
+    no_date += ["in 99999999999999999999 days", "800000 days ago", "EST"]
     expected = {
         "05-04-2026": (date(2026, 4, 5), "standard"),
         **dict.fromkeys(worded, (date(2026, 4, 5), "worded")),

@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_tables import SITES, epoch_s, payload_document
-from tests.helpers import assert_same_rows, at, frame, rows_of, sql_rows, write_tables
+from tests.helpers import assert_same_rows, at, frame, land, rows_of, sql_rows, write_tables
 from weatherframe.catalog import FIELDS, MODELS, VARIABLES
+from weatherframe.cli import jobs
 from weatherframe.operators.predictions import nest_predictions
 from weatherframe.operators.weather_answers import answer_weather
 from weatherframe.plans import prediction_quality, prediction_service, weather_service
@@ -51,7 +52,7 @@ def test_prediction_responses(spark, tmp_path):
     echo = {"latitude": 10.9, "longitude": 106.5, "date_input": "8/3/2026", "hour_input": "2h"}
     echo |= {"fields_requested": "all", "province_matched": "North"}
     outcome = {"request_id": 1, "status": "success", "code": 200, "reason": "ok"}
-    expected = outcome | {"data": data, "meta": {"client_request": echo}}
+    expected = outcome | {"data": data, "meta": {"client_request": echo, "looked_up": key}}
     assert json.dumps(answered) == json.dumps(expected)
     assert list(refused.values())[1:5] == ["error", 500, "bad_coordinate", None]
 
@@ -64,14 +65,114 @@ def test_prediction_responses(spark, tmp_path):
         ("free_text", ["2026-04-05 02:00:00", "2026-04-05 02:00:00"]),
     ],
 )
-def test_date_styles(spark, tmp_path, date_style, expected):
+@pytest.mark.parametrize(
+    "name",
+    [
+        "answer_prediction_requests",
+        "answer_from_prediction_files",
+        "answer_from_prediction_store",
+        "reanswer_after_reload",
+        "stream_prediction_answers",
+    ],
+)
+def test_date_styles(spark, tmp_path, name, date_style, expected):
     texts = ["2026-04-05", "April 5th, 2026"]
     asked = [(n, at(), None, None, None, text, "2") for n, text in enumerate(texts)]
     data_dir = write_tables(tmp_path, provinces=SITES, prediction_requests=asked)
-    answers = prediction_service.answer_prediction_requests(spark, data_dir, date_style=date_style)
+    answers = jobs()[name](spark, data_dir, date_style=date_style)
+    # Only valid requests are answered a second time.
+    expected = list(filter(None, expected)) if name == "reanswer_after_reload" else expected
     assert [row.datetime for row in answers.orderBy("request_id").collect()] == expected
 
 
+def test_a_caller_without_a_prediction_sees_what_was_looked_up(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        provinces=SITES,
+        prediction_requests=[(1, at(), None, "10.9", "106.5", "the 5th of April", "2h")],
+        predictions_raw=[(1, 1, at(), "North", "never")],
+    )
+    responses = prediction_service.export_prediction_responses(spark, data_dir, None, "free_text")
+    assert responses.select("code", "meta.looked_up.*").first() == (404, "North", str(at(674)))
+
+
+def test_a_store_is_loaded_once_and_serves_many_times(spark, tmp_path):
+    def request(number, date_input, hour):
+        return number, at(), None, "10.9", "106.5", date_input, hour
+
+    data_dir = write_tables(
+        tmp_path / "tables",
+        provinces=SITES,
+        prediction_requests=[request(1, "8/3/2026", "2"), request(2, "8/3/2026", "3")],
+        worded_requests=[request(1, "hôm nay", "2"), request(2, "someday", "2")],
+        predictions_raw=[(1, 1, at(), "North", str(at(2)), 20.0)],
+    )
+
+    def run():
+        answers = jobs()["answer_from_prediction_store"](spark, data_dir, str(tmp_path / "out"))
+        in_order = answers.orderBy("source", "request_id")
+        return in_order.select("reason", "file_id", "temperature_2m_random_forest").collect()
+
+    unanswered = [("not_found", None, None), ("bad_date", None, None)]
+    assert run() == [("ok", None, 20.0), unanswered[0], ("ok", None, 20.0), unanswered[1]]
+    land(data_dir, "prediction_files", [(9, "new.csv", at(), f"province,datetime\nNorth,{at(2)}")])
+    assert run() == [("ok", 9, None), unanswered[0], ("ok", 9, None), unanswered[1]]
+    assert len(json_lines(spark, tmp_path / "out" / "worded_requests", "responses")) == 2
+
+
+def test_the_published_store_answers_like_the_loaded_predictions(spark, awkward_dir, tmp_path):
+    requests, sites = (table_path(awkward_dir, n) for n in ("prediction_requests", "provinces"))
+    store = Output(spark, str(tmp_path)).table("prediction_store")
+
+    def serve():
+        answers = jobs()["answer_from_store"](spark, requests, store.root, None, sites, "standard")
+        return rows_of(answers.drop("file_id"))
+
+    reasons = {row["reason"] for row in serve()}
+    assert "not_ready" in reasons and not reasons & {"ok", "not_found"}
+    prediction_service.publish_prediction_store(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(serve(), sql_rows(awkward_dir, "answer_prediction_requests"))
+    assert store.version == 1
+
+
+def test_one_jobs_output_is_the_next_ones_input(spark, awkward_dir, tmp_path):
+    jobs()["upsert_hourly_readings"](spark, awkward_dir, str(tmp_path))
+    totals = jobs()["rolling_rain_totals"](spark, str(tmp_path))
+    assert_same_rows(rows_of(totals), sql_rows(awkward_dir, "rolling_rain_totals"))
+
+    jobs()["fetch_weather_with_retries"](spark, awkward_dir, str(tmp_path))
+    hourly = jobs()["expand_hourly_series"](spark, str(tmp_path))
+    ingested = sql_rows(awkward_dir, "ingest_fetched_weather")
+    assert hourly.count() == sum(row["interval_name"] == "hourly" for row in ingested) > 0
+
+
+def test_a_later_ingestion_unpacks_only_the_new_replies(spark, tmp_path):
+    def reply(fetch_id, interval, text):
+        call = ("forecast", interval, 10.7626, 106.6602, None, None, None, None)
+        return (fetch_id, at(), *call, 1, 200, None, text)
+
+    sound = {name: json.dumps(payload_document(name, at(), 2)) for name in ("daily", "hourly")}
+    data_dir = write_tables(
+        tmp_path / "tables",
+        weather_requests=[(n, at(), None, None, name) for n, name in enumerate(FIELDS)],
+        weather_payloads=[reply(7, "daily", sound["daily"]), reply(8, "current", "<html>")],
+    )
+    output = Output(spark, str(tmp_path / "out"))
+
+    def run():
+        steps = weather_service.ingest_fetched_weather(spark, data_dir, output.root)
+        failed = output.table("failed_calls").read().select("interval_name").collect()
+        return sorted(row.fetch_id for row in steps.collect()), sorted(name for (name,) in failed)
+
+    assert run() == ([7, 7], ["hourly", "minutely_15"])
+    daily_files = output.table("daily_series").folders()
+    land(data_dir, "weather_payloads", [reply(9, "hourly", sound["hourly"])] * 2)
+    assert run() == ([7, 7, 9, 9], ["minutely_15"])
+    assert output.table("daily_series").folders() == daily_files
+    quarantine = output.table("replies_quarantine").read()
+    assert quarantine.select("fetch_id", "verdict").collect() == [(8, "unreadable")]
+
+
 def test_an_absent_measure_column_nests_as_null(spark):
     (row,) = nest_predictions(frame(spark, "precipitation_GBT double", [(1.5,)])).collect()
     assert row == ((None, None, None),) * 3 + ((None, None, 1.5),)

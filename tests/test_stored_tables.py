@@ -3,28 +3,45 @@
 import json
 import os
 from datetime import date
-from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import awkward_tables, epoch_s, payload_document
-from tests.helpers import assert_same_rows, at, frame, land, rows_of, sql_rows, write_tables
+from tests.helpers import (
+    Stop,
+    assert_same_rows,
+    at,
+    frame,
+    land,
+    rows_of,
+    sql_rows,
+    stopping_after,
+    write_one_file,
+    write_tables,
+)
 from weatherframe.cli import jobs
-from weatherframe.operators.upserts import merge_hourly_payloads, merge_readings
+from weatherframe.operators.nearest import MAX_BROADCAST_SITES
+from weatherframe.operators.upserts import (
+    history_table,
+    merge,
+    merge_hourly_payloads,
+    merge_readings,
+)
 from weatherframe.sources.tables import SCHEMAS, table_path
-from weatherframe.storage.folders import Folder
-from weatherframe.storage.snapshots import SnapshotTable
+from weatherframe.storage.snapshots import MAX_LAYERS, Output, SnapshotTable
 
 STREAMS = sorted(name for name in jobs() if name.startswith("stream_"))
 
 
 def days(spark, *rows):
-    return frame(spark, "day string, value bigint", rows).withColumn("day", F.to_date("day"))
+    typed = frame(spark, "day string, id bigint, value bigint", rows)
+    return typed.withColumn("day", F.to_date("day"))
 
 
 def test_a_failed_write_leaves_the_last_rows(spark, tmp_path):
@@ -42,43 +59,99 @@ def test_a_reader_keeps_its_snapshot(spark, tmp_path):
     assert table.superseded_folders() == earlier_folders
 
 
-def test_partitions_are_replaced_emptied_and_kept(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path), partition_by="day")
-    table.replace(days(spark, ("2026-03-01", 1), ("2026-03-02", 2), ("0001-01-01", 3), (None, 4)))
-    table.merge(days(spark, (None, 5), (None, 4)), DataFrame.distinct)
-    table.replace_partitions(days(spark, ("2026-03-01", 6)), ["2026-03-01", "2026-03-02"])
-    stored = {value: day for day, value in table.read().collect()}
-    assert stored == {3: date(1, 1, 1), 4: None, 5: None, 6: date(2026, 3, 1)}
-    assert len(table.superseded_folders()) == 3
+def test_a_numbered_partition_is_replaced_emptied_and_kept(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path), partition_by="number")
+    for number, n_rows in ((1, 3), (2, 3), (3, 1), (1, 2), (2, 0)):
+        table.put_partition(spark.range(n_rows), number)
+    assert sorted(table.read().collect()) == [(0, 1), (0, 3), (1, 1)]
+    assert len(table.superseded_folders()) == 2
+
+
+def test_upserts_hide_older_rows_and_are_folded_in_time(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path), partition_by="day", key=["id"])
+    odd_days = [("0001-01-01", -1, 0), (None, -2, 0)]
+    table.upsert(lambda: days(spark, *odd_days, *(("2026-03-01", n, 0) for n in range(9000))))
+    first_folders = set(table.folders())
+    for value in range(1, MAX_LAYERS + 3):
+        table.upsert(lambda: days(spark, ("2026-03-01", 7, value), (None, -2, value)), step=value)
+    reader = SnapshotTable(spark, str(tmp_path))
+    assert len(reader.folders()) < MAX_LAYERS + 2
+    assert len(first_folders & set(reader.folders())) == 2
+    changed = [(None, -2, MAX_LAYERS + 2), (date(2026, 3, 1), 7, MAX_LAYERS + 2)]
+    assert reader.read().where("value > 0").orderBy("id").collect() == changed
+    assert reader.read(["0001-01-01"]).collect() == [(date(1, 1, 1), -1, 0)]
+
+    plain_files = [pq.read_table(folder) for folder in reader.compact().folders()]
+    assert sum(map(len, plain_files)) == reader.read().count() == 9002
+    assert reader.note == {"step": MAX_LAYERS + 2}
 
 
 def test_a_second_writer_is_refused_instead_of_losing_rows(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path), "day").replace(days(spark, (None, 1)))
+    table, rival = (SnapshotTable(spark, str(tmp_path), "day", key=["id"]) for _ in range(2))
+    table.replace(days(spark, (None, 1)))
 
     def combine_while_another_writes(rows):
-        SnapshotTable(spark, str(tmp_path), "day").merge(days(spark, (None, 2)), DataFrame.distinct)
+        merge(rival, days(spark, (None, 2)), DataFrame.distinct)
         return rows
 
     with pytest.raises(FileExistsError):
-        table.merge(days(spark, (None, 3)), combine_while_another_writes)
-    assert sorted(row.value for row in table.read().collect()) == [1, 2]
+        merge(table, days(spark, (None, 3)), combine_while_another_writes)
+    assert sorted(row.id for row in table.read().collect()) == [1, 2]
 
 
-def test_a_late_correction_rewrites_only_its_date(spark, tmp_path):
-    history = SnapshotTable(spark, str(tmp_path), "local_date")
+def test_a_late_correction_wins_whole_and_an_outdated_one_is_ignored(spark, tmp_path):
+    history = history_table(Output(spark, str(tmp_path)))
     first = [(1, 1, "A", at(1), at(30), 20.0), (2, 1, "A", at(25), at(30), 21.0)]
-    merge_readings(history, frame(spark, "hourly_readings", first))
-    before = set(history.folders())
-    later = [(3, 1, "A", at(1), at(900), None), (4, 1, "A", at(1), at(2), 99.0)]
-    assert merge_readings(history, frame(spark, "hourly_readings", later)) == ["2026-03-08"]
-    (untouched,) = before & set(history.folders())
-    assert untouched.endswith("local_date=2026-03-09")
+    later = [(3, 1, "A", at(1), at(900), None), (4, 1, "A", at(25), at(2), 99.0)]
+    for rows in (first, later):
+        merge_readings(history, frame(spark, "hourly_readings", rows))
     stored = history.read().select("reading_id", "temperature_2m").collect()
     assert sorted(stored) == [(2, 21.0), (3, None)]
 
 
-class Stop(Exception):
-    """Stands in for a crash."""
+LATE_READING = (10**6, 1, "An, Bình", at(2), at(9000), 50.0, 50.0, 50.0, 50.0)
+LATE_SNAPSHOT = {
+    "fetch_id": 10**6,
+    "fetched_at": at(900),
+    "interval_name": "current",
+    "latitude": 10.0,
+    "longitude": 106.0,
+    "payload": json.dumps(payload_document("current", at(900), 1)),
+}
+LATE_FILE = (10**6, "late.csv", at(900), f"province,datetime\nNorth,{at(901)}")
+
+
+@pytest.mark.parametrize(
+    "name, table, row, n_written",
+    [
+        ("upsert_hourly_readings", "hourly_readings", LATE_READING, 1),
+        ("stream_hourly_history", "hourly_readings", LATE_READING, 1),
+        ("stream_daily_weather", "hourly_readings", LATE_READING, 2),
+        ("stream_model_errors", "hourly_readings", LATE_READING, 2),
+        ("stream_weather_alerts", "hourly_readings", LATE_READING, 1),
+        ("stream_current_conditions", "weather_payloads", LATE_SNAPSHOT, 1),
+        ("stream_weather_answers", "weather_requests", (10**6, at()), 1),
+        ("stream_request_windows", "prediction_requests", (10**6, at()), 4),
+        ("stream_prediction_deliveries", "prediction_files", LATE_FILE, 2),
+        ("merge_prediction_deliveries", "prediction_files", LATE_FILE, 2),
+        ("merge_prediction_deliveries", "predictions_raw", (10**6, 1, at(), "New", "now"), 1),
+    ],
+)
+def test_one_late_row_writes_only_its_own_keys(spark, tmp_path, name, table, row, n_written):
+    data_dir, out = write_tables(tmp_path / "tables", **awkward_tables()), tmp_path / "out"
+    # These are written whole, but grow with neither the points nor the requests.
+    summaries = {"model_errors", "delivery_reach", "predictions_at_start"}
+
+    def run():
+        result = rows_of(jobs()[name](spark, data_dir, str(out)))
+        files = out.rglob("part-*.parquet")
+        return result, {file for file in files if not summaries & set(file.parts)}
+
+    _, before = run()
+    land(data_dir, table, [row])
+    result, after = run()
+    assert_same_rows(result, sql_rows(data_dir, name))
+    assert sum(pq.read_metadata(file).num_rows for file in after - before) == n_written
 
 
 @pytest.mark.parametrize(
@@ -88,6 +161,10 @@ class Stop(Exception):
         ("merge_latest_hourly_values", 1),
         ("merge_latest_hourly_values", 3),
         ("merge_prediction_deliveries", 2),
+        ("merge_prediction_deliveries", 3),
+        ("ingest_fetched_weather", 4),
+        ("stream_prediction_answers", 3),
+        ("stream_prediction_deliveries", 7),
         ("stream_current_conditions", 3),
         ("stream_daily_weather", 1),
         ("stream_model_errors", 4),
@@ -97,31 +174,24 @@ class Stop(Exception):
         ("stream_weather_answers", 3),
     ],
 )
-def test_a_stopped_job_resumes(spark, awkward_dir, tmp_path, monkeypatch, name, n_writes):
-    """The job dies just after a table has changed, before it can note that anywhere else."""
-    create_text, writes = Folder.create_text, count(1)
-
-    def create_then_stop(folder, file_name, text):
-        create_text(folder, file_name, text)
-        if next(writes) == n_writes:
-            raise Stop
-
-    monkeypatch.setattr(Folder, "create_text", create_then_stop)
-    with pytest.raises((Stop, StreamingQueryException)):
+def test_a_stopped_job_resumes(spark, awkward_dir, tmp_path, name, n_writes):
+    with stopping_after(n_writes), pytest.raises((Stop, StreamingQueryException)):
         jobs()[name](spark, awkward_dir, str(tmp_path))
     resumed = jobs()[name](spark, awkward_dir, str(tmp_path))
     assert_same_rows(rows_of(resumed), sql_rows(awkward_dir, name))
 
 
 def test_fetches_of_a_merge_that_never_finished_are_merged_again(spark, tmp_path):
-    series = SnapshotTable(spark, str(tmp_path / "series"), "local_date")
+    key = ["latitude", "longitude", "local_ts"]
+    series = SnapshotTable(spark, str(tmp_path / "series"), "local_date", key=key)
     ledger = SnapshotTable(spark, str(tmp_path / "ledger"), "series_version")
     text = json.dumps(payload_document("hourly", at(), 1))
     call = {"endpoint": "forecast", "interval_name": "hourly", "payload": text}
+    call |= {"latitude": 10.0, "longitude": 106.0}
     first, second = (frame(spark, "weather_payloads", [call | {"fetch_id": n}]) for n in (1, 2))
 
     merge_hourly_payloads(series, ledger, first)
-    with patch.object(series, "merge", side_effect=Stop), pytest.raises(Stop):
+    with patch.object(series, "upsert", side_effect=Stop), pytest.raises(Stop):
         merge_hourly_payloads(series, ledger, second)
     for _ in range(2):
         merge_hourly_payloads(series, ledger, second)
@@ -133,8 +203,8 @@ def test_fetches_of_a_merge_that_never_finished_are_merged_again(spark, tmp_path
 )
 def test_rows_that_arrive_between_runs_are_taken_in(spark, tmp_path, name):
     tables = awkward_tables(seed=2)
-    still = {table: tables.pop(table) for table in ("provinces", "predictions_raw")}
-    data_dir = write_tables(tmp_path / "tables", **still)
+    still = ["provinces", "predictions_raw"] if name in STREAMS else ["provinces"]
+    data_dir = write_tables(tmp_path / "tables", **{table: tables.pop(table) for table in still})
     for delivery in range(3):
         for table, rows in tables.items():
             land(data_dir, table, rows[delivery::3])
@@ -142,6 +212,24 @@ def test_rows_that_arrive_between_runs_are_taken_in(spark, tmp_path, name):
     assert_same_rows(rows_of(result), sql_rows(data_dir, name))
 
 
+@pytest.mark.parametrize("name", ["stream_prediction_answers", "stream_request_windows"])
+def test_a_stream_follows_a_one_file_table_that_grows(spark, tmp_path, name):
+    tables = awkward_tables()
+    for table in SCHEMAS:
+        write_one_file(tmp_path, table, tables.get(table, []))
+    for n_requests in (400, 1000, 1000):
+        write_one_file(tmp_path, "prediction_requests", tables["prediction_requests"][:n_requests])
+        result = jobs()[name](spark, str(tmp_path), str(tmp_path / "out"), n_batches=2)
+        assert_same_rows(rows_of(result), sql_rows(str(tmp_path), name))
+
+
+@pytest.mark.parametrize("name", ["stream_prediction_answers", "stream_request_windows"])
+def test_a_stream_takes_more_sites_than_are_broadcast(spark, tmp_path, name):
+    sites = [(n, f"Site {n}", n % 23 - 0.37, 95 + n / 29) for n in range(MAX_BROADCAST_SITES + 1)]
+    data_dir = write_tables(tmp_path, **awkward_tables() | {"provinces": sites})
+    assert_same_rows(rows_of(jobs()[name](spark, data_dir, n_batches=1)), sql_rows(data_dir, name))
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_can_start_before_its_first_file(spark, tmp_path, name):
     for table in SCHEMAS:

@@ -19,9 +19,16 @@ from weatherframe.operators.predictions import measure
 from weatherframe.storage.scratch import checkpoint
 from weatherframe.storage.snapshots import Output
 
-# A week ahead, a province's long-run level says more than its last few days, and trees that lean
-# on those days learn warm and cool spells by heart.
-_OUTLOOK_HISTORY_DAYS = 90
+# The lengths of history, in days, among which an outlook chooses by its training rows alone.
+_OUTLOOK_SPANS = (90, 28, 7)
+
+# An ordinary hour in the tropics, which an outlook gives for a variable that it has never seen.
+FALLBACK_WEATHER = {
+    "temperature_2m": 27.0,
+    "relative_humidity_2m": 80.0,
+    "wind_speed_10m": 8.0,
+    "precipitation": 0.0,
+}
 
 
 def train_day_ahead(examples: DataFrame, model: str, cutoff: date, output: Output) -> None:
@@ -55,16 +62,18 @@ def province_outlook(
     """Fit and save the twelve models, and predict every hour of ``days`` days for every province.
 
     Nothing from the cut-off on is read. Features are ``days`` days old in training too, so the
-    last hour of the outlook is predicted from the same kind of knowledge as the first.
+    last hour of the outlook is predicted from the same kind of knowledge as the first. A variable
+    without any training row gets its ``FALLBACK_WEATHER``.
     """
     known = province_hours.where(is_before(cutoff)).join(sites, "province", "semi")
     past = known.select("province", "local_ts", *(rounded(F.col(v)).alias(v) for v in VARIABLES))
+    span_days = features.best_span(past, "province", VARIABLES, days, _OUTLOOK_SPANS)
     first_hour = clock.hour_number(clock.midnight(cutoff))
     hours = sites.withColumn("hour", F.explode(F.sequence(first_hour, first_hour + 24 * days - 1)))
     future = hours.select("province", clock.from_hour_number(F.col("hour")).alias("local_ts"))
 
     timeline = past.unionByName(future, allowMissingColumns=True)
-    described = features.with_history(timeline, "province", VARIABLES, days, _OUTLOOK_HISTORY_DAYS)
+    described = features.with_history(timeline, "province", VARIABLES, days, span_days)
     places = sites.withColumnsRenamed({"site_lat": "latitude", "site_lon": "longitude"})
     places = places.withColumn("elevation_m", F.lit(None).cast("double"))
     examples = checkpoint(features.with_calendar_and_place(described, places, "province"))
@@ -75,7 +84,8 @@ def province_outlook(
     models.save_models(fitted, output)
     predicted = models.predict(examples.where(~is_before(cutoff)), fitted)
     datetime = clock.as_text(F.col("local_ts")).alias("datetime")
-    return predicted.select("province", datetime, *MEASURES)
+    fallback = {measure(one.variable, one.model): FALLBACK_WEATHER[one.variable] for one in recipes}
+    return predicted.select("province", datetime, *MEASURES).fillna(fallback)
 
 
 def rain_chance(examples: DataFrame, cutoff: date, output: Output) -> DataFrame:

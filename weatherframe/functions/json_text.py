@@ -1,39 +1,88 @@
-"""Strict JSON parsing with ``from_json``.
+"""Strict JSON parsing with ``from_json``, at any depth of nesting.
 
-On its own ``from_json`` ignores whatever follows the first value. Parsing the text inside an
-envelope shows in the same pass whether it was one whole value of the expected types.
+On its own ``from_json`` ignores whatever follows the first value. So a text is parsed between two
+seals in one array. A text that holds more than one value makes the array too long, and one that
+closes it parts the seals. It cannot bring seals of its own, because they are drawn anew for each
+run.
 """
 
+import json
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_NO_LIMIT = str(2**31 - 1)
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
+    "maxNestingDepth": _NO_LIMIT,
+    "maxNumLen": _NO_LIMIT,
+    "maxStringLen": _NO_LIMIT,
 }
+_SEAL = f"seal_{uuid.uuid4().hex}"
+_STRING_BRACKET_OR_OTHER = r'"(?:[^"\\]++|\\.)*+"|[\[\]{}]|[^"\[\]{}]++'
 
 
-def envelope_type(value_type: str) -> str:
+def envelope_type(members: str) -> str:
     """The type that :func:`parse_in_envelope` returns."""
-    return f"struct<enclosed:array<{value_type}>,sealed:boolean,damage:string>"
+    return f"struct<enclosed:array<struct<{_SEAL}:boolean,{members}>>,damage:string>"
+
+
+def parse_in_envelope(text: Column, members: str) -> Column:
+    """Parse a text as an object with typed ``members``, for :func:`enclosed_object`."""
+    seal = json.dumps({_SEAL: True})
+    wrapped = F.concat(F.lit(f'{{"enclosed":[{seal},'), text, F.lit(f",{seal}]}}"))
+    return F.from_json(wrapped, envelope_type(members), _STRICT)
+
+
+def enclosed_object(envelope: Column) -> Column:
+    """The parsed text; null unless it was exactly one well-formed object of the expected types."""
+    sealed = envelope["enclosed"][_SEAL] == F.lit([True, None, True])
+    return F.when(envelope["damage"].isNull() & sealed, F.get(envelope["enclosed"], 1))
+
+
+def is_well_formed(text: Column) -> Column:
+    """Whether a text is exactly one JSON value of any kind. Never null.
+
+    Only a single value can stand both as a member's value and as the content of an array.
+    """
+    as_member = F.concat(F.lit('{"value":'), text, F.lit("}"))
+    as_element = F.concat(F.lit('{"value":['), text, F.lit("]}"))
+    parsed = F.transform(F.array(as_member, as_element), lambda t: parse_in_envelope(t, "none:int"))
+    return F.forall(parsed, lambda envelope: enclosed_object(envelope).isNotNull())
+
+
+def fitting_members(text: Column, members: str) -> Column:
+    """Those typed ``members`` that a well-formed object has; any of another type is null."""
+    return F.when(is_well_formed(text), F.from_json(text, f"struct<{members}>", _STRICT))
+
+
+def count_members(text: Column) -> Column:
+    """The distinct names of a well-formed object, or the elements of an array; 0 for a scalar."""
 
+    def count(value: Column) -> Column:
+        names = F.array_size(F.array_distinct(F.json_object_keys(value)))
+        return F.when(text.startswith("{"), names).otherwise(F.json_array_length(value))
 
-def parse_in_envelope(text: Column, value_type: str) -> Column:
-    """Parse a text as ``value_type``, for :func:`is_intact` and :func:`enclosed_value`."""
-    wrapped = F.concat(F.lit('{"enclosed":['), text, F.lit('],"sealed":true}'))
-    return F.from_json(wrapped, envelope_type(value_type), _STRICT)
+    # Spark's counting functions give up on deep nesting, which has no bearing on the count.
+    counted = F.coalesce(count(text), count(_top_level(text)))
+    return F.when(text.startswith("{") | text.startswith("["), counted).otherwise(0)
 
 
-def is_intact(envelope: Column) -> Column:
-    """Whether the text was exactly one well-formed value of the expected type. Never null."""
-    single = F.array_size(envelope["enclosed"]) == 1
-    return F.coalesce(envelope["damage"].isNull() & envelope["sealed"] & single, F.lit(False))
+def _top_level(text: Column) -> Column:
+    """A well-formed object or array with every container inside it emptied."""
 
+    def step(seen: Column, token: Column) -> Column:
+        change = F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+        depth = seen["depth"] + change
+        kept = F.when(F.least(depth, seen["depth"]) <= 1, F.concat(seen["kept"], token))
+        return F.struct(depth.alias("depth"), kept.otherwise(seen["kept"]).alias("kept"))
 
-def enclosed_value(envelope: Column) -> Column:
-    """The parsed value, or null unless the envelope is intact."""
-    return F.when(is_intact(envelope), F.get(envelope["enclosed"], 0))
+    tokens = F.regexp_extract_all(text, F.lit(_STRING_BRACKET_OR_OTHER), 0)
+    nothing = F.struct(F.lit(0).alias("depth"), F.lit("").alias("kept"))
+    return F.aggregate(tokens, nothing, step)["kept"]
 
 
 def to_json_with_nulls(value: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from weatherframe.catalog import INTERVALS, SUN_TIMES
 from weatherframe.functions import clock
-from weatherframe.functions.json_text import enclosed_value, envelope_type, parse_in_envelope
+from weatherframe.functions.json_text import enclosed_object, envelope_type, parse_in_envelope
 from weatherframe.operators.frames import record, with_costly_column
 from weatherframe.operators.requests import catalog_fields
 
@@ -21,12 +21,9 @@ _BLOCK = (
     "variables:array<struct<value:double,floats:array<double>,longs:array<bigint>>>>"
 )
 
-# Over a century of hours. Without a limit, a payload of a few bytes could stand for any number.
-_MAX_STEPS_WITHOUT_VALUES = 1_000_000
 
-
-def _payload_type(block_name: str) -> str:
-    return f"struct<utc_offset_s:bigint,{block_name}:{_BLOCK}>"
+def _payload_members(block_name: str) -> str:
+    return f"utc_offset_s:bigint,{block_name}:{_BLOCK}"
 
 
 def per_interval(values: dict[str, Column]) -> Column:
@@ -35,31 +32,31 @@ def per_interval(values: dict[str, Column]) -> Column:
 
 
 def _time_axis(block: Column, offset: Column) -> Column:
-    """A block's axis as stated, however absurd; ``n_steps`` is null without an end or a step."""
+    """A block's axis; ``n_steps`` is null without an end or a step, or outside the calendar."""
     is_series = F.col("interval_name") != "current"
     step = F.when(is_series, block["step_s"]).otherwise(1)
-    span = F.when(is_series, block["end_s"].cast("double") - block["start_s"]).otherwise(1)
+    first = F.try_add(block["start_s"], offset)
+    # Decimals hold the difference of any two longs exactly.
+    span = F.when(is_series, block["end_s"].cast("decimal(20)") - block["start_s"]).otherwise(1)
+    to_last = span - 1 - (span - 1) % step
+    n_steps = F.when(span <= 0, 0).when(
+        first + to_last <= clock.LAST_SECOND, F.call_function("div", to_last, step) + 1
+    )
+    begins_well = (step > 0) & first.between(clock.FIRST_SECOND, clock.LAST_SECOND)
     return record(
-        start_s=block["start_s"],
-        first_s=F.try_add(block["start_s"], offset),
-        step_s=step,
-        n_steps=F.when(step > 0, F.when(span < 0, 0).otherwise(F.ceil(span / step))),
+        start_s=block["start_s"], first_s=first, step_s=step, n_steps=F.when(begins_well, n_steps)
     )
 
 
 def _verdict(document: Column, axis: Column, lengths: Column) -> Column:
-    block, first, n_steps = document["block"], axis["first_s"], axis["n_steps"]
-    last = first + (n_steps - 1.0) * axis["step_s"]
-    in_calendar = first.between(clock.FIRST_SECOND, clock.LAST_SECOND) & (last <= clock.LAST_SECOND)
-    credible_length = F.array_max(lengths).isNotNull() | (n_steps <= _MAX_STEPS_WITHOUT_VALUES)
+    block, n_steps = document["block"], axis["n_steps"]
     return (
         F.when(document.isNull(), "unreadable")
         .when(block["start_s"].isNull() | document["utc_offset_s"].isNull(), "no_block")
         .when(n_steps.isNull(), "bad_axis")
         .when(F.zeroifnull(F.array_size(block["variables"])) < F.size(lengths), "few_variables")
         .when(F.exists(lengths, lambda length: length != n_steps), "bad_length")
-        .when(in_calendar & credible_length, "ok")
-        .otherwise("bad_axis")
+        .otherwise("ok")
     )
 
 
@@ -84,21 +81,18 @@ def decode_blocks(payloads: DataFrame, intervals: Sequence[str] = INTERVALS) ->
     ``few_variables``, ``bad_length`` and ``ok``. For an ``ok`` block, the steps start at
     ``start_s`` in UTC, which is ``first_s`` on the local clock, and lie ``step_s`` apart.
     ``n_steps`` counts them, ``variables`` holds the values, and ``n_absent`` counts the fields
-    without any.
-
-    An otherwise sound block also has a ``bad_axis`` if that could not be unpacked: if it leaves
-    the years 0001 to 9999, or claims over a million steps without holding a single vector.
+    without any. An axis may be of any length, but must stay within the years 0001 to 9999.
     """
     replies = payloads.where(F.col("payload").isNotNull() & F.col("interval_name").isin(*intervals))
-    common_type = envelope_type(_payload_type("block"))
+    common_type = envelope_type(_payload_members("block"))
     envelope = per_interval(
         {
-            name: parse_in_envelope(F.col("payload"), _payload_type(name)).cast(common_type)
+            name: parse_in_envelope(F.col("payload"), _payload_members(name)).cast(common_type)
             for name in intervals
         }
     )
     parsed = replies.withColumn("_envelope", envelope)
-    parsed = with_costly_column(parsed, "_document", enclosed_value(F.col("_envelope")))
+    parsed = with_costly_column(parsed, "_document", enclosed_object(F.col("_envelope")))
     document, lengths = F.col("_document"), F.col("_lengths")
     variables = document["block"]["variables"]
     axis = _time_axis(document["block"], document["utc_offset_s"])
@@ -107,8 +101,7 @@ def decode_blocks(payloads: DataFrame, intervals: Sequence[str] = INTERVALS) ->
     return with_costly_column(measured, "verdict", verdict).select(
         *payloads.columns,
         "verdict",
-        *(f"_axis.{name}" for name in ("start_s", "first_s", "step_s")),
-        F.col("_axis.n_steps").try_cast("int").alias("n_steps"),
+        *(f"_axis.{name}" for name in ("start_s", "first_s", "step_s", "n_steps")),
         F.size(F.filter(lengths, F.isnull)).alias("n_absent"),
         variables.alias("variables"),
     )

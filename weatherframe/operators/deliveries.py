@@ -1,46 +1,86 @@
-"""Keeping the served predictions up to date as new prediction files are delivered."""
+"""Keeping the served predictions up to date as more are loaded and new files are delivered."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weatherframe.catalog import MEASURES, PREDICTION_KEY
+from weatherframe.operators.keyed import broadcast_if_small
 from weatherframe.operators.predictions import has_key, served_predictions, with_target_date
+from weatherframe.operators.upserts import merge
 from weatherframe.sources.prediction_files import parse_deliveries
+from weatherframe.storage.scratch import cached, checkpoint
+from weatherframe.storage.snapshots import Output, SnapshotTable
 
 
 def as_stored(predictions: DataFrame) -> DataFrame:
-    """The loaded predictions as the first content of the served table."""
+    """The first loaded prediction for each key, shaped like the served table."""
     served = served_predictions(predictions.select("src_ord", *PREDICTION_KEY, *MEASURES))
-    origin = {
-        "was_loaded": F.lit(True),
+    no_delivery = {
         "delivered_at": F.lit(None).cast("timestamp_ntz"),
         "file_id": F.lit(None).cast("long"),
         "line_no": F.lit(None).cast("int"),
     }
-    return with_target_date(served.drop("src_ord").withColumns(origin))
+    return with_target_date(served.withColumns(no_delivery))
 
 
 def as_updates(deliveries: DataFrame) -> DataFrame:
     """The winning line for each key in the delivered files, shaped like the served table."""
     lines = parse_deliveries(deliveries.select("file_id", "delivered_at", "csv_text")).rows
-    keyed = lines.where(has_key()).withColumn("was_loaded", F.lit(False))
+    keyed = lines.where(has_key()).withColumn("src_ord", F.lit(None).cast("long"))
     return newest_delivery(with_target_date(keyed))
 
 
 def newest_delivery(versions: DataFrame) -> DataFrame:
-    """Per key, the first line of the latest file; any delivered line beats a loaded one.
+    """Per key, the first line of the latest file, or without any the row that was loaded first.
 
-    The winner keeps its rank, so merging files late, in any order or twice gives the same rows.
+    The winner keeps its rank, so merging rows late, in any order or twice gives the same table.
+    ``src_ord`` stays the key's lowest even where a delivery wins.
     """
-    rank = ["delivered_at", "file_id", (-F.col("line_no")).alias("earliness")]
+    position = F.coalesce("line_no", "src_ord")
+    rank = ["delivered_at", "file_id", F.bitwise_not(position).alias("earliness")]
     grouped = versions.groupBy(*PREDICTION_KEY, "target_date").agg(
-        F.bool_or("was_loaded").alias("was_loaded"),
+        F.min("src_ord").alias("src_ord"),
         F.max(F.struct(*rank, "line_no", *MEASURES)).alias("winner"),
     )
     return grouped.select("*", "winner.*").drop("winner", "earliness")
 
 
+def merge_loaded(served: SnapshotTable, predictions: DataFrame) -> None:
+    """Merge the predictions that were loaded since the table last noted their count and end.
+
+    If some of the new ones stand before that end, all are merged again.
+    """
+    n_merged, merged_until = served.note.get("n_loaded", 0), served.note.get("last_src_ord")
+    is_new = F.lit(True) if merged_until is None else F.col("src_ord") > merged_until
+    extent = predictions.agg(F.count("*"), F.count_if(is_new), F.max("src_ord"))
+    n_loaded, n_new, last_src_ord = extent.first()
+    only_appended = n_loaded - n_new == n_merged
+    if n_new or not only_appended or not served.version:
+        updates = as_stored(predictions.where(is_new) if only_appended else predictions)
+        merge(served, updates, newest_delivery, n_loaded=n_loaded, last_src_ord=last_src_ord)
+
+
+def merge_delivered(served: SnapshotTable, deliveries: DataFrame, output: Output) -> None:
+    """Merge the files that the ledger ``merged_files`` lacks, and add to ``rejected_files``.
+
+    The ledger is written last. After a stop, some files are thus merged twice, which does no harm.
+    """
+    ledger, new_ids = output.table("merged_files", key=["file_id"]), deliveries.select("file_id")
+    if ledger.version:
+        new_ids = broadcast_if_small(new_ids.join(ledger.read(), "file_id", "anti"))
+        lowest = new_ids.agg(F.min("file_id")).first()[0]
+        if lowest is None:
+            return
+        # The bound lets the scan skip the texts of earlier deliveries.
+        deliveries = deliveries.where(F.col("file_id") >= lowest).join(new_ids, "file_id", "semi")
+    with cached(deliveries) as new:
+        rejected = output.table("rejected_files", key=["file_id"])
+        rejected.upsert(lambda: parse_deliveries(new).rejected)
+        merge(served, checkpoint(as_updates(new)), newest_delivery, **served.note)
+    ledger.upsert(lambda: new_ids)
+
+
 def with_merge_outcome(served: DataFrame) -> DataFrame:
     """Add ``outcome``: whether the deliveries ``kept``, ``updated`` or ``inserted`` the row."""
-    outcome = F.when(F.col("file_id").isNull(), "kept").when(F.col("was_loaded"), "updated")
-    return served.withColumn("outcome", outcome.otherwise("inserted"))
+    outcome = F.when(F.col("file_id").isNull(), "kept").when(F.col("src_ord").isNull(), "inserted")
+    return served.withColumn("outcome", outcome.otherwise("updated"))

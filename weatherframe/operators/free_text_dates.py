@@ -1,9 +1,11 @@
 """Reading dates in the wordings that people type, in English and Vietnamese."""
 
+import unicodedata
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weatherframe.functions import dates
+from weatherframe.functions import clock, dates
 from weatherframe.operators.frames import with_costly_column
 from weatherframe.operators.requests import normalize_dates
 
@@ -23,23 +25,51 @@ _NEAR_DAYS = {
     "kia": 2,
 }
 
+# The Vietnamese weekdays, and the letters with diacritics in all Vietnamese words read here.
+_VIETNAMESE_WEEKDAYS = {
+    "monday": "thứ (?:hai|2)",
+    "tuesday": "thứ (?:ba|3)",
+    "wednesday": "thứ (?:tư|4)",
+    "thursday": "thứ (?:năm|5)",
+    "friday": "thứ (?:sáu|6)",
+    "saturday": "thứ (?:bảy|7)",
+    "sunday": "chủ nhật",
+}
+_ACCENTED = "àáảăậầôớủưứữ"
+
 _WEEKDAY = (
     "(?:mon(?:day)?|tue(?:s|sday)?|wed(?:nesday)?|thu(?:r|rs|rsday)?|fri(?:day)?|sat(?:urday)?"
     "|sun(?:day)?)"
 )
 _MONTH_NAME = "|".join([*dates.MONTH_NAMES, "sept", *(name[:3] for name in dates.MONTH_NAMES)])
-_ZONE = r"(?:z|utc|gmt|ict)?\s*(?:[+-][0-9]{1,2}(?::?[0-9]{2})?)?"
+
+# The usual abbreviations of time zones, and the areas with which their names begin.
+_ZONE_ABBREVIATIONS = """
+    acdt acst adt aedt aest akdt akst art ast awst brt bst cat cdt cest cet clt cot cst ct eat edt
+    eest eet est et gmt gst hdt hkt hst ict idt irst ist jst kst mdt mmt msk mst mt myt ndt npt nst
+    nzdt nzst pdt pet pht pkt pst pt sast sgt sst trt ut utc wat west wet wib wit wita
+"""
+_ZONE_AREAS = """
+    africa america antarctica arctic asia atlantic australia brazil canada chile etc europe indian
+    mexico pacific us
+"""
+_NAMED_ZONE = (
+    rf"(?:(?:{'|'.join(_ZONE_AREAS.split())})(?:/[a-z][a-z0-9_+-]*+)++"
+    rf"|(?:{'|'.join(_ZONE_ABBREVIATIONS.split())}|z)(?!\p{{L}}))"
+)
+_OFFSET = r" ?(?:[+-][0-9]{1,2}(?::?[0-9]{2})?)?"
 
 # What says nothing about the day, in the order in which it is blanked out of the lower-case text.
 _NOISE = (
     r"\([^()]*\)|\[[^\[\]]*\]",
-    r"(?:(?<=[0-9])t|\b)[0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:[.,][0-9]+)?)?\s*+(?:[ap]\.?m\b\.?)?\s*+"
-    + _ZONE,
-    r"(?<=[0-9]{8})t[0-9]{4,6}" + _ZONE,
-    r"\b[0-9]{1,2} ?(?:[ap]m|h(?:[0-9]{2})?)\b",
-    r"(?:\b(?:utc|gmt|ict)\b|(?<=[0-9])z\b)" + _ZONE + r"|\+[0-9]{2}:?[0-9]{2}\b",
+    r"(?<!\p{L})" + _NAMED_ZONE + _OFFSET,
+    r"(?:(?<=[0-9 ])t|\b)[0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:[.,][0-9]+)?)? *+(?:[ap]\.?m\b\.?)?"
+    + _OFFSET,
+    r"(?<=[0-9]{8})t[0-9]{4,6}" + _OFFSET,
+    r"\b[0-9]{1,2} ?(?:[ap]m|h(?:[0-9]{2})?)\b" + _OFFSET,
+    r"\+[0-9]{2}:?[0-9]{2}\b|-(?:0[0-9]|1[0-2])(?:00|30|45)\b",
     r"(?<=[0-9])(?:st|nd|rd|th)\b",
-    r"thứ (?:hai|ba|tư|năm|sáu|bảy|[2-7])|chủ nhật|ngày|tháng|năm|\b(?:the|of|on|at)\b",
+    r"ngày|tháng|năm|\b(?:the|of|on|at)\b",
     r"(?<=[0-9])(?=\p{L})|(?<=\p{L})(?=[0-9])",
     r"[^\p{L}\p{N}]+",
 )
@@ -58,9 +88,19 @@ _COMPLETE_FORMS = ("YMD", "DMY", "MDY", "DNY", "NDY", "YND", "DMy", "MDy", "DNy"
 _PARTIAL_FORMS = ("DM", "MD", "DN", "ND", "MY", "NY", "YM", "YN", "N", "Y")
 
 
+def _composed(text: Column) -> Column:
+    """The text with Vietnamese letters that were typed with separate accents made whole."""
+    spelled_apart = {unicodedata.normalize("NFD", letter): letter for letter in _ACCENTED}
+    for parts in sorted(spelled_apart, key=len, reverse=True):
+        text = F.replace(text, F.lit(parts), F.lit(spelled_apart[parts]))
+    return text
+
+
 def _words(text: Column) -> Column:
     """The words and numbers that bear on the day, in lower case with single spaces between."""
-    words = F.lower(text)
+    words = F.regexp_replace(_composed(F.lower(text)), r"\s+", " ")
+    for english, pattern in _VIETNAMESE_WEEKDAYS.items():
+        words = F.regexp_replace(words, pattern + r"(?![\p{L}0-9])", english)
     for pattern in _NOISE:
         words = F.regexp_replace(words, pattern, " ")
     return F.regexp_replace(F.trim(words), r"\b([0-9]{4})([0-9]{2})([0-9]{2})\b", "$1 $2 $3")
@@ -69,19 +109,20 @@ def _words(text: Column) -> Column:
 def _relative_date(words: Column, today: Column) -> Column:
     """The day meant by "tomorrow", "in 3 days", "2 weeks ago", "friday" or "last monday"."""
     near = F.map_from_arrays(F.lit(list(_NEAR_DAYS)), F.lit(list(_NEAR_DAYS.values())))
-    count = F.regexp_substr(words, F.lit("[0-9]{1,3}")).cast("int")
-    days = count * F.when(words.contains("week"), 7).otherwise(1)
+    count = F.regexp_substr(words, F.lit("[0-9]+")).try_cast("int").cast("long")
+    days = count * F.when(words.rlike("week|tuần"), 7).otherwise(1)
     offset = (
-        F.when(words.rlike(r"\Ain [0-9]{1,3} (?:day|week)s?\z"), days)
-        .when(words.rlike(r"\A[0-9]{1,3} (?:day|week)s? ago\z"), -days)
+        F.when(words.rlike(r"\A(?:in [0-9]+ (?:day|week)s?|[0-9]+ (?:tuần )?nữa)\z"), days)
+        .when(words.rlike(r"\A[0-9]+ (?:(?:day|week)s? ago|(?:tuần )?trước)\z"), -days)
         .otherwise(F.try_element_at(near, words))
     )
+    day = F.unix_date(today) + offset
+    in_calendar = (day * clock.DAY_S).between(clock.FIRST_SECOND, clock.LAST_SECOND)
+    counted = F.when(in_calendar, F.date_from_unix_date(day.try_cast("int")))
     weekday = F.regexp_extract(words, rf"\A(?:this |next |last )?({_WEEKDAY})\z", 1).substr(1, 3)
     look_back = F.when(words.startswith("next"), 0).when(words.startswith("last"), 8).otherwise(1)
     named = F.when(weekday != "", weekday)
-    return F.coalesce(
-        F.date_add(today, offset), F.call_function("next_day", F.date_sub(today, look_back), named)
-    )
+    return F.coalesce(counted, F.call_function("next_day", F.date_sub(today, look_back), named))
 
 
 def _date_in_form(words: Column, form: str, today: Column) -> Column:
@@ -109,7 +150,8 @@ def read_free_text_dates(requests: DataFrame) -> DataFrame:
     * ``relative``: counted from the day of ``received_at``; a bare weekday is the next such day,
       that day included.
 
-    Both columns are null for a text that names no real date.
+    A weekday, time or zone beside a date never moves it. Both columns are null for a text that
+    names no real date of the years 0001 to 9999.
     """
     today = F.to_date("received_at")
     standard = normalize_dates(requests, "standard")

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weatherframe.catalog import READING_FIELDS, VARIABLES
@@ -19,8 +19,12 @@ from weatherframe.operators.requests import build_fetch_specs
 from weatherframe.storage.scratch import checkpoint
 
 READING_KEY = ("point_id", "local_ts")
+POINT_DAY = ("point_id", "local_date")
 VERSION_ORDER = ("landed_at", "reading_id")
 
+# More rows than five centuries of hours: such a point consists mostly of repeats.
+CROWDED_POINT_ROWS = 5_000_000
+
 # What the provider takes a day count to be when a call leaves it out.
 DEFAULT_PAST_DAYS = 0
 DEFAULT_FORECAST_DAYS = 7
@@ -47,6 +51,38 @@ def latest_readings(landed: DataFrame, *columns: str) -> DataFrame:
     return newest_version(reading_versions(landed, *columns))
 
 
+def uncrowded_versions(
+    landed: DataFrame, *columns: str, crowded_rows: int = CROWDED_POINT_ROWS
+) -> DataFrame:
+    """Versions that are safe to shuffle by point and stretch of time, to be settled there.
+
+    That saves a shuffle, but gives up reducing repeats before it. So if one point measures more
+    than ``crowded_rows``, the versions are settled first after all.
+    """
+    crowded = landed.groupBy("point_id").count().where(F.col("count") > crowded_rows)
+    versions = reading_versions(landed, *columns)
+    return newest_version(versions) if crowded.count() else versions
+
+
+def settle_within(versions: DataFrame, stretch: WindowSpec, time: str = "local_ts") -> DataFrame:
+    """Like :func:`newest_version`, inside a partitioning by point and stretch of time."""
+    next_time = F.lead(time).over(stretch.orderBy(time, *VERSION_ORDER))
+    marked = versions.withColumn("_is_replaced", next_time.eqNullSafe(F.col(time)))
+    return marked.where(~F.col("_is_replaced")).drop("_is_replaced")
+
+
+def settle_by_day(versions: DataFrame) -> DataFrame:
+    """The settled readings, partitioned so that :func:`by_day` needs no further shuffle."""
+    dated = versions.withColumn("local_date", local_date())
+    return settle_within(dated, Window.partitionBy(*POINT_DAY))
+
+
+def by_day(readings: DataFrame) -> GroupedData:
+    """Readings grouped by point and date."""
+    day = "local_date" if "local_date" in readings.columns else local_date()
+    return readings.groupBy("point_id", day)
+
+
 def date_window(
     start_date: date | None = None,
     end_date: date | None = None,
@@ -86,7 +122,7 @@ def select_windows(series: DataFrame, windows: Mapping[str, Column]) -> DataFram
 def _pack_days(readings: DataFrame, time: Column) -> DataFrame:
     """A time-ordered list of at most 24 ``records`` per point and day."""
     records = F.sort_array(F.collect_list(F.struct(time, *VARIABLES)))
-    return readings.groupBy("point_id", local_date()).agg(records.alias("records"))
+    return by_day(readings).agg(records.alias("records"))
 
 
 def collect_records(readings: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherframe.functions.numbers import rounded
@@ -98,7 +98,7 @@ class SiteIndex:
     """A site table that is ready for nearest-site lookups.
 
     Up to ``max_broadcast`` sites are broadcast as a grid of fixed size, so the lookup needs no
-    shuffle and also works on a stream. A larger table is searched with shuffled joins.
+    shuffle. A larger table is searched with shuffled joins.
     """
 
     def __init__(self, sites: DataFrame, max_broadcast: int = MAX_BROADCAST_SITES) -> None:
@@ -122,19 +122,20 @@ class SiteIndex:
         if self._listed is not None:
             kinds = {"site_ord": "long", "province": "string", "distance_km": "double"}
             return rows.withColumns({name: F.lit(None).cast(kinds[name]) for name in kinds})
-        if rows.isStreaming:
-            raise ValueError("This site table needs joins; snap the stream inside foreachBatch.")
         names = self.sites.select("site_ord", "province")
         return lookup(search_nearest(rows, self.sites), names, ["site_ord"])
 
 
-def nearest_province(rows: DataFrame, sites: DataFrame | None = None) -> DataFrame:
-    """Add ``province`` and ``distance_km`` as in :meth:`SiteIndex.snap`.
+def site_index(spark: SparkSession, sites: SiteIndex | DataFrame | None) -> SiteIndex:
+    """The index of a site table, or without one that of the built-in provinces."""
+    if isinstance(sites, SiteIndex):
+        return sites
+    return SiteIndex(provinces(spark) if sites is None else sites)
 
-    Without ``sites`` the built-in provinces are used.
-    """
-    index = SiteIndex(provinces(rows.sparkSession) if sites is None else sites)
-    return index.snap(rows).drop("site_ord")
+
+def nearest_province(rows: DataFrame, sites: SiteIndex | DataFrame | None = None) -> DataFrame:
+    """Add ``province`` and ``distance_km`` from a :func:`site_index`."""
+    return site_index(rows.sparkSession, sites).snap(rows).drop("site_ord")
 
 
 def nearest_point(rows: DataFrame, points: DataFrame) -> DataFrame:

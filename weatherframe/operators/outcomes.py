@@ -17,6 +17,7 @@ CODES = {
     "bad_day_count": 500,
     "fetch_failed": 500,
     "bad_block": 500,
+    "too_large": 500,
 }
 
 OUTCOME = ("status", "code", "reason")

@@ -10,7 +10,7 @@ from weatherframe.catalog import MEASURES, PREDICTION_KEY
 from weatherframe.operators.frames import record
 from weatherframe.operators.free_text_dates import read_free_text_dates
 from weatherframe.operators.keyed import broadcast_if_small, lookup
-from weatherframe.operators.nearest import nearest_province
+from weatherframe.operators.nearest import SiteIndex, nearest_province
 from weatherframe.operators.nearest_search import is_located
 from weatherframe.operators.outcomes import OUTCOME, classify_outcomes
 from weatherframe.operators.predictions import nested_measures, served_predictions
@@ -38,7 +38,7 @@ def is_unanswered() -> Column:
 
 
 def prepare_requests(
-    requests: DataFrame, sites: DataFrame | None = None, date_style: str = "standard"
+    requests: DataFrame, sites: SiteIndex | DataFrame | None = None, date_style: str = "standard"
 ) -> DataFrame:
     """Give each request its lookup key, ``province`` and ``datetime``, or a ``problem``."""
     if date_style not in DATE_STYLES:
@@ -69,7 +69,7 @@ def answer_predictions(
 ) -> DataFrame:
     """One row per request with its cleaned parameters, its outcome and the matching prediction.
 
-    Of several predictions for a key, the first by ``order`` answers. The requests may be a stream.
+    Of several predictions for a key, the first by ``order`` answers.
     """
     served = broadcast_if_small(served_predictions(predictions, order))
     prepared = prepare_requests(requests, sites, date_style)
@@ -80,7 +80,8 @@ def prediction_responses(answers: DataFrame) -> DataFrame:
     """Shape answers as the documents that callers get.
 
     ``data`` nests the predictions by variable and model and is null on error. ``meta`` echoes the
-    request as it was understood.
+    request as it was understood, and names the key that a valid one ``looked_up``, so that a
+    caller who gets no prediction can see how the date was read.
     """
     data = F.struct("datetime", "province", *nested_measures(answers))
     echo = record(
@@ -91,11 +92,12 @@ def prediction_responses(answers: DataFrame) -> DataFrame:
         fields_requested=F.coalesce("fields_input", F.lit("all")),
         province_matched=F.col("province"),
     )
+    looked_up = F.when((F.col("reason") == "ok") | is_unanswered(), F.struct(*PREDICTION_KEY))
     return answers.select(
         "request_id",
         *OUTCOME,
         F.when(F.col("reason") == "ok", data).alias("data"),
-        record(client_request=echo).alias("meta"),
+        record(client_request=echo, looked_up=looked_up).alias("meta"),
     )
 
 

@@ -9,18 +9,21 @@ from weatherframe.catalog import WET_HOUR_MM
 from weatherframe.functions import clock
 from weatherframe.functions.numbers import clamp, rounded
 from weatherframe.operators.frames import record
-from weatherframe.operators.history import local_date
+from weatherframe.operators.history import VERSION_ORDER, local_date, settle_within
 from weatherframe.operators.keyed import top_per_key
 from weatherframe.operators.timeline import Recurrence, over_neighbours, runs
 
 
-def _rain_by_hour(readings: DataFrame) -> DataFrame:
+def _rain_by_hour(readings: DataFrame, *keep: str) -> DataFrame:
     hour = clock.hour_number(F.col("local_ts")).alias("hour")
-    return readings.select("point_id", hour, "precipitation")
+    return readings.select("point_id", hour, "precipitation", *keep)
 
 
-def rolling_totals(readings: DataFrame, spans: Sequence[int] = (24, 72)) -> DataFrame:
-    """Each reading's rainfall over the last hours, by the clock, and how many values went in."""
+def rolling_totals(versions: DataFrame, spans: Sequence[int] = (24, 72)) -> DataFrame:
+    """Each reading's rainfall over the last hours, by the clock, and how many values went in.
+
+    Versions of one reading are settled in the same shuffle that brings a point's hours together.
+    """
 
     def totals(rows: DataFrame, in_time: WindowSpec) -> DataFrame:
         columns = {}
@@ -28,9 +31,10 @@ def rolling_totals(readings: DataFrame, spans: Sequence[int] = (24, 72)) -> Data
             recent = in_time.rangeBetween(1 - hours, 0)
             columns[f"rain_{hours}h"] = rounded(F.sum("precipitation").over(recent))
             columns[f"n_{hours}h"] = F.count("precipitation").over(recent).cast("int")
-        return rows.withColumns(columns)
+        return settle_within(rows, in_time, "hour").withColumns(columns)
 
-    summed = over_neighbours(_rain_by_hour(readings), ["point_id"], "hour", totals, max(spans) - 1)
+    hours = _rain_by_hour(versions, *VERSION_ORDER)
+    summed = over_neighbours(hours, ["point_id"], "hour", totals, max(spans) - 1)
     return summed.select(
         "point_id",
         clock.from_hour_number(F.col("hour")).alias("local_ts"),

@@ -9,7 +9,7 @@ from weatherframe.catalog import VARIABLES
 from weatherframe.functions import clock
 from weatherframe.functions.numbers import clamp, percentiles, rounded
 from weatherframe.operators.frames import record
-from weatherframe.operators.history import local_date
+from weatherframe.operators.history import by_day
 from weatherframe.operators.keyed import broadcast_if_small, lookup, top_per_key
 from weatherframe.operators.nearest_search import LOCATION, sites_within
 
@@ -58,8 +58,7 @@ def _daily_figures() -> dict[str, Column]:
 def daily_weather(readings: DataFrame, figures: Sequence[str] | None = None) -> DataFrame:
     """Each point's daily extremes, sums, rain hours and dominant wind, or only some of them."""
     known = _daily_figures()
-    days = readings.groupBy("point_id", local_date())
-    return days.agg(*(known[name].alias(name) for name in figures or known))
+    return by_day(readings).agg(*(known[name].alias(name) for name in figures or known))
 
 
 def wind_sectors(readings: DataFrame) -> DataFrame:

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from weatherframe.catalog import FIELDS, SUN_TIMES, VARIABLES
 from weatherframe.functions import clock
 from weatherframe.operators.blocks import decode_blocks, distinct_fetches, is_usable
+from weatherframe.operators.frames import shuffle_partitions
 from weatherframe.operators.nearest_search import LOCATION
 
+CHUNK_STEPS = 2**16
+
 
 def time_axis() -> Column:
     """The wall-clock times of a usable block's steps: the start included, the end excluded."""
     first, step, n_steps = F.col("first_s"), F.col("step_s"), F.col("n_steps")
     seconds = F.sequence(first, first + F.greatest(n_steps - 1, F.lit(0)) * step, step)
-    return F.transform(F.slice(seconds, 1, n_steps), clock.from_seconds)
+    return F.transform(F.slice(seconds, 1, n_steps.cast("int")), clock.from_seconds)
 
 
 def field_vector(interval: str, name: str) -> Column:
@@ -37,17 +40,39 @@ def any_field_vector(name: Column, position: Column) -> Column:
     return F.coalesce(vector, F.array())
 
 
+def _in_chunks(blocks: DataFrame, fields: Sequence[str], chunk_steps: int) -> DataFrame:
+    """Cut long blocks into short ones, spread over all tasks. The others stay where they are."""
+    n_steps, skipped = F.col("n_steps"), F.col("_skipped")
+
+    def part_of(vector: Column) -> Column:
+        return F.slice(vector, F.least(skipped, F.size(vector)).cast("int") + 1, chunk_steps)
+
+    chunk = {
+        "first_s": F.col("first_s") + skipped * F.col("step_s"),
+        "n_steps": F.least(n_steps - skipped, F.lit(chunk_steps)),
+        "_vectors": F.struct(*(part_of(F.col("_vectors")[name]).alias(name) for name in fields)),
+    }
+    chunks = (
+        blocks.where(n_steps > chunk_steps)
+        .withColumn("_skipped", F.explode(F.sequence(F.lit(0), n_steps - 1, F.lit(chunk_steps))))
+        .withColumns(chunk)
+        .repartition(shuffle_partitions(blocks), "fetch_id", "_skipped")
+    )
+    return blocks.where(n_steps <= chunk_steps).union(chunks.drop("_skipped"))
+
+
 def expand_series(
     blocks: DataFrame,
     interval: str,
     fields: Sequence[str] | None = None,
     keep: Sequence[str] = LOCATION,
+    chunk_steps: int = CHUNK_STEPS,
 ) -> DataFrame:
     """One row per step of each usable block of an interval, with a typed column per field.
 
     ``fields`` defaults to the whole catalog, and ``keep`` names block columns to carry along.
     Repeated fetches are dropped while they are still one row each, so the expanded rows are never
-    shuffled.
+    shuffled. A block of more than ``chunk_steps`` is unpacked by many tasks.
     """
     fields = FIELDS[interval] if fields is None else fields
     vectors = blocks.where(is_usable() & (F.col("interval_name") == interval)).select(
@@ -57,7 +82,8 @@ def expand_series(
     steps = F.arrays_zip(
         time_axis().alias("local_ts"), *(F.col("_vectors")[name].alias(name) for name in fields)
     )
-    packed = distinct_fetches(vectors).select("fetch_id", *keep, steps.alias("_steps"))
+    chunks = _in_chunks(distinct_fetches(vectors), fields, chunk_steps)
+    packed = chunks.select("fetch_id", *keep, steps.alias("_steps"))
     local_date = F.to_date("local_ts").alias("local_date")
     rows = packed.select("fetch_id", *keep, F.inline_outer("_steps"))
     return rows.where(F.col("local_ts").isNotNull()).select(

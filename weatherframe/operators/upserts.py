@@ -1,15 +1,17 @@
 """Merging landed batches into stored tables, safely under repeats, late rows and stops."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weatherframe.catalog import READING_FIELDS
 from weatherframe.functions import clock
-from weatherframe.operators.history import local_date, newest_version, reading_versions
-from weatherframe.operators.keyed import lookup
+from weatherframe.operators.history import READING_KEY, VERSION_ORDER, local_date, reading_versions
+from weatherframe.operators.keyed import broadcast_if_small, last_per_key, lookup
 from weatherframe.operators.series import hourly_versions, newest_versions
 from weatherframe.storage.scratch import cached
-from weatherframe.storage.snapshots import SnapshotTable
+from weatherframe.storage.snapshots import Output, SnapshotTable, partition_values
 
 
 def arrival_batches(rows: DataFrame, arrived_at: str, n: int) -> list[DataFrame]:
@@ -26,18 +28,60 @@ def arrival_batches(rows: DataFrame, arrived_at: str, n: int) -> list[DataFrame]
     return [*batches, rows]
 
 
+def stored_like(table: SnapshotTable, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The stored rows that share their partition and these columns with one of ``rows``.
+
+    Only those partitions are scanned, and for a batch of usual size nothing stored is shuffled.
+    """
+    partitions = partition_values(rows, F.col(table.partition_by))
+    wanted = broadcast_if_small(rows.select(*columns).distinct())
+    return table.read(partitions).join(wanted, list(columns), "semi")
+
+
+def merge(
+    table: SnapshotTable, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], **note: int
+) -> None:
+    """Write one row for each key of the updates: what ``combine`` makes of them and the stored."""
+
+    def combined() -> DataFrame:
+        if not table.version:
+            return combine(updates)
+        return combine(updates.unionByName(stored_like(table, updates, table.key)))
+
+    table.upsert(combined, **note)
+
+
+def keep_newest(table: SnapshotTable, versions: DataFrame, order: Sequence[str]) -> None:
+    """Write the versions that sort after the stored one of their key, and no others."""
+
+    def winners() -> DataFrame:
+        rivals = versions.withColumn("_stored", F.lit(False))
+        if table.version:
+            stored = stored_like(table, versions, table.key)
+            rivals = rivals.unionByName(stored.withColumn("_stored", F.lit(True)))
+        newest = last_per_key(rivals, table.key, [*order, "_stored"])
+        return newest.where(~F.col("_stored")).drop("_stored")
+
+    table.upsert(winners)
+
+
+def history_table(output: Output, name: str = "history") -> SnapshotTable:
+    """A table of settled readings, stored by date."""
+    return output.table(name, partition_by="local_date", key=READING_KEY)
+
+
 def merge_readings(
     history: SnapshotTable,
     landed: DataFrame,
     columns: tuple[str, ...] = ("province", *READING_FIELDS),
-) -> list[str]:
-    """Upsert landed readings into a history partitioned by ``local_date``.
+) -> None:
+    """Upsert landed readings into a :func:`history_table`, writing only those that win.
 
     Stored rows keep their version, so the order of batches does not matter and merging one twice
-    changes nothing. Returns the dates that were rewritten.
+    changes nothing.
     """
     versions = reading_versions(landed, *columns).withColumn("local_date", local_date())
-    return history.merge(versions, newest_version)
+    keep_newest(history, versions, VERSION_ORDER)
 
 
 def merge_hourly_payloads(
@@ -56,4 +100,4 @@ def merge_hourly_payloads(
         fresh = lookup(fresh, merged.select("fetch_id"), ["fetch_id"], "anti")
     ledger.put_partition(fresh.select("fetch_id").distinct(), version + 1)
     with cached(hourly_versions(fresh)) as versions:
-        series.merge(versions, newest_versions)
+        merge(series, versions, newest_versions)

@@ -34,10 +34,10 @@ def match_observed(predictions: DataFrame, province_hours: DataFrame) -> DataFra
     return lookup(predictions, province_hours, PREDICTION_KEY, "inner")
 
 
-def match_served(observations: DataFrame, served: DataFrame) -> DataFrame:
+def match_served(observations: DataFrame, served: DataFrame, how: str = "inner") -> DataFrame:
     """Join single observations, with a ``province`` and ``local_ts``, to their prediction."""
     keyed = observations.withColumn("datetime", clock.as_text(F.col("local_ts")))
-    return lookup(keyed, served, PREDICTION_KEY, "inner")
+    return lookup(keyed, served, PREDICTION_KEY, how)
 
 
 def pairs(
@@ -77,6 +77,28 @@ def score(paired: DataFrame, by: Sequence[str], figures: Sequence[str]) -> DataF
     )
 
 
+def error_sums(matches: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per group, with the ``sums`` of its errors for every variable and model."""
+
+    def sums(variable: str, model: str) -> Column:
+        error = F.col(measure(variable, model)) - F.col(variable)
+        totals = {"n": F.count(error), "absolute": F.sum(F.abs(error)), "squared": F.sum(error**2)}
+        return record(variable=variable, model=model, **totals)
+
+    each = F.array(*(sums(variable, model) for variable, model in product(VARIABLES, MODELS)))
+    return matches.groupBy(*by).agg(each.alias("sums"))
+
+
+def score_sums(summed: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``n_pairs``, ``mae`` and ``rmse`` per variable, model and group of :func:`error_sums`."""
+    paired = summed.select(*by, F.inline("sums")).where(F.col("n") > 0)
+    return paired.groupBy(*by, "variable", "model").agg(
+        F.sum("n").alias("n_pairs"),
+        (F.sum("absolute") / F.sum("n")).alias("mae"),
+        F.sqrt(F.sum("squared") / F.sum("n")).alias("rmse"),
+    )
+
+
 def _every_model(like: DataFrame) -> DataFrame:
     combinations = ({"variable": v, "model": m} for v, m in product(VARIABLES, MODELS))
     return constant_table(like.sparkSession, combinations, "variable string, model string")
@@ -200,21 +222,18 @@ def correct_bias(
     )
 
 
-def check_claims(report_figures: DataFrame, matches: DataFrame) -> DataFrame:
+def check_claims(claims: DataFrame, matches: DataFrame) -> DataFrame:
     """Set each RMSE that a report claims beside the one measured on its run's own matches."""
-    pointer = F.format_string("/%s/%s/RMSE", "variable", "model")
-    wanted = _every_model(matches).withColumn("figure_path", pointer)
-    claims = report_figures.join(F.broadcast(wanted), "figure_path")
     by = ["run_id", "variable", "model"]
     return lookup(claims, score(pairs(matches, "run_id"), by, ["rmse"]), by).select(
         "report_id",
         "variable",
         "model",
         "run_id",
-        F.col("figure").alias("reported_rmse"),
+        "reported_rmse",
         F.zeroifnull("n_pairs").alias("n_pairs"),
         F.col("rmse").alias("measured_rmse"),
-        F.try_divide("rmse", "figure").alias("ratio"),
+        F.try_divide("rmse", "reported_rmse").alias("ratio"),
     )
 
 

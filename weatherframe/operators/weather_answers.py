@@ -1,5 +1,6 @@
 """Answering "what is the weather here?" for a table of requests from the landed replies."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +31,8 @@ _MATCHED_ON = ("request_id", "received_at", "spec_key", "problem")
 # Callers expect this suffix on the dates of a series, although the times are local.
 _SERIES_DATE_SUFFIX = "+00:00"
 
+_MAX_VALUE_BYTES = 2**31
+
 
 def match_requests(
     requests: DataFrame, payloads: DataFrame, keep: Sequence[str] = ECHOED
@@ -47,46 +50,60 @@ def match_fetched(requests: DataFrame, fetched_calls: DataFrame) -> DataFrame:
     return matched.withColumn("fetch_id", F.when(F.col("problem").isNull(), F.col("fetch_id")))
 
 
+def decode_for_answers(payloads: DataFrame) -> DataFrame:
+    """Decode blocks; one whose records would not fit into a row is ``too_large`` to be an answer.
+
+    Spark holds no value above 2 GiB. That is reached at about 200 years of hourly records.
+    """
+    record_bytes = {name: F.lit(len(json.dumps(dict.fromkeys(FIELDS[name])))) for name in FIELDS}
+    too_large = is_usable() & (F.col("n_steps") * per_interval(record_bytes) >= _MAX_VALUE_BYTES)
+    verdict = F.when(too_large, "too_large").otherwise(F.col("verdict"))
+    return decode_blocks(payloads).withColumn("verdict", verdict)
+
+
 def weather_reason() -> Column:
     """How a matched request ends, given the ``verdict`` on its reply."""
-    outcome = F.when(F.col("fetch_id").isNull(), "fetch_failed").when(is_usable(), "ok")
-    return F.coalesce("problem", outcome.otherwise("bad_block"))
+    verdict = F.col("verdict")
+    outcome = F.when(F.col("fetch_id").isNull(), "fetch_failed")
+    outcome = outcome.when(verdict.isin("ok", "too_large"), verdict).otherwise("bad_block")
+    return F.coalesce("problem", outcome)
 
 
 def with_outcome(matched: DataFrame, payloads: DataFrame) -> DataFrame:
     """Add each matched request's outcome, without the weather itself."""
-    verdicts = distinct_fetches(decode_blocks(payloads).select("fetch_id", "verdict"))
+    verdicts = distinct_fetches(decode_for_answers(payloads).select("fetch_id", "verdict"))
     judged = lookup(matched, broadcast_if_small(verdicts), ["fetch_id"])
     return classify_outcomes(judged, weather_reason())
 
 
-def _blocks_for(matched: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Decode, once each, only the replies that some request gets."""
-    replies = distinct_fetches(payloads.select("fetch_id", "interval_name", "payload").dropna())
-    return decode_blocks(replies.join(matched.select("fetch_id").distinct(), "fetch_id", "semi"))
+def blocks_for(matched: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Decode, once each, only the replies that some request gets. The others go before any sort."""
+    wanted = broadcast_if_small(matched.select("fetch_id").distinct())
+    replies = payloads.select("fetch_id", "interval_name", "payload").dropna()
+    chosen = distinct_fetches(lookup(replies, wanted, ["fetch_id"], "semi"))
+    return decode_for_answers(chosen).drop("payload")
 
 
-def _with_answer(matched: DataFrame, payloads: DataFrame, content: Column, name: str) -> DataFrame:
+def _with_answer(matched: DataFrame, blocks: DataFrame, content: Column, name: str) -> DataFrame:
     """Add each matched request's outcome and, as ``name``, the ``content`` of a usable reply.
 
     The content is computed once per reply, however many requests share it.
     """
-    rendered = _blocks_for(matched, payloads).select(
-        "fetch_id", "verdict", F.when(is_usable(), content).alias(name)
-    )
+    rendered = blocks.select("fetch_id", "verdict", F.when(is_usable(), content).alias(name))
     return classify_outcomes(salted_lookup(matched, rendered, ["fetch_id"]), weather_reason())
 
 
-def typed_answers(matched: DataFrame, payloads: DataFrame) -> DataFrame:
+def typed_answers(matched: DataFrame, blocks: DataFrame) -> DataFrame:
     """One row per matched request with its outcome and, if that is ``ok``, its ``records``."""
-    answers = _with_answer(matched, payloads, typed_records(), "records")
+    answers = _with_answer(matched, blocks, typed_records(), "records")
     in_order = answers.select("request_id", *OUTCOME, *ECHOED, "fetch_id", "records")
     return in_order.drop("fields_input")
 
 
 def answer_weather(requests: DataFrame, payloads: DataFrame) -> DataFrame:
     """Match requests to the replies that were fresh at their time, as :func:`typed_answers`."""
-    return typed_answers(checkpoint(match_requests(requests, payloads)), payloads)
+    matched = checkpoint(match_requests(requests, payloads))
+    return typed_answers(matched, blocks_for(matched, payloads))
 
 
 def _record_dates() -> Column:
@@ -118,13 +135,13 @@ def json_records() -> Column:
     return per_interval({interval: rendered(interval) for interval in FIELDS})
 
 
-def weather_responses(matched: DataFrame, payloads: DataFrame) -> DataFrame:
+def weather_responses(matched: DataFrame, blocks: DataFrame) -> DataFrame:
     """One line of JSON per matched request, with its outcome, ``data`` and ``meta``.
 
     ``data`` has other fields for each interval, so it is spliced in as finished text. The
     requested fields are echoed in ``meta`` and do not narrow ``data``.
     """
-    answers = resolve_fields(_with_answer(matched, payloads, json_records(), "data"))
+    answers = resolve_fields(_with_answer(matched, blocks, json_records(), "data"))
     meta = record(
         latitude=F.col("latitude"),
         longitude=F.col("longitude"),
@@ -152,7 +169,7 @@ def project_fields(requests: DataFrame, payloads: DataFrame) -> DataFrame:
 
     catalog = catalog_fields(F.col("interval_name"))
     vectors = F.transform(catalog, any_field_vector).alias("vectors")
-    usable = _blocks_for(wanted, payloads).where(is_usable())
+    usable = blocks_for(wanted, payloads).where(is_usable())
     blocks = usable.select("fetch_id", "interval_name", time_axis().alias("local_ts"), vectors)
 
     def with_vector(name: Column) -> Column:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weatherframe.catalog import READING_FIELDS, VARIABLES
 from weatherframe.operators import heat, rain, rain_systems, rollups
-from weatherframe.plans.inputs import observed_weather, settled_readings
+from weatherframe.operators.history import settle_by_day
+from weatherframe.plans.inputs import landed_versions, observed_weather, settled_readings
 from weatherframe.sources.tables import read_table
 from weatherframe.storage.snapshots import Output
 
@@ -28,7 +29,7 @@ def hourly_to_daily_rollup(
     complete the day is, and the dominant wind is the bearing of the summed wind vectors.
     """
     fields = (name for name in READING_FIELDS if name not in _NOT_ROLLED_UP)
-    days = rollups.daily_weather(settled_readings(spark, data_dir, *fields))
+    days = rollups.daily_weather(settle_by_day(landed_versions(spark, data_dir, *fields)))
     return Output(spark, output_dir).table("daily").replace(days).read()
 
 
@@ -89,7 +90,7 @@ def rolling_rain_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per reading. Windows go by the clock, and the counts show how many values each holds.
     """
-    return rain.rolling_totals(settled_readings(spark, data_dir, "precipitation"))
+    return rain.rolling_totals(landed_versions(spark, data_dir, "precipitation"))
 
 
 def rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:

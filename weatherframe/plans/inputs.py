@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from weatherframe.catalog import MODELS, PREDICTION_KEY, VARIABLES
-from weatherframe.operators.history import latest_readings
+from weatherframe.operators.history import latest_readings, uncrowded_versions
 from weatherframe.operators.predictions import measure, served_predictions
 from weatherframe.operators.requests import default_coordinates
 from weatherframe.operators.rollups import province_hours
@@ -23,6 +23,11 @@ def settled_readings(spark: SparkSession, data_dir: str, *columns: str) -> DataF
     return latest_readings(read_table(spark, data_dir, "hourly_readings"), *columns)
 
 
+def landed_versions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The versions of every reading, for a job that settles them within its own shuffle."""
+    return uncrowded_versions(read_table(spark, data_dir, "hourly_readings"), *columns)
+
+
 def observed_weather(
     spark: SparkSession, data_dir: str, variables: Sequence[str] = VARIABLES
 ) -> DataFrame:

@@ -107,7 +107,7 @@ def merge_latest_hourly_values(
     Keeps ``latest_hourly_values`` and the ledger ``merged_fetches``, a batch at a time.
     """
     output = Output(spark, output_dir)
-    latest = output.table("latest_hourly_values", partition_by="local_date")
+    latest = output.table("latest_hourly_values", "local_date", key=[*LOCATION, "local_ts"])
     ledger = output.table("merged_fetches", partition_by="series_version")
     payloads = read_table(spark, data_dir, "weather_payloads")
     for batch in arrival_batches(payloads, "fetched_at", n_batches):

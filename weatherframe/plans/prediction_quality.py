@@ -11,7 +11,7 @@ from weatherframe.operators.nearest import nearest_province
 from weatherframe.operators.nearest_search import LOCATION
 from weatherframe.operators.predictions import predictions_per_run
 from weatherframe.plans.inputs import observed_weather, served, served_matches, settled_readings
-from weatherframe.sources.model_reports import report_figures
+from weatherframe.sources.model_reports import claimed_errors
 from weatherframe.sources.tables import read_table
 from weatherframe.storage.snapshots import Output
 
@@ -125,7 +125,7 @@ def reported_versus_measured_error(spark: SparkSession, data_dir: str) -> DataFr
     means that the run did worse than it claimed.
     """
     reports = read_table(spark, data_dir, "model_reports").drop("written_at")
-    return verification.check_claims(report_figures(reports), _run_matches(spark, data_dir))
+    return verification.check_claims(claimed_errors(reports), _run_matches(spark, data_dir))
 
 
 def provider_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weatherframe.catalog import MEASURES, PREDICTION_KEY
 from weatherframe.operators import deliveries, predictions
-from weatherframe.operators.frames import on_all_cores
+from weatherframe.operators.frames import constant_table, on_all_cores
 from weatherframe.operators.keyed import broadcast_if_small
 from weatherframe.operators.outcomes import OUTCOME
 from weatherframe.operators.prediction_answers import (
@@ -15,14 +15,16 @@ from weatherframe.operators.prediction_answers import (
     answer_predictions,
     is_unanswered,
     lookup_predictions,
+    prepare_requests,
     write_responses,
 )
 from weatherframe.sources.model_reports import read_model_reports, report_figures
-from weatherframe.sources.prediction_files import FILE_ORDER, parse_deliveries, read_predictions
-from weatherframe.sources.tables import read_parquet, read_table, table_path
+from weatherframe.sources.prediction_files import FILE_ORDER, read_predictions
+from weatherframe.sources.tables import doubles, read_parquet, read_table, table_path
 from weatherframe.sources.text_folders import lay_out
-from weatherframe.storage.scratch import checkpoint
-from weatherframe.storage.snapshots import Output
+from weatherframe.storage.snapshots import Output, SnapshotTable
+
+_SERVED = f"province string, datetime string, file_id bigint, {doubles(MEASURES)}"
 
 
 def _answers(spark: SparkSession, data_dir: str, date_style: str = "standard") -> DataFrame:
@@ -57,14 +59,14 @@ def answer_prediction_requests(
 
 
 def export_prediction_responses(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, date_style: str = "standard"
 ) -> DataFrame:
     """Write the document that each caller gets as JSON Lines, and return what was written.
 
     One row per request: its outcome, ``data`` nested by variable and model or null on error, and
-    ``meta``, which echoes the request as it was understood.
+    ``meta``, which echoes the request as it was understood and names the key that was looked up.
     """
-    return write_responses(_answers(spark, data_dir), Output(spark, output_dir)).read()
+    return write_responses(_answers(spark, data_dir, date_style), Output(spark, output_dir)).read()
 
 
 def _report_load(files_by_kind: dict[str, DataFrame], output: Output) -> None:
@@ -92,6 +94,7 @@ def answer_from_folders(
     reports_dir: str,
     output_dir: str | None = None,
     sites_path: str | None = None,
+    date_style: str = "standard",
 ) -> DataFrame:
     """Load folders of prediction CSV files and accuracy reports, and answer requests from them.
 
@@ -110,7 +113,7 @@ def answer_from_folders(
 
     requests = on_all_cores(read_parquet(spark, requests_path, "prediction_requests"), "request_id")
     sites = read_parquet(spark, sites_path, "provinces") if sites_path else None
-    answers = answer_predictions(requests, loaded.rows, sites, FILE_ORDER)
+    answers = answer_predictions(requests, loaded.rows, sites, FILE_ORDER, date_style)
     answers = output.table("answers").replace(answers).read()
     write_responses(answers, output)
     line_no = F.col("line_no").cast("int")
@@ -126,7 +129,7 @@ def _report_folder(spark: SparkSession, data_dir: str) -> str:
 
 
 def answer_from_prediction_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, date_style: str = "standard"
 ) -> DataFrame:
     """Unpack the delivered files and reports into folders, and run the service from those.
 
@@ -140,9 +143,64 @@ def answer_from_prediction_files(
         _report_folder(spark, data_dir),
         output_dir,
         table_path(data_dir, "provinces"),
+        date_style,
     )
 
 
+def answer_from_store(
+    spark: SparkSession,
+    requests_path: str,
+    store_dir: str,
+    output_dir: str | None = None,
+    sites_path: str | None = None,
+    date_style: str = "free_text",
+) -> DataFrame:
+    """Answer one batch of requests from a stored prediction table, which is only read.
+
+    The store is the ``served_predictions`` of ``merge_prediction_deliveries`` or the
+    ``prediction_store`` of ``publish_prediction_store``. If it is missing or empty, valid requests
+    are ``not_ready``. ``file_id`` names the delivery that answered, if one did. Without
+    ``sites_path`` the built-in provinces are used. Writes ``answers`` and ``responses``.
+    """
+    output, store = Output(spark, output_dir), SnapshotTable(spark, store_dir)
+    served = constant_table(spark, [], _SERVED)
+    if store.version:
+        served = served.unionByName(store.read(), allowMissingColumns=True).select(*served.columns)
+    requests = on_all_cores(read_parquet(spark, requests_path, "prediction_requests"), "request_id")
+    sites = read_parquet(spark, sites_path, "provinces") if sites_path else None
+    prepared = prepare_requests(requests, sites, date_style)
+    answers = lookup_predictions(prepared, served, ready=not served.isEmpty())
+    answers = output.table("answers").replace(answers).read()
+    write_responses(answers, output)
+    return answers.select("request_id", *OUTCOME, *served.columns)
+
+
+def answer_from_prediction_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, date_style: str = "free_text"
+) -> DataFrame:
+    """Bring the prediction store up to date once, and serve both request tables from it.
+
+    One row per request of ``prediction_requests`` and of ``worded_requests``, with that table as
+    its ``source``. Keeps the tables of ``merge_prediction_deliveries``, and under each source's
+    name those of ``answer_from_store``.
+    """
+    output = Output(spark, output_dir)
+    merge_prediction_deliveries(spark, data_dir, output.root)
+
+    def serve(source: str) -> DataFrame:
+        answers = answer_from_store(
+            spark,
+            table_path(data_dir, source),
+            output.path("served_predictions"),
+            output.path(source),
+            table_path(data_dir, "provinces"),
+            date_style,
+        )
+        return answers.select(F.lit(source).alias("source"), "*")
+
+    return serve("prediction_requests").union(serve("worded_requests"))
+
+
 def load_prediction_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -228,22 +286,19 @@ def merge_prediction_deliveries(
     One row per key, whose ``outcome`` is ``kept``, ``updated`` or ``inserted``. The first line of
     the latest file replaces a row whole, nulls included.
 
-    The first run fills ``served_predictions`` from the loaded ones. Every run then rewrites only
-    the dates that deliveries reach, and lists ``rejected_files``.
+    Keeps ``served_predictions`` and ``rejected_files``. Each run takes in only the predictions that
+    were loaded and the files that were delivered since the last, and writes only their keys.
     """
     output = Output(spark, output_dir)
-    served = output.table("served_predictions", partition_by="target_date")
-    if not served.version:
-        served.replace(deliveries.as_stored(read_table(spark, data_dir, "predictions_raw")))
-    files = read_table(spark, data_dir, "prediction_files")
-    output.table("rejected_files").replace(parse_deliveries(files).rejected)
-    served.merge(checkpoint(deliveries.as_updates(files)), deliveries.newest_delivery)
+    served = output.table("served_predictions", partition_by="target_date", key=PREDICTION_KEY)
+    deliveries.merge_loaded(served, read_table(spark, data_dir, "predictions_raw"))
+    deliveries.merge_delivered(served, read_table(spark, data_dir, "prediction_files"), output)
     merged = deliveries.with_merge_outcome(served.read())
     return merged.select(*PREDICTION_KEY, "outcome", "file_id", *MEASURES)
 
 
 def reanswer_after_reload(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, date_style: str = "standard"
 ) -> DataFrame:
     """Once new files are delivered, answer again the requests that had found no prediction.
 
@@ -253,7 +308,7 @@ def reanswer_after_reload(
     Writes all first answers to ``answers``, those without a prediction as a partition of their
     own, and then replaces just that partition.
     """
-    first = _answers(spark, data_dir).select(
+    first = _answers(spark, data_dir, date_style).select(
         *ANSWER,
         F.lit(None).cast("long").alias("file_id"),
         is_unanswered().cast("long").alias("n_retries"),

@@ -66,13 +66,16 @@ def normalize_request_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("request_id", "target_date", "day_first_date")
 
 
-def parse_free_text_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_free_text_dates(
+    spark: SparkSession, data_dir: str, table: str = "prediction_requests"
+) -> DataFrame:
     """Read request dates in everyday wording: weekdays, ordinals, partial and relative dates.
 
     One row per request, with the kind of ``wording`` that it was read as. This shows which requests
-    the service's stricter formats turn away although their meaning is clear.
+    the service's stricter formats turn away although their meaning is clear. ``table`` may also be
+    ``worded_requests``.
     """
-    read = read_free_text_dates(read_table(spark, data_dir, "prediction_requests"))
+    read = read_free_text_dates(read_table(spark, data_dir, table))
     return read.select("request_id", "date_input", "target_date", "wording")
 
 

@@ -8,7 +8,9 @@ SELECT request_id, status, code, reason,
     {'client_request': {
         'latitude': l.latitude, 'longitude': l.longitude,
         'date_input': date_input, 'hour_input': hour_input,
-        'fields_requested': coalesce(fields_input, 'all'), 'province_matched': province}} AS meta
+        'fields_requested': coalesce(fields_input, 'all'), 'province_matched': province},
+     'looked_up': CASE WHEN reason IN ('ok', 'not_found', 'not_ready')
+        THEN struct_pack(province, datetime) END} AS meta
 FROM answer_prediction_requests
 JOIN prediction_requests USING (request_id)
 JOIN request_locations l USING (request_id)

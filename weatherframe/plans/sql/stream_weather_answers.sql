@@ -1 +1 @@
-SELECT request_id, status, code, reason, fetch_id, n_steps AS n_records FROM weather_outcomes
+SELECT request_id, status, code, reason, fetch_id, n_steps::INT AS n_records FROM weather_outcomes

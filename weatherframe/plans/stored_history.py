@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherframe.catalog import READING_FIELDS, VARIABLES
-from weatherframe.operators import history, quality
+from weatherframe.operators import backfill, history, quality
 from weatherframe.operators.history import READING_KEY
-from weatherframe.operators.upserts import arrival_batches, merge_readings
-from weatherframe.plans.inputs import settled_readings
+from weatherframe.operators.upserts import arrival_batches, history_table, merge_readings
+from weatherframe.plans.inputs import landed_versions, settled_readings
 from weatherframe.sources.tables import read_table
 from weatherframe.storage.scratch import cached
 from weatherframe.storage.snapshots import Output
@@ -20,10 +20,10 @@ def upsert_hourly_readings(
 ) -> DataFrame:
     """Merge landed readings that repeat, come late and correct each other into ``history``.
 
-    One row per point and hour: the version that landed last, whole. Each batch rewrites only the
-    dates that it reaches, and merging rows again or in another order gives the same table.
+    One row per point and hour: the version that landed last, whole. Each batch writes only the
+    versions that win, and merging rows again or in another order gives the same table.
     """
-    stored = Output(spark, output_dir).table("history", partition_by="local_date")
+    stored = history_table(Output(spark, output_dir))
     landed = read_table(spark, data_dir, "hourly_readings")
     for batch in arrival_batches(landed, "landed_at", n_batches):
         merge_readings(stored, batch)
@@ -32,6 +32,32 @@ def upsert_hourly_readings(
     )
 
 
+def backfill_hourly_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start_date: date = date(2026, 3, 1),
+    end_date: date = date(2026, 5, 9),
+) -> DataFrame:
+    """Complete each point's history from landed archive replies, and list the calls still needed.
+
+    One row per point and run of dates that are all complete, with 24 hours, or all incomplete. Its
+    hours are counted as stored, filled from the archive, or missing. Both dates are included.
+
+    Writes ``completed_history``, in which no reading is changed, the runs as ``coverage``, and one
+    of the ``archive_calls`` for each incomplete run.
+    """
+    output = Output(spark, output_dir)
+    points = read_table(spark, data_dir, "weather_points")
+    archive = backfill.archive_rows(read_table(spark, data_dir, "weather_payloads"), points)
+    completed = backfill.complete_history(read_table(spark, data_dir, "hourly_readings"), archive)
+    stored = output.table("completed_history", partition_by="local_date").replace(completed)
+    found = backfill.coverage_runs(stored.read(), points, start_date, end_date)
+    coverage = output.table("coverage").replace(found).read()
+    output.table("archive_calls").replace(backfill.archive_calls(coverage, points))
+    return coverage
+
+
 def select_date_window(
     spark: SparkSession,
     data_dir: str,
@@ -87,7 +113,8 @@ def collect_history_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per point and date, in the shape in which it is served. Missing hours get no entry.
     """
-    return history.collect_records(settled_readings(spark, data_dir, *VARIABLES))
+    versions = landed_versions(spark, data_dir, *VARIABLES)
+    return history.collect_records(history.settle_by_day(versions))
 
 
 def fill_hourly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from weatherframe.catalog import MEASURES, READING_FIELDS
 from weatherframe.operators.frames import constant_table
 from weatherframe.sources.provinces import provinces
 from weatherframe.sources.tables import doubles, read_parquet, read_table
+from weatherframe.storage.folders import Folder
 from weatherframe.storage.snapshots import Output
 from weatherframe.streaming import predictions, readings, weather
 from weatherframe.streaming.runner import catch_up, stream_csv_inbox, stream_table
@@ -57,7 +58,11 @@ def _kept(output: Output, name: str) -> DataFrame:
 
 
 def stream_prediction_answers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = N_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_batches: int = N_BATCHES,
+    date_style: str = "standard",
 ) -> DataFrame:
     """Answer prediction requests as they arrive, each exactly once.
 
@@ -67,12 +72,17 @@ def stream_prediction_answers(
     requests = stream_table(spark, data_dir, "prediction_requests", output, n_batches)
     loaded = read_table(spark, data_dir, "predictions_raw")
     sites = read_table(spark, data_dir, "provinces")
-    catch_up(predictions.answer_requests(requests, loaded, sites, output))
-    return spark.read.schema(_ANSWER).parquet(output.path("answer_log"))
+    catch_up(predictions.answer_requests(requests, loaded, sites, output, date_style))
+    log, no_rows = Folder(spark, output.path("answer_log")), constant_table(spark, [], _ANSWER)
+    return spark.read.schema(_ANSWER).parquet(log.path).drop("batch") if log.exists() else no_rows
 
 
 def stream_request_windows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = N_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_batches: int = N_BATCHES,
+    date_style: str = "standard",
 ) -> DataFrame:
     """Count prediction requests per province in sliding one-hour windows, to show surges.
 
@@ -81,7 +91,7 @@ def stream_request_windows(
     output = Output(spark, output_dir)
     requests = stream_table(spark, data_dir, "prediction_requests", output, n_batches)
     sites = read_table(spark, data_dir, "provinces")
-    catch_up(predictions.count_request_windows(requests, sites, output))
+    catch_up(predictions.count_request_windows(requests, sites, output, date_style))
     return _kept(output, "request_windows")
 
 

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 
 from weatherframe.catalog import SPEC
 from weatherframe.functions import clock
-from weatherframe.operators import weather_answers
+from weatherframe.operators import ingestion, weather_answers
 from weatherframe.operators.blocks import distinct_fetches
 from weatherframe.operators.fetch_plan import plan_fetches
 from weatherframe.operators.reply_cache import TTL_S, match_cached
 from weatherframe.operators.requests import TIME_ZONE, build_fetch_specs, distinct_calls
-from weatherframe.sources.live_provider import LiveProvider
+from weatherframe.sources.live_provider import CONNECTIONS, LiveProvider
 from weatherframe.sources.replies import RecordedReplies, fetch_weather
 from weatherframe.sources.tables import read_table
 from weatherframe.storage.scratch import checkpoint
-from weatherframe.storage.snapshots import Output
+from weatherframe.storage.snapshots import Output, SnapshotTable
 
 _CALL = ("first_request_id", *SPEC)
 _FETCHED_CALL = (*_CALL, "n_requests", "n_tries", "outcome", "fetch_id", "payload_chars")
@@ -26,21 +26,23 @@ _FETCHED_CALL = (*_CALL, "n_requests", "n_tries", "outcome", "fetch_id", "payloa
 def _respond(matched: DataFrame, payloads: DataFrame, output: Output) -> DataFrame:
     """Write the responses to matched requests, and return the same answers as typed rows."""
     matched = checkpoint(matched)
-    responses = weather_answers.weather_responses(matched, payloads)
+    blocks = checkpoint(weather_answers.blocks_for(matched, payloads))
+    responses = weather_answers.weather_responses(matched, blocks)
     output.table("responses", file_format="text").replace(responses)
-    return weather_answers.typed_answers(matched, payloads)
+    return weather_answers.typed_answers(matched, blocks)
 
 
-def _fetch_recorded(requests: DataFrame, payloads: DataFrame, output: Output) -> DataFrame:
-    calls = checkpoint(distinct_calls(requests))
-    return fetch_weather(calls, RecordedReplies(payloads), output.path("attempts"))
-
-
-def _fetch_live(requests: DataFrame, provider: LiveProvider, output: Output) -> DataFrame:
-    calls = checkpoint(distinct_calls(requests))
+def _fetch(
+    spark: SparkSession, data_dir: str, landing_dir: str, live: bool, **options: int
+) -> DataFrame:
+    """Make the requests' calls to the live provider or to the recorded replies."""
+    calls = checkpoint(distinct_calls(read_table(spark, data_dir, "weather_requests")))
+    if not live:
+        recorded = RecordedReplies(read_table(spark, data_dir, "weather_payloads"))
+        return fetch_weather(calls, recorded, landing_dir)
     now = clock.wall_time(datetime.now(ZoneInfo(TIME_ZONE)))
     expired = clock.seconds_between(F.col("fetched_at"), now) >= TTL_S
-    return fetch_weather(calls, provider, output.path("attempts"), expired=expired)
+    return fetch_weather(calls, LiveProvider(**options), landing_dir, expired=expired)
 
 
 def answer_weather_requests(
@@ -71,10 +73,7 @@ def fetch_and_answer_weather(
     """
     output = Output(spark, output_dir)
     requests = read_table(spark, data_dir, "weather_requests")
-    if live:
-        calls = _fetch_live(requests, LiveProvider(), output)
-    else:
-        calls = _fetch_recorded(requests, read_table(spark, data_dir, "weather_payloads"), output)
+    calls = _fetch(spark, data_dir, output.path("attempts"), live)
     matched = weather_answers.match_fetched(requests, calls)
     return _respond(matched, output.table("attempts").read(), output)
 
@@ -100,22 +99,47 @@ def fetch_weather_with_retries(
 
     Every try lands in ``attempts``. Another run with the same output repeats only the failures.
     """
-    requests = read_table(spark, data_dir, "weather_requests")
-    payloads = read_table(spark, data_dir, "weather_payloads")
-    return _fetch_recorded(requests, payloads, Output(spark, output_dir)).select(*_FETCHED_CALL)
+    landing_dir = Output(spark, output_dir).path("attempts")
+    return _fetch(spark, data_dir, landing_dir, live=False).select(*_FETCHED_CALL)
 
 
 def fetch_live_weather(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, connections: int = 8
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    connections: int = CONNECTIONS,
 ) -> DataFrame:
     """Make each distinct call to the live provider, which sends it the requested coordinates.
 
-    Every try lands in ``attempts``, which has the columns of ``weather_payloads``. Another run
-    with the same output reuses the replies that are under an hour old.
+    Every call gets all its tries, at most ``connections`` at a time. They land in ``attempts`` in
+    chunks. Another run with the same output reuses the replies that are under an hour old.
     """
-    requests = read_table(spark, data_dir, "weather_requests")
-    provider = LiveProvider(connections=connections)
-    return _fetch_live(requests, provider, Output(spark, output_dir)).select(*_FETCHED_CALL)
+    landing_dir = Output(spark, output_dir).path("attempts")
+    ended = _fetch(spark, data_dir, landing_dir, live=True, connections=connections)
+    return ended.select(*_FETCHED_CALL)
+
+
+def ingest_fetched_weather(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+    live: bool = False,
+) -> DataFrame:
+    """Fetch each distinct call, and unpack the replies into one typed table per interval.
+
+    One row per usable reply and time step, with its fields' values in catalog order. The replies
+    are the recorded ones, or with ``live`` the provider's. They land under ``landing_dir``, by
+    default as ``attempts``.
+
+    Keeps ``daily_series``, ``hourly_series``, ``minutely_15_series`` and ``snapshots``, and lists
+    ``failed_calls`` and ``replies_quarantine``. Another run fetches and unpacks only what is new.
+    """
+    output = Output(spark, output_dir)
+    landing = SnapshotTable(spark, landing_dir or output.path("attempts"))
+    ended = checkpoint(_fetch(spark, data_dir, landing.root, live).select(*_FETCHED_CALL))
+    ingestion.unpack_new_replies(landing, ended, output)
+    return ingestion.ingested_steps(output)
 
 
 def refresh_weather_cache(

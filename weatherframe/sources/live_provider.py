@@ -3,8 +3,12 @@
 import json
 import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import islice
+from threading import Semaphore
 from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import urlencode
@@ -27,6 +31,9 @@ ENDPOINT_URLS = {
 }
 _STEP_S = {"daily": 86400, "hourly": 3600, "minutely_15": 900}
 
+CONNECTIONS = 32
+
+_CALLS_PER_CONNECTION = 16
 _PARAMETERS = ("latitude", "longitude", "start_date", "end_date", "forecast_days", "past_days")
 _TIMEOUT_S = 10
 _TRIES = "array<struct<fetched_at:timestamp_ntz,http_status:int,error_text:string,payload:string>>"
@@ -92,23 +99,26 @@ def http_transport(call: dict, open_url: Callable = urlopen) -> Reply:
 
 @dataclass(frozen=True)
 class LiveProvider:
-    """A source of replies that calls ``transport`` from at most ``connections`` tasks at a time.
+    """A source of replies that keeps at most ``connections`` tries of ``transport`` under way.
 
-    A task that gets no answer at all to ``give_up_after`` calls in a row takes the provider to be
-    down and fails its other calls at once. The next run picks them up.
+    Every call gets all its tries. One that waits for its next try holds no connection, so an
+    outage does not hold up the calls behind it. Replies land about ``calls_per_landing`` at a time.
     """
 
     transport: Callable[[dict], Reply] = http_transport
-    connections: int = 8
-    give_up_after: int = 2
+    connections: int = CONNECTIONS
+    calls_per_landing: int = 10_000
     sleep: Callable[[float], None] = time.sleep
 
-    def tries(self, call: dict, policy: RetryPolicy) -> list[Reply]:
+    def tries(
+        self, call: dict, policy: RetryPolicy, connection: AbstractContextManager = nullcontext()
+    ) -> list[Reply]:
         """Make one call, repeating it as the policy allows. An exception is a failed try."""
         replies = []
         while True:
             try:
-                reply = self.transport(call)
+                with connection:
+                    reply = self.transport(call)
             except Exception as error:
                 reply = Reply(error_text=f"{type(error).__name__}: {error}")
             replies.append(reply)
@@ -118,22 +128,25 @@ class LiveProvider:
             self.sleep(policy.wait_s(len(replies)))
 
     def attempts(self, calls: DataFrame, policy: RetryPolicy) -> DataFrame:
+        n_tasks = min(self.connections, calls.sparkSession.sparkContext.defaultParallelism)
+        per_task = self.connections // n_tasks
+
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            silent_calls = 0
-            for batch in batches:
-                for position, call in enumerate(batch.to_pylist()):
-                    began = datetime.now(ZoneInfo(TIME_ZONE)).replace(tzinfo=None)
-                    if silent_calls < self.give_up_after:
-                        replies = self.tries(call, policy)
-                    else:
-                        replies = [Reply(error_text="not sent: the provider is unreachable")]
-                    answered = any(reply.http_status is not None for reply in replies)
-                    silent_calls = 0 if answered else silent_calls + 1
-                    tries = pa.array([[(began, *reply) for reply in replies]], _TRIES_IN_ARROW)
-                    yield batch.slice(position, 1).append_column("tries", tries)
+            connection, n_threads = Semaphore(per_task), per_task * _CALLS_PER_CONNECTION
+
+            def timed_tries(call: dict) -> list[tuple]:
+                began = datetime.now(ZoneInfo(TIME_ZONE)).replace(tzinfo=None)
+                return [(began, *reply) for reply in self.tries(call, policy, connection)]
+
+            with ThreadPoolExecutor(n_threads) as pool:
+                for batch in batches:
+                    results = pool.map(timed_tries, batch.to_pylist())
+                    for start in range(0, len(batch), n_threads):
+                        tries = pa.array(islice(results, n_threads), _TRIES_IN_ARROW)
+                        yield batch.slice(start, n_threads).append_column("tries", tries)
 
         schema = calls.withColumn("tries", F.lit(None).cast(_TRIES)).schema
-        fetched = calls.repartition(self.connections, "spec_key").mapInArrow(fetch, schema)
+        fetched = calls.repartition(n_tasks, "spec_key").mapInArrow(fetch, schema)
         tries = fetched.select(*calls.columns, F.posexplode("tries").alias("earlier", "reply"))
         numbered = tries.select(*calls.columns, (F.col("earlier") + 1).alias("attempt"), "reply.*")
         fetch_id = F.xxhash64("spec_key", "fetched_at", "attempt")

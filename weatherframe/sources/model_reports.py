@@ -1,17 +1,20 @@
 """Accuracy reports: JSON documents of no fixed shape in which runs describe their own errors."""
 
 import json
+import re
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherframe.functions.json_text import is_intact, parse_in_envelope
-from weatherframe.operators.frames import with_costly_column
+from weatherframe.catalog import MODELS, VARIABLES
+from weatherframe.functions.json_text import count_members, fitting_members, is_well_formed
+from weatherframe.operators.frames import as_rows, record, with_costly_column
 from weatherframe.sources.text_folders import id_in_path, read_texts
 
 _JSON_WHITESPACE = " \t\r\n"
+_BRACKET_OR_SCALAR = r'[][{}]|"(?:[^"\\]|\\.)*"|[^][{}",:\s]+'
 
 
 def read_model_reports(spark: SparkSession, location: str, missing_ok: bool = False) -> DataFrame:
@@ -19,9 +22,9 @@ def read_model_reports(spark: SparkSession, location: str, missing_ok: bool = Fa
 
     A file is ``readable`` if it is exactly one well-formed JSON value.
     """
-    files = read_texts(spark, location, whole_files=True, missing_ok=missing_ok)
-    parsed = files.withColumn("envelope", parse_in_envelope(F.col("text"), "string"))
-    checked = with_costly_column(parsed, "readable", is_intact(F.col("envelope")))
+    texts = read_texts(spark, location, whole_files=True, missing_ok=missing_ok)
+    files = texts.groupBy("path").agg(F.max("text").alias("text"))
+    checked = with_costly_column(files, "readable", is_well_formed(F.col("text")))
     content = F.when(F.col("readable"), F.btrim("text", F.lit(_JSON_WHITESPACE))).otherwise("{}")
     report = F.col("report")
     is_object, is_array = report.startswith("{"), report.startswith("[")
@@ -30,28 +33,46 @@ def read_model_reports(spark: SparkSession, location: str, missing_ok: bool = Fa
         "path",
         "readable",
         F.when(is_object, "object").when(is_array, "array").otherwise("scalar").alias("shape"),
-        F.when(is_object, F.array_size(F.array_distinct(F.json_object_keys(report))))
-        .when(is_array, F.json_array_length(report))
-        .otherwise(0)
-        .alias("n_members"),
+        count_members(report).alias("n_members"),
         "report",
     )
 
 
+def claimed_errors(reports: DataFrame) -> DataFrame:
+    """One row per number that a well-formed ``json_text`` holds under variable, model and RMSE."""
+    by_model = ",".join(f"{model}:struct<RMSE:double>" for model in MODELS)
+    layout = ",".join(f"{variable}:struct<{by_model}>" for variable in VARIABLES)
+    parsed = with_costly_column(reports, "json_text", fitting_members(F.col("json_text"), layout))
+    claims = as_rows(
+        record(variable=name, model=model, reported_rmse=F.col("json_text")[name][model]["RMSE"])
+        for name in VARIABLES
+        for model in MODELS
+    )
+    return parsed.select("*", claims).drop("json_text").where(F.col("reported_rmse").isNotNull())
+
+
 def _pointer_step(name: str) -> str:
     """A member name as JSON Pointer (RFC 6901) spells it, safe to store as UTF-8."""
     return name.replace("~", "~0").replace("/", "~1").encode(errors="replace").decode()
 
 
-def _refuse(word: str) -> None:
-    raise ValueError(f"{word} is not JSON")
+def _load_without_recursion(text: str) -> object:
+    """Read well-formed JSON that is nested more deeply than the standard library can follow."""
+    unfinished = [[]]
+    for token in re.findall(_BRACKET_OR_SCALAR, text):
+        if token in ("[", "{"):
+            unfinished.append([])
+            continue
+        value = unfinished.pop() if token in ("]", "}") else json.loads(token, parse_int=float)
+        unfinished[-1].append(dict(zip(value[::2], value[1::2])) if token == "}" else value)
+    return unfinished[0][0]
 
 
-def _numbers_in(text: str | None) -> Iterator[dict]:
+def _numbers_in(text: str) -> Iterator[dict]:
     try:
-        pending = [("", json.loads(text or "", parse_int=float, parse_constant=_refuse))]
-    except (ValueError, RecursionError):
-        return
+        pending = [("", json.loads(text, parse_int=float))]
+    except RecursionError:
+        pending = [("", _load_without_recursion(text))]
     while pending:
         path, value = pending.pop()
         if isinstance(value, float):
@@ -73,4 +94,5 @@ def report_figures(reports: DataFrame) -> DataFrame:
         return texts.map(lambda text: list(_numbers_in(text)))
 
     identity = [name for name in reports.columns if name != "json_text"]
-    return reports.select(*identity, F.inline(figures("json_text")))
+    well_formed = F.when(is_well_formed(F.col("json_text")), F.col("json_text")).otherwise("{}")
+    return reports.select(*identity, F.inline(figures(well_formed)))

@@ -88,15 +88,17 @@ def parse_deliveries(deliveries: DataFrame) -> LoadedFiles:
 
 def _index_splits(lines: DataFrame) -> DataFrame:
     """Per split of a file: the file's layout, and the ``_shift`` from ``_row`` to line number."""
-    splits = lines.groupBy("path", "split").agg(
+    splits = lines.groupBy("_file", "split").agg(
+        F.max("path").alias("path"),
         F.min("_row").alias("_first_row"),
         F.min_by("text", "_row").alias("_first_line"),
         F.count("_row").alias("_n_lines"),
     )
-    in_file = Window.partitionBy("path").orderBy("split")
+    in_file = Window.partitionBy("_file").orderBy("split")
     lines_before = F.sum("_n_lines").over(in_file) - F.col("_n_lines")
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    located = splits.select(
+    located = splits.withColumn("path", F.max("path").over(whole_file)).select(
+        "_file",
         "path",
         "split",
         id_in_path("file_id").alias("file_id"),
@@ -116,11 +118,14 @@ def read_predictions(spark: SparkSession, location: str, missing_ok: bool = Fals
     # Empty lines draw no id, so the others are numbered without gaps within a split.
     row = F.when(~F.col("text").isin("", "\r"), F.monotonically_increasing_id())
     text = F.regexp_replace("text", r"\r\z", "")
+    # Lines know their file by a short key. Only its row without a text keeps the path.
+    file = {"_file": F.xxhash64("path"), "path": F.when(F.col("text").isNull(), F.col("path"))}
     # Where Spark splits a file depends on the executors at hand, so it must happen only once.
-    lines = checkpoint(texts.withColumns({"_row": row, "text": text}))
+    lines = checkpoint(texts.withColumns({"_row": row, "text": text, **file}))
     index = broadcast_if_small(_index_splits(lines))
 
-    numbered = lookup(lines, index.where(F.col("problem").isNull()), ["path", "split"], "inner")
+    usable = index.where(F.col("problem").isNull())
+    numbered = lookup(lines.drop("path"), usable, ["_file", "split"], "inner")
     numbered = numbered.withColumn("line_no", F.col("_row") + F.col("_shift"))
     rows = _typed_rows(numbered.where(F.col("line_no") > 0), list(FILE_ORDER))
     return LoadedFiles(rows, index.where(F.col("split") == 0).select("file_id", "path", "problem"))

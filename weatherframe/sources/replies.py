@@ -1,5 +1,6 @@
 """Fetching weather with retries, from any source of replies."""
 
+import math
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -10,6 +11,7 @@ from weatherframe.catalog import SPEC
 from weatherframe.operators.blocks import distinct_fetches
 from weatherframe.operators.keyed import broadcast_if_small, last_per_key, lookup, top_per_key
 from weatherframe.operators.requests import spec_key
+from weatherframe.storage.scratch import checkpoint
 from weatherframe.storage.snapshots import SnapshotTable
 
 REPLY = ("fetch_id", "fetched_at", "http_status", "error_text", "payload")
@@ -38,6 +40,9 @@ class RetryPolicy:
 class ReplySource(Protocol):
     """Something that answers calls: the live provider, or a recording of it."""
 
+    # How many calls to make before their tries are landed; None if repeating them costs nothing.
+    calls_per_landing: int | None
+
     def attempts(self, calls: DataFrame, policy: RetryPolicy) -> DataFrame:
         """One row per try of each call, with the columns of ``ATTEMPT``.
 
@@ -53,6 +58,7 @@ class RecordedReplies:
     """
 
     payloads: DataFrame
+    calls_per_landing: int | None = None
 
     def attempts(self, calls: DataFrame, policy: RetryPolicy) -> DataFrame:
         refused = F.col("http_status").between(CLIENT_ERRORS[0], CLIENT_ERRORS[-1])
@@ -81,6 +87,15 @@ class RecordedReplies:
         return every_try.select(*ATTEMPT)
 
 
+def _in_chunks(calls: DataFrame, chunk_calls: int | None) -> list[DataFrame]:
+    if chunk_calls is None:
+        return [calls]
+    calls = checkpoint(calls)
+    n_chunks = max(1, math.ceil(calls.count() / chunk_calls))
+    chunk = F.pmod(F.xxhash64("spec_key"), F.lit(n_chunks))
+    return [calls.where(chunk == number) for number in range(n_chunks)]
+
+
 def fetch_weather(
     calls: DataFrame,
     source: ReplySource,
@@ -91,7 +106,9 @@ def fetch_weather(
     """Fetch each distinct call, land every try, and return the calls with how they ended.
 
     Fetching has effects and Spark may compute a plan twice, so everything after it reads the
-    landed table. A call with a landed payload is not made again, unless that row is ``expired``.
+    landed table. Calls land in chunks, so a stop loses one chunk's replies at most. A call with a
+    landed payload is not made again, unless that row is ``expired``.
+
     The result adds ``n_tries``, ``outcome`` and the payload's ``fetch_id`` and ``payload_chars``.
     """
     landing = SnapshotTable(calls.sparkSession, landing_dir, partition_by="fetch_run")
@@ -100,7 +117,8 @@ def fetch_weather(
     if landing.version:
         reusable = landing.read().where(succeeded if expired is None else succeeded & ~expired)
         pending = pending.join(reusable.select("spec_key").distinct(), "spec_key", "anti")
-    landing.put_partition(source.attempts(pending, policy), landing.version + 1)
+    for chunk in _in_chunks(pending, source.calls_per_landing):
+        landing.put_partition(source.attempts(chunk, policy), landing.version + 1)
 
     tries = landing.read().select(
         "spec_key",

@@ -1,8 +1,11 @@
 """The input tables and their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from weatherframe.catalog import MEASURES, READING_FIELDS
+from weatherframe.storage.folders import Folder
+from weatherframe.storage.snapshots import SnapshotTable
 
 
 def doubles(names: tuple[str, ...]) -> str:
@@ -43,6 +46,10 @@ SCHEMAS = {
         "payload string"
     ),
 }
+SCHEMAS["worded_requests"] = SCHEMAS["prediction_requests"]
+
+# The stored tables that hold the rows of an input table, so that one job can feed another.
+_STORED_AS = {"hourly_readings": "history", "weather_payloads": "attempts"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -56,5 +63,15 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the input tables from the folder that holds them all."""
-    return read_parquet(spark, table_path(data_dir, name), name)
+    """Read one of the input tables from the folder that holds them all.
+
+    Where readings or payloads are absent, a stored ``history`` or ``attempts`` in that folder
+    takes their place. Tries without any reply have no id and are left out.
+    """
+    path = table_path(data_dir, name)
+    if name in _STORED_AS and not Folder(spark, path).exists():
+        stored = SnapshotTable(spark, f"{data_dir}/{_STORED_AS[name]}")
+        if stored.version:
+            id_column, *others = StructType.fromDDL(SCHEMAS[name]).names
+            return stored.read().select(id_column, *others).dropna(subset=id_column)
+    return read_parquet(spark, path, name)

@@ -51,17 +51,28 @@ def read_texts(
 ) -> DataFrame:
     """The lines, or whole texts, of a file or of all files under a folder.
 
-    Each row has its file's ``path``, the byte offset of its ``split`` and its ``text``. As always
-    in Spark, files of zero bytes and names that start with a dot or an underscore are skipped.
+    Each row has its file's ``path``, the byte offset of its ``split`` and its ``text``. Spark's
+    reader passes over files of zero bytes, so each file also has one row with a null text.
+    As always in Spark, names that start with a dot or an underscore are not data. A file that
+    vanishes while it is read fails the job.
     """
     if not Folder(spark, location).exists():
         if not missing_ok:
             raise FileNotFoundError(location)
         return constant_table(spark, [], "path string, split bigint, text string")
-    reader = spark.read.option("ignoreMissingFiles", missing_ok)
-    texts = reader.text(location, wholetext=whole_files, lineSep="\n", recursiveFileLookup=True)
-    return texts.select(
+    files = spark.read.text(location, wholetext=whole_files, lineSep="\n", recursiveFileLookup=True)
+    texts = files.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").alias("text"),
     )
+    return texts.union(_listed_paths(files).select("path", F.lit(0), F.lit(None)))
+
+
+def _listed_paths(files: DataFrame) -> DataFrame:
+    """The listing that Spark made for a scan, spelled as its metadata column spells paths."""
+    spark = files.sparkSession
+    listing = spark._jvm.scala.collection.mutable.ArraySeq.make(files._jdf.inputFiles()).toList()
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    paths = DataFrame(spark._jsparkSession.createDataset(listing, as_text).toDF(), spark)
+    return paths.select(F.regexp_replace("value", "^([^:/]+):///", "$1:/").alias("path"))

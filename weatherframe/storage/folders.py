@@ -3,7 +3,7 @@
 import uuid
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -38,9 +38,14 @@ class Folder:
         names = (status.getPath().getName() for status in statuses)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def count_data_files(self) -> int:
-        """How many entries :meth:`names` would give, without fetching them."""
-        return len(self._fs.globStatus(self._child("[^_.]*")))
+    def n_bytes(self) -> int:
+        """The size of all files inside, at any depth."""
+        return self._fs.getContentSummary(self._root).getLength()
+
+    def stamp(self) -> str:
+        """The time and size of a file, which change whenever it is written."""
+        status = self._fs.getFileStatus(self._root)
+        return f"{status.getModificationTime()}-{status.getLen()}"
 
     def read_text(self, name: str) -> str:
         with closing(self._fs.open(self._child(name))) as stream:
@@ -53,6 +58,12 @@ class Folder:
             stream.write(bytearray(text.encode()))
         self.publish(draft, name)
 
+    def create_parquet(self, name: str, rows: DataFrame) -> None:
+        """Make a new folder of rows appear whole or not at all."""
+        draft = f"_{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{draft}")
+        self.publish(draft, name)
+
     def publish(self, draft: str, name: str) -> None:
         """Give a finished draft its final name, which must still be free."""
         if self.has(name) or not self._fs.rename(self._child(draft), self._child(name)):

@@ -12,15 +12,19 @@ running; :meth:`SnapshotTable.superseded_folders` lists them for a retention pol
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from weatherframe.operators.keyed import last_per_key
 from weatherframe.storage.folders import Folder
 from weatherframe.storage.scratch import scratch_dir
 
+MAX_LAYERS = 8
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
 
@@ -47,7 +51,9 @@ def partition_values(rows: DataFrame, value: Column) -> list[str]:
 class SnapshotTable:
     """A table of plain Spark files, optionally partitioned by one date or integer column.
 
-    A reader needs only the location: ``SnapshotTable(spark, root).read()``.
+    A table with a ``key`` of non-null columns, which must fix the partition, also takes upserts. A
+    write may leave a ``note`` of its progress, which appears together with its rows. A reader needs
+    only the location: ``SnapshotTable(spark, root).read()``.
     """
 
     def __init__(
@@ -56,26 +62,37 @@ class SnapshotTable:
         root: str,
         partition_by: str | None = None,
         file_format: str = "parquet",
+        key: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.root = root
         self.partition_by = partition_by
         self.file_format = file_format
+        self.key = list(key)
         self._data = f"{root}/data"
         self._manifests = Folder(spark, f"{root}/_manifests")
-        versions = (int(name.removesuffix(".json")) for name in self._manifests.names())
-        self._version = max(versions, default=0)
+        self._version = 0
 
     @property
     def version(self) -> int:
         """The number of finished writes; 0 while the table does not exist."""
-        while self._manifests.has(_manifest_name(self._version + 1)):
-            self._version += 1
+        stride = 1
+        while stride:
+            if self._manifests.has(_manifest_name(self._version + stride)):
+                self._version, stride = self._version + stride, 2 * stride
+            else:
+                stride //= 2
         return self._version
 
+    @property
+    def note(self) -> dict:
+        """What the last write said about its progress."""
+        return self._manifest()["note"] if self.version else {}
+
     def folders(self) -> list[str]:
-        """The folders that hold the current rows, for readers other than Spark."""
-        return [f"{self._data}/{folder}" for folder in self._manifest()["folders"].values()]
+        """The folders of the current rows. For other readers, :meth:`compact` any upserts first."""
+        layers = self._manifest()["folders"].values()
+        return [f"{self._data}/{folder}" for folder in chain.from_iterable(layers)]
 
     def superseded_folders(self) -> list[str]:
         """The folders of replaced or unfinished writes. Ask while no job is writing."""
@@ -88,34 +105,51 @@ class SnapshotTable:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes do not change the result."""
-        return self._read(self._manifest(), partitions)
+        manifest = self._manifest()
+        folders = manifest["folders"]
+        wanted = folders if partitions is None else folders.keys() & set(partitions)
+        return self._read(manifest, [folders[partition] for partition in sorted(wanted)])
 
-    def replace(self, rows: DataFrame) -> "SnapshotTable":
+    def replace(self, rows: DataFrame, **note: int) -> "SnapshotTable":
         """Make these rows the whole table."""
-        return self._write(rows, self.version + 1, kept={})
-
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str]) -> "SnapshotTable":
-        """Make these rows the content of the named partitions, leaving the others' files alone."""
-        if not self.version:
-            return self._write(rows, 1, kept={})
-        return self._write_over(self._manifest(), rows, partitions)
+        return self._write(rows, self.version + 1, {}, note)
 
     def put_partition(self, rows: DataFrame, number: int) -> "SnapshotTable":
-        """Store rows as one numbered partition: an append that is safe to repeat."""
+        """Make these rows one numbered partition, leaving the others' files alone."""
+        version, folders = self._current()
         numbered = rows.withColumn(self.partition_by, F.lit(number).cast("long"))
-        return self.replace_partitions(numbered, [str(number)])
+        folders.pop(str(number), None)
+        return self._write(numbered, version + 1, folders, {})
 
-    def merge(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """Upsert rows, rewriting only the partitions that they fall into. Returns those.
+    def upsert(self, rows_for: Callable[[], DataFrame], **note: int) -> "SnapshotTable":
+        """Add rows with distinct keys, in place of any stored ones with those keys.
 
-        ``combine`` gets the stored rows and the updates together and returns one row per key.
+        Only these rows are written, as a layer over their partitions. ``rows_for`` may read the
+        table; the write then fails if another writer has changed it meanwhile.
         """
-        if not self.version:
-            return list(self._write(combine(updates), 1, kept={})._manifest()["folders"])
-        touched = partition_values(updates, F.col(self.partition_by))
-        base = self._manifest()
-        self._write_over(base, combine(self._read(base, touched).unionByName(updates)), touched)
-        return touched
+        version, folders = self._current()
+        return self._write(rows_for(), version + 1, folders, note).compact(MAX_LAYERS)
+
+    def compact(self, max_layers: int = 1) -> "SnapshotTable":
+        """Fold the newer layers of each partition that has more than ``max_layers``.
+
+        Old layers that outweigh all later ones are spared, so a row is rewritten only a few times.
+        """
+        manifest = self._manifest()
+        kept, folded = dict(manifest["folders"]), []
+        for partition, layers in manifest["folders"].items():
+            if len(layers) > max_layers:
+                sizes = [Folder(self.spark, f"{self._data}/{name}").n_bytes() for name in layers]
+                n = 0
+                while n < max_layers // 2 and sizes[n] > sum(sizes[n + 1 :]):
+                    n += 1
+                kept[partition] = layers[:n]
+                folded.append(layers[n:])
+        if folded:
+            layout = (manifest[name] for name in ("partition_by", "format", "key"))
+            rows, version = self._read(manifest, folded), manifest["version"] + 1
+            SnapshotTable(self.spark, self.root, *layout)._write(rows, version, kept, self.note)
+        return self
 
     def _manifest(self) -> dict:
         version = self.version
@@ -123,21 +157,32 @@ class SnapshotTable:
             raise FileNotFoundError(f"No table has been written to {self.root}.")
         return json.loads(self._manifests.read_text(_manifest_name(version)))
 
-    def _read(self, manifest: dict, partitions: Iterable[str] | None) -> DataFrame:
-        schema = StructType.fromJson(manifest["schema"])
-        folders = manifest["folders"]
-        wanted = folders if partitions is None else folders.keys() & set(partitions)
-        paths = [f"{self._data}/{folders[partition]}" for partition in sorted(wanted)]
-        reader = self.spark.read.schema(schema).options(**_FORMAT_OPTIONS[manifest["format"]])
-        return reader.load(paths, manifest["format"], basePath=self._data).select(*schema.names)
-
-    def _write_over(self, base: dict, rows: DataFrame, replaced: Iterable[str]) -> "SnapshotTable":
-        """Publish the version after ``base``, which fails if another writer got there first."""
-        kept = {name: base["folders"][name] for name in base["folders"].keys() - set(replaced)}
-        return self._write(rows, base["version"] + 1, kept)
-
-    def _write(self, rows: DataFrame, version: int, kept: dict[str, str]) -> "SnapshotTable":
-        write = f"write=v{version}-{uuid.uuid4().hex[:12]}"
+    def _current(self) -> tuple[int, dict[str, list[str]]]:
+        manifest = self._manifest() if self.version else {"version": 0, "folders": {}}
+        return manifest["version"], manifest["folders"]
+
+    def _read(self, manifest: dict, partitions: list[list[str]]) -> DataFrame:
+        """The rows of some lists of layers, in which a key's latest layer hides the others."""
+        schema, key = StructType.fromJson(manifest["schema"]), manifest["key"]
+
+        def load(folders: Iterable[str]) -> DataFrame:
+            reader = self.spark.read.schema(schema).options(**_FORMAT_OPTIONS[manifest["format"]])
+            paths = [f"{self._data}/{folder}" for folder in folders]
+            return reader.load(paths, manifest["format"], basePath=self._data)
+
+        rows = load(layers[0] for layers in partitions)
+        if later := [folder for layers in partitions for folder in layers[1:]]:
+            changes = load(later)
+            grouping = list(dict.fromkeys(filter(None, [*key, manifest["partition_by"]])))
+            latest = last_per_key(changes, grouping, ["write"])
+            rows = rows.join(changes, key, "anti").unionByName(latest)
+        return rows.select(*schema.names)
+
+    def _write(
+        self, rows: DataFrame, version: int, kept: dict[str, list[str]], note: dict
+    ) -> "SnapshotTable":
+        """Publish a version, which fails if another writer got there first."""
+        write = f"write=v{version:010d}-{uuid.uuid4().hex[:12]}"
         path = f"{self._data}/{write}"
         options = _FORMAT_OPTIONS[self.file_format]
         if self.partition_by:
@@ -153,8 +198,10 @@ class SnapshotTable:
             "version": version,
             "format": self.file_format,
             "partition_by": self.partition_by,
-            "folders": kept | written,
+            "key": self.key,
+            "folders": kept | {name: [*kept.get(name, []), new] for name, new in written.items()},
             "schema": rows.schema.jsonValue(),
+            "note": note,
         }
         self._manifests.create_text(_manifest_name(version), json.dumps(manifest))
         return self
@@ -175,9 +222,20 @@ class Output:
         return f"{self.root}/{name}"
 
     def table(
-        self, name: str, partition_by: str | None = None, file_format: str = "parquet"
+        self,
+        name: str,
+        partition_by: str | None = None,
+        file_format: str = "parquet",
+        key: Sequence[str] = (),
     ) -> SnapshotTable:
-        return SnapshotTable(self.spark, self.path(name), partition_by, file_format)
+        return SnapshotTable(self.spark, self.path(name), partition_by, file_format, key)
+
+    def append_batch(self, name: str, rows: DataFrame, number: int) -> DataFrame:
+        """Add rows to a plain Parquet folder, unless their batch is there. Reads them back."""
+        log, batch = Folder(self.spark, self.path(name)), f"batch={number}"
+        if not log.has(batch):
+            log.create_parquet(batch, rows)
+        return self.spark.read.schema(rows.schema).parquet(f"{log.path}/{batch}")
 
     def describe(self) -> dict[str, str]:
         """Where each table's current files are: their folder, or the table's if it has several."""

@@ -5,7 +5,7 @@ to be given a trigger and started. Progress is kept under the output, so startin
 again resumes it.
 
 No row is ever dropped for coming late, so there are no watermarks. State that grows with the data
-is therefore kept in partitioned tables instead of the state store, and each batch rewrites only
-the partitions that it touches. Every such write gives the same table when it is repeated, which
-makes a replayed batch harmless.
+is therefore kept in partitioned tables instead of the state store, and each batch writes only
+the rows of the keys that it touches. Every such write either gives the same table when it is
+repeated, or notes its batch and is skipped the second time, which makes a replay harmless.
 """

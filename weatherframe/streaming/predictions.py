@@ -4,91 +4,120 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from weatherframe.operators.keyed import last_per_key
+from weatherframe.operators.nearest import site_index
 from weatherframe.operators.prediction_answers import ANSWER, lookup_predictions, prepare_requests
 from weatherframe.operators.predictions import reachable, served_predictions
+from weatherframe.operators.upserts import merge, stored_like
 from weatherframe.sources.prediction_files import parse_deliveries
-from weatherframe.storage.snapshots import Output
-from weatherframe.streaming.runner import computed_once, each_batch
+from weatherframe.storage.scratch import checkpoint
+from weatherframe.storage.snapshots import Output, SnapshotTable
+from weatherframe.streaming.runner import each_batch
 
 
 def answer_requests(
-    requests: DataFrame, predictions: DataFrame, sites: DataFrame | None, output: Output
+    requests: DataFrame,
+    predictions: DataFrame,
+    sites: DataFrame | None,
+    output: Output,
+    date_style: str = "standard",
 ) -> DataStreamWriter:
     """Append each request's answer to the Parquet folder ``answer_log``, exactly once.
 
-    The served predictions are worked out once at the start, not for every batch.
+    The served predictions and the sites are prepared once at the start, not for every batch.
     """
     served = output.table("predictions_at_start").replace(served_predictions(predictions)).read()
-    ready = not predictions.isEmpty()
-    answers = lookup_predictions(prepare_requests(requests, sites), served, ready).select(*ANSWER)
-    return answers.writeStream.format("parquet").options(
-        path=output.path("answer_log"), checkpointLocation=output.path("_progress/answer_log")
-    )
+    ready, index = not predictions.isEmpty(), site_index(output.spark, sites)
+
+    def answer(batch: DataFrame, number: int) -> None:
+        answers = lookup_predictions(prepare_requests(batch, index, date_style), served, ready)
+        output.append_batch("answer_log", answers.select(*ANSWER), number)
+
+    return each_batch(requests, output, "answer_log", answer)
 
 
 def count_request_windows(
-    requests: DataFrame, sites: DataFrame | None, output: Output
+    requests: DataFrame, sites: DataFrame | None, output: Output, date_style: str = "standard"
 ) -> DataStreamWriter:
     """Keep ``request_windows``: requests per province in one-hour windows, every 15 minutes.
 
-    The state store holds one row per province and window, however many requests arrive.
+    Each batch adds its counts to the stored ones of the windows that it falls into.
     """
-    table = output.table("request_windows", partition_by="window_date")
-    window = F.window("received_at", "1 hour", "15 minutes")
-    counts = (
-        prepare_requests(requests, sites)
-        .where(F.col("province").isNotNull())
-        .groupBy("province", window)
-        .agg(F.count("*").alias("n_requests"), F.count("problem").alias("n_invalid"))
-        .withColumn("window_start", F.col("window.start"))
-        .withColumn("window_date", F.to_date("window_start"))
-        .drop("window")
-    )
-
-    def highest_count(rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, ["province", "window_start"], ["n_requests"])
-
-    @computed_once
-    def store(changed: DataFrame, _number: int) -> None:
-        table.merge(changed, highest_count)
+    key = ["province", "window_start"]
+    table = output.table("request_windows", partition_by="window_date", key=key)
+    index = site_index(output.spark, sites)
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in ("n_requests", "n_invalid"))
+        return counts.groupBy(*key, "window_date").agg(*totals)
+
+    def count(batch: DataFrame, number: int) -> None:
+        if _has_taken_in(table, number):
+            return
+        counts = (
+            prepare_requests(batch, index, date_style)
+            .where(F.col("province").isNotNull())
+            .groupBy("province", F.window("received_at", "1 hour", "15 minutes"))
+            .agg(F.count("*").alias("n_requests"), F.count("problem").alias("n_invalid"))
+            .withColumn("window_start", F.col("window.start"))
+            .withColumn("window_date", F.to_date("window_start"))
+            .drop("window")
+        )
+        merge(table, checkpoint(counts), add_up, batch=number)
 
-    return each_batch(counts, output, "request_windows", store).outputMode("update")
+    return each_batch(requests, output, "request_windows", count)
 
 
 def watch_deliveries(files: DataFrame, sites: DataFrame, output: Output) -> DataStreamWriter:
     """Append delivered files to ``delivered_lines`` and keep each province's ``delivery_reach``.
 
-    Unusable files go to ``rejected_deliveries``. The reach is made from two small tables, the
-    distinct hours covered and each batch's count of files, so earlier lines are not read again.
+    Unusable files go to ``rejected_deliveries``. The reach is a running total, to which a batch
+    adds its files and the hours that ``delivered_hours`` does not know from an earlier one.
     """
-    lines = output.table("delivered_lines", partition_by="batch")
-    rejected = output.table("rejected_deliveries", partition_by="batch")
-    file_counts = output.table("delivered_file_counts", partition_by="batch")
-    hours = output.table("delivered_hours", partition_by="month")
+    hours = output.table("delivered_hours", partition_by="month", key=["province", "local_ts"])
     reach = output.table("delivery_reach")
 
     def take_in(batch: DataFrame, number: int) -> None:
+        if _has_taken_in(reach, number):
+            return
         parsed = parse_deliveries(batch)
-        rejected.put_partition(parsed.rejected, number)
-        usable = reachable(lines.put_partition(parsed.rows, number).read([str(number)]), sites)
-        counted = usable.groupBy("province").agg(
-            F.count_distinct("file_id").alias("n_files"), F.max("delivered_at").alias("latest")
-        )
-        file_counts.put_partition(counted, number)
+        output.append_batch("rejected_deliveries", parsed.rejected, number)
+        usable = reachable(output.append_batch("delivered_lines", parsed.rows, number), sites)
+
         month = F.trunc(F.to_date("local_ts"), "month").alias("month")
-        hours.merge(usable.select("province", "local_ts", month), DataFrame.distinct)
-        reach.replace(_reach(file_counts.read(), hours.read()))
+        new_hours = checkpoint(usable.select(*hours.key, month).distinct())
+        if hours.version:
+            known = stored_like(hours, new_hours, hours.key).where(F.col("batch") < number)
+            new_hours = checkpoint(new_hours.join(known, hours.key, "anti"))
+        hours.upsert(lambda: new_hours.withColumn("batch", F.lit(number).cast("long")))
+
+        parts = _reach(usable, new_hours)
+        if reach.version:
+            parts = parts.unionByName(reach.read())
+        reach.replace(_total_reach(parts), batch=number)
 
     return each_batch(files, output, "delivery_reach", take_in)
 
 
-def _reach(file_counts: DataFrame, hours: DataFrame) -> DataFrame:
-    both = file_counts.unionByName(hours, allowMissingColumns=True)
-    return both.groupBy("province").agg(
-        F.sum("n_files").alias("n_files"),
-        F.count("local_ts").alias("n_hours"),
+def _has_taken_in(table: SnapshotTable, batch_number: int) -> bool:
+    return table.note.get("batch") == batch_number
+
+
+def _reach(lines: DataFrame, new_hours: DataFrame) -> DataFrame:
+    spans = lines.groupBy("province").agg(
+        F.count_distinct("file_id").alias("n_files"),
         F.min("local_ts").alias("first_hour"),
         F.max("local_ts").alias("last_hour"),
-        F.max("latest").alias("last_delivered_at"),
+        F.max("delivered_at").alias("last_delivered_at"),
+    )
+    counts = new_hours.groupBy("province").agg(F.count("*").alias("n_hours"))
+    return spans.unionByName(counts, allowMissingColumns=True)
+
+
+def _total_reach(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("province").agg(
+        F.sum("n_files").alias("n_files"),
+        F.sum("n_hours").alias("n_hours"),
+        F.min("first_hour").alias("first_hour"),
+        F.max("last_hour").alias("last_hour"),
+        F.max("last_delivered_at").alias("last_delivered_at"),
     )

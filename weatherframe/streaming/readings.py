@@ -1,7 +1,5 @@
 """Streaming jobs for hourly readings that arrive late, twice or corrected."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,11 +8,11 @@ from weatherframe.catalog import VARIABLES
 from weatherframe.functions.numbers import finite
 from weatherframe.operators import verification
 from weatherframe.operators.frames import as_rows, record
-from weatherframe.operators.history import local_date
+from weatherframe.operators.history import POINT_DAY, local_date
 from weatherframe.operators.predictions import served_predictions
 from weatherframe.operators.rollups import daily_weather
-from weatherframe.operators.upserts import merge_readings
-from weatherframe.storage.snapshots import Output
+from weatherframe.operators.upserts import history_table, merge, merge_readings, stored_like
+from weatherframe.storage.snapshots import Output, SnapshotTable, partition_values
 from weatherframe.streaming.runner import computed_once, each_batch
 
 DAILY_FIGURES = ("n_hours", "temperature_2m_max", "temperature_2m_min", "precipitation_sum")
@@ -29,7 +27,7 @@ HAZARDS = {
 
 def keep_history(readings: DataFrame, output: Output) -> DataStreamWriter:
     """Keep ``history``: the latest version of every reading, stored by date."""
-    history = output.table("history", partition_by="local_date")
+    history = history_table(output)
 
     def take_in(batch: DataFrame, _number: int) -> None:
         merge_readings(history, batch)
@@ -37,48 +35,52 @@ def keep_history(readings: DataFrame, output: Output) -> DataStreamWriter:
     return each_batch(readings, output, "history", take_in)
 
 
-def _derive_by_date(
-    readings: DataFrame,
-    columns: tuple[str, ...],
-    derive: Callable[[DataFrame], DataFrame],
-    output: Output,
-    name: str,
-) -> DataStreamWriter:
-    """Keep the settled readings, and derive a table anew for the dates that each batch touches.
+def _touched_days(history: SnapshotTable, batch: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Merge a batch, and return the settled readings of each point and day that it has a row for.
 
-    A correction can lower a maximum or undo an error, so figures cannot simply be added up.
+    A correction can lower a maximum or undo an error, so such a day's figures are derived anew.
     """
-    history = output.table(f"{name}_readings", partition_by="local_date")
-    derived = output.table(name, partition_by="local_date")
-
-    def refresh(batch: DataFrame, _number: int) -> None:
-        dates = merge_readings(history, batch, columns)
-        derived.replace_partitions(derive(history.read(dates)), dates)
-
-    return each_batch(readings, output, name, refresh)
+    merge_readings(history, batch, columns)
+    return stored_like(history, batch.select("point_id", local_date()), POINT_DAY)
 
 
 def track_daily_weather(readings: DataFrame, output: Output) -> DataStreamWriter:
     """Keep ``daily_weather``: each point's temperature extremes and rainfall per day."""
+    history = history_table(output, "daily_weather_readings")
+    days = output.table("daily_weather", partition_by="local_date", key=POINT_DAY)
 
-    def roll_up(settled: DataFrame) -> DataFrame:
-        return daily_weather(settled, DAILY_FIGURES)
+    def refresh(batch: DataFrame, _number: int) -> None:
+        settled = _touched_days(history, batch, ("temperature_2m", "precipitation"))
+        days.upsert(lambda: daily_weather(settled, DAILY_FIGURES))
 
-    columns = ("temperature_2m", "precipitation")
-    return _derive_by_date(readings, columns, roll_up, output, "daily_weather")
+    return each_batch(readings, output, "daily_weather", refresh)
 
 
 def track_model_errors(
     readings: DataFrame, predictions: DataFrame, output: Output
 ) -> DataStreamWriter:
-    """Keep ``model_errors``: each model's daily error against every single reading."""
+    """Keep ``model_errors``: each model's daily error against every single reading.
+
+    The errors are summed per point and day in ``point_errors``, so a date is scored again from one
+    row per point and not from its readings.
+    """
     served = output.table("predictions_at_start").replace(served_predictions(predictions)).read()
+    history = history_table(output, "model_errors_readings")
+    sums = output.table("point_errors", partition_by="local_date", key=POINT_DAY)
+    errors = output.table("model_errors")
 
-    def errors(settled: DataFrame) -> DataFrame:
-        paired = verification.pairs(verification.match_served(settled, served), "local_date")
-        return verification.score(paired, ["local_date", "variable", "model"], ["mae", "rmse"])
+    def refresh(batch: DataFrame, _number: int) -> None:
+        settled = _touched_days(history, batch, ("province", *VARIABLES))
+        matches = verification.match_served(settled, served, "left")
+        sums.upsert(lambda: verification.error_sums(matches, POINT_DAY))
+        dates = partition_values(batch, local_date())
+        scores = verification.score_sums(sums.read(dates), ["local_date"])
+        if errors.version:
+            is_rescored = F.col("local_date").cast("string").isin(dates)
+            scores = scores.unionByName(errors.read().where(~is_rescored))
+        errors.replace(scores.hint("rebalance"))
 
-    return _derive_by_date(readings, ("province", *VARIABLES), errors, output, "model_errors")
+    return each_batch(readings, output, "model_errors", refresh)
 
 
 def _combine_alerts(alerts: DataFrame) -> DataFrame:
@@ -93,7 +95,7 @@ def _combine_alerts(alerts: DataFrame) -> DataFrame:
 
 def raise_alerts(readings: DataFrame, output: Output) -> DataStreamWriter:
     """Keep ``alerts``: one per point, day and hazard, which no later correction withdraws."""
-    alerts = output.table("alerts", partition_by="local_date")
+    alerts = output.table("alerts", partition_by="local_date", key=[*POINT_DAY, "hazard"])
     watched = as_rows(
         record(hazard=hazard, peak=F.when(F.col(field) >= limit, finite(field)))
         for hazard, (field, limit) in HAZARDS.items()
@@ -109,6 +111,6 @@ def raise_alerts(readings: DataFrame, output: Output) -> DataStreamWriter:
 
     @computed_once
     def store(batch: DataFrame, _number: int) -> None:
-        alerts.merge(batch, _combine_alerts)
+        merge(alerts, batch, _combine_alerts)
 
     return each_batch(triggers, output, "alerts", store)

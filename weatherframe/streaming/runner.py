@@ -1,7 +1,6 @@
 """Reading the input tables as streams, and running a streaming job."""
 
 import math
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,8 @@ from weatherframe.storage.snapshots import Output
 
 BatchStep = Callable[[DataFrame, int], None]
 
+MAX_BATCH_BYTES = 32 * 2**30
+
 # The column that says when a row of each table arrived.
 _ARRIVAL = {
     "hourly_readings": "landed_at",
@@ -27,31 +28,37 @@ _ARRIVAL = {
 }
 
 
-def _split_into_inbox(rows: DataFrame, name: str, output: Output, n_files: int) -> str:
-    """Copy a table, once, into a folder of files that each hold a span of arrival time."""
-    inbox = Folder(output.spark, output.path("inbox"))
-    if not inbox.has(name):
-        draft = f"draft-{uuid.uuid4().hex}"
+def _feed_inbox(source: Folder, name: str, output: Output, n_files: int) -> str:
+    """Copy the rows that a one-file table has gained into a folder, by spans of arrival time."""
+    inbox, stamp = Folder(output.spark, output.path(f"inbox/{name}")), source.stamp()
+    if not inbox.has(stamp):
+        rows = read_parquet(output.spark, source.path, name)
         n_files = max(n_files, rows.rdd.getNumPartitions())
-        rows.repartitionByRange(n_files, _ARRIVAL[name]).write.parquet(f"{inbox.path}/{draft}")
-        inbox.publish(draft, name)
-    return f"{inbox.path}/{name}"
+        if fed := [f"{inbox.path}/{earlier}" for earlier in inbox.names()]:
+            rows = rows.exceptAll(output.spark.read.schema(rows.schema).parquet(*fed))
+        inbox.create_parquet(stamp, rows.repartitionByRange(n_files, _ARRIVAL[name]))
+    return inbox.path
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, output: Output, n_batches: int
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    output: Output,
+    n_batches: int,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
-    """Read an input table as a stream that delivers its present files in ``n_batches`` batches.
+    """Read an input table as a stream: in about ``n_batches``, or more if they would be too large.
 
     A folder is watched where it is, so a later run picks up the files added since. A table that
-    is one file cannot be watched, and is first split into a folder under the output.
+    is one file cannot be watched. Whenever a run finds it changed, its new rows are copied into a
+    folder under the output.
     """
-    path = table_path(data_dir, name)
-    if Folder(spark, path).is_file():
-        path = _split_into_inbox(read_parquet(spark, path, name), name, output, n_batches)
-    per_batch = max(1, math.ceil(Folder(spark, path).count_data_files() / n_batches))
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch)
-    return reader.parquet(path)
+    source = Folder(spark, table_path(data_dir, name))
+    path = _feed_inbox(source, name, output, n_batches) if source.is_file() else source.path
+    share = math.ceil(Folder(spark, path).n_bytes() / n_batches) or max_batch_bytes
+    reader = spark.readStream.option("maxBytesPerTrigger", min(share, max_batch_bytes))
+    return reader.schema(SCHEMAS[name]).parquet(path, recursiveFileLookup=path != source.path)
 
 
 def stream_csv_inbox(spark: SparkSession, inbox_dir: str) -> DataFrame:

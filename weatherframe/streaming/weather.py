@@ -1,20 +1,22 @@
 """Streaming jobs for weather requests and the provider's replies."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from weatherframe.catalog import VARIABLES
 from weatherframe.functions import clock
 from weatherframe.operators.blocks import decode_blocks, distinct_fetches, is_usable, quarantined
-from weatherframe.operators.keyed import last_per_key, lookup
+from weatherframe.operators.keyed import lookup
 from weatherframe.operators.nearest_search import LOCATION
 from weatherframe.operators.outcomes import OUTCOME, classify_outcomes
 from weatherframe.operators.reply_cache import TTL_S, match_replies
 from weatherframe.operators.requests import build_fetch_specs, spec_key
 from weatherframe.operators.series import current_snapshots
-from weatherframe.operators.weather_answers import weather_reason
-from weatherframe.storage.snapshots import Output, partition_values
+from weatherframe.operators.upserts import keep_newest, stored_like
+from weatherframe.operators.weather_answers import decode_for_answers, weather_reason
+from weatherframe.storage.scratch import checkpoint
+from weatherframe.storage.snapshots import Output, SnapshotTable
 from weatherframe.streaming.runner import computed_once, each_batch
 
 CONDITIONS = ("weather_code", *VARIABLES)
@@ -27,37 +29,41 @@ def answer_requests(requests: DataFrame, payloads: DataFrame, output: Output) ->
     """Keep ``weather_answers``, one per request, whichever of request and reply arrives first.
 
     A stream-stream join could not revise an answer, and would have to drop late replies. Here
-    each payload is decoded once and its verdict kept in ``replies``. A batch then answers again
-    the days on which it has a request, or on which one of its replies was fresh.
+    each payload is decoded once and its verdict kept in ``replies``. A batch answers its own
+    requests, and again those that asked for one of its replies' calls on a day when that reply was
+    fresh. Only the answers that changed are written.
     """
-    answers = output.table("weather_answers", partition_by="day")
-    replies = output.table("replies", partition_by="day")
+    answers = output.table("weather_answers", partition_by="day", key=["request_id"])
+    replies = output.table("replies", partition_by="day", key=["fetch_id"])
     received_at, fetched_at = F.col("received_at"), F.col("fetched_at")
-    times = F.array(received_at, fetched_at, fetched_at + clock.duration(TTL_S))
-    reached = F.array_compact(times.cast("array<date>"))
-    # A request just after midnight may get a reply of the day before.
-    days_before = F.transform(reached, lambda day: F.date_sub(day, 1))
+
+    def same_call(table: SnapshotTable, rows: DataFrame, time: Column, reach_s: int) -> DataFrame:
+        days = F.array(time, time + clock.duration(reach_s)).cast("array<date>")
+        calls = rows.select("spec_key", F.explode(days).alias("day"))
+        return stored_like(table, calls, ["spec_key", "day"])
 
     @computed_once
     def revise(events: DataFrame, _number: int) -> None:
         landed = events.where(fetched_at.isNotNull()).select(*_REPLY)
-        replies.merge(landed.withColumn("day", F.to_date(fetched_at)), distinct_fetches)
+        replies.upsert(lambda: distinct_fetches(landed).withColumn("day", F.to_date(fetched_at)))
 
-        days = partition_values(events, F.explode(reached))
-        asked = events.where(received_at.isNotNull()).select(*_REQUEST)
+        asked, earlier = events.where(received_at.isNotNull()).select(*_REQUEST), None
         if answers.version:
-            asked = answers.read(days).select(*_REQUEST).union(asked).distinct()
-        known = replies.read(days + partition_values(events, F.explode(days_before)))
+            earlier = checkpoint(same_call(answers, landed, fetched_at, TTL_S))
+            asked = earlier.select(*_REQUEST).union(asked).distinct()
+        known = same_call(replies, asked, received_at, -TTL_S)
 
         verdicts = known.select("fetch_id", "verdict", "n_records")
         matched = lookup(match_replies(asked, known), verdicts, ["fetch_id"])
         revised = classify_outcomes(matched, weather_reason()).select(
             *_REQUEST, *OUTCOME, "fetch_id", "n_records", F.to_date(received_at).alias("day")
         )
-        answers.replace_partitions(revised, days)
+        if earlier is not None:
+            revised = revised.exceptAll(earlier.select(*revised.columns))
+        answers.upsert(lambda: revised)
 
-    judged = decode_blocks(payloads).withColumns(
-        {"spec_key": spec_key(), "n_records": F.when(is_usable(), F.col("n_steps"))}
+    judged = decode_for_answers(payloads).withColumns(
+        {"spec_key": spec_key(), "n_records": F.when(is_usable(), F.col("n_steps")).cast("int")}
     )
     specs = build_fetch_specs(requests).select(*_REQUEST)
     events = specs.unionByName(judged.select(*_REPLY), allowMissingColumns=True)
@@ -68,19 +74,16 @@ def track_current_conditions(payloads: DataFrame, output: Output) -> DataStreamW
     """Keep ``current_conditions``: the newest snapshot of every location, stored by latitude.
 
     Newest goes by the instant that a snapshot describes, not by its arrival or its local clock.
-    Unusable payloads go to ``rejected_snapshots``.
+    Only snapshots that are news are written. Unusable payloads go to ``rejected_snapshots``.
     """
-    conditions = output.table("current_conditions", partition_by="latitude_band")
-    rejected = output.table("rejected_snapshots", partition_by="batch")
-
-    def newest(snapshots: DataFrame) -> DataFrame:
-        return last_per_key(snapshots, LOCATION, ["start_s", "fetched_at", "fetch_id"])
+    conditions = output.table("current_conditions", partition_by="latitude_band", key=LOCATION)
 
     @computed_once
     def take_in(blocks: DataFrame, number: int) -> None:
-        rejected.put_partition(quarantined(blocks), number)
+        output.append_batch("rejected_snapshots", quarantined(blocks), number)
         snapshots = current_snapshots(blocks, CONDITIONS, [*LOCATION, "start_s", "fetched_at"])
         band = F.width_bucket("latitude", F.lit(-90.0), F.lit(90.0), 180)
-        conditions.merge(snapshots.withColumn("latitude_band", band), newest)
+        banded = checkpoint(snapshots.withColumn("latitude_band", band))
+        keep_newest(conditions, banded, ["start_s", "fetched_at", "fetch_id"])
 
     return each_batch(decode_blocks(payloads, ["current"]), output, "current_conditions", take_in)
