@@ -9,6 +9,7 @@ import pytest
 from tests.helpers import frame
 from tests.llm import plain
 from tests.llm.helpers import documents, prose
+from weatherframe.llm import jaccard_join
 from weatherframe.llm.components import connected_components
 from weatherframe.llm.jaccard_join import keep_one_per_class, similarity_classes
 from weatherframe.llm.minhash import Banding, Shingles, choose_banding
@@ -53,6 +54,24 @@ def test_no_link_is_lost_in_a_large_group_or_along_a_chain(spark, slice_shingles
     assert {found[doc_id][0] for doc_id in range(2000, 2061)} == {2000}
 
 
+@pytest.mark.parametrize("count_links", [True, False])
+def test_a_tight_group_is_not_compared_pair_by_pair(spark, monkeypatch, count_links):
+    verify, n_seats = jaccard_join._verify, []
+
+    def count_and_verify(seats, *others):
+        n_seats.append(seats.count())
+        return verify(seats, *others)
+
+    monkeypatch.setattr(jaccard_join, "_verify", count_and_verify)
+    template = prose(1, 300)
+    texts = {n: f"{template} number{n}" for n in range(10, 3010)}
+    texts |= {1: edited(template, 1, 6), 2: edited(edited(template, 1, 6), 2, 6)}
+    found = similarity_classes(documents(spark, texts), count_links=count_links).collect()
+    links = dict.fromkeys(texts, 3000) | {1: 3001, 2: 1}
+    assert sorted(found) == [(n, 1, links[n])[: 2 + count_links] for n in sorted(texts)]
+    assert sum(n_seats) < 3 * len(texts)
+
+
 def test_the_threshold_itself_links(spark):
     words = prose(1, 104).split()
     texts = {1: " ".join(words), 2: " ".join(words[:84]), 3: " ".join(words[21:])}

@@ -18,7 +18,12 @@ def text_bytes() -> Column:
     return F.zeroifnull(F.octet_length("text")).cast("long") + 1
 
 
-def dealt_into(n_parts: int) -> Column:
+def valid_text() -> Column:
+    """A row's ``text`` with the replacement character for any bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+
+
+def dealt_into(n_parts: Column | int) -> Column:
     """An even and repeatable choice of part for each document: by id, or by text without one."""
     identity = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
     return F.pmod(F.xxhash64(identity), F.lit(n_parts))

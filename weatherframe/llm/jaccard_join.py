@@ -5,9 +5,12 @@ Pairs never become rows, because a group of near copies has quadratically many.
 1. Texts with equal words are collapsed into one, which counts for all its copies.
 2. Texts that share a band hash are candidates. They are gathered into groups under the smallest id
    nearby, and a large group is cut into slices of bounded size.
-3. Two slices that share a band hash meet in a tile. There their texts are compared exactly, and
-   only link counts and a spanning forest come out. Every pair lies in one tile at most.
-4. The forests are merged into classes.
+3. The texts of a large group are compared with its most central one. Those very close to it are
+   the group's core. Jaccard distance obeys the triangle inequality, so they are all linked with
+   each other, and need not meet.
+4. Any other two slices that share a band hash meet in a tile. There their texts are compared
+   exactly, and only link counts and a spanning forest come out. No pair lies in two tiles.
+5. The forests are merged into classes.
 """
 
 import math
@@ -15,13 +18,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from weatherframe.llm.arrays import groups, offsets_of, to_lists
 from weatherframe.llm.components import connected_components
-from weatherframe.llm.frames import measured, per_text, stored
+from weatherframe.llm.frames import measured, per_text, stored, valid_text
 from weatherframe.llm.minhash import Banding, Shingles, choose_banding
 from weatherframe.operators.frames import record, shuffle_partitions, with_costly_column
 from weatherframe.operators.keyed import first_per_key, lookup
@@ -32,6 +35,7 @@ SLICE_SHINGLES = 2**19
 # Counting this many more shingles for each text also bounds the number of texts in a slice.
 _SHINGLES_PER_TEXT = 512
 _MIN_SLICE_TEXTS = 64
+_ROUNDING_MARGIN = 1e-9
 
 
 def similarity_classes(
@@ -41,29 +45,38 @@ def similarity_classes(
     recall: float = 0.9999,
     max_hashes: int = 192,
     slice_shingles: int = SLICE_SHINGLES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Give every ``doc_id`` its ``class_id`` and its ``n_links``.
 
     Two documents are linked if the Jaccard similarity of their sets of lower-cased word n-grams is
     at least ``threshold``. A class is a connected component of links, named by its smallest id.
     Every link is verified on the full sets. A pair right at the threshold is found with the chance
-    ``recall``, and a more similar one more surely still.
+    ``recall``, and a more similar one more surely still. Without ``count_links`` there is no
+    ``n_links``. The classes are the same, but a core may then hold every text linked to its centre.
 
     A text shorter than a shingle is one shingle, so it is linked only to its copies. Null, empty
     and blank texts are copies of each other. Rows with the same id are one document, and the text
     with the smallest hash stands for it. Rows without an id take no part; no rows give no rows.
     """
-    text = F.col("text").cast("string")
-    rows = documents.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"), text)
-    rows = rows.dropna(subset="doc_id")
+    rows = documents.select(F.col("doc_id").cast("long"), valid_text()).dropna(subset="doc_id")
+    rows = rows.withColumn("text_hash", F.xxhash64("text"))
     signed = stored(_signed(rows, shingle_words, choose_banding(threshold, recall, max_hashes)))
     first = F.min(F.struct("doc_id", "text_hash", "n_shingles", "bands")).alias("first")
     originals = signed.groupBy("digest").agg(first, F.count("*").alias("n_copies"))
     originals = stored(originals.select("digest", "n_copies", "first.*"))
 
-    seats = _seats(_shared_buckets(originals), originals, slice_shingles)
-    seated = rows.join(measured(seats), ["doc_id", "text_hash"])
-    verified = checkpoint(_verify(seated, shingle_words, threshold))
+    members = _shared_buckets(originals)
+    homes = _sliced(_grouped(members, originals), slice_shingles)
+    text_key = ["doc_id", "text_hash"]
+    texts = stored(rows.join(measured(homes.select(*text_key)), text_key).select("doc_id", "text"))
+
+    close = (1 + threshold) / 2 + _ROUNDING_MARGIN if count_links else threshold
+    core = _verify(_seats_at_centres(homes), texts, shingle_words, close)
+    homes = _sliced(_with_cores_apart(homes, core), slice_shingles)
+    compared = _verify(_seats_in_tiles(homes, members), texts, shingle_words, threshold)
+    verified = checkpoint(compared.unionByName(_links_within_cores(homes)))
+
     roots = connected_components(verified.select(F.col("doc_id").alias("node"), "root"))
     links = verified.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
     classes = (
@@ -75,7 +88,8 @@ def similarity_classes(
             (F.zeroifnull("n_links") + F.col("n_copies") - 1).alias("n_links"),
         )
     )
-    return lookup(signed, classes, ["digest"], "inner").select("doc_id", "class_id", "n_links")
+    found = lookup(signed, classes, ["digest"], "inner").select("doc_id", "class_id", "n_links")
+    return found if count_links else found.drop("n_links")
 
 
 def keep_one_per_class(documents: DataFrame, classes: DataFrame) -> DataFrame:
@@ -106,56 +120,94 @@ def _signed(rows: DataFrame, shingle_words: int, banding: Banding) -> DataFrame:
 
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:
-    """Each ``doc_id`` in each ``bucket`` that holds several; the smallest is its ``leader``."""
+    """Each ``doc_id`` in each ``bucket`` of several, with its ``size`` and smallest id."""
     members = originals.select("doc_id", F.explode("bands").alias("bucket"))
-    leader = F.min("doc_id").alias("leader")
-    buckets = members.groupBy("bucket").agg(leader, F.count("*").alias("n"))
-    shared = measured(buckets.where(F.col("n") > 1).drop("n"))
-    return checkpoint(lookup(members, shared, ["bucket"], "inner"))
+    figures = F.min("doc_id").alias("leader"), F.count("*").alias("size")
+    shared = members.groupBy("bucket").agg(*figures).where(F.col("size") > 1)
+    return checkpoint(lookup(members, measured(shared), ["bucket"], "inner"))
 
 
-def _seats(members: DataFrame, originals: DataFrame, slice_shingles: int) -> DataFrame:
-    """For each candidate text, its own slice and each group that it has to meet, with its size."""
-    leaders = members.groupBy("doc_id").agg(F.min("leader").alias("leader"))
+def _grouped(members: DataFrame, originals: DataFrame) -> DataFrame:
+    """Each candidate with its ``group``, and its ``centrality``: how many texts it meets."""
+    leaders = members.groupBy("doc_id").agg(
+        F.min("leader").alias("leader"), F.sum("size").alias("centrality")
+    )
     # Following the leader's own leader gathers a tight cluster into one group.
-    grouped = lookup(leaders, leaders.toDF("leader", "group"), ["leader"], "inner").drop("leader")
-    homes = checkpoint(grouped.join(originals.drop("digest", "bands"), "doc_id"))
+    group = record(leader=F.col("leader"), is_core=False)
+    onward = leaders.select(F.col("doc_id").alias("leader"), group.alias("group"))
+    grouped = lookup(leaders, onward, ["leader"], "inner").drop("leader")
+    return checkpoint(grouped.join(originals.drop("digest", "bands"), "doc_id"))
 
+
+def _sliced(candidates: DataFrame, slice_shingles: int) -> DataFrame:
+    """Add each text's ``slice``, and its group's ``n_slices``, ``centre`` and ``group_copies``."""
     # Even a group that would fit into one tile is cut, until its tiles can occupy all tasks.
     for_memory = F.sum(F.col("n_shingles") + _SHINGLES_PER_TEXT) / slice_shingles
-    for_all_tasks = F.lit(math.sqrt(8 * shuffle_partitions(members)))
+    for_all_tasks = F.lit(math.sqrt(8 * shuffle_partitions(candidates)))
     for_speed = F.least(F.count("*") / _MIN_SLICE_TEXTS, for_all_tasks)
-    sizes = homes.groupBy("group").agg(F.ceil(F.greatest(for_memory, for_speed)).alias("n_slices"))
-    homes = checkpoint(lookup(homes, sizes, ["group"], "inner"))
+    summaries = candidates.groupBy("group").agg(
+        F.ceil(F.greatest(for_memory, for_speed)).alias("n_slices"),
+        F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("centre"),
+        F.sum("n_copies").alias("group_copies"),
+    )
+    described = lookup(candidates.drop(*summaries.columns[1:]), summaries, ["group"], "inner")
+    return checkpoint(described.withColumn("slice", F.pmod(F.xxhash64("doc_id"), "n_slices")))
+
+
+def _with_cores_apart(homes: DataFrame, core: DataFrame) -> DataFrame:
+    marks = core.select("doc_id", F.lit(True).alias("is_core")).distinct()
+    group = F.col("group").withField("is_core", F.col("is_core").isNotNull())
+    return checkpoint(homes.join(marks, "doc_id", "left").withColumn("group", group))
+
+
+def _links_within_cores(homes: DataFrame) -> DataFrame:
+    n_links = (F.col("group_copies") - F.col("n_copies")).alias("n_links")
+    return homes.where("group.is_core").select("doc_id", n_links, F.col("centre").alias("root"))
 
-    group = F.struct("group", "n_slices")
-    present = members.join(homes, "doc_id").select("bucket", group.alias("other")).distinct()
+
+def _every_slice(n_slices: str) -> Column:
+    return F.sequence(F.lit(0), F.col(n_slices) - 1)
+
+
+def _seats_at_centres(homes: DataFrame) -> DataFrame:
+    """One tile for each slice of a large group, in which it faces the group's centre."""
+    is_centre = F.col("doc_id") == F.col("centre")
+    slices = F.when(is_centre, _every_slice("n_slices")).otherwise(F.array("slice"))
+    seated = homes.where(F.col("n_slices") > 1).withColumn("slice", F.explode(slices))
+    return _seats(seated, F.struct("group", "slice"), is_centre, ~is_centre)
+
+
+def _seats_in_tiles(homes: DataFrame, members: DataFrame) -> DataFrame:
+    """Each text faces all slices of the groups in its buckets, except those of its own core."""
+    other = F.struct("group", "n_slices").alias("other")
+    present = members.join(homes, "doc_id").select("bucket", other).distinct()
     meetings = lookup(members, present, ["bucket"], "inner").select("doc_id", "other").distinct()
-    home = record(group=F.col("group"), slice=F.pmod(F.xxhash64("doc_id"), "n_slices"))
-    return meetings.join(homes, "doc_id").select(
-        "doc_id", "text_hash", "n_copies", home.alias("home"), "other"
+    seated = (
+        meetings.join(homes, "doc_id")
+        .where(~F.col("group.is_core") | (F.col("group") != F.col("other.group")))
+        .withColumn("other_slice", F.explode(_every_slice("other.n_slices")))
     )
+    home = F.struct("group", "slice")
+    away = record(group=F.col("other.group"), slice=F.col("other_slice"))
+    return _seats(seated, F.sort_array(F.array(home, away)), home <= away, home >= away)
 
 
-def _verify(seated: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+def _seats(seated: DataFrame, tile: Column, on_left: Column, on_right: Column) -> DataFrame:
+    sides = on_left.alias("on_left"), on_right.alias("on_right")
+    return seated.select("doc_id", "n_copies", tile.cast("string").alias("tile"), *sides)
+
+
+def _verify(seats: DataFrame, texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     """For each text and tile in which it has links: their number, and the ``root`` they lead to."""
 
     def verify_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in groups(batches, "tile"):
             yield _verify_tile(tile, shingle_words, threshold)
 
-    slices = F.sequence(F.lit(0), F.col("other.n_slices") - 1)
-    home, away = F.col("home"), record(group=F.col("other.group"), slice=F.col("slice"))
+    # A fixed number of tasks, because the narrow seats would be coalesced before they get texts.
     return (
-        seated.withColumn("slice", F.explode(slices))
-        .select(
-            F.sort_array(F.array(home, away)).cast("string").alias("tile"),
-            (home <= away).alias("on_left"),
-            (home >= away).alias("on_right"),
-            "doc_id",
-            "n_copies",
-            "text",
-        )
+        seats.repartition(shuffle_partitions(seats), "doc_id")
+        .join(texts, "doc_id")
         .repartition("tile")
         .sortWithinPartitions("tile")
         .mapInArrow(verify_tiles, "doc_id long, n_links long, root long")
