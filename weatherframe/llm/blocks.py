@@ -21,10 +21,10 @@ from weatherframe.llm.arrays import byte_lengths, from_binary, offsets_of, piece
 from weatherframe.llm.frames import dealt_into, text_bytes
 from weatherframe.operators.frames import shuffle_partitions
 
-BLOCK_BYTES = 4 * 2**20
 REPLY = "block long, shard int, flags binary"
 
-_KEYS_PER_SHARD = 2**22
+_BLOCK_BYTES_RANGE = (4 * 2**20, 64 * 2**20)
+_KEYS_PER_MESSAGE = 64
 _KEYS_AT_ONCE = 2**18
 
 
@@ -42,15 +42,21 @@ class Blocks:
     A block has the same rows in the same order in every pass and in every retry of a task, and
     copies of one text spread evenly over the blocks. ``n_keys`` estimates how many keys a row
     has, which sizes the sketch.
+
+    A shard takes up to as many keys as a block has bytes, and a task needs about 25 times
+    ``block_bytes`` of memory. Every block writes to every shard, so by default blocks grow with the
+    root of the corpus to keep those messages full: from 4 MB up to 250 GB, to 64 MB from 70 TB on.
     """
 
-    def __init__(self, documents: DataFrame, block_bytes: int, n_keys: Column) -> None:
+    def __init__(self, documents: DataFrame, block_bytes: int | None, n_keys: Column) -> None:
         totals = documents.agg(F.sum(text_bytes()), F.sum(n_keys)).first()
         n_bytes, all_keys = (total or 1 for total in totals)
+        fitting = np.clip(math.isqrt(_KEYS_PER_MESSAGE * n_bytes), *_BLOCK_BYTES_RANGE)
+        block_bytes = block_bytes or int(fitting)
         n_cores = documents.sparkSession.sparkContext.defaultParallelism
         n_blocks = max(math.ceil(n_bytes / block_bytes), n_cores)
         n_tasks = min(shuffle_partitions(documents), n_blocks)
-        self.n_shards = max(math.ceil(all_keys / _KEYS_PER_SHARD), n_tasks)
+        self.n_shards = max(math.ceil(all_keys / block_bytes), n_tasks)
         self._shard_keys = math.ceil(all_keys / self.n_shards)
         self._rows = documents.select(
             dealt_into(n_blocks).alias("block"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from weatherframe.llm.arrays import mix
-from weatherframe.llm.blocks import BLOCK_BYTES, Blocks, suspected
+from weatherframe.llm.blocks import Blocks, suspected
 from weatherframe.operators.keyed import lookup
 
 _SUSPECT = "block long, key binary, n_documents long, first_id long"
@@ -53,7 +53,7 @@ def remove_repeated_lines(
     documents: DataFrame,
     min_documents: int = 2,
     keep_first: bool = True,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Drop the lines that at least ``min_documents`` documents have.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weatherframe.llm.arrays import byte_lengths, from_binary, groups, mix, pieces
-from weatherframe.llm.blocks import BLOCK_BYTES, REPLY, Blocks, Routes, reply, suspected
+from weatherframe.llm.blocks import REPLY, Blocks, Routes, reply, suspected
 from weatherframe.llm.frames import text_bytes
 from weatherframe.llm.words import Words, window_hashes
 
@@ -42,7 +42,7 @@ class CountMinSketch:
 
 
 def remove_repeated_passages(
-    documents: DataFrame, window_words: int = 50, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame, window_words: int = 50, block_bytes: int | None = None
 ) -> DataFrame:
     """Cut out every word in a window of words that a document with a smaller id also has.
 
