@@ -17,6 +17,7 @@ from weatherframe.llm.quality import keep_good_documents, train_quality_model
 from weatherframe.llm.tables import (
     BOILERPLATE_DOCUMENTS,
     END_ID,
+    RELATED_BY,
     default_tokenizer_file,
     read_corpus_table,
     training_labels,
@@ -43,7 +44,7 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of exact and near copies. Empty texts are one group."""
-    return keep_one_per_class(docs, similarity_classes(docs))
+    return keep_one_per_class(docs, similarity_classes(docs, count_links=False))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +55,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack related documents into sequences of 4,096 tokens: one row per piece, with its ids."""
-    pieces = pack_documents(docs, default_tokenizer_file(), END_ID)
+    related_by = [name for name in RELATED_BY if name in docs.columns]
+    pieces = pack_documents(docs, default_tokenizer_file(), END_ID, related_by=related_by)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from tests.llm import plain
 from weatherframe.llm.arrays import groups, pieces
+from weatherframe.llm.frames import use_small_batches
 from weatherframe.llm.words import ALPHANUMERIC, NON_BLANK, Words, window_hashes
 
 TEXTS = st.lists(st.none() | st.text("aB9 \t\n\x0b\x1c\x00_.é\u00a0😀", max_size=60), max_size=5)
@@ -39,6 +40,15 @@ def test_pieces_keep_every_text_whole():
     assert len(found) > 1 and sum(found, []) == texts
 
 
+@pytest.mark.parametrize("own_setting, expected", [(None, "4m"), ("32m", "32m")])
+def test_batches_are_small_unless_the_session_says_otherwise(spark, own_setting, expected):
+    session, name = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    if own_setting:
+        session.conf.set(name, own_setting)
+    use_small_batches(session)
+    assert session.conf.get(name) == expected
+
+
 def test_a_group_may_span_batches():
     batches = [pa.record_batch({"key": pa.array(k, pa.int8())}) for k in ([1, 2], [], [2], [2, 3])]
     assert [group["key"].to_pylist() for group in groups(batches, "key")] == [[1], [2, 2, 2], [3]]

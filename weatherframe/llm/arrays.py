@@ -76,6 +76,12 @@ def pieces(texts: pa.Array) -> Iterator[pa.Array]:
         yield texts[start:end]
 
 
+def release_memory() -> None:
+    """Return freed memory to the system, because a Python worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """The runs of rows with one non-null key in a sorted partition, one run at a time.
 

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherframe.llm.arrays import owners, piece_bounds, pieces, places, ranges
-from weatherframe.llm.frames import measured, per_text, text_bytes
+from weatherframe.llm.frames import measured, text_bytes, use_small_batches, with_text_result
 from weatherframe.llm.words import ALPHANUMERIC, Words, window_hashes
-from weatherframe.operators.frames import record, with_costly_column
+from weatherframe.operators.frames import record
 
 PART_BYTES = 8 * 2**20
 
@@ -214,7 +214,7 @@ def _search(texts: DataFrame, items: pa.Table, matching: Matching) -> DataFrame:
             passages[text] += [(start, end, item_ids[item]) for start, end in _merged(spans)]
         return pa.array(zip(words.counts.tolist(), passages), _ARROW_FOUND)
 
-    found = with_costly_column(texts, "found", per_text(passages_in, _FOUND))
+    found = with_text_result(texts, "found", passages_in, _FOUND)
     return found.select("doc_id", F.xxhash64("text").alias("text_hash"), "found.*")
 
 
@@ -229,6 +229,7 @@ def _frequencies(texts: DataFrame, windows: _Windows) -> np.ndarray:
                     np.add.at(counts, shingles[shingles >= 0], 1)
         yield pa.record_batch({"shingle": np.flatnonzero(counts), "n": counts[counts > 0]})
 
+    use_small_batches(texts.sparkSession)
     by_task = texts.select("text").mapInArrow(count, "shingle long, n long")
     totals = by_task.groupBy("shingle").agg(F.sum("n").alias("n")).toArrow()
     frequencies = np.zeros(len(windows.known), np.int64)

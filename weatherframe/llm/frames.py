@@ -3,15 +3,28 @@
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherframe.llm.arrays import pieces
+from weatherframe.operators.frames import with_costly_column
 from weatherframe.operators.keyed import broadcast_if_small
 from weatherframe.storage.scratch import scratch_dir
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python 4 MB at a time, unless it has a setting of its own.
+
+    Spark's default is 64 MB. Each task holds several copies of a batch outside the JVM's heap,
+    where executors have the least room, and the steps here work on smaller pieces anyway.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
 
 def text_bytes() -> Column:
     """The size of a row's ``text`` with one separator, so that an empty text has a size too."""
@@ -29,14 +42,27 @@ def dealt_into(n_parts: Column | int) -> Column:
     return F.pmod(F.xxhash64(identity), F.lit(n_parts))
 
 
-def per_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """One value per row from a function that takes a few whole ``text`` values at a time."""
+def with_text_result(
+    rows: DataFrame, name: str, function: Callable[[pa.Array], pa.Array], result_type: str
+) -> DataFrame:
+    """Add a column, computed once, by a function of a few whole ``text`` values at a time."""
 
     @F.arrow_udf(result_type)
     def in_pieces(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(piece) for piece in pieces(texts)])
 
-    return in_pieces(F.col("text").cast("string"))
+    use_small_batches(rows.sparkSession)
+    return with_costly_column(rows, name, in_pieces(F.col("text").cast("string")))
+
+
+def sample_by_id(rows: DataFrame, id_column: str, n_wanted: int) -> DataFrame:
+    """The rows whose ids have the smallest hashes, at most ``n_wanted`` of them.
+
+    Nearly all others are dropped first, or every task would send that many rows to a single one.
+    """
+    share = min(1, (2 * n_wanted + 100) / max(rows.count(), 1))
+    draw = F.xxhash64(id_column)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(n_wanted)
 
 
 def stored(rows: DataFrame) -> DataFrame:

@@ -24,9 +24,9 @@ from xxhash import xxh3_128_digest
 
 from weatherframe.llm.arrays import groups, offsets_of, to_lists
 from weatherframe.llm.components import connected_components
-from weatherframe.llm.frames import measured, per_text, stored, valid_text
+from weatherframe.llm.frames import measured, stored, valid_text, with_text_result
 from weatherframe.llm.minhash import Banding, Shingles, choose_banding
-from weatherframe.operators.frames import record, shuffle_partitions, with_costly_column
+from weatherframe.operators.frames import record, shuffle_partitions
 from weatherframe.operators.keyed import first_per_key, lookup
 from weatherframe.storage.scratch import checkpoint
 
@@ -113,8 +113,8 @@ def _signed(rows: DataFrame, shingle_words: int, banding: Banding) -> DataFrame:
         }
         return pa.StructArray.from_arrays(fields.values(), list(fields))
 
-    signature = per_text(sign, "struct<digest binary, n_shingles long, bands array<long>>")
-    signed = with_costly_column(rows, "signature", signature)
+    signature = "struct<digest binary, n_shingles long, bands array<long>>"
+    signed = with_text_result(rows, "signature", sign, signature)
     signed = signed.select("doc_id", "text_hash", "signature.*")
     return first_per_key(signed, ["doc_id"], ["text_hash"])
 

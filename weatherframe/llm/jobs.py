@@ -17,6 +17,7 @@ from weatherframe.llm.substring_dedup import remove_repeated_passages
 from weatherframe.llm.tables import (
     BOILERPLATE_DOCUMENTS,
     END_ID,
+    RELATED_BY,
     default_tokenizer_file,
     is_held_out,
     read_corpus_table,
@@ -50,7 +51,8 @@ def pack_training_sequences(
 ) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens, and list the pieces with a checksum."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    pieces = pack_documents(documents, tokenizer_file or default_tokenizer_file(), END_ID)
+    vocabulary = tokenizer_file or default_tokenizer_file()
+    pieces = pack_documents(documents, vocabulary, END_ID, related_by=RELATED_BY)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"

@@ -1,7 +1,7 @@
 """Packing related documents into training sequences of a fixed length."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from pathlib import Path
 
@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weatherframe.llm.arrays import groups, offsets_of, to_binary
+from weatherframe.llm.arrays import groups, offsets_of, release_memory, to_binary
 from weatherframe.llm.bm25 import Bm25Index
-from weatherframe.llm.frames import dealt_into, text_bytes
+from weatherframe.llm.frames import dealt_into, text_bytes, use_small_batches, valid_text
 from weatherframe.llm.tokens import Encoder
 
 PIECE = (
@@ -24,6 +24,7 @@ SHARD_BYTES = 4 * 2**20
 # The shards of a task share its encoder, which gets faster as it learns words.
 _SHARDS_PER_TASK = 8
 _SEQUENCES_PER_SHARD = 2**32
+_N_BUCKETS = 2**16
 
 
 def pack_documents(
@@ -33,15 +34,19 @@ def pack_documents(
     sequence_tokens: int = 4096,
     query_terms: int = 64,
     shard_bytes: int = SHARD_BYTES,
+    related_by: Sequence[str] = (),
 ) -> DataFrame:
     """Fill sequences of ``sequence_tokens`` ids with documents that share their words.
 
-    A document is its token ids and then ``end_id``. Documents are dealt by id into shards of about
-    ``shard_bytes``, each with its own BM25 index; larger shards offer closer neighbours. A
-    sequence opens with a seed document. The index ranks the shard's unused documents for the seed's
-    ``query_terms`` weightiest terms, and they follow in that order, ties to the smaller id. The
-    one that overflows is cut, and its rest seeds the next sequence. So only the last sequence of a
-    shard needs padding.
+    A document is its token ids and then ``end_id``. Documents are dealt into shards of about
+    ``shard_bytes``, each with its own BM25 index; larger shards offer closer neighbours. Documents
+    that agree in the columns ``related_by``, such as language and site, are dealt to as few shards
+    as will hold them, which puts likely neighbours into one index.
+
+    A sequence opens with a seed document. The index ranks the shard's unused documents for the
+    seed's ``query_terms`` weightiest terms, and they follow in that order, ties to the smaller id.
+    The one that overflows is cut, and its rest seeds the next sequence. So only the last sequence
+    of a shard needs padding.
 
     Returns one row per piece: ``length`` ids from ``start`` of a document's ``doc_tokens`` lie at
     ``offset`` in sequence ``sequence_id``. ``ids`` holds them as little-endian 32-bit integers.
@@ -50,43 +55,67 @@ def pack_documents(
     A null or empty text is ``end_id`` alone. Repeated rows and rows without an id are packed like
     any others, and no rows give no pieces. ``tokenizer_file`` is read where the job is submitted.
     """
+    use_small_batches(documents.sparkSession)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    n_shards = math.ceil((documents.agg(F.sum(text_bytes())).first()[0] or 1) / shard_bytes)
+    sharded, n_shards = _sharded(documents, related_by, shard_bytes)
     n_cores = documents.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(math.ceil(n_shards / _SHARDS_PER_TASK), min(n_shards, n_cores))
 
+    def pack_shard(shard: pa.Table, encoder: Encoder) -> pa.RecordBatch:
+        texts = shard["text"].combine_chunks()
+        encoded = encoder.encode(texts)
+        release_memory()
+        ids = np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], end_id)
+        doc_tokens = np.diff(encoded.offsets).astype(np.int64) + 1
+        scores = partial(Bm25Index(texts).scores, query_terms=query_terms)
+        laid_out = sorted(_fill_sequences(doc_tokens, scores, sequence_tokens))
+        rows, starts, lengths, positions = np.array(laid_out).T
+        first_sequence = shard["shard"][0].as_py() * _SEQUENCES_PER_SHARD
+        return pa.record_batch(
+            {
+                "doc_id": shard["doc_id"].combine_chunks().take(rows),
+                "start": starts,
+                "length": lengths,
+                "doc_tokens": doc_tokens[rows],
+                "sequence_id": first_sequence + positions // sequence_tokens,
+                "offset": positions % sequence_tokens,
+                "ids": to_binary(ids.astype("<u4", copy=False), offsets_of(lengths)),
+            }
+        )
+
     def pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition)
-        for shard in groups(batches, "shard"):
-            texts = shard["text"].combine_chunks()
-            encoded = encoder.encode(texts)
-            ids = np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], end_id)
-            doc_tokens = np.diff(encoded.offsets).astype(np.int64) + 1
-            scores = partial(Bm25Index(texts).scores, query_terms=query_terms)
-            laid_out = sorted(_fill_sequences(doc_tokens, scores, sequence_tokens))
-            rows, starts, lengths, positions = np.array(laid_out).T
-            first_sequence = shard["shard"][0].as_py() * _SEQUENCES_PER_SHARD
-            yield pa.record_batch(
-                {
-                    "doc_id": shard["doc_id"].combine_chunks().take(rows),
-                    "start": starts,
-                    "length": lengths,
-                    "doc_tokens": doc_tokens[rows],
-                    "sequence_id": first_sequence + positions // sequence_tokens,
-                    "offset": positions % sequence_tokens,
-                    "ids": to_binary(ids.astype("<u4", copy=False), offsets_of(lengths)),
-                }
-            )
+        yield from map(partial(pack_shard, encoder=Encoder(definition)), groups(batches, "shard"))
+        release_memory()
 
     return (
-        documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .withColumn("shard", dealt_into(n_shards))
-        .repartitionById(n_tasks, (F.col("shard") % n_tasks).cast("int"))
+        sharded.repartitionById(n_tasks, (F.col("shard") * n_tasks / n_shards).cast("int"))
         .sortWithinPartitions("shard", "doc_id", "text")
         .mapInArrow(pack_shards, PIECE)
     )
 
 
+def _sharded(
+    documents: DataFrame, related_by: Sequence[str], shard_bytes: int
+) -> tuple[DataFrame, int]:
+    """Each document's ``shard``, and the number of shards.
+
+    A fixed number of buckets are measured and laid end to end, and that line is cut evenly. A
+    document takes a random place in its bucket's stretch, so a large bucket fills many shards.
+    """
+    bucket = F.pmod(F.xxhash64(F.lit(0), *related_by), F.lit(_N_BUCKETS)).alias("bucket")
+    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), bucket)
+    sizes = rows.groupBy("bucket").agg(F.sum(text_bytes()).alias("size")).toArrow()
+    sizes = sizes.sort_by("bucket")
+    starts = offsets_of(sizes["size"].to_numpy())
+    n_bytes = max(int(starts[-1]), 1)
+    n_shards = math.ceil(n_bytes / shard_bytes)
+    stretches = documents.sparkSession.createDataFrame(sizes.append_column("start", [starts[:-1]]))
+    place = F.col("start") + dealt_into(F.col("size"))
+    shard = F.call_function("div", place, F.lit(math.ceil(n_bytes / n_shards))).alias("shard")
+    placed = rows.join(F.broadcast(stretches), "bucket")
+    return placed.select("doc_id", valid_text(), shard), n_shards
+
+
 def _fill_sequences(
     doc_tokens: np.ndarray, scores: Callable[[int], np.ndarray], sequence_tokens: int
 ) -> Iterator[tuple[int, int, int, int]]:

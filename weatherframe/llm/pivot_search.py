@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherframe.llm.arrays import offsets_of, owners, places, ranges, to_lists
-from weatherframe.llm.frames import stored
+from weatherframe.llm.frames import sample_by_id, stored
 from weatherframe.operators.keyed import first_per_key, top_per_key
+from weatherframe.storage.scratch import checkpoint
 
 _FOUND = "query_id long, vec_id long, score long"
 _VECTORS_PER_PIVOT = 2048
@@ -78,7 +79,7 @@ def build_pivot_index(
     rows = stored(_usable(vectors, "vec_id"))
     n_vectors, dimensions = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
     n_pivots = min(max(math.ceil(n_vectors / vectors_per_pivot), 1), max_pivots)
-    sample = rows.orderBy(F.xxhash64("vec_id")).limit(n_pivots * _SAMPLE_PER_PIVOT).toArrow()
+    sample = sample_by_id(rows, "vec_id", n_pivots * _SAMPLE_PER_PIVOT).toArrow()
     pivots = _fit_pivots(_matrix(sample["vector"], dimensions or 1), n_pivots)
 
     @F.arrow_udf("struct<pivot int, distance double, length double>")
@@ -115,8 +116,6 @@ def search_top_k(
     them all, and none without any. A score beyond the range of a long counts as its limit.
     """
     queries = _usable(queries, "query_id")
-    n_blocks = max(math.ceil(queries.count() / block_queries), 1)
-    block = F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)).cast("int")
     pivots, extents = index.pivots, index.extents
     n_cells = F.lit(index.n_cells)[F.col("pivot")]
 
@@ -134,26 +133,34 @@ def search_top_k(
         return to_lists(np.nonzero(reached)[1].astype(np.int32), offsets_of(reached.sum(axis=1)))
 
     def search(visits: DataFrame) -> DataFrame:
-        keys = ["pivot", "cell", "block"]
-        blocks = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-        cells = index.entries.withColumn("block", blocks).groupBy(*keys)
-        paired = cells.cogroup(visits.withColumn("block", block).groupBy(*keys))
+        # A cell is copied once for each block of its own visitors, and not at all without any.
+        n_visits = dict(visits.groupBy("pivot").count().collect())
+        wanted = (n_visits.get(pivot, 0) / n for pivot, n in enumerate(index.n_cells))
+        n_blocks = F.lit([math.ceil(n / block_queries) for n in wanted])[F.col("pivot")]
+        every_block = F.explode(F.when(n_blocks > 0, F.sequence(F.lit(0), n_blocks - 1)))
+        own_block = F.pmod(F.xxhash64("query_id"), n_blocks).cast("int")
+        cells, blocks = (
+            rows.withColumn("block", block).groupBy("pivot", "cell", "block")
+            for rows, block in ((index.entries, every_block), (visits, own_block))
+        )
+        paired = cells.cogroup(blocks)
         return paired.applyInArrow(lambda cell, own: _search_cell(cell, own, pivots, k), _FOUND)
 
     no_floor = F.lit(-_LARGEST_SCORE)
-    at_home = queries.select("*", nearest_pivot("vector").alias("pivot"), no_floor.alias("floor"))
+    at_home = checkpoint(queries.withColumn("pivot", nearest_pivot("vector")))
     home_cell = F.pmod(F.hash("query_id"), n_cells)
     floors = (
-        search(at_home.withColumn("cell", home_cell))
+        search(at_home.withColumns({"cell": home_cell, "floor": no_floor}))
         .groupBy("query_id")
         .agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
     )
-    visits = (
-        queries.join(floors, "query_id", "left")
+    routed = checkpoint(
+        at_home.join(floors, "query_id", "left")
         .withColumn("floor", F.coalesce("floor", no_floor))
-        .withColumn("pivot", F.explode(promising_pivots("vector", "floor")))
-        .withColumn("cell", F.explode(F.sequence(F.lit(0), n_cells - 1)))
+        .withColumn("pivot", promising_pivots("vector", "floor"))
     )
+    every_cell = F.explode(F.sequence(F.lit(0), n_cells - 1))
+    visits = routed.withColumn("pivot", F.explode("pivot")).withColumn("cell", every_cell)
     best = top_per_key(search(visits), ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return best.select("query_id", "rank", "vec_id", "score")
 

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weatherframe.llm.arrays import from_binary, to_binary
-from weatherframe.llm.frames import measured, per_text
+from weatherframe.llm.frames import measured, sample_by_id, with_text_result
 from weatherframe.llm.network import Network, fit_network
 from weatherframe.llm.word_vectors import learn_word_vectors, pool
-from weatherframe.operators.frames import with_costly_column
 
 MAX_TRAINING_ROWS = 50_000
 
@@ -42,18 +41,16 @@ def train_quality_model(
     def features_of(texts: pa.Array) -> pa.Array:
         return to_binary(pool(texts, vectors).ravel(), np.arange(len(texts) + 1) * n_features)
 
-    chosen = (
+    usable = (
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("quality").alias("quality"))
         .join(documents.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_training_rows)
     )
+    chosen = sample_by_id(usable, "doc_id", max_training_rows)
+    labelled = documents.select("doc_id", "text").join(measured(chosen), "doc_id")
     examples = (
-        documents.select("doc_id", "text")
-        .join(measured(chosen), "doc_id")
-        .withColumn("features", per_text(features_of, "binary"))
+        with_text_result(labelled, "features", features_of, "binary")
         .groupBy(F.xxhash64("doc_id").alias("draw"), "quality")
         .agg(F.min("features").alias("features"))
         .toArrow()
@@ -72,7 +69,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.network.probabilities(pool(texts, model.word_vectors)), pa.float64())
 
-    return with_costly_column(documents, "score", per_text(score, "double"))
+    return with_text_result(documents, "score", score, "double")
 
 
 def keep_good_documents(

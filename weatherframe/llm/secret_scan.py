@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherframe.llm.arrays import offsets_of
-from weatherframe.llm.frames import per_text
+from weatherframe.llm.frames import with_text_result
 from weatherframe.llm.trigram_queries import Query, trigram_query
-from weatherframe.operators.frames import record, with_costly_column
+from weatherframe.operators.frames import record
 
 
 class SecretRule(NamedTuple):
@@ -55,7 +55,8 @@ FORMAT_RULES = (
     SecretRule("url_password", r"://[^\s/:@]+:[^\s/@]+@"),
 )
 
-_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+_SPANS = "array<struct<kind string, start long, end long>>"
+_ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
 class TrigramIndex:
@@ -111,10 +112,9 @@ def find_secrets(
             for row in index.candidates(query).tolist():
                 text = encoded[row].decode(errors="replace")
                 found[row] += [(rule.kind, *span) for span in rule.spans(text)]
-        return pa.array([sorted(spans, key=lambda span: span[1]) for spans in found], _SPANS)
+        return pa.array([sorted(spans, key=lambda span: span[1]) for spans in found], _ARROW_SPANS)
 
-    secrets = per_text(scan, "array<struct<kind string, start long, end long>>")
-    return with_costly_column(documents, "secrets", secrets)
+    return with_text_result(documents, "secrets", scan, _SPANS)
 
 
 def redact_secrets(scanned: DataFrame, placeholder: str = "[secret]") -> DataFrame:

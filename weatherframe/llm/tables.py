@@ -20,6 +20,8 @@ SCHEMAS = {
 BOILERPLATE_DOCUMENTS = 10
 # The id that ends each document in a packed sequence.
 END_ID = 2
+# Documents that agree in these columns are the likeliest to share their words.
+RELATED_BY = ("lang", "source")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weatherframe.llm.arrays import from_binary, mix, owners, pieces, to_binary
+from weatherframe.llm.frames import use_small_batches
 from weatherframe.llm.words import ALPHANUMERIC_OR_SYMBOLS, Words
 
 _SIGNS = (1, -1, 1, -1)
@@ -26,9 +27,10 @@ def learn_word_vectors(
 ) -> np.ndarray:
     """A table of ``2**table_bits`` unit vectors, learned from every whole ``text``.
 
-    Each task sums into its own table. The tables are added up stripe by stripe, and only the one
-    total is collected. The sums are integers, so they do not depend on the partitioning.
+    Each task sums into its own table. The tables are added up stripe by stripe in two steps, and
+    only the total is collected. The sums are integers, so they do not depend on the partitioning.
     """
+    use_small_batches(documents.sparkSession)
     shape = (2**table_bits, dimensions)
     index_cells = _index_cells(*shape)
     stripe_bounds = np.arange(_N_STRIPES + 1) * np.prod(shape) // _N_STRIPES
@@ -58,9 +60,9 @@ def learn_word_vectors(
 
     schema = "stripe long, sums binary"
     by_task = documents.select(F.col("text").cast("string")).mapInArrow(sum_contexts, schema)
-    n_tasks = min(_N_STRIPES, documents.sparkSession.sparkContext.defaultParallelism)
-    by_stripe = by_task.repartitionById(n_tasks, F.col("stripe").cast("int"))
-    totals = by_stripe.mapInArrow(add_up, schema).toArrow().sort_by("stripe")
+    # Rebalancing splits each stripe over as many tasks as its size calls for.
+    subtotals = by_task.hint("rebalance", "stripe").mapInArrow(add_up, schema)
+    totals = subtotals.repartition("stripe").mapInArrow(add_up, schema).toArrow().sort_by("stripe")
     contexts = from_binary(totals["sums"], np.int64) if len(totals) else np.zeros(np.prod(shape))
 
     # All contexts resemble the commonest words, so their mean is taken out. A word's own index

@@ -7,7 +7,7 @@ give safe bounds for it everywhere, also at the poles and the date line.
 
 from itertools import pairwise, product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from weatherframe.functions.numbers import rounded
@@ -26,6 +26,7 @@ _AXES = ("x", "y", "z")
 _CUBE_SIDE = 2.001
 _CELLS_PER_SIDE = 4
 _FINEST_LEVEL = 16
+_CENSUS_STEPS = (range(1, 9), range(9, _FINEST_LEVEL + 1))
 _MAX_TOP_CELLS = 64
 
 
@@ -55,17 +56,28 @@ def _length(part: str) -> Column:
     return F.sqrt(F.expr(" + ".join(f"pow({part.format(axis=axis)}, 2)" for axis in _AXES)))
 
 
+def _census(sites: DataFrame, levels: range) -> list[Row]:
+    """Count the sites per cell of the finest of some levels, and roll that up to the others."""
+    corner = (F.min(axis).alias(axis) for axis in _AXES)
+    finest = sites.groupBy(_cell(levels[-1])).agg(F.count("*").alias("n"), *corner)
+    at_each_level = finest.withColumn("level", F.explode(F.lit(list(levels))))
+    cells = at_each_level.groupBy("level", _cell(F.col("level"))).agg(F.sum("n").alias("n"))
+    census = cells.groupBy("level").agg(
+        F.count("*").alias("n_cells"), F.max("n").alias("fullest"), F.sum("n").alias("n_sites")
+    )
+    return sorted(census.collect())
+
+
 def _useful_levels(sites: DataFrame, leaf_size: int) -> tuple[dict[int, int], int]:
     """The levels worth visiting with their numbers of occupied cells, and the number of sites.
 
     They run from the last level with only a few cells to the first without a crowded cell.
     """
-    levels = sites.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(_FINEST_LEVEL))))
-    cells = levels.groupBy("level", _cell(F.col("level"))).agg(F.count("*").alias("n"))
-    census = cells.groupBy("level").agg(
-        F.count("*").alias("n_cells"), F.max("n").alias("fullest"), F.sum("n").alias("n_sites")
-    )
-    found = sorted(census.collect())
+    found = []
+    for levels in _CENSUS_STEPS:
+        found += _census(sites, levels)
+        if not found or found[-1].fullest <= leaf_size:
+            break
     if not found:
         return {1: 0}, 0
     last = min((row.level for row in found if row.fullest <= leaf_size), default=_FINEST_LEVEL)
