@@ -17,6 +17,9 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         # This zone skips an hour on 8 March 2026, so any dependence on it shows in the results.
         .config("spark.sql.session.timeZone", "America/New_York")
+        # Tiny tables would spend their time on compiling code and clearing large memory pages.
+        .config("spark.buffer.pageSize", "1m")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "5000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
