@@ -11,9 +11,9 @@ from weatherframe.llm.chat import (
     REJECTED,
     ChatTemplate,
     format_chats,
-    join_segments,
     loss_text,
     read_turns,
+    segment_rows,
 )
 from weatherframe.llm.tables import SCHEMAS
 
@@ -26,15 +26,18 @@ def turns(spark, rows):
     return frame(spark, SCHEMAS["conversations"], rows)
 
 
-def read_back(segments, template=ChatTemplate()):
-    joined = join_segments(segments).select(
-        "conv_id", read_turns(F.col("formatted"), template), loss_text(F.col("segments"), template)
-    )
-    return {conv_id: (own, loss) for conv_id, own, loss in joined.collect()}
+def read_back(parts, template=ChatTemplate()):
+    said, loss = read_turns(F.col("formatted"), template), loss_text(F.col("segments"), template)
+    found = {}
+    for conv_id, own, masked in parts.orderBy("part").select("conv_id", said, loss).collect():
+        own_before, masked_before = found.get(conv_id, ([], ""))
+        found[conv_id] = own_before + own, masked_before + masked
+    return found
 
 
 def test_segments_and_their_loss_flags(spark):
-    segments = format_chats(turns(spark, [(1, 9, "assistant", "### \\"), (1, 2, "user", "Hi")]))
+    parts = format_chats(turns(spark, [(1, 9, "assistant", "### \\"), (1, 2, "user", "Hi")]))
+    segments = segment_rows(parts)
     assert not re.search("Python|Arrow|Pandas", final_plan(segments))
     assert segments.orderBy("position").select("text", "loss", "state").collect() == [
         ("### user: ", False, "asked"),
@@ -60,7 +63,8 @@ def test_states_match_walking_the_transitions(spark, block_turns):
         verdict = states[-1] != REJECTED, states[-1] == "answered"
         expected += [(conv_id, 3 * at, state, *verdict) for at, state in enumerate(states[1:])]
     rng.shuffle(rows)
-    headers = format_chats(turns(spark, rows), template, block_turns).where("kind = 'header'")
+    segments = segment_rows(format_chats(turns(spark, rows), template, block_turns))
+    headers = segments.where("kind = 'header'")
     found = headers.select("conv_id", "position", "state", "valid", "complete").collect()
     assert sorted(found) == expected
     assert {row[3:] for row in expected} == {(False, False), (True, False), (True, True)}
@@ -98,10 +102,20 @@ def test_odd_rows(spark):
     assert read_back(format_chats(turns(spark, []))) == {}
 
 
+def test_parts_are_numbered_without_gaps_and_add_up_to_the_conversation(spark):
+    numbers = [0, 1, 2, 3, 40, 41]
+    rows = turns(spark, [(1, n, ("user", "assistant")[n % 2], f"#{n}\\") for n in numbers])
+    (whole,) = format_chats(rows).collect()
+    parts = format_chats(rows, block_turns=2).orderBy("part").collect()
+    assert [(row.part, row.n_parts) for row in parts] == [(0, 3), (1, 3), (2, 3)]
+    assert "".join(row.formatted for row in parts) == whole.formatted
+    assert [segment for row in parts for segment in row.segments] == whole.segments
+
+
 def test_one_very_long_conversation_is_formatted_by_many_tasks(spark):
     role = F.when(F.col("id") % 2 == 0, "user").otherwise("assistant")
     said = {"conv_id": F.lit(1), "turn": F.col("id"), "role": role, "text": F.expr("uuid()")}
-    segments = format_chats(spark.range(200_000).withColumns(said))
+    segments = segment_rows(format_chats(spark.range(200_000).withColumns(said)))
     figures = F.count_distinct("position"), F.max("position"), F.every("complete")
     in_tasks = segments.withColumn("task", F.spark_partition_id())
     assert in_tasks.agg(*figures, F.max("task") > 1).first() == (600_000, 599_999, True, True)

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weatherframe.operators.frames import as_rows, record
+from weatherframe.operators.frames import record, with_costly_column
 
 REJECTED = "rejected"
 BLOCK_TURNS = 256
@@ -67,6 +67,15 @@ class ChatTemplate:
             text = F.replace(text, F.lit(f"{self.escape}{digit}"), F.lit(reserved))
         return text
 
+    def segments(self, role: Column, text: Column) -> list[tuple[str, Column, Column]]:
+        """The kind, text and loss flag of each segment of one turn."""
+        named = self.escaped(role, in_role=True)
+        return [
+            ("header", F.concat(F.lit(self.opening), named, F.lit(self.separator)), F.lit(False)),
+            ("content", self.escaped(text), role.isin(*self.loss_roles)),
+            ("closing", F.lit(self.closing), F.lit(False)),
+        ]
+
     def states(self) -> list[str]:
         """All states, the first being the one in which a conversation begins."""
         targets = (state for moves in self.transitions.values() for state in moves.values())
@@ -85,21 +94,24 @@ class ChatTemplate:
 def format_chats(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), block_turns: int = BLOCK_TURNS
 ) -> DataFrame:
-    """Turn rows (conv_id, turn, role, text) into the segments of their formatted conversations.
+    """Turn rows (conv_id, turn, role, text) into formatted conversations, long ones in parts.
+
+    Each block of ``block_turns`` turn numbers gives one row: ``conv_id``, its ``part`` from 0 of
+    ``n_parts``, its ``formatted`` text and the ``segments`` that make it up. ``valid`` says that no
+    turn of the conversation was rejected, and ``complete`` that it ends in a final state.
+    Conversations that are neither are formatted all the same.
 
-    Each turn gives three rows of the ``kind`` header, content and closing. They carry ``conv_id``,
-    their ``position`` from 0, the ``role``, the ``text`` to write and its ``loss`` flag, which is
-    set on the content of the template's loss roles. ``state`` is the machine's state after the
-    turn. ``valid`` says that no turn of the conversation was rejected, and ``complete`` that it
-    ends in a final state. Conversations that are neither are formatted all the same.
+    Each turn gives three segments of the ``kind`` header, content and closing. They carry their
+    ``position`` in the conversation from 0, the ``role``, the ``text`` to write, the machine's
+    ``state`` after the turn, and a ``loss`` flag on the content of the template's loss roles.
 
-    No task needs a whole conversation. Each block of ``block_turns`` turn numbers is reduced to
-    the state in which it leaves the machine for every state in which it may find it. Chaining
-    those gives each block its real first state.
+    Texts are shuffled once, and no task needs a whole conversation. Each block is reduced to the
+    state in which it leaves the machine for every state in which it may find it. Chaining those
+    gives each block its real first state.
 
     A null text or role is empty. Turns are ordered by number, nulls last, then by role and text,
     and repeated rows are all kept. Rows without a ``conv_id`` form one conversation. Other columns
-    are ignored, and no rows give no segments.
+    are ignored, and no rows give no parts.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     rows = turns.select(
@@ -117,44 +129,33 @@ def format_chats(
     names = F.lit(template.states())
     states = _running(F.col("turns.role"), F.col("entry.state"), template.next_state)
     blocks = blocks.withColumn("states", states)
-    placed = blocks.select("*", F.posexplode("turns").alias("at", "one"))
-    role, last_state = F.col("one.role"), names[F.col("last_state")]
-    named = template.escaped(role, in_role=True)
-    segments = (
-        ("header", F.concat(F.lit(template.opening), named, F.lit(template.separator)), False),
-        ("content", template.escaped(F.col("one.text")), role.isin(*template.loss_roles)),
-        ("closing", template.closing, False),
-    )
-    return placed.select(
+    last_state = names[F.col("last_state")]
+
+    def segments_of(turn: Column, at: Column) -> Column:
+        role, state = turn["role"], names[F.col("states")[at + 1]]
+        written = template.segments(role, turn["text"])
+        first = (F.col("entry.n_turns") + at) * len(written)
+        segments = (
+            record(position=first + place, role=role, kind=kind, text=text, loss=loss, state=state)
+            for place, (kind, text, loss) in enumerate(written)
+        )
+        return F.array(*segments)
+
+    parts = with_costly_column(blocks, "segments", F.flatten(F.transform("turns", segments_of)))
+    return parts.select(
         "conversation.conv_id",
-        as_rows(
-            record(
-                position=(F.col("entry.n_turns") + F.col("at")) * len(segments) + place,
-                role=role,
-                kind=kind,
-                text=text,
-                loss=loss,
-            )
-            for place, (kind, text, loss) in enumerate(segments)
-        ),
-        names[F.col("states")[F.col("at") + 1]].alias("state"),
+        "part",
+        "n_parts",
+        F.array_join("segments.text", "").alias("formatted"),
+        "segments",
         (last_state != REJECTED).alias("valid"),
         last_state.isin(*template.final_states).alias("complete"),
     )
 
 
-def join_segments(segments: DataFrame) -> DataFrame:
-    """One row per conversation: its ``formatted`` text, its ``segments`` (text, loss) and flags.
-
-    This is the one step that holds a conversation in one row, as a training example must be.
-    """
-    in_order = F.sort_array(F.collect_list(F.struct("position", "text", "loss")))
-    unnumbered = F.transform(in_order, lambda segment: segment.dropFields("position"))
-    return (
-        segments.groupBy("conv_id", "valid", "complete")
-        .agg(unnumbered.alias("segments"))
-        .withColumn("formatted", F.array_join("segments.text", ""))
-    )
+def segment_rows(parts: DataFrame) -> DataFrame:
+    """The result of :func:`format_chats` with one row per segment."""
+    return parts.select("conv_id", F.inline("segments"), "valid", "complete")
 
 
 def read_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
@@ -177,7 +178,7 @@ def loss_text(segments: Column, template: ChatTemplate = ChatTemplate()) -> Colu
 
 
 def _block_entries(rows: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Each block's ``entry`` (state, n_turns before it) and its conversation's last state."""
+    """Each block's ``part`` and ``entry`` (state, n_turns before), and its conversation's end."""
     roles = F.sort_array(F.collect_list(F.struct("turn", "role")))["role"]
     all_states = F.lit(list(range(len(template.states()))))
     exits = F.transform(all_states, lambda state: F.aggregate("roles", state, template.next_state))
@@ -189,7 +190,7 @@ def _block_entries(rows: DataFrame, template: ChatTemplate) -> DataFrame:
 
     entries = _running(F.col("blocks"), record(state=0, n_turns=F.lit(0).cast("long")), after)
     numbered = F.transform(
-        "blocks", lambda block, at: record(block=block["block"], entry=F.col("entries")[at])
+        "blocks.block", lambda block, at: record(block=block, part=at, entry=F.col("entries")[at])
     )
     return (
         rows.groupBy("conversation", "block")
@@ -198,7 +199,7 @@ def _block_entries(rows: DataFrame, template: ChatTemplate) -> DataFrame:
         .agg(F.sort_array(F.collect_list(summary)).alias("blocks"))
         .withColumn("entries", entries)
         .withColumn("last_state", F.element_at("entries", -1)["state"])
-        .select("conversation", "last_state", F.inline(numbered))
+        .select("conversation", "last_state", F.size("blocks").alias("n_parts"), F.inline(numbered))
     )
 
 

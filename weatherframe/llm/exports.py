@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherframe.llm.chat import format_chats, join_segments
+from weatherframe.llm.chat import BLOCK_TURNS, format_chats
 from weatherframe.llm.secret_scan import find_secrets, redact_secrets
 from weatherframe.llm.substring_dedup import remove_repeated_passages
 from weatherframe.llm.tables import read_corpus_table
@@ -23,9 +23,12 @@ def export_documents_without_repeats(
     return _as_documents(remove_repeated_passages(documents, window_words), documents)
 
 
-def export_formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every conversation as one formatted text, with its loss mask and its validity."""
-    return join_segments(format_chats(read_corpus_table(spark, data_dir, "conversations")))
+def export_formatted_chats(
+    spark: SparkSession, data_dir: str, block_turns: int = BLOCK_TURNS
+) -> DataFrame:
+    """Write every conversation as formatted text with its loss mask, a long one in parts."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return format_chats(turns, block_turns=block_turns)
 
 
 def _as_documents(changed: DataFrame, documents: DataFrame) -> DataFrame:
