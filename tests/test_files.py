@@ -21,6 +21,7 @@ from weatherframe.functions.json_text import is_well_formed
 from weatherframe.plans import prediction_quality, prediction_service
 from weatherframe.sources.model_reports import read_model_reports
 from weatherframe.sources.prediction_files import parse_deliveries, read_predictions
+from weatherframe.sources.text_folders import lay_out
 from weatherframe.storage.folders import Folder
 from weatherframe.storage.snapshots import Output
 
@@ -179,3 +180,11 @@ def test_flattening_reports(spark, reports_dir):
     ]
     found = prediction_service.flatten_report_figures(spark, reports_dir).collect()
     assert sorted(found) == sorted(expected)
+
+
+def test_files_are_not_written_to_a_disk_that_only_an_executor_sees(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Folder, "mounted_path", lambda _: str(tmp_path))
+    texts = frame(spark, "file_id bigint, text string", [(1, "a")])
+    with pytest.raises(Exception, match="is not shared with this executor"):
+        lay_out(texts, "file_id", "text", "csv")
+    assert not any(tmp_path.iterdir())

@@ -13,9 +13,13 @@ from weatherframe.storage.folders import Folder
 from weatherframe.storage.scratch import scratch_dir
 
 _SUBFOLDERS = 16
+# Written where the job is submitted. A task that cannot see it is on another disk.
+_MARKER = "_shared"
 
 
 def _write_to_mount(folder: str, file_name: str, texts: Iterator[Row]) -> None:
+    if not Path(folder, _MARKER).exists():
+        raise RuntimeError(f"{folder} is not shared with this executor; see spark.checkpoint.dir.")
     for number, text in texts:
         target = Path(folder, str(number % _SUBFOLDERS), file_name.format(number))
         target.parent.mkdir(parents=True, exist_ok=True)
@@ -30,15 +34,17 @@ def lay_out(texts: DataFrame, id_column: str, text_column: str, extension: str)
 
     The executors write the files, each with ``<id_column>=<id>`` in its path and a line break at
     its end. Spark's writer needs a folder for each, so a mounted file system is written directly.
+    The job fails if an executor does not share that mount, where its files would never be read.
     """
-    folder = scratch_dir(texts.sparkSession)
+    folder = Folder(texts.sparkSession, scratch_dir(texts.sparkSession))
     # The work is in the number of files, not their bytes, so the tasks must not be coalesced.
     spread = texts.select(id_column, text_column).repartition(shuffle_partitions(texts), id_column)
-    if mounted := Folder(texts.sparkSession, folder).mounted_path():
+    if mounted := folder.mounted_path():
+        folder.create_text(_MARKER, "")
         spread.foreachPartition(partial(_write_to_mount, mounted, f"{id_column}={{}}.{extension}"))
     else:
-        spread.write.partitionBy(id_column).text(folder)
-    return folder
+        spread.write.partitionBy(id_column).text(folder.path)
+    return folder.path
 
 
 def id_in_path(id_column: str) -> Column:
