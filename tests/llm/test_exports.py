@@ -1,5 +1,7 @@
 """Writing cleaned data from the command line."""
 
+import numpy as np
+
 from tests.helpers import table_rows
 from tests.llm import plain
 from tests.llm.helpers import texts_in
@@ -29,3 +31,14 @@ def test_every_conversation_is_formatted(spark, small_dir, tmp_path, capsys):
     rows = exported(spark, "export_formatted_chats", small_dir, tmp_path, capsys)
     n_turns = sum(row.formatted.count("</turn>") for row in rows)
     assert n_turns == len(table_rows(small_dir, "conversations"))
+
+
+def test_training_sequences_end_every_document_once(spark, small_dir):
+    texts, unused_id = texts_in(small_dir), 60_000
+    options = {"end_id": unused_id, "sequence_tokens": 512}
+    sequences = exports.export_training_sequences(spark, small_dir, **options).collect()
+    ids = [np.frombuffer(row.ids, "<u4") for row in sequences]
+    assert [row.n_tokens for row in sequences] == list(map(len, ids))
+    assert set(sorted(map(len, ids))[1:]) == {512}
+    assert np.count_nonzero(np.concatenate(ids) == unused_id) == len(texts)
+    assert {doc_id for row in sequences for doc_id in row.doc_ids} == texts.keys()

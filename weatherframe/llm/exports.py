@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherframe.llm.chat import BLOCK_TURNS, format_chats
+from weatherframe.llm.packing import assemble_sequences, pack_documents
 from weatherframe.llm.secret_scan import find_secrets, redact_secrets
 from weatherframe.llm.substring_dedup import remove_repeated_passages
-from weatherframe.llm.tables import read_corpus_table
+from weatherframe.llm.tables import END_ID, RELATED_BY, default_tokenizer_file, read_corpus_table
 
 
 def export_redacted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,5 +32,19 @@ def export_formatted_chats(
     return format_chats(turns, block_turns=block_turns)
 
 
+def export_training_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_file: str | None = None,
+    end_id: int = END_ID,
+    sequence_tokens: int = 4096,
+) -> DataFrame:
+    """Write the documents as packed sequences of token ids, one row for each sequence."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    vocabulary = tokenizer_file or default_tokenizer_file()
+    pieces = pack_documents(documents, vocabulary, end_id, sequence_tokens, related_by=RELATED_BY)
+    return assemble_sequences(pieces)
+
+
 def _as_documents(changed: DataFrame, documents: DataFrame) -> DataFrame:
     return changed.withColumn("n_chars", F.length("text").cast("long")).select(*documents.columns)
