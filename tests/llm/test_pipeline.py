@@ -30,10 +30,11 @@ def test_each_stage_does_its_whole_job_on_what_the_last_one_kept(spark, sample_d
     good, shortened, distinct, clean = map(texts_of, results[:-1])
 
     assert good.items() <= texts_in(sample_dir).items()
-    labels = table_rows(sample_dir, "labels")
+    labels = [row for row in table_rows(sample_dir, "labels") if row["quality"] is not None]
     assert sum((row["doc_id"] in good) != row["quality"] for row in labels) <= 0.01 * len(labels)
     kept_lines = plain.kept_lines(good, 10, keep_first=True)
-    assert good != shortened == {doc_id: "\n".join(kept_lines[doc_id]) for doc_id in good}
+    expected = {doc_id: text and "\n".join(kept_lines[doc_id]) for doc_id, text in good.items()}
+    assert good != shortened == expected
     assert results[1].where(F.col("n_chars") != F.length("text")).isEmpty()
     firsts = {class_id for class_id, _ in plain.similarity_classes(shortened).values()}
     assert shortened != distinct == {doc_id: shortened[doc_id] for doc_id in firsts}
