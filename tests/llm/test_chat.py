@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import final_plan, frame
+from tests.helpers import final_plan, frame, settings
 from weatherframe.llm.chat import (
     REJECTED,
     ChatTemplate,
@@ -119,3 +119,23 @@ def test_one_very_long_conversation_is_formatted_by_many_tasks(spark):
     figures = F.count_distinct("position"), F.max("position"), F.every("complete")
     in_tasks = segments.withColumn("task", F.spark_partition_id())
     assert in_tasks.agg(*figures, F.max("task") > 1).first() == (600_000, 599_999, True, True)
+
+
+@pytest.mark.parametrize("turn", [None, 7])
+def test_parts_stay_small_when_all_rows_share_a_turn_number(spark, turn):
+    said = [("user", "same")] * 500 + [("assistant", f"text {n:03}") for n in range(505)]
+    rows = turns(spark, [(None, turn, *one) for one in said] + [(1, 0, "user", "alone")])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        parts = format_chats(rows, block_turns=10).checkpoint()
+    crowded = parts.where("conv_id IS NULL").orderBy("part").collect()
+    assert [len(row.segments) for row in crowded] == [30] * 100 + [15]
+    positions = [segment.position for row in crowded for segment in row.segments]
+    assert positions == list(range(3 * len(said)))
+    found = read_back(parts)
+    assert found[None][0] == sorted(said) and found[1][0] == [("user", "alone")]
+
+
+def test_turn_numbers_that_lie_far_apart_share_a_part(spark):
+    rows = [(1, n * 10**12, ("user", "assistant")[n % 2], "text") for n in range(-4, 4)]
+    (part,) = format_chats(turns(spark, rows)).collect()
+    assert (part.part, part.n_parts, part.complete) == (0, 1, True)

@@ -1,16 +1,22 @@
 """Formatting conversations for training with a state machine over roles, in Spark SQL alone."""
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weatherframe.operators.frames import record, with_costly_column
+from weatherframe.operators.keyed import broadcast_if_small, lookup
+from weatherframe.storage.scratch import checkpoint
 
 REJECTED = "rejected"
 BLOCK_TURNS = 256
 
+_ORDER = ("turn", "role", "text")
+_PART_KEY = ["conversation", "part"]
+
 # An optional system turn, then the user and the assistant in turn; the assistant may call tools.
 _USUAL_ORDER = {
     "start": {"system": "instructed", "user": "asked"},
@@ -96,7 +102,7 @@ def format_chats(
 ) -> DataFrame:
     """Turn rows (conv_id, turn, role, text) into formatted conversations, long ones in parts.
 
-    Each block of ``block_turns`` turn numbers gives one row: ``conv_id``, its ``part`` from 0 of
+    Every ``block_turns`` turns of a conversation give one row: ``conv_id``, its ``part`` from 0 of
     ``n_parts``, its ``formatted`` text and the ``segments`` that make it up. ``valid`` says that no
     turn of the conversation was rejected, and ``complete`` that it ends in a final state.
     Conversations that are neither are formatted all the same.
@@ -105,43 +111,44 @@ def format_chats(
     ``position`` in the conversation from 0, the ``role``, the ``text`` to write, the machine's
     ``state`` after the turn, and a ``loss`` flag on the content of the template's loss roles.
 
-    Texts are shuffled once, and no task needs a whole conversation. Each block is reduced to the
-    state in which it leaves the machine for every state in which it may find it. Chaining those
-    gives each block its real first state.
+    A conversation of one part is shuffled once. Longer ones are sorted across all tasks and cut by
+    position, so no group is larger than a part, whatever the turn numbers. Each part is reduced to
+    the state in which it leaves the machine for every state in which it may find it. Chaining those
+    gives each part its real first state.
 
     A null text or role is empty. Turns are ordered by number, nulls last, then by role and text,
     and repeated rows are all kept. Rows without a ``conv_id`` form one conversation. Other columns
     are ignored, and no rows give no parts.
     """
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     rows = turns.select(
         F.struct("conv_id").alias("conversation"),
-        F.call_function("div", number, F.lit(block_turns)).alias("block"),
-        number.alias("turn"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn"),
         F.col("role").cast("string"),
         F.col("text").cast("string"),
     ).fillna("", ["role", "text"])
-    keys = ["conversation", "block"]
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
-    blocks = rows.groupBy(*keys).agg(in_order.alias("turns"))
-    blocks = blocks.join(_block_entries(rows, template), keys)
+    n_parts = F.ceil(F.count("*") / block_turns).cast("int").alias("n_parts")
+    long = broadcast_if_small(rows.groupBy("conversation").agg(n_parts).where(F.col("n_parts") > 1))
+    parts = _single_parts(lookup(rows, long, ["conversation"], "left_anti"), template)
+    if most_parts := long.agg(F.max("n_parts")).first()[0]:
+        long_rows = _with_positions(lookup(rows, long, ["conversation"], "inner"))
+        parts = parts.unionByName(_several_parts(long_rows, template, block_turns, most_parts))
 
     names = F.lit(template.states())
-    states = _running(F.col("turns.role"), F.col("entry.state"), template.next_state)
-    blocks = blocks.withColumn("states", states)
+    states = _running(F.col("turns.role"), F.col("state"), template.next_state)
+    parts = parts.withColumn("states", states)
     last_state = names[F.col("last_state")]
 
     def segments_of(turn: Column, at: Column) -> Column:
         role, state = turn["role"], names[F.col("states")[at + 1]]
         written = template.segments(role, turn["text"])
-        first = (F.col("entry.n_turns") + at) * len(written)
+        first = (F.col("part").cast("long") * block_turns + at) * len(written)
         segments = (
             record(position=first + place, role=role, kind=kind, text=text, loss=loss, state=state)
             for place, (kind, text, loss) in enumerate(written)
         )
         return F.array(*segments)
 
-    parts = with_costly_column(blocks, "segments", F.flatten(F.transform("turns", segments_of)))
+    parts = with_costly_column(parts, "segments", F.flatten(F.transform("turns", segments_of)))
     return parts.select(
         "conversation.conv_id",
         "part",
@@ -177,30 +184,78 @@ def loss_text(segments: Column, template: ChatTemplate = ChatTemplate()) -> Colu
     return template.unescaped(F.array_join(masked["text"], ""))
 
 
-def _block_entries(rows: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Each block's ``part`` and ``entry`` (state, n_turns before), and its conversation's end."""
-    roles = F.sort_array(F.collect_list(F.struct("turn", "role")))["role"]
+def _sorted_list(*names: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(*names)))
+
+
+def _part_of(number: str, size: int) -> Column:
+    return F.call_function("div", F.col(number), F.lit(size)).cast("int").alias("part")
+
+
+def _single_parts(rows: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Each conversation as one part: its ``turns``, first ``state`` and ``last_state``."""
+    last_state = F.aggregate("turns.role", F.lit(0), template.next_state)
+    return (
+        rows.groupBy("conversation")
+        .agg(_sorted_list(*_ORDER).alias("turns"))
+        .withColumns({"part": F.lit(0), "n_parts": F.lit(1)})
+        .withColumns({"state": F.lit(0), "last_state": last_state})
+    )
+
+
+def _several_parts(
+    rows: DataFrame, template: ChatTemplate, block_turns: int, most_parts: int
+) -> DataFrame:
+    """The columns of :func:`_single_parts`, for conversations that are cut by ``position``."""
+    rows = rows.withColumn("part", _part_of("position", block_turns))
     all_states = F.lit(list(range(len(template.states()))))
     exits = F.transform(all_states, lambda state: F.aggregate("roles", state, template.next_state))
-    summary = record(block=F.col("block"), exits=exits, n_turns=F.size("roles"))
+    by_part = rows.groupBy(*_PART_KEY)
+    roles = by_part.agg(_sorted_list("position", "role")["role"].alias("roles"))
+    summaries = roles.select(*_PART_KEY, exits.alias("exits"))
+    parts = by_part.agg(_sorted_list(*_ORDER).alias("turns"), F.max("n_parts").alias("n_parts"))
+    return parts.join(_chained(summaries, most_parts, max(block_turns, 2)), _PART_KEY)
 
-    def after(entry: Column, block: Column) -> Column:
-        n_turns = entry["n_turns"] + block["n_turns"]
-        return record(state=block["exits"][entry["state"]], n_turns=n_turns)
 
-    entries = _running(F.col("blocks"), record(state=0, n_turns=F.lit(0).cast("long")), after)
-    numbered = F.transform(
-        "blocks.block", lambda block, at: record(block=block, part=at, entry=F.col("entries")[at])
-    )
-    return (
-        rows.groupBy("conversation", "block")
-        .agg(roles.alias("roles"))
-        .groupBy("conversation")
-        .agg(F.sort_array(F.collect_list(summary)).alias("blocks"))
-        .withColumn("entries", entries)
-        .withColumn("last_state", F.element_at("entries", -1)["state"])
-        .select("conversation", "last_state", F.size("blocks").alias("n_parts"), F.inline(numbered))
+def _with_positions(rows: DataFrame) -> DataFrame:
+    """Add each row's ``position`` in its conversation, from one sort that all tasks share."""
+    # Tags let the sort spread equal rows too. They are stored, so that a retry sees the same ones.
+    tag = F.monotonically_increasing_id()
+    in_order = checkpoint(rows.withColumn("tag", tag)).orderBy("conversation", *_ORDER, "tag")
+    in_order = checkpoint(in_order.withColumns({"tag": tag, "run": F.spark_partition_id()}))
+
+    keys = ["conversation", "run"]
+    runs = in_order.groupBy(*keys).agg(F.count("*").alias("size"), F.max("tag").alias("last_tag"))
+    last_position = F.sum("size").over(Window.partitionBy("conversation").orderBy("run")) - 1
+    shifts = runs.select(*keys, (last_position - F.col("last_tag")).alias("shift"))
+    shifted = lookup(in_order, broadcast_if_small(shifts), keys, "inner")
+    return shifted.withColumn("position", F.col("tag") + F.col("shift"))
+
+
+def _chained(summaries: DataFrame, most_parts: int, fan_in: int) -> DataFrame:
+    """From each part's ``exits``, its first ``state`` and its conversation's ``last_state``.
+
+    Every ``fan_in`` parts are composed into a larger one, until each conversation is a single
+    part. The states are then handed back down.
+    """
+    if most_parts == 1:
+        ends = {"state": F.lit(0), "last_state": F.col("exits")[0]}
+        return summaries.withColumns(ends).select(*_PART_KEY, *ends)
+
+    def after(state: Column, member: Column) -> Column:
+        return member["exits"][state]
+
+    members = F.col("members")
+    exits = F.transform(members[0]["exits"], lambda _, state: F.aggregate(members, state, after))
+    larger = checkpoint(
+        summaries.groupBy("conversation", _part_of("part", fan_in))
+        .agg(_sorted_list("part", "exits").alias("members"))
+        .withColumn("exits", exits)
     )
+    entered = larger.join(_chained(larger, math.ceil(most_parts / fan_in), fan_in), _PART_KEY)
+    entered = entered.withColumn("states", _running(members, F.col("state"), after))
+    each = F.transform(members, lambda own, at: record(part=own["part"], state=F.col("states")[at]))
+    return entered.select("conversation", F.inline(each), "last_state")
 
 
 def _running(values: Column, first: Column, step: Callable[[Column, Column], Column]) -> Column:
