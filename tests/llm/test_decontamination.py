@@ -1,13 +1,20 @@
 """Finding the passages of a made-up benchmark."""
 
 import math
+from functools import partial
 
 import pytest
 
 from tests.helpers import frame
 from tests.llm import plain
 from tests.llm.helpers import documents, prose
-from weatherframe.llm.decontamination import Matching, drop_contaminated, find_benchmark_passages
+from weatherframe.llm.decontamination import drop_contaminated, find_benchmark_passages
+from weatherframe.llm.prefix_index import Matching
+
+
+@pytest.fixture(params=[100, 0], ids=["broadcast", "shuffled"])
+def find_passages(request):
+    return partial(find_benchmark_passages, max_broadcast_parts=request.param)
 
 
 def benchmark(spark, items):
@@ -19,19 +26,19 @@ def hit_words(row):
 
 
 @pytest.mark.parametrize("part_bytes", [10**6, 400])
-def test_hits_match_a_plain_search_over_few_distinct_words(spark, part_bytes):
+def test_hits_match_a_plain_search_over_few_distinct_words(spark, find_passages, part_bytes):
     texts = {n: prose(n, n % 70, n_distinct=4) for n in range(200)}
     items = [(n, prose(-n, 5 + n, n_distinct=4)) for n in range(1, 20)]
     items += [(20, "W3, w3"), (21, "w0 " * 9), (22, "w9")]
     tables = documents(spark, texts), benchmark(spark, items)
-    found = find_benchmark_passages(*tables, Matching(7), part_bytes=part_bytes).collect()
+    found = find_passages(*tables, Matching(7), part_bytes=part_bytes).collect()
     expected = plain.benchmark_hits(texts, items, 7)
     assert {row.doc_id: (hit_words(row), row.item_ids) for row in found} == expected
     assert all(row.n_hit == len(hit_words(row)) for row in found)
 
 
 @pytest.mark.parametrize("containment", [0.6, 1.0])
-def test_the_filters_lose_no_stretch_that_contains_enough_of_an_item(spark, containment):
+def test_the_filters_lose_no_stretch_with_enough_of_an_item(spark, find_passages, containment):
     texts = {n: prose(n, n % 40, n_distinct=5) for n in range(150)}
     items = [(n, prose(1000 + n, 3 + n, n_distinct=5)) for n in range(12)]
 
@@ -47,33 +54,37 @@ def test_the_filters_lose_no_stretch_that_contains_enough_of_an_item(spark, cont
         for doc_id, text in texts.items()
     }
     whole_items = Matching(10**6, 2, containment, word_for_word=False)
-    found = find_benchmark_passages(documents(spark, texts), benchmark(spark, items), whole_items)
+    found = find_passages(documents(spark, texts), benchmark(spark, items), whole_items)
     assert {row.doc_id: hit_words(row) for row in found.collect()} == expected
     assert any(expected.values())
 
 
-def test_a_twentieth_of_the_words_contaminates(spark):
+def test_a_twentieth_of_the_words_contaminates(spark, find_passages):
     item = prose(1, 13)
     texts = {1: "x " * 247 + item, 2: "x " * 248 + item, 3: item.partition(" ")[2]}
     texts[4] = "x " * 500_000 + item.upper().replace(" ", "_")
     corpus = documents(spark, texts)
-    report = find_benchmark_passages(corpus, benchmark(spark, [(1, item)]))
+    report = find_passages(corpus, benchmark(spark, [(1, item)]))
     found = sorted(report.select("doc_id", "n_hit", "contaminated").collect())
     assert found == [(1, 13, True), (2, 13, False), (3, 0, False), (4, 13, False)]
     assert sorted(row.doc_id for row in drop_contaminated(corpus, report).collect()) == [2, 3, 4]
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, find_passages):
     rows = [(1, None), (2, "?!"), (3, "a b"), (3, "a b"), (None, "c"), (None, "d")]
     items = [(1, None), (2, "..."), (9, "a b"), (9, "a b"), (10, "b"), (None, "c")]
     corpus = documents(spark, rows)
-    report = find_benchmark_passages(corpus, benchmark(spark, items))
+    report = find_passages(corpus, benchmark(spark, items))
     found = report.select("doc_id", "n_words", "n_hit", "item_ids").orderBy("doc_id", "n_hit")
     without_id = [(None, 1, 0, []), (None, 1, 1, [])]
     assert found.collect() == [*without_id, (1, 0, 0, []), (2, 0, 0, []), (3, 2, 2, ["10", "9"])]
     assert {row.text for row in drop_contaminated(corpus, report).collect()} == {None, "?!", "d"}
 
 
-def test_an_empty_benchmark_leaves_all_clean(spark):
-    report = find_benchmark_passages(documents(spark, {1: "a b c"}), benchmark(spark, []))
+def test_an_empty_benchmark_leaves_all_clean(spark, find_passages):
+    report = find_passages(documents(spark, {1: "a b c"}), benchmark(spark, []))
     assert report.select("n_words", "n_hit", "contaminated").collect() == [(3, 0, False)]
+
+
+def test_no_documents_give_no_rows(spark, find_passages):
+    assert find_passages(documents(spark, []), benchmark(spark, [(1, "a b c")])).collect() == []

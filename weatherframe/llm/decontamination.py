@@ -1,10 +1,9 @@
 """Finding benchmark passages in a corpus with a prefix-filtered set join."""
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
-from typing import NamedTuple
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -12,32 +11,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weatherframe.llm.arrays import owners, piece_bounds, pieces, places, ranges
-from weatherframe.llm.frames import measured, text_bytes, use_small_batches, with_text_result
-from weatherframe.llm.words import ALPHANUMERIC, Words, window_hashes
+from weatherframe.llm.arrays import pieces
+from weatherframe.llm.frames import (
+    dealt_into,
+    measured,
+    stored,
+    text_bytes,
+    use_small_batches,
+    with_text_result,
+)
+from weatherframe.llm.prefix_index import Matching, PrefixIndex, Windows, split_words
+from weatherframe.llm.words import window_hashes
 from weatherframe.operators.frames import record
+from weatherframe.operators.keyed import lookup
 
 PART_BYTES = 8 * 2**20
+MAX_BROADCAST_PARTS = 3
 
 _FOUND = "struct<n_words long, passages array<struct<start long, end long, item_id string>>>"
 _PASSAGE = pa.struct({"start": pa.int64(), "end": pa.int64(), "item_id": pa.string()})
 _ARROW_FOUND = pa.struct({"n_words": pa.int64(), "passages": pa.list_(_PASSAGE)})
-_SHINGLES_AT_ONCE = 2**20
-
-
-class Matching(NamedTuple):
-    """When a stretch of a document counts as a benchmark passage.
-
-    Every ``window_words`` consecutive words of an item are a window; a shorter item is one window.
-    A stretch of the window's size matches if it holds the share ``containment`` of the window's
-    distinct shingles of ``shingle_words``. With ``word_for_word``, its words must equal the
-    window's too. A very large ``window_words`` looks for whole items.
-    """
-
-    window_words: int = 13
-    shingle_words: int = 3
-    containment: float = 1.0
-    word_for_word: bool = True
 
 
 def find_benchmark_passages(
@@ -46,6 +39,7 @@ def find_benchmark_passages(
     matching: Matching = Matching(),
     max_clean_percent: float = 5,
     part_bytes: int = PART_BYTES,
+    max_broadcast_parts: int = MAX_BROADCAST_PARTS,
 ) -> DataFrame:
     """Report for each document where it holds passages of the ``benchmark`` (item_id, text).
 
@@ -56,8 +50,9 @@ def find_benchmark_passages(
 
     One pass counts the benchmark's shingles in the corpus, to order them by rarity. A match must
     hold one of a window's rarest shingles, so a second pass joins on those alone, applies the
-    length and positional bounds, and verifies the rest. The corpus is never shuffled: the
-    benchmark goes to the tasks in measured parts of about ``part_bytes``, two passes for each.
+    length and positional bounds, and verifies the rest. A benchmark that measures at most
+    ``max_broadcast_parts`` of ``part_bytes`` goes to the tasks part by part, and the corpus is not
+    shuffled. A larger one is joined to the corpus by shuffles, with the same result.
 
     Null texts have no words, in documents and in items. Rows with the same id and text give one
     row, and a null id is an id like any other. An item without an id hits words but is not listed.
@@ -66,16 +61,17 @@ def find_benchmark_passages(
     texts = documents.select("doc_id", F.col("text").cast("string"))
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
     n_parts = math.ceil((items.agg(F.sum(text_bytes())).first()[0] or 1) / part_bytes)
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
-    searches = (
-        _search(texts, items.where(part == number).distinct().toArrow(), matching)
-        for number in range(n_parts)
-    )
+    items = items.withColumn("item", F.xxhash64("item_id", "text"))
+    items = items.withColumn("part", F.pmod("item", F.lit(n_parts))).distinct()
+    if n_parts <= max_broadcast_parts:
+        parts = (items.where(F.col("part") == number).toArrow() for number in range(n_parts))
+        found = reduce(DataFrame.union, (_search(texts, part, matching) for part in parts))
+    else:
+        found = _search_by_shuffles(texts, stored(items), matching, part_bytes)
     passages = F.sort_array(F.flatten(F.collect_list("passages")))
     n_hit, n_words = F.col("n_hit"), F.col("n_words")
     return (
-        reduce(DataFrame.union, searches)
-        .groupBy("doc_id", "text_hash")
+        found.groupBy("doc_id", "text_hash")
         .agg(F.max("n_words").alias("n_words"), F.array_distinct(passages).alias("passages"))
         .withColumn("item_ids", F.sort_array(F.array_distinct(F.array_compact("passages.item_id"))))
         .withColumn("n_hit", _covered_words(F.col("passages")))
@@ -91,142 +87,20 @@ def drop_contaminated(documents: DataFrame, report: DataFrame) -> DataFrame:
     return keyed.join(measured(unwanted), "key", "left_anti").select("row.*")
 
 
-class _Windows:
-    """The windows of some benchmark items, and a number for each distinct shingle in them."""
-
-    def __init__(self, items: pa.Table, matching: Matching) -> None:
-        self.words = words = Words(items["text"], ALPHANUMERIC, fold_case=True)
-        n_words = np.minimum(words.counts, matching.window_words)
-        n_windows = np.where(n_words > 0, words.counts - n_words + 1, 0)
-        self.item, self.start = owners(n_windows), ranges(words.first[:-1], n_windows)
-        self.n_words = n_words[self.item]
-        self.n_shingles = np.maximum(self.n_words - matching.shingle_words + 1, 1)
-
-        # An item of fewer words than a shingle is one shorter shingle.
-        width_at = np.repeat(np.minimum(n_words, matching.shingle_words), words.counts)
-        self.widths = np.unique(width_at).tolist()
-        word_hashes, hashes = words.hashes(), np.zeros(len(words), np.uint64)
-        for width in self.widths:
-            at = words.window_starts(width)
-            at = at[width_at[at] == width]
-            hashes[at] = window_hashes(word_hashes, width)[at]
-        self.shingle_at, distinct = pd.factorize(hashes)
-        self.known = pd.Index(distinct)
-
-    def shingles_in(self, words: Words) -> Iterator[tuple[int, np.ndarray]]:
-        """For each width, the number of the shingle at every word of a corpus; -1 if unknown."""
-        word_hashes = words.hashes()
-        for width in self.widths:
-            at, numbers = words.window_starts(width), np.full(len(words), -1)
-            numbers[at] = self.known.get_indexer(window_hashes(word_hashes, width)[at])
-            yield width, numbers
-
-
-class _PrefixIndex:
-    """Windows listed under their rarest shingles: one more of them than a match may lack."""
-
-    def __init__(self, windows: _Windows, frequencies: np.ndarray, matching: Matching) -> None:
-        self._windows, self._word_for_word = windows, matching.word_for_word
-        n_known = len(frequencies)
-        # Rank 0 is the rarest shingle. The last place gives unknown shingles the rank -1.
-        self._rank = np.append(np.argsort(np.argsort(frequencies, kind="stable")), -1)
-        self._needed = np.zeros(len(windows.item), np.int64)
-        postings = [np.empty((2, 0), np.int64)]
-        for first, end in piece_bounds(windows.n_shingles, _SHINGLES_AT_ONCE):
-            sizes = windows.n_shingles[first:end]
-            ranks = self._rank[windows.shingle_at[ranges(windows.start[first:end], sizes)]]
-            window, rank = np.divmod(np.sort(pd.unique(owners(sizes) * n_known + ranks)), n_known)
-            n_distinct = np.bincount(window)
-            needed = np.maximum(np.ceil(np.round(matching.containment * n_distinct, 9)), 1)
-            in_prefix = places(window) <= (n_distinct - needed)[window]
-            postings.append(np.stack([rank[in_prefix], first + window[in_prefix]]))
-            self._needed[first:end] = needed
-        rank, window = np.concatenate(postings, axis=1)
-        self._listed = window[np.argsort(rank, kind="stable")]
-        self._n_listed = np.bincount(rank, minlength=n_known + 1)
-        self._end_listed = np.cumsum(self._n_listed)
-
-    def matches(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """The text, item, first word and end of every matching stretch."""
-        for width, shingles in self._windows.shingles_in(words):
-            ranks = self._rank[shingles]
-            hits = np.flatnonzero(self._n_listed[ranks])
-            checked_until = {}
-            for at, text in zip(hits.tolist(), words.texts_of(hits).tolist()):
-                begin, end = words.first[text : text + 2].tolist()
-                for window in self._listed_under(ranks[at]):
-                    n_words = min(int(self._windows.n_words[window]), end - begin)
-                    size, needed = n_words - width + 1, self._needed[window]
-                    # Length bound: a text shorter than the window may have too few shingles.
-                    if size < needed:
-                        continue
-                    first = max(begin, at - size + 1, checked_until.get(window, 0))
-                    last = min(at, end - n_words)
-                    near = ranks[first : last + size]
-                    # Positional bound: the other shared shingles rank after the rarest one.
-                    if first > last or np.count_nonzero(near >= ranks[at]) < needed:
-                        continue
-                    checked_until[window] = last + 1
-                    for start in self._containing(window, near.tolist(), size, first):
-                        if self._spelled_alike(window, words, start, n_words):
-                            item = self._windows.item[window]
-                            yield text, item, start - begin, start - begin + n_words
-
-    def _listed_under(self, rank: int) -> list[int]:
-        end = self._end_listed[rank]
-        return self._listed[end - self._n_listed[rank] : end].tolist()
-
-    def _containing(self, window: int, near: list[int], size: int, first: int) -> Iterator[int]:
-        """Slide over the ranks from word ``first`` on; give the starts that hold enough of them."""
-        start, n_shingles = self._windows.start[window], self._windows.n_shingles[window]
-        wanted = set(self._rank[self._windows.shingle_at[start : start + n_shingles]].tolist())
-        needed, inside = int(self._needed[window]), Counter()
-        for at, entering in enumerate(near):
-            if entering in wanted:
-                inside[entering] += 1
-            if at + 1 >= size:
-                if len(inside) >= needed:
-                    yield first + at + 1 - size
-                leaving = near[at + 1 - size]
-                inside[leaving] -= 1
-                if inside[leaving] <= 0:
-                    del inside[leaving]
-
-    def _spelled_alike(self, window: int, words: Words, start: int, n_words: int) -> bool:
-        if not self._word_for_word:
-            return True
-        own_start, n_own = self._windows.start[window], self._windows.n_words[window]
-        own = self._windows.words.spelled(own_start, own_start + n_own)
-        return own == words.spelled(start, start + n_words)
-
-
 def _search(texts: DataFrame, items: pa.Table, matching: Matching) -> DataFrame:
     """Every document's ``n_words`` and its ``passages`` of one part of the benchmark."""
-    windows, item_ids = _Windows(items, matching), items["item_id"].to_pylist()
-    index = _PrefixIndex(windows, _frequencies(texts, windows), matching)
-
-    def passages_in(some: pa.Array) -> pa.Array:
-        words = Words(some, ALPHANUMERIC, fold_case=True)
-        stretches, passages = defaultdict(list), [[] for _ in range(len(some))]
-        for text, item, start, end in index.matches(words):
-            stretches[text, item].append((start, end))
-        for (text, item), spans in stretches.items():
-            passages[text] += [(start, end, item_ids[item]) for start, end in _merged(spans)]
-        return pa.array(zip(words.counts.tolist(), passages), _ARROW_FOUND)
-
+    windows = Windows(items, matching)
+    index = PrefixIndex(windows, _frequencies(texts, windows), matching)
+    passages_in = partial(_passages, index, items["item_id"].to_pylist())
     found = with_text_result(texts, "found", passages_in, _FOUND)
     return found.select("doc_id", F.xxhash64("text").alias("text_hash"), "found.*")
 
 
-def _frequencies(texts: DataFrame, windows: _Windows) -> np.ndarray:
+def _frequencies(texts: DataFrame, windows: Windows) -> np.ndarray:
     """How often each of the benchmark's shingles occurs in the whole corpus."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(windows.known), np.int64)
-        for batch in batches:
-            for some in pieces(batch["text"]):
-                for _, shingles in windows.shingles_in(Words(some, ALPHANUMERIC, fold_case=True)):
-                    np.add.at(counts, shingles[shingles >= 0], 1)
+        counts = windows.frequencies_in(batch["text"] for batch in batches)
         yield pa.record_batch({"shingle": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     use_small_batches(texts.sparkSession)
@@ -237,6 +111,98 @@ def _frequencies(texts: DataFrame, windows: _Windows) -> np.ndarray:
     return frequencies
 
 
+def _search_by_shuffles(
+    texts: DataFrame, items: DataFrame, matching: Matching, part_bytes: int
+) -> DataFrame:
+    """Like :func:`_search`, for a benchmark that no single process should hold.
+
+    The corpus is dealt into blocks, and each meets only its candidate items. A block with many
+    of them is copied into several tiles, so that both sides of a tile have about ``part_bytes``.
+    """
+
+    def search_tile(block: pa.Table, own: pa.Table) -> pa.Table:
+        # The filters are exact under any one order of the shingles, so the block's own will do.
+        windows, some_texts = Windows(own, matching), block["text"].combine_chunks()
+        index = PrefixIndex(windows, windows.frequencies_in([some_texts]), matching)
+        passages_in = partial(_passages, index, own["item_id"].to_pylist())
+        found = pa.chunked_array(map(passages_in, pieces(some_texts)), _ARROW_FOUND)
+        return block.select(["doc_id", "text_hash"]).append_column("found", found)
+
+    n_blocks = math.ceil((texts.agg(F.sum(text_bytes())).first()[0] or 1) / part_bytes)
+    blocks = texts.withColumns({"block": dealt_into(n_blocks), "text_hash": F.xxhash64("text")})
+    candidates = stored(_candidates(blocks, items, matching))
+    n_tiles = F.ceil(F.sum("n_bytes") / part_bytes).alias("n_tiles")
+    tile_counts = measured(candidates.groupBy("block").agg(n_tiles))
+    every_tile = F.explode(F.sequence(F.lit(0), F.coalesce("n_tiles", F.lit(1)) - 1))
+    wanted = lookup(candidates, items, ["item"], "inner")
+    copied, dealt = (
+        lookup(side, tile_counts, ["block"]).withColumn("tile", tile).groupBy("block", "tile")
+        for side, tile in ((blocks, every_tile), (wanted, F.pmod("item", "n_tiles")))
+    )
+    schema = f"doc_id {dict(texts.dtypes)['doc_id']}, text_hash long, found {_FOUND}"
+    found = copied.cogroup(dealt).applyInArrow(search_tile, schema)
+    return found.select("doc_id", "text_hash", "found.*")
+
+
+def _candidates(blocks: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """Each ``block`` and ``item`` (of ``n_bytes``) that share a shingle of a window's prefix."""
+
+    def shingles_of(part: pa.Table) -> pa.Table:
+        known = Windows(part, matching).known.to_numpy().view(np.int64)
+        return pa.table({"part": np.full(len(known), part["part"][0].as_py()), "shingle": known})
+
+    def prefixes_of(part: pa.Table, counts: pa.Table) -> pa.Table:
+        windows = Windows(part, matching)
+        counted = pd.Series(counts["n"].to_numpy(), counts["shingle"].to_numpy().view(np.uint64))
+        frequencies = counted.reindex(windows.known, fill_value=0).to_numpy()
+        rows, shingles = PrefixIndex(windows, frequencies, matching).prefixes()
+        listed = part.select(["item", "n_bytes"]).take(rows)
+        return listed.append_column("shingle", [shingles.view(np.int64)])
+
+    parts = items.withColumn("n_bytes", text_bytes()).groupBy("part")
+    known = stored(parts.applyInArrow(shingles_of, "part long, shingle long"))
+    present = _block_shingles(blocks, _shingle_widths(items, matching))
+    present = stored(lookup(present, known.select("shingle").distinct(), ["shingle"], "left_semi"))
+    totals = present.groupBy("shingle").agg(F.sum("n").alias("n"))
+    counted = parts.cogroup(lookup(known, totals, ["shingle"], "inner").groupBy("part"))
+    prefixes = counted.applyInArrow(prefixes_of, "item long, n_bytes long, shingle long")
+    met = lookup(present, prefixes.distinct(), ["shingle"], "inner")
+    return met.select("block", "item", "n_bytes").distinct()
+
+
+def _shingle_widths(items: DataFrame, matching: Matching) -> list[int]:
+    """The few widths that the benchmark's shingles have: a short item is one narrower shingle."""
+    sized = with_text_result(items, "n", lambda some: pa.array(split_words(some).counts), "long")
+    widths = sized.where(F.col("n") > 0).select(F.least("n", F.lit(matching.shingle_words)))
+    return [width for (width,) in widths.distinct().collect()]
+
+
+def _block_shingles(blocks: DataFrame, widths: list[int]) -> DataFrame:
+    """How often, ``n``, each ``block`` has each ``shingle``. A hot shingle is one row per block."""
+
+    def count(block: pa.Table) -> pa.Table:
+        hashes = [np.empty(0, np.uint64)]
+        for words in map(split_words, pieces(block["text"])):
+            hashes += [window_hashes(words.hashes(), n)[words.window_starts(n)] for n in widths]
+        shingles, counts = np.unique(np.concatenate(hashes).view(np.int64), return_counts=True)
+        number = np.full(len(shingles), block["block"][0].as_py())
+        return pa.table({"block": number, "shingle": shingles, "n": counts})
+
+    grouped = blocks.select("block", "text").groupBy("block")
+    return grouped.applyInArrow(count, "block long, shingle long, n long")
+
+
+def _passages(index: PrefixIndex, item_ids: list[str | None], texts: pa.Array) -> pa.Array:
+    """Each text's number of words, and its stretches that match each item, merged."""
+    words = split_words(texts)
+    stretches, passages = defaultdict(list), [[] for _ in range(len(texts))]
+    for text, item, start, end in index.matches(words):
+        stretches[text, item].append((start, end))
+    for (text, item), spans in stretches.items():
+        passages[text] += [(start, end, item_ids[item]) for start, end in _merged(spans)]
+    return pa.array(zip(words.counts.tolist(), passages), _ARROW_FOUND)
+
+
 def _merged(spans: list[tuple[int, int]]) -> list[list[int]]:
     merged = []
     for start, end in sorted(spans):
