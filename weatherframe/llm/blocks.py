@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weatherframe.llm.arrays import byte_lengths, from_binary, offsets_of, piece_bounds, to_binary
-from weatherframe.llm.frames import dealt_into, text_bytes
+from weatherframe.llm.frames import text_bytes, with_draws
 from weatherframe.operators.frames import shuffle_partitions
 
 REPLY = "block long, shard int, flags binary"
@@ -40,8 +40,8 @@ class Blocks:
     """Documents dealt by ``doc_id`` into blocks of about ``block_bytes`` of text.
 
     A block has the same rows in the same order in every pass and in every retry of a task, and
-    copies of one text spread evenly over the blocks. ``n_keys`` estimates how many keys a row
-    has, which sizes the sketch.
+    copies of one text spread evenly over the blocks. So do the rows of a crowded id, which are
+    marked by ``spread_as``. ``n_keys`` estimates how many keys a row has, which sizes the sketch.
 
     A shard takes up to as many keys as a block has bytes, and a task needs about 25 times
     ``block_bytes`` of memory. Every block writes to every shard, so by default blocks grow with the
@@ -58,12 +58,17 @@ class Blocks:
         n_tasks = min(shuffle_partitions(documents), n_blocks)
         self.n_shards = max(math.ceil(all_keys / block_bytes), n_tasks)
         self._shard_keys = math.ceil(all_keys / self.n_shards)
-        self._rows = documents.select(
-            dealt_into(n_blocks).alias("block"),
+        rows = documents.select(
             F.col("doc_id").cast("long").alias("doc_id"),
             F.col("text").cast("string").alias("text"),
             F.struct("*").withField("text", F.lit("")).alias("original"),
         )
+        block = F.pmod("draw", F.lit(n_blocks)).alias("block")
+        self._rows = with_draws(rows).select(block, "spread_as", *rows.columns)
+
+    def has_spread_rows(self) -> bool:
+        """Whether the rows of one document may lie in several blocks."""
+        return not self._rows.where(F.col("spread_as").isNotNull()).isEmpty()
 
     def apply(
         self,

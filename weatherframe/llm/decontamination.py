@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from weatherframe.llm.arrays import pieces
 from weatherframe.llm.frames import (
-    dealt_into,
     measured,
     stored,
     text_bytes,
     use_small_batches,
+    with_draws,
     with_text_result,
 )
 from weatherframe.llm.prefix_index import Matching, PrefixIndex, Windows, split_words
@@ -68,7 +68,7 @@ def find_benchmark_passages(
         found = reduce(DataFrame.union, (_search(texts, part, matching) for part in parts))
     else:
         found = _search_by_shuffles(texts, stored(items), matching, part_bytes)
-    passages = F.sort_array(F.flatten(F.collect_list("passages")))
+    passages = F.sort_array(F.flatten(F.collect_set("passages")))
     n_hit, n_words = F.col("n_hit"), F.col("n_words")
     return (
         found.groupBy("doc_id", "text_hash")
@@ -129,7 +129,8 @@ def _search_by_shuffles(
         return block.select(["doc_id", "text_hash"]).append_column("found", found)
 
     n_blocks = math.ceil((texts.agg(F.sum(text_bytes())).first()[0] or 1) / part_bytes)
-    blocks = texts.withColumns({"block": dealt_into(n_blocks), "text_hash": F.xxhash64("text")})
+    keys = {"block": F.pmod("draw", F.lit(n_blocks)), "text_hash": F.xxhash64("text")}
+    blocks = with_draws(texts).withColumns(keys).select(*texts.columns, *keys)
     candidates = stored(_candidates(blocks, items, matching))
     n_tiles = F.ceil(F.sum("n_bytes") / part_bytes).alias("n_tiles")
     tile_counts = measured(candidates.groupBy("block").agg(n_tiles))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from weatherframe.llm.arrays import pieces
 from weatherframe.operators.frames import with_costly_column
-from weatherframe.operators.keyed import broadcast_if_small
-from weatherframe.storage.scratch import scratch_dir
+from weatherframe.operators.keyed import broadcast_if_small, lookup
+from weatherframe.storage.scratch import checkpoint, scratch_dir
 
 MAX_BROADCAST_BYTES = 16 * 2**20
+MAX_ROWS_TOGETHER = 256
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -36,10 +37,25 @@ def valid_text() -> Column:
     return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
 
 
-def dealt_into(n_parts: Column | int) -> Column:
-    """An even and repeatable choice of part for each document: by id, or by text without one."""
-    identity = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
-    return F.pmod(F.xxhash64(identity), F.lit(n_parts))
+def with_draws(rows: DataFrame) -> DataFrame:
+    """Add ``draw``: an even and repeatable number, by which documents are dealt to tasks.
+
+    Rows with one ``doc_id``, null included, draw the same number, up to ``MAX_ROWS_TOGETHER`` of
+    them. If there are more, each draws its own, and ``spread_as`` names its document: the id, or
+    without one a digest of the ``text``. For all other rows that column is null.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    drawn = rows.withColumns({"draw": F.xxhash64(doc_id), "spread_as": F.lit(None).cast("string")})
+    sizes = drawn.groupBy("draw").count()
+    crowded = measured(sizes.where(F.col("count") > MAX_ROWS_TOGETHER).select("draw"))
+    if crowded.isEmpty():
+        return drawn
+
+    # Equal rows differ only in their place. That is stored, so that a retry draws the same again.
+    document = F.coalesce(doc_id.cast("string"), F.sha2("text", 256))
+    own = {"draw": F.xxhash64(F.monotonically_increasing_id()), "spread_as": document}
+    spread = checkpoint(lookup(drawn, crowded, ["draw"], "left_semi").withColumns(own))
+    return lookup(drawn, crowded, ["draw"], "left_anti").unionByName(spread)
 
 
 def with_text_result(

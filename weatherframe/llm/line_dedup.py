@@ -11,7 +11,7 @@ from weatherframe.llm.arrays import mix
 from weatherframe.llm.blocks import Blocks, suspected
 from weatherframe.operators.keyed import lookup
 
-_SUSPECT = "block long, key binary, n_documents long, first_id long"
+_SUSPECT = "block long, key binary, spread_as string, n_documents long, first_id long"
 
 
 class BloomFilter:
@@ -81,13 +81,14 @@ def remove_repeated_lines(
     def suspected_lines(block: pa.Table, replies: pa.Table) -> pa.Table:
         lines = _document_lines(block)
         chosen = lines.filter(suspected(_hashes(lines), replies, n_shards))
-        by_key = chosen.group_by(["block", "key"], use_threads=False)
+        by_key = chosen.group_by(["block", "key", "spread_as"], use_threads=False)
         counted = by_key.aggregate([("order", "count"), ("order", "min")])
-        return counted.rename_columns(["block", "key", "n_documents", "first_id"])
+        return counted.rename_columns(["block", "key", "spread_as", "n_documents", "first_id"])
 
     suspects = blocks.apply(suspected_lines, _SUSPECT, blocks.suspects(all_hashes, SeenTwice))
+    counts = _once_per_document(suspects) if blocks.has_spread_rows() else suspects
     confirmed = (
-        suspects.groupBy("key")
+        counts.groupBy("key")
         .agg(F.sum("n_documents").alias("n_documents"), F.min("first_id").alias("first_id"))
         .where(F.col("n_documents") >= min_documents)
         .select("key", "first_id")
@@ -99,6 +100,14 @@ def remove_repeated_lines(
     )
 
 
+def _once_per_document(suspects: DataFrame) -> DataFrame:
+    """Count a document that is spread over several blocks once for each of its lines."""
+    n_documents = F.when(F.col("spread_as").isNull(), F.sum("n_documents")).otherwise(1)
+    return suspects.groupBy("key", "spread_as").agg(
+        n_documents.alias("n_documents"), F.min("first_id").alias("first_id")
+    )
+
+
 def _encoded_texts(block: pa.Table) -> list[bytes | None]:
     return block["text"].cast(pa.large_binary()).to_pylist()
 
@@ -114,7 +123,8 @@ def _document_lines(block: pa.Table) -> pa.Table:
         document = text if doc_id is None else doc_id
         for key in filter(None, map(_key, (text or b"").split(b"\n"))):
             row_of[document, key] = row
-    lines = block.select(["block", "order"]).take(pa.array(row_of.values(), pa.int64()))
+    lines = block.select(["block", "order", "spread_as"])
+    lines = lines.take(pa.array(row_of.values(), pa.int64()))
     return lines.append_column("key", pa.array([key for _, key in row_of], pa.binary()))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from weatherframe.llm.arrays import groups, offsets_of, release_memory, to_binary
 from weatherframe.llm.bm25 import Bm25Index
-from weatherframe.llm.frames import dealt_into, text_bytes, use_small_batches, valid_text
+from weatherframe.llm.frames import text_bytes, use_small_batches, valid_text, with_draws
 from weatherframe.llm.tokens import Encoder
 
 PIECE = (
@@ -110,9 +110,9 @@ def _sharded(
     n_bytes = max(int(starts[-1]), 1)
     n_shards = math.ceil(n_bytes / shard_bytes)
     stretches = documents.sparkSession.createDataFrame(sizes.append_column("start", [starts[:-1]]))
-    place = F.col("start") + dealt_into(F.col("size"))
+    place = F.col("start") + F.pmod("draw", "size")
     shard = F.call_function("div", place, F.lit(math.ceil(n_bytes / n_shards))).alias("shard")
-    placed = rows.join(F.broadcast(stretches), "bucket")
+    placed = with_draws(rows).join(F.broadcast(stretches), "bucket")
     return placed.select("doc_id", valid_text(), shard), n_shards
 
 
