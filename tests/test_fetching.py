@@ -214,3 +214,17 @@ def test_a_restart_fetches_only_what_failed(spark, tmp_path):
     assert run() == [(1, 1, 7), (2, 1, 8)]
     second_run = SnapshotTable(spark, str(tmp_path / "out" / "attempts")).read(["2"])
     assert [row.interval_name for row in second_run.collect()] == ["hourly"]
+
+
+def test_the_waits_of_an_outage_do_not_grow_with_the_calls(spark, tmp_path):
+    waits = []
+
+    def wait(seconds):
+        waits.append(seconds)
+
+    provider = LiveProvider(lambda call: Reply(500, str(len(waits))), connections=1, sleep=wait)
+    calls = distinct_calls(frame(spark, "weather_requests", many_places(200)))
+    fetch_weather(calls, provider, str(tmp_path))
+    landed = SnapshotTable(spark, str(tmp_path)).read().collect()
+    assert len(landed) == 200 * 6
+    assert 5 <= max(int(row.error_text) for row in landed) <= 16 * 5

@@ -1,13 +1,14 @@
 """Calling the public weather API from the executors."""
 
 import json
+import math
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import islice
+from itertools import chain, islice
 from threading import Semaphore
 from typing import NamedTuple
 from urllib.error import HTTPError
@@ -33,7 +34,7 @@ _STEP_S = {"daily": 86400, "hourly": 3600, "minutely_15": 900}
 
 CONNECTIONS = 32
 
-_CALLS_PER_CONNECTION = 16
+_THREADS_PER_CONNECTION = 16
 _PARAMETERS = ("latitude", "longitude", "start_date", "end_date", "forecast_days", "past_days")
 _TIMEOUT_S = 10
 _TRIES = "array<struct<fetched_at:timestamp_ntz,http_status:int,error_text:string,payload:string>>"
@@ -57,6 +58,10 @@ class Reply(NamedTuple):
     payload: str | None = None
 
 
+def _is_final(reply: Reply) -> bool:
+    return reply.payload is not None or reply.http_status in CLIENT_ERRORS
+
+
 def request_url(call: dict) -> str:
     """The address that fetches the whole catalog of a call's interval."""
     query = {name: call[name] for name in _PARAMETERS if call[name] is not None}
@@ -101,8 +106,9 @@ def http_transport(call: dict, open_url: Callable = urlopen) -> Reply:
 class LiveProvider:
     """A source of replies that keeps at most ``connections`` tries of ``transport`` under way.
 
-    Every call gets all its tries. One that waits for its next try holds no connection, so an
-    outage does not hold up the calls behind it. Replies land about ``calls_per_landing`` at a time.
+    Every call gets all its tries. One that waits for its next try holds neither a connection nor a
+    thread of its own, so an outage does not hold up the calls behind it. Replies land about
+    ``calls_per_landing`` at a time.
     """
 
     transport: Callable[[dict], Reply] = http_transport
@@ -114,33 +120,53 @@ class LiveProvider:
         self, call: dict, policy: RetryPolicy, connection: AbstractContextManager = nullcontext()
     ) -> list[Reply]:
         """Make one call, repeating it as the policy allows. An exception is a failed try."""
-        replies = []
-        while True:
-            try:
-                with connection:
-                    reply = self.transport(call)
-            except Exception as error:
-                reply = Reply(error_text=f"{type(error).__name__}: {error}")
-            replies.append(reply)
-            final = reply.payload is not None or reply.http_status in CLIENT_ERRORS
-            if final or len(replies) == policy.max_tries:
-                return replies
-            self.sleep(policy.wait_s(len(replies)))
+        ((_, replies),) = self.tries_together([call], policy, connection)
+        return replies
+
+    def tries_together(
+        self,
+        calls: Sequence[dict],
+        policy: RetryPolicy,
+        connection: AbstractContextManager = nullcontext(),
+    ) -> list[tuple[datetime, list[Reply]]]:
+        """When each call began, and its tries. Those that failed share the wait for their next."""
+        made = [
+            (datetime.now(ZoneInfo(TIME_ZONE)).replace(tzinfo=None), [self._try(call, connection)])
+            for call in calls
+        ]
+        pending = [(call, replies) for call, (_, replies) in zip(calls, made)]
+        for failed_tries in range(1, policy.max_tries):
+            pending = [(call, replies) for call, replies in pending if not _is_final(replies[-1])]
+            if not pending:
+                break
+            self.sleep(policy.wait_s(failed_tries))
+            for call, replies in pending:
+                replies.append(self._try(call, connection))
+        return made
+
+    def _try(self, call: dict, connection: AbstractContextManager) -> Reply:
+        try:
+            with connection:
+                return self.transport(call)
+        except Exception as error:
+            return Reply(error_text=f"{type(error).__name__}: {error}")
 
     def attempts(self, calls: DataFrame, policy: RetryPolicy) -> DataFrame:
         n_tasks = min(self.connections, calls.sparkSession.sparkContext.defaultParallelism)
         per_task = self.connections // n_tasks
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            connection, n_threads = Semaphore(per_task), per_task * _CALLS_PER_CONNECTION
+            connection, n_threads = Semaphore(per_task), per_task * _THREADS_PER_CONNECTION
 
-            def timed_tries(call: dict) -> list[tuple]:
-                began = datetime.now(ZoneInfo(TIME_ZONE)).replace(tzinfo=None)
-                return [(began, *reply) for reply in self.tries(call, policy, connection)]
+            def timed_tries(group: Sequence[dict]) -> list[list[tuple]]:
+                made = self.tries_together(group, policy, connection)
+                return [[(began, *reply) for reply in replies] for began, replies in made]
 
             with ThreadPoolExecutor(n_threads) as pool:
                 for batch in batches:
-                    results = pool.map(timed_tries, batch.to_pylist())
+                    listed, size = batch.to_pylist(), math.ceil(len(batch) / n_threads) or 1
+                    groups = (listed[first : first + size] for first in range(0, len(batch), size))
+                    results = chain.from_iterable(pool.map(timed_tries, groups))
                     for start in range(0, len(batch), n_threads):
                         tries = pa.array(islice(results, n_threads), _TRIES_IN_ARROW)
                         yield batch.slice(start, n_threads).append_column("tries", tries)
