@@ -28,14 +28,23 @@ def arrival_batches(rows: DataFrame, arrived_at: str, n: int) -> list[DataFrame]
     return [*batches, rows]
 
 
-def stored_like(table: SnapshotTable, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def stored_like(
+    table: SnapshotTable, rows: DataFrame, columns: Sequence[str], without: Sequence[str] = ()
+) -> DataFrame:
     """The stored rows that share their partition and these columns with one of ``rows``.
 
-    Only those partitions are scanned, and for a batch of usual size nothing stored is shuffled.
+    Only those partitions are scanned, and for a batch of usual size the match needs no shuffle of
+    stored rows. The columns ``without`` are left out.
     """
     partitions = partition_values(rows, F.col(table.partition_by))
     wanted = broadcast_if_small(rows.select(*columns).distinct())
-    return table.read(partitions).join(wanted, list(columns), "semi")
+
+    def matching(stored: DataFrame) -> DataFrame:
+        return stored.drop(*without).join(wanted, list(columns), "semi")
+
+    # Other columns may differ between a key's layers, so they can only be matched on its latest.
+    by_key = set(columns) <= {*table.key, table.partition_by}
+    return table.read(partitions, matching) if by_key else matching(table.read(partitions))
 
 
 def merge(

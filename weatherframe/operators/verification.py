@@ -16,7 +16,7 @@ from weatherframe.functions.json_text import to_json_with_nulls
 from weatherframe.functions.numbers import finite, percentiles, rounded, without_noise
 from weatherframe.operators.frames import as_rows, constant_table, record
 from weatherframe.operators.history import READING_KEY
-from weatherframe.operators.keyed import lookup
+from weatherframe.operators.keyed import broadcast_if_small, lookup
 from weatherframe.operators.nearest import points_by_location
 from weatherframe.operators.nearest_search import LOCATION
 from weatherframe.operators.predictions import measure
@@ -40,6 +40,13 @@ def match_served(observations: DataFrame, served: DataFrame, how: str = "inner")
     return lookup(keyed, served, PREDICTION_KEY, how)
 
 
+def served_for(observations: DataFrame, served: DataFrame) -> DataFrame:
+    """The predictions that :func:`match_served` would find, ready for broadcast if they are few."""
+    hours = observations.select("province", "local_ts").distinct()
+    keys = hours.select("province", clock.as_text(F.col("local_ts")).alias("datetime"))
+    return broadcast_if_small(served.join(keys, list(PREDICTION_KEY), "semi"))
+
+
 def pairs(
     matches: DataFrame, *keep: Column | str, variables: Sequence[str] = VARIABLES
 ) -> DataFrame:

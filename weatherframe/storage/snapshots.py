@@ -103,12 +103,19 @@ class SnapshotTable:
             ]
         return sorted(set(written) - set(self.folders()))
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions. Later writes do not change the result."""
+    def read(
+        self,
+        partitions: Iterable[str] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """The current rows, or those of some partitions. Later writes do not change the result.
+
+        ``narrow`` drops whole keys or other columns from each layer, before anything is shuffled.
+        """
         manifest = self._manifest()
         folders = manifest["folders"]
         wanted = folders if partitions is None else folders.keys() & set(partitions)
-        return self._read(manifest, [folders[partition] for partition in sorted(wanted)])
+        return self._read(manifest, [folders[partition] for partition in sorted(wanted)], narrow)
 
     def replace(self, rows: DataFrame, **note: int) -> "SnapshotTable":
         """Make these rows the whole table."""
@@ -161,22 +168,29 @@ class SnapshotTable:
         manifest = self._manifest() if self.version else {"version": 0, "folders": {}}
         return manifest["version"], manifest["folders"]
 
-    def _read(self, manifest: dict, partitions: list[list[str]]) -> DataFrame:
+    def _read(
+        self,
+        manifest: dict,
+        partitions: list[list[str]],
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
         """The rows of some lists of layers, in which a key's latest layer hides the others."""
         schema, key = StructType.fromJson(manifest["schema"]), manifest["key"]
 
         def load(folders: Iterable[str]) -> DataFrame:
             reader = self.spark.read.schema(schema).options(**_FORMAT_OPTIONS[manifest["format"]])
             paths = [f"{self._data}/{folder}" for folder in folders]
-            return reader.load(paths, manifest["format"], basePath=self._data)
+            rows = reader.load(paths, manifest["format"], basePath=self._data)
+            return narrow(rows) if narrow else rows
 
         rows = load(layers[0] for layers in partitions)
         if later := [folder for layers in partitions for folder in layers[1:]]:
             changes = load(later)
             grouping = list(dict.fromkeys(filter(None, [*key, manifest["partition_by"]])))
-            latest = last_per_key(changes, grouping, ["write"])
+            # A layer holds a key once, so sorting it before the shuffle would only spill.
+            latest = last_per_key(changes.repartition(*grouping), grouping, ["write"])
             rows = rows.join(changes, key, "anti").unionByName(latest)
-        return rows.select(*schema.names)
+        return rows.select(*(name for name in schema.names if name in rows.columns))
 
     def _write(
         self, rows: DataFrame, version: int, kept: dict[str, list[str]], note: dict

@@ -12,6 +12,7 @@ from weatherframe.operators.history import POINT_DAY, local_date
 from weatherframe.operators.predictions import served_predictions
 from weatherframe.operators.rollups import daily_weather
 from weatherframe.operators.upserts import history_table, merge, merge_readings, stored_like
+from weatherframe.storage.scratch import as_parquet
 from weatherframe.storage.snapshots import Output, SnapshotTable, partition_values
 from weatherframe.streaming.runner import computed_once, each_batch
 
@@ -71,7 +72,11 @@ def track_model_errors(
 
     def refresh(batch: DataFrame, _number: int) -> None:
         settled = _touched_days(history, batch, ("province", *VARIABLES))
-        matches = verification.match_served(settled, served, "left")
+        settled = as_parquet(settled.select(*POINT_DAY, "local_ts", "province", *VARIABLES))
+        # With a day's hours in one task, its 36 sums are not shuffled once for every hour.
+        by_day = settled.repartition(*POINT_DAY)
+        wanted = verification.served_for(settled, served)
+        matches = verification.match_served(by_day, wanted, "left")
         sums.upsert(lambda: verification.error_sums(matches, POINT_DAY))
         dates = partition_values(batch, local_date())
         scores = verification.score_sums(sums.read(dates), ["local_date"])
