@@ -32,3 +32,14 @@ def test_errors_are_summed_with_one_shuffle_of_the_readings(spark, awkward_dir,
         errors = rows_of(streams.stream_model_errors(spark, awkward_dir))
     assert_same_rows(errors, sql_rows(awkward_dir, "stream_model_errors"))
     assert {plan.count("Exchange hash") for plan in plans} == {1}
+
+
+def test_a_merge_shuffles_its_batch_once_and_no_stored_values(spark, tmp_path, monkeypatch):
+    history = history_table(Output(spark, str(tmp_path)))
+    plans = plans_written_to(monkeypatch, "history")
+    for version in (1, 3, 2):
+        rows = [(version, 1, "A", at(hour), at(version), float(version)) for hour in (0, version)]
+        merge_readings(history, frame(spark, "hourly_readings", rows))
+    assert [plan.count("Exchange ") for plan in plans] == [1, 1, 1]
+    stored = history.read().orderBy("local_ts").collect()
+    assert [row.temperature_2m for row in stored] == [3.0, 1.0, 2.0, 3.0]

@@ -1,6 +1,7 @@
 """Small helpers for shaping DataFrames."""
 
 import json
+import math
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame, task_rows: int) -> int:
+    """How many tasks give each at most ``task_rows``, or fewer rows to keep the cores busy."""
+    shares, n_cores = rows.count() / task_rows, rows.sparkSession.sparkContext.defaultParallelism
+    return max(1, math.ceil(shares), min(n_cores, math.ceil(shares * n_cores)))
+
+
 def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """Spread a scan that has fewer splits than there are cores. A larger one is left as it is."""
     n_cores = scan.sparkSession.sparkContext.defaultParallelism

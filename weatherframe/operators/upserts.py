@@ -7,12 +7,22 @@ from pyspark.sql import functions as F
 
 from weatherframe.catalog import READING_FIELDS
 from weatherframe.functions import clock
-from weatherframe.operators.history import READING_KEY, VERSION_ORDER, local_date, reading_versions
+from weatherframe.operators.frames import tasks_for
+from weatherframe.operators.history import (
+    POINT_DAY,
+    READING_KEY,
+    VERSION_ORDER,
+    local_date,
+    uncrowded_versions,
+)
 from weatherframe.operators.keyed import broadcast_if_small, last_per_key, lookup
 from weatherframe.operators.series import hourly_versions, newest_versions
-from weatherframe.storage.scratch import cached
+from weatherframe.storage.scratch import cached, checkpoint
 from weatherframe.storage.snapshots import Output, SnapshotTable, partition_values
 
+# How many versions one task sorts, which is few enough to do so in memory.
+TASK_VERSIONS = 500_000
+
 
 def arrival_batches(rows: DataFrame, arrived_at: str, n: int) -> list[DataFrame]:
     """Cut a backlog into ``n`` equal spans of its arrival time, oldest first."""
@@ -60,18 +70,30 @@ def merge(
     table.upsert(combined, **note)
 
 
-def keep_newest(table: SnapshotTable, versions: DataFrame, order: Sequence[str]) -> None:
-    """Write the versions that sort after the stored one of their key, and no others."""
+def keep_newest(
+    table: SnapshotTable, versions: DataFrame, order: Sequence[str], found_by: Sequence[str] = ()
+) -> None:
+    """Write the versions that sort after the stored one of their key, and no others.
+
+    The versions are shuffled once, into the layout in which they are written, so a key with very
+    many should be reduced first. Of the stored rows only key and order are read. They are
+    ``found_by`` their key, or by coarser columns that it fixes.
+    """
+    grouping = list(dict.fromkeys([table.partition_by, *table.key]))
+    values = [name for name in versions.columns if name not in (*grouping, *order, *found_by)]
 
     def winners() -> DataFrame:
         rivals = versions.withColumn("_stored", F.lit(False))
         if table.version:
-            stored = stored_like(table, versions, table.key)
-            rivals = rivals.unionByName(stored.withColumn("_stored", F.lit(True)))
-        newest = last_per_key(rivals, table.key, [*order, "_stored"])
-        return newest.where(~F.col("_stored")).drop("_stored")
+            stored = stored_like(table, versions, found_by or table.key, without=values)
+            stored = stored.withColumn("_stored", F.lit(True))
+            rivals = rivals.unionByName(checkpoint(stored), allowMissingColumns=True)
+        rivals = rivals.repartitionByRange(tasks_for(rivals, TASK_VERSIONS), *grouping)
+        newest = last_per_key(rivals, grouping, [*order, "_stored"])
+        in_order = dict.fromkeys([*table.key, *order, *versions.columns])
+        return newest.where(~F.col("_stored")).select(*in_order)
 
-    table.upsert(winners)
+    table.upsert(winners, laid_out=True)
 
 
 def history_table(output: Output, name: str = "history") -> SnapshotTable:
@@ -89,8 +111,8 @@ def merge_readings(
     Stored rows keep their version, so the order of batches does not matter and merging one twice
     changes nothing.
     """
-    versions = reading_versions(landed, *columns).withColumn("local_date", local_date())
-    keep_newest(history, versions, VERSION_ORDER)
+    versions = uncrowded_versions(landed, *columns).withColumn("local_date", local_date())
+    keep_newest(history, versions, VERSION_ORDER, found_by=POINT_DAY)
 
 
 def merge_hourly_payloads(

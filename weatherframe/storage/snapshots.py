@@ -128,14 +128,17 @@ class SnapshotTable:
         folders.pop(str(number), None)
         return self._write(numbered, version + 1, folders, {})
 
-    def upsert(self, rows_for: Callable[[], DataFrame], **note: int) -> "SnapshotTable":
+    def upsert(
+        self, rows_for: Callable[[], DataFrame], laid_out: bool = False, **note: int
+    ) -> "SnapshotTable":
         """Add rows with distinct keys, in place of any stored ones with those keys.
 
         Only these rows are written, as a layer over their partitions. ``rows_for`` may read the
-        table; the write then fails if another writer has changed it meanwhile.
+        table; the write then fails if another writer has changed it meanwhile. Rows that are
+        already ``laid_out`` in even tasks of few partitions each are not shuffled again.
         """
         version, folders = self._current()
-        return self._write(rows_for(), version + 1, folders, note).compact(MAX_LAYERS)
+        return self._write(rows_for(), version + 1, folders, note, laid_out).compact(MAX_LAYERS)
 
     def compact(self, max_layers: int = 1) -> "SnapshotTable":
         """Fold the newer layers of each partition that has more than ``max_layers``.
@@ -193,7 +196,12 @@ class SnapshotTable:
         return rows.select(*(name for name in schema.names if name in rows.columns))
 
     def _write(
-        self, rows: DataFrame, version: int, kept: dict[str, list[str]], note: dict
+        self,
+        rows: DataFrame,
+        version: int,
+        kept: dict[str, list[str]],
+        note: dict,
+        laid_out: bool = False,
     ) -> "SnapshotTable":
         """Publish a version, which fails if another writer got there first."""
         write = f"write=v{version:010d}-{uuid.uuid4().hex[:12]}"
@@ -201,7 +209,7 @@ class SnapshotTable:
         options = _FORMAT_OPTIONS[self.file_format]
         if self.partition_by:
             # Rebalancing packs small partitions into few files and splits large ones over tasks.
-            balanced = rows.hint("rebalance", self.partition_by)
+            balanced = rows if laid_out else rows.hint("rebalance", self.partition_by)
             balanced.write.save(path, self.file_format, partitionBy=self.partition_by, **options)
             names = Folder(self.spark, path).names()
             written = {name.partition("=")[2]: f"{write}/{name}" for name in names}

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from weatherframe.catalog import VARIABLES
 from weatherframe.functions import clock
 from weatherframe.operators.blocks import decode_blocks, distinct_fetches, is_usable, quarantined
-from weatherframe.operators.keyed import lookup
+from weatherframe.operators.keyed import last_per_key, lookup
 from weatherframe.operators.nearest_search import LOCATION
 from weatherframe.operators.outcomes import OUTCOME, classify_outcomes
 from weatherframe.operators.reply_cache import TTL_S, match_replies
@@ -83,7 +83,8 @@ def track_current_conditions(payloads: DataFrame, output: Output) -> DataStreamW
         output.append_batch("rejected_snapshots", quarantined(blocks), number)
         snapshots = current_snapshots(blocks, CONDITIONS, [*LOCATION, "start_s", "fetched_at"])
         band = F.width_bucket("latitude", F.lit(-90.0), F.lit(90.0), 180)
-        banded = checkpoint(snapshots.withColumn("latitude_band", band))
-        keep_newest(conditions, banded, ["start_s", "fetched_at", "fetch_id"])
+        banded = snapshots.withColumn("latitude_band", band)
+        order = ["start_s", "fetched_at", "fetch_id"]
+        keep_newest(conditions, checkpoint(last_per_key(banded, conditions.key, order)), order)
 
     return each_batch(decode_blocks(payloads, ["current"]), output, "current_conditions", take_in)
