@@ -43,3 +43,22 @@ def test_a_merge_shuffles_its_batch_once_and_no_stored_values(spark, tmp_path, m
     assert [plan.count("Exchange ") for plan in plans] == [1, 1, 1]
     stored = history.read().orderBy("local_ts").collect()
     assert [row.temperature_2m for row in stored] == [3.0, 1.0, 2.0, 3.0]
+
+
+def assert_large_responses_are_compressed(spark, job, data_dir, tmp_path, monkeypatch):
+    def responses(opened, **options):
+        job(spark, data_dir, str(tmp_path), **options)
+        (folder,) = Output(spark, str(tmp_path)).table("responses").folders()
+        texts = (opened(file.read_bytes()) for file in Path(folder).glob("part-*"))
+        return sorted(line for text in texts for line in text.splitlines())
+
+    monkeypatch.setattr(weather_service, "MAX_PLAIN_RESPONSE_BYTES", 100)
+    plain = responses(bytes, compression="none")
+    assert any(json.loads(line)["data"] for line in plain)
+    assert responses(gzip.decompress) == plain
+    assert Output(spark, str(tmp_path)).table("responses").read().count() == len(plain)
+
+
+def test_large_responses_from_landed_replies(spark, awkward_dir, tmp_path, monkeypatch):
+    job = weather_service.answer_weather_requests
+    assert_large_responses_are_compressed(spark, job, awkward_dir, tmp_path, monkeypatch)

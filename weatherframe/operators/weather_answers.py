@@ -50,13 +50,17 @@ def match_fetched(requests: DataFrame, fetched_calls: DataFrame) -> DataFrame:
     return matched.withColumn("fetch_id", F.when(F.col("problem").isNull(), F.col("fetch_id")))
 
 
+def _records_bytes() -> Column:
+    record_bytes = {name: F.lit(len(json.dumps(dict.fromkeys(FIELDS[name])))) for name in FIELDS}
+    return F.col("n_steps") * per_interval(record_bytes)
+
+
 def decode_for_answers(payloads: DataFrame) -> DataFrame:
     """Decode blocks; one whose records would not fit into a row is ``too_large`` to be an answer.
 
     Spark holds no value above 2 GiB. That is reached at about 200 years of hourly records.
     """
-    record_bytes = {name: F.lit(len(json.dumps(dict.fromkeys(FIELDS[name])))) for name in FIELDS}
-    too_large = is_usable() & (F.col("n_steps") * per_interval(record_bytes) >= _MAX_VALUE_BYTES)
+    too_large = is_usable() & (_records_bytes() >= _MAX_VALUE_BYTES)
     verdict = F.when(too_large, "too_large").otherwise(F.col("verdict"))
     return decode_blocks(payloads).withColumn("verdict", verdict)
 
@@ -160,6 +164,13 @@ def weather_responses(matched: DataFrame, blocks: DataFrame) -> DataFrame:
     return answers.select(line.alias("value"))
 
 
+def response_bytes(matched: DataFrame, blocks: DataFrame) -> int:
+    """About how long the ``data`` of all :func:`weather_responses` is, without rendering it."""
+    sizes = blocks.where(is_usable()).select("fetch_id", _records_bytes().alias("n_bytes"))
+    shared = matched.groupBy("fetch_id").count().join(sizes, "fetch_id")
+    return shared.agg(F.sum(F.col("count") * F.col("n_bytes"))).first()[0] or 0
+
+
 def project_fields(requests: DataFrame, payloads: DataFrame) -> DataFrame:
     """One row per answered request, catalog field that it names, and step of its reply."""
     naming = requests.where(is_given("fields_input"))

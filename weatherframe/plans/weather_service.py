@@ -19,16 +19,26 @@ from weatherframe.sources.tables import read_table
 from weatherframe.storage.scratch import checkpoint
 from weatherframe.storage.snapshots import Output, SnapshotTable
 
+# Every record repeats its field names, so responses beyond this size are stored with gzip.
+MAX_PLAIN_RESPONSE_BYTES = 256 * 2**20
+
 _CALL = ("first_request_id", *SPEC)
 _FETCHED_CALL = (*_CALL, "n_requests", "n_tries", "outcome", "fetch_id", "payload_chars")
 
 
-def _respond(matched: DataFrame, payloads: DataFrame, output: Output) -> DataFrame:
+def _respond(
+    matched: DataFrame, payloads: DataFrame, output: Output, compression: str | None
+) -> DataFrame:
     """Write the responses to matched requests, and return the same answers as typed rows."""
     matched = checkpoint(matched)
     blocks = checkpoint(weather_answers.blocks_for(matched, payloads))
     responses = weather_answers.weather_responses(matched, blocks)
-    output.table("responses", file_format="text").replace(responses)
+    if compression is None:
+        is_large = weather_answers.response_bytes(matched, blocks) > MAX_PLAIN_RESPONSE_BYTES
+        compression = "gzip" if is_large else "none"
+    path = output.path("responses")
+    lines = SnapshotTable(output.spark, path, file_format="text", compression=compression)
+    lines.replace(responses)
     return weather_answers.typed_answers(matched, blocks)
 
 
@@ -46,7 +56,10 @@ def _fetch(
 
 
 def answer_weather_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    compression: str | None = None,
 ) -> DataFrame:
     """Answer every weather request with the records of the reply that was fresh at its time.
 
@@ -54,12 +67,13 @@ def answer_weather_requests(
     unusable one is ``bad_block`` and none is ``fetch_failed``. ``records`` hold every field of the
     interval's catalog, whichever were asked for.
 
-    Writes the ``responses`` as JSON Lines.
+    Writes the ``responses`` as JSON Lines: plain up to about 256 MB in all and with gzip beyond,
+    unless a ``compression`` such as "none" or "gzip" is named.
     """
     requests = read_table(spark, data_dir, "weather_requests")
     payloads = read_table(spark, data_dir, "weather_payloads")
     matched = weather_answers.match_requests(requests, payloads)
-    return _respond(matched, payloads, Output(spark, output_dir))
+    return _respond(matched, payloads, Output(spark, output_dir), compression)
 
 
 def fetch_and_answer_weather(
@@ -75,7 +89,7 @@ def fetch_and_answer_weather(
     requests = read_table(spark, data_dir, "weather_requests")
     calls = _fetch(spark, data_dir, output.path("attempts"), live)
     matched = weather_answers.match_fetched(requests, calls)
-    return _respond(matched, output.table("attempts").read(), output)
+    return _respond(matched, output.table("attempts").read(), output, "none")
 
 
 def project_requested_fields(spark: SparkSession, data_dir: str) -> DataFrame:

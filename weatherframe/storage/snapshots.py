@@ -63,12 +63,14 @@ class SnapshotTable:
         partition_by: str | None = None,
         file_format: str = "parquet",
         key: Sequence[str] = (),
+        compression: str | None = None,
     ) -> None:
         self.spark = spark
         self.root = root
         self.partition_by = partition_by
         self.file_format = file_format
         self.key = list(key)
+        self.compression = compression
         self._data = f"{root}/data"
         self._manifests = Folder(spark, f"{root}/_manifests")
         self._version = 0
@@ -207,6 +209,8 @@ class SnapshotTable:
         write = f"write=v{version:010d}-{uuid.uuid4().hex[:12]}"
         path = f"{self._data}/{write}"
         options = _FORMAT_OPTIONS[self.file_format]
+        if self.compression:
+            options = options | {"compression": self.compression}
         if self.partition_by:
             # Rebalancing packs small partitions into few files and splits large ones over tasks.
             balanced = rows if laid_out else rows.hint("rebalance", self.partition_by)
