@@ -62,3 +62,8 @@ def assert_large_responses_are_compressed(spark, job, data_dir, tmp_path, monkey
 def test_large_responses_from_landed_replies(spark, awkward_dir, tmp_path, monkeypatch):
     job = weather_service.answer_weather_requests
     assert_large_responses_are_compressed(spark, job, awkward_dir, tmp_path, monkeypatch)
+
+
+def test_large_responses_from_fetched_replies(spark, awkward_dir, tmp_path, monkeypatch):
+    job = weather_service.fetch_and_answer_weather
+    assert_large_responses_are_compressed(spark, job, awkward_dir, tmp_path, monkeypatch)

@@ -77,7 +77,11 @@ def answer_weather_requests(
 
 
 def fetch_and_answer_weather(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, live: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    live: bool = False,
+    compression: str | None = None,
 ) -> DataFrame:
     """Make the calls that the weather requests need, and answer every request from its call.
 
@@ -89,7 +93,7 @@ def fetch_and_answer_weather(
     requests = read_table(spark, data_dir, "weather_requests")
     calls = _fetch(spark, data_dir, output.path("attempts"), live)
     matched = weather_answers.match_fetched(requests, calls)
-    return _respond(matched, output.table("attempts").read(), output, "none")
+    return _respond(matched, output.table("attempts").read(), output, compression)
 
 
 def project_requested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
