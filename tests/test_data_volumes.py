@@ -67,3 +67,21 @@ def test_large_responses_from_landed_replies(spark, awkward_dir, tmp_path, monke
 def test_large_responses_from_fetched_replies(spark, awkward_dir, tmp_path, monkeypatch):
     job = weather_service.fetch_and_answer_weather
     assert_large_responses_are_compressed(spark, job, awkward_dir, tmp_path, monkeypatch)
+
+
+def test_a_task_ranks_a_bounded_number_of_readings_for_the_sites(spark, monkeypatch):
+    top_per_key, sizes = rollups.top_per_key, []
+
+    def noting(candidates, *others):
+        sizes.extend(row[1] for row in candidates.groupBy(F.spark_partition_id()).count().collect())
+        return top_per_key(candidates, *others)
+
+    monkeypatch.setattr(rollups, "TASK_CANDIDATES", 100)
+    monkeypatch.setattr(rollups, "top_per_key", noting)
+    estimates = rollups.site_temperatures(
+        frame(spark, "hourly_readings", [(n, n, None, at(), at(), 20.0) for n in range(2000)]),
+        frame(spark, "weather_points", [(n, None, 10 + n / 1e4, 106.0) for n in range(2000)]),
+        frame(spark, "provinces", [(0, "A", 10.0, 106.0), (1, "B", 10.1, 106.0)]),
+    )
+    assert [(row.n_used, row.temperature_2m) for row in estimates.collect()] == [(4, 20.0)] * 2
+    assert sum(sizes) == 4000 and max(sizes) <= 200

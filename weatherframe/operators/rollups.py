@@ -1,5 +1,6 @@
 """Reducing settled hourly readings to provinces, days and distributions."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,14 +9,19 @@ from pyspark.sql import functions as F
 from weatherframe.catalog import VARIABLES
 from weatherframe.functions import clock
 from weatherframe.functions.numbers import clamp, percentiles, rounded
-from weatherframe.operators.frames import record
+from weatherframe.operators.frames import record, tasks_for
 from weatherframe.operators.history import by_day
 from weatherframe.operators.keyed import broadcast_if_small, lookup, top_per_key
 from weatherframe.operators.nearest_search import LOCATION, sites_within
+from weatherframe.storage.scratch import as_parquet
 
 COMPASS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
 CALM_KMH = 2.0
 
+# How many pairs of a reading and a site one task ranks, and in how many slices of hours.
+TASK_CANDIDATES = 1_000_000
+_SLICES_PER_TASK = 32
+
 
 def province_hours(readings: DataFrame, variables: Sequence[str] = VARIABLES) -> DataFrame:
     """The plain mean of each variable per province and hour, keyed like the predictions."""
@@ -110,6 +116,14 @@ def site_temperatures(
     nearby = broadcast_if_small(nearby.select("point_id", "site_ord", "distance_km"))
     temperature = F.col("temperature_2m")
     reported = readings.select("point_id", "local_ts", temperature).where(temperature.isNotNull())
+    reported = as_parquet(reported)
+    # A reading is ranked once per site in reach, so tasks are sized by pairs and not by readings.
+    n_tasks = tasks_for(lookup(reported, nearby, ["point_id"], "inner"), TASK_CANDIDATES)
+    if n_tasks > 1:
+        n_hours = reported.select("local_ts").distinct().count()
+        n_slices = math.ceil(_SLICES_PER_TASK * n_tasks / n_hours)
+        hour_slice = F.pmod(F.xxhash64("point_id"), F.lit(n_slices))
+        reported = reported.repartition(n_tasks, "local_ts", hour_slice)
     candidates = lookup(reported, nearby, ["point_id"], "inner")
     site_hour = ["local_ts", "site_ord"]
     used = top_per_key(candidates, site_hour, ["distance_km", "point_id"], n_nearest, "place")
