@@ -1,10 +1,11 @@
 """Cutting large groups into slices and blocks never changes a result."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import product
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, at, frame, rows_of, sql_rows, table_rows
@@ -16,7 +17,7 @@ from weatherframe.operators.prediction_audits import revisions
 from weatherframe.operators.rain_systems import rain_systems
 from weatherframe.operators.reply_cache import landed_replies, match_replies
 from weatherframe.operators.requests import build_fetch_specs
-from weatherframe.operators.timeline import Recurrence, runs
+from weatherframe.operators.timeline import Recurrence, runs, with_last_and_mean
 from weatherframe.plans.climate import track_rain_systems
 from weatherframe.plans.inputs import settled_readings
 from weatherframe.sources.tables import read_table
@@ -49,6 +50,26 @@ def test_last_value_before(spark, slice_rows):
     assert sorted(found.collect()) == sorted(expected)
 
 
+@pytest.mark.parametrize(
+    "oldest, newest, block_size, n_tasks", [(7, 1, 1024, 1), (7, 1, 3, 5), (40, 7, 16, 1)]
+)
+def test_last_and_mean_are_those_of_a_range_window(spark, oldest, newest, block_size, n_tasks):
+    rows = [
+        (key, part, position, (value + (part or 0)) / 7 if value > 2 else None)
+        for key, position, value in random_series(4, 0.5)
+        for part in (None, 1)
+    ]
+    rows += [(key, 1, p, 0.1) for key in (None, *map(str, range(99))) for p in (0, 0, 7)]
+    series = frame(spark, "key string, part int, position bigint, value double", rows)
+    past = Window.partitionBy("key", "part").orderBy("position").rangeBetween(-oldest, -newest)
+    expected = series.select("*", F.last("value", True).over(past), F.avg("value").over(past))
+    values = {("last", "mean"): F.col("value")}
+    found = with_last_and_mean(
+        series, ["key", "part"], "position", values, oldest, newest, n_tasks, block_size
+    )
+    assert Counter(found.collect()) == Counter(expected.collect())
+
+
 @pytest.mark.parametrize("max_step, block_size", [(1, 1), (1, 4), (3, 2), (3, 16), (3, 1024)])
 def test_runs(spark, max_step, block_size):
     rows = random_series(2, 0.8 if max_step == 1 else 0.4)
