stream_model_errors: stop rereading each batch and the history

Symptom: Scoring 3.0M readings read 40.1M rows.
Evidence: Each batch was scanned up to ten times with all 19 columns, mostly to find its days and its size; the stored history was searched before and again after every merge, and all predictions were shuffled for every batch.
Fix: Count a batch of the 9 needed columns once per point and day, plan the merge and pick the predictions' dates from those counts, and take the touched days from what the merge found and wrote.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1198 -> 872 s, shuffle 3.99 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 1.65 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 403 MB; at 6 GB of input CPU 3954 -> 2659 s, shuffle 23.80 -> 16.89 GB, spill 0.00 -> 0.00 GB, read 27.78 -> 9.19 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 537 -> 436 MB; with hot keys, at 1 GB of input CPU 1134 -> 899 s, shuffle 3.78 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 1.73 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 181 MB.

@@ -52,14 +52,22 @@ def latest_readings(landed: DataFrame, *columns: str) -> DataFrame:
 
 
 def uncrowded_versions(
-    landed: DataFrame, *columns: str, crowded_rows: int = CROWDED_POINT_ROWS
+    landed: DataFrame,
+    *columns: str,
+    crowded_rows: int = CROWDED_POINT_ROWS,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Versions that are safe to shuffle by point and stretch of time, to be settled there.
 
     That saves a shuffle, but gives up reducing repeats before it. So if one point measures more
-    than ``crowded_rows``, the versions are settled first after all.
+    than ``crowded_rows``, the versions are settled first after all. With ``counts`` of the landed
+    rows, per point or finer, they are not read to measure that.
     """
-    crowded = landed.groupBy("point_id").count().where(F.col("count") > crowded_rows)
+    if counts is None:
+        points = landed.groupBy("point_id").count()
+    else:
+        points = counts.groupBy("point_id").agg(F.sum("count").alias("count"))
+    crowded = points.where(F.col("count") > crowded_rows)
     versions = reading_versions(landed, *columns)
     return newest_version(versions) if crowded.count() else versions
 

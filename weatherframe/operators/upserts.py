@@ -17,7 +17,7 @@ from weatherframe.operators.history import (
 )
 from weatherframe.operators.keyed import broadcast_if_small, last_per_key, lookup
 from weatherframe.operators.series import hourly_versions, newest_versions
-from weatherframe.storage.scratch import cached, checkpoint
+from weatherframe.storage.scratch import as_parquet, cached, checkpoint
 from weatherframe.storage.snapshots import Output, SnapshotTable, partition_values
 
 # How many versions one task sorts, which is few enough to do so in memory.
@@ -70,30 +70,73 @@ def merge(
     table.upsert(combined, **note)
 
 
+def _rivals(
+    versions: DataFrame, counts: DataFrame | None, stored: DataFrame | None, key: Sequence[str]
+) -> DataFrame:
+    """New and ``_stored`` versions together, in even tasks that each hold a range of keys."""
+    rivals, n_stored = versions.withColumn("_stored", F.lit(False)), 0
+    if stored is not None:
+        if counts is not None:
+            # Beside many nearly empty tasks, Spark would sample the new versions a second time.
+            n_stored = stored.count()
+            stored = stored.coalesce(n_stored // TASK_VERSIONS + 1)
+        stored = stored.withColumn("_stored", F.lit(True))
+        rivals = rivals.unionByName(stored, allowMissingColumns=True)
+    if counts is None:
+        n_tasks = tasks_for(rivals, TASK_VERSIONS)
+    else:
+        per_group = counts.agg(F.try_divide(F.sum("count") + n_stored, F.count("*"))).first()[0]
+        n_tasks = tasks_for(counts, TASK_VERSIONS / (per_group or 1))
+    return rivals.repartitionByRange(n_tasks, *key)
+
+
+def _updated(table: SnapshotTable, stored: DataFrame | None, version: int) -> DataFrame:
+    """The rows that a version wrote, and those ``stored`` before it that they did not replace."""
+    written = table.written_by(version)
+    if stored is None:
+        return written
+    beside = table.written_by(version, partition_values(stored, F.col(table.partition_by)))
+    return written.unionByName(as_parquet(stored.join(beside, table.key, "anti")))
+
+
 def keep_newest(
-    table: SnapshotTable, versions: DataFrame, order: Sequence[str], found_by: Sequence[str] = ()
-) -> None:
+    table: SnapshotTable,
+    versions: DataFrame,
+    order: Sequence[str],
+    found_by: Sequence[str] = (),
+    counts: DataFrame | None = None,
+    read_back: bool = False,
+) -> DataFrame | None:
     """Write the versions that sort after the stored one of their key, and no others.
 
     The versions are shuffled once, into the layout in which they are written, so a key with very
     many should be reduced first. Of the stored rows only key and order are read. They are
     ``found_by`` their key, or by coarser columns that it fixes.
+
+    ``counts`` of the versions by those columns and the partition spare the passes over them that
+    plan the merge. With ``read_back`` the stored values are read as well, and the result is what
+    :func:`stored_like` would find after the write, without a second search of the table.
     """
     grouping = list(dict.fromkeys([table.partition_by, *table.key]))
     values = [name for name in versions.columns if name not in (*grouping, *order, *found_by)]
+    touched, matched_on = versions if counts is None else counts, list(found_by or table.key)
+    version, stored = 0, None
 
     def winners() -> DataFrame:
-        rivals = versions.withColumn("_stored", F.lit(False))
-        if table.version:
-            stored = stored_like(table, versions, found_by or table.key, without=values)
-            stored = stored.withColumn("_stored", F.lit(True))
-            rivals = rivals.unionByName(checkpoint(stored), allowMissingColumns=True)
-        rivals = rivals.repartitionByRange(tasks_for(rivals, TASK_VERSIONS), *grouping)
+        nonlocal version, stored
+        version, stored_keys = table.version, None
+        if version and read_back:
+            stored = as_parquet(stored_like(table, touched, matched_on))
+            stored_keys = stored.drop(*values)
+        elif version:
+            stored_keys = checkpoint(stored_like(table, touched, matched_on, without=values))
+        rivals = _rivals(versions, counts, stored_keys, grouping)
         newest = last_per_key(rivals, grouping, [*order, "_stored"])
         in_order = dict.fromkeys([*table.key, *order, *versions.columns])
         return newest.where(~F.col("_stored")).select(*in_order)
 
     table.upsert(winners, laid_out=True)
+    return _updated(table, stored, version + 1).dropna(subset=matched_on) if read_back else None
 
 
 def history_table(output: Output, name: str = "history") -> SnapshotTable:
@@ -101,18 +144,27 @@ def history_table(output: Output, name: str = "history") -> SnapshotTable:
     return output.table(name, partition_by="local_date", key=READING_KEY)
 
 
+def landed_days(landed: DataFrame) -> DataFrame:
+    """The ``count`` of landed rows per point and day, computed now for all that plans a merge."""
+    return checkpoint(landed.groupBy("point_id", local_date()).count())
+
+
 def merge_readings(
     history: SnapshotTable,
     landed: DataFrame,
     columns: tuple[str, ...] = ("province", *READING_FIELDS),
-) -> None:
+    days: DataFrame | None = None,
+    read_back: bool = False,
+) -> DataFrame | None:
     """Upsert landed readings into a :func:`history_table`, writing only those that win.
 
     Stored rows keep their version, so the order of batches does not matter and merging one twice
-    changes nothing.
+    changes nothing. The merge is planned from ``days``, the :func:`landed_days`, if they are given.
+    With ``read_back`` it returns the settled readings of each point and day that a row landed for.
     """
-    versions = uncrowded_versions(landed, *columns).withColumn("local_date", local_date())
-    keep_newest(history, versions, VERSION_ORDER, found_by=POINT_DAY)
+    versions = uncrowded_versions(landed, *columns, counts=days)
+    dated = versions.withColumn("local_date", local_date())
+    return keep_newest(history, dated, VERSION_ORDER, POINT_DAY, days, read_back)
 
 
 def merge_hourly_payloads(

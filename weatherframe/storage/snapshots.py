@@ -119,6 +119,14 @@ class SnapshotTable:
         wanted = folders if partitions is None else folders.keys() & set(partitions)
         return self._read(manifest, [folders[partition] for partition in sorted(wanted)], narrow)
 
+    def written_by(self, version: int, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The rows of the one write that made a version, or those of some partitions."""
+        manifest = json.loads(self._manifests.read_text(_manifest_name(version)))
+        folders, write = manifest["folders"], f"write=v{version:010d}-"
+        wanted = folders if partitions is None else folders.keys() & set(partitions)
+        newest = (folders[partition][-1] for partition in sorted(wanted))
+        return self._read(manifest, [[layer] for layer in newest if layer.startswith(write)])
+
     def replace(self, rows: DataFrame, **note: int) -> "SnapshotTable":
         """Make these rows the whole table."""
         return self._write(rows, self.version + 1, {}, note)

@@ -8,11 +8,10 @@ from weatherframe.catalog import VARIABLES
 from weatherframe.functions.numbers import finite
 from weatherframe.operators import verification
 from weatherframe.operators.frames import as_rows, record
-from weatherframe.operators.history import POINT_DAY, local_date
+from weatherframe.operators.history import POINT_DAY, READING_KEY, VERSION_ORDER, local_date
 from weatherframe.operators.predictions import served_predictions
 from weatherframe.operators.rollups import daily_weather
-from weatherframe.operators.upserts import history_table, merge, merge_readings, stored_like
-from weatherframe.storage.scratch import as_parquet
+from weatherframe.operators.upserts import history_table, landed_days, merge, merge_readings
 from weatherframe.storage.snapshots import Output, SnapshotTable, partition_values
 from weatherframe.streaming.runner import computed_once, each_batch
 
@@ -36,13 +35,19 @@ def keep_history(readings: DataFrame, output: Output) -> DataStreamWriter:
     return each_batch(readings, output, "history", take_in)
 
 
-def _touched_days(history: SnapshotTable, batch: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+def _narrowed(readings: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Some columns with their key and version. Spark does not prune a scan from inside a batch."""
+    return readings.select(*READING_KEY, *VERSION_ORDER, *columns)
+
+
+def _touched_days(
+    history: SnapshotTable, batch: DataFrame, days: DataFrame | None, columns: tuple[str, ...]
+) -> DataFrame:
     """Merge a batch, and return the settled readings of each point and day that it has a row for.
 
     A correction can lower a maximum or undo an error, so such a day's figures are derived anew.
     """
-    merge_readings(history, batch, columns)
-    return stored_like(history, batch.select("point_id", local_date()), POINT_DAY)
+    return merge_readings(history, batch, columns, days, read_back=True)
 
 
 def track_daily_weather(readings: DataFrame, output: Output) -> DataStreamWriter:
@@ -51,7 +56,7 @@ def track_daily_weather(readings: DataFrame, output: Output) -> DataStreamWriter
     days = output.table("daily_weather", partition_by="local_date", key=POINT_DAY)
 
     def refresh(batch: DataFrame, _number: int) -> None:
-        settled = _touched_days(history, batch, ("temperature_2m", "precipitation"))
+        settled = _touched_days(history, batch, None, ("temperature_2m", "precipitation"))
         days.upsert(lambda: daily_weather(settled, DAILY_FIGURES))
 
     return each_batch(readings, output, "daily_weather", refresh)
@@ -69,23 +74,25 @@ def track_model_errors(
     history = history_table(output, "model_errors_readings")
     sums = output.table("point_errors", partition_by="local_date", key=POINT_DAY)
     errors = output.table("model_errors")
+    columns = ("province", *VARIABLES)
 
     def refresh(batch: DataFrame, _number: int) -> None:
-        settled = _touched_days(history, batch, ("province", *VARIABLES))
-        settled = as_parquet(settled.select(*POINT_DAY, "local_ts", "province", *VARIABLES))
+        days = landed_days(batch)
+        dates = partition_values(days, F.col("local_date"))
+        settled = _touched_days(history, batch, days, columns)
         # With a day's hours in one task, its 36 sums are not shuffled once for every hour.
         by_day = settled.repartition(*POINT_DAY)
-        wanted = verification.served_for(settled, served)
+        on_dates = served.where(F.substring_index("datetime", " ", 1).isin(dates))
+        wanted = verification.served_for(settled, on_dates)
         matches = verification.match_served(by_day, wanted, "left")
         sums.upsert(lambda: verification.error_sums(matches, POINT_DAY))
-        dates = partition_values(batch, local_date())
         scores = verification.score_sums(sums.read(dates), ["local_date"])
         if errors.version:
             is_rescored = F.col("local_date").cast("string").isin(dates)
             scores = scores.unionByName(errors.read().where(~is_rescored))
         errors.replace(scores.hint("rebalance"))
 
-    return each_batch(readings, output, "model_errors", refresh)
+    return each_batch(_narrowed(readings, columns), output, "model_errors", refresh)
 
 
 def _combine_alerts(alerts: DataFrame) -> DataFrame:
