stream_daily_weather: plan each merge from one count of the batch

Symptom: Keeping the daily figures of 3.0M readings read 30.1M rows.
Evidence: Besides the shuffle and its range samples, separate scans of all 19 columns found each batch's crowded points, dates, point-days and size.
Fix: Stream only the 6 needed columns, count each batch once per point and day, and plan the merge from those counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 669 -> 475 s, shuffle 1.48 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 0.69 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 269 -> 403 MB; at 6 GB of input CPU 2265 -> 1085 s, shuffle 9.44 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 20.18 -> 4.06 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 537 -> 302 MB; with hot keys, at 1 GB of input CPU 666 -> 454 s, shuffle 1.37 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 0.75 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 202 -> 101 MB.

@@ -41,7 +41,7 @@ def _narrowed(readings: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 
 
 def _touched_days(
-    history: SnapshotTable, batch: DataFrame, days: DataFrame | None, columns: tuple[str, ...]
+    history: SnapshotTable, batch: DataFrame, days: DataFrame, columns: tuple[str, ...]
 ) -> DataFrame:
     """Merge a batch, and return the settled readings of each point and day that it has a row for.
 
@@ -54,12 +54,13 @@ def track_daily_weather(readings: DataFrame, output: Output) -> DataStreamWriter
     """Keep ``daily_weather``: each point's temperature extremes and rainfall per day."""
     history = history_table(output, "daily_weather_readings")
     days = output.table("daily_weather", partition_by="local_date", key=POINT_DAY)
+    columns = ("temperature_2m", "precipitation")
 
     def refresh(batch: DataFrame, _number: int) -> None:
-        settled = _touched_days(history, batch, None, ("temperature_2m", "precipitation"))
+        settled = _touched_days(history, batch, landed_days(batch), columns)
         days.upsert(lambda: daily_weather(settled, DAILY_FIGURES))
 
-    return each_batch(readings, output, "daily_weather", refresh)
+    return each_batch(_narrowed(readings, columns), output, "daily_weather", refresh)
 
 
 def track_model_errors(
